@@ -11,9 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tiffin.operators.constraints import LOADED, QUARANTINED
-from tiffin.operators.merge import unseen
-from tiffin.plans.progress import Inputs, landed_since, landing_mark
+from tiffin.plans.progress import Inputs, append_once, is_new_batch, landed_since, landing_mark
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import FIELDS, LANDED, PULLED, bonus_envelopes, parse_feed
 from tiffin.storage.table import Snapshot
@@ -58,7 +56,7 @@ def take_in_staged(warehouse: Warehouse, feed: str) -> None:
 def take_in_micro_batch(warehouse: Warehouse, stream: str, batch_id: int, feed: str, envelopes: DataFrame) -> None:
     """Take in one batch of a stream of landed rows, unless it was taken in before a restart."""
     workflow = f"{stream}_{feed}"
-    if batch_id > int(warehouse.cursors.read(workflow).get("last_batch", -1)):
+    if is_new_batch(warehouse, workflow, batch_id):
         _append(warehouse, workflow, feed, envelopes, LANDED, {"last_batch": batch_id})
 
 
@@ -94,10 +92,5 @@ def typed_versions(envelopes: DataFrame, feed: str, origin: int) -> DataFrame:
 def _append(
     warehouse: Warehouse, workflow: str, feed: str, envelopes: DataFrame, origin: int, mark: Mapping[str, object]
 ) -> None:
-    table = warehouse.table(versions_table(feed))
     rows = warehouse.admit(typed_versions(envelopes, feed, origin), f"feed {feed}")
-    # Versions beyond the one that the cursor confirms may hold this very batch, from a stopped run.
-    stored, confirmed = table.snapshot(), int(warehouse.cursors.read(workflow).get("confirmed_version", 0))
-    if stored.version > confirmed:
-        rows = unseen(stored.added_since(confirmed, [LOADED, QUARANTINED]), rows, ["origin", "load_id", "object_id"])
-    warehouse.cursors.store(workflow, {**mark, "confirmed_version": table.append(rows).version})
+    append_once(warehouse, workflow, versions_table(feed), rows, ["origin", "load_id", "object_id"], mark)

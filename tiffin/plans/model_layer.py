@@ -43,7 +43,7 @@ def refresh_model(warehouse: Warehouse, names: Iterable[str] = MODEL_TABLES, che
     loads: dict[str, Future[Snapshot]] = {}
 
     def load(table: ModelTable) -> Snapshot:
-        return _load_table(warehouse, table, {name: loads[name].result() for name in table.needs})
+        return load_table(warehouse, table, {name: loads[name].result() for name in table.needs})
 
     def check(table: ModelTable) -> None:
         snapshots = {name: loads[name].result() for name in (table.name, *table.needs)}
@@ -60,7 +60,8 @@ def refresh_model(warehouse: Warehouse, names: Iterable[str] = MODEL_TABLES, che
     warehouse.cursors.store(MODEL_RELEASE, {table.name: loads[table.name].result().version for table in tables})
 
 
-def _load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, Snapshot]) -> Snapshot:
+def load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, Snapshot]) -> Snapshot:
+    """Load one table if its inputs have changed since its cursor, then store the cursor."""
     inputs = Inputs(warehouse, table.name, {name: upstream[name] for name in table.inputs})
     if not inputs.changed():
         return warehouse.table(table.name).snapshot()

@@ -4,11 +4,14 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tiffin.errors import JobsFailed
 from tiffin.plans.intake import LandedSource, take_in_landed, take_in_staged
 from tiffin.plans.mart_layer import MARTS, refresh_marts
 from tiffin.plans.model_layer import feeds_for, refresh_model
 from tiffin.plans.model_tables import MODEL_TABLES
+from tiffin.plans.staging import stage_delivery_system, stage_order_system
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
 
@@ -43,6 +46,20 @@ def refresh_warehouse(
         raise outage
 
 
+def refresh_from_pulls(
+    warehouse: Warehouse, export_lines: DataFrame | str, pages: DataFrame | str, landed: LandedSource | None = None
+) -> None:
+    """One full cycle: stage raw exports and pages, then bring model and marts up to date."""
+    run_together(
+        warehouse.spark,
+        {
+            "order system": partial(stage_order_system, warehouse, export_lines),
+            "delivery service": partial(stage_delivery_system, warehouse, pages),
+        },
+    )
+    refresh_warehouse(warehouse, landed)
+
+
 def take_in(warehouse: Warehouse, landed: LandedSource | None, feeds: Iterable[str]) -> None:
     """Take in the new landed and staged rows of several feeds side by side."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tiffin.operators import fields
+from tiffin.operators.constraints import screen
 from tiffin.operators.fields import read_fields
 from tiffin.operators.grouping import latest
 
@@ -55,6 +56,9 @@ FIELDS = {
     },
 }
 
+# An order's items for readers that need no quantities or prices.
+ITEM_KEYS = fields.elements("order_items", product_key=fields.text("id"))
+
 CLOSED = "CLOSED"
 BONUS_EVENT_TYPE = "bonus_transaction"
 
@@ -81,6 +85,20 @@ def current_bonus_events(events: DataFrame) -> DataFrame:
     return latest(of_orders, ["order_key"], ["load_id"]).drop("load_id")
 
 
+def wrap_envelopes(documents: DataFrame, key_field: str, time_field: str | None = None) -> DataFrame:
+    """Give each document in ``object_value`` its ``object_id`` and ``update_ts``, and screen it.
+
+    ``source_ts`` is the document's own time. Where it has none, ``update_ts`` is the row's
+    ``loaded_at`` and not the clock, so that a replay gives the same rows.
+    """
+    wanted = {"object_id": fields.text(key_field)} | ({"source_ts": fields.time(time_field)} if time_field else {})
+    parsed = read_fields(documents, "object_value", wanted)
+    if not time_field:
+        parsed = parsed.selectExpr("*", "cast(NULL AS timestamp_ntz) AS source_ts")
+    timed = parsed.selectExpr("*", "coalesce(source_ts, loaded_at) AS update_ts")
+    return screen(timed, {"broken": "broken", "no_key": "object_id IS NULL"}).drop("broken")
+
+
 def event_envelopes(outbox: DataFrame) -> DataFrame:
     """Outbox rows under the column names of landed documents, with their ``event_type``."""
     return outbox.selectExpr(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.times import time_literal
 from tiffin.operators.fields import Field
+from tiffin.operators.grouping import union_all
+from tiffin.session import apply_required_settings
 from tiffin.sources import documents
 from tiffin.storage.files import Folder
 
@@ -54,6 +56,9 @@ class Feeds:
     folder: str
     load_filter: str = "true"
 
+    def __post_init__(self) -> None:
+        apply_required_settings(self.spark)
+
     def before(self, moment: datetime) -> Feeds:
         """The feeds as they stood just before ``moment``."""
         return dataclasses.replace(self, load_filter=f"{self.load_filter} AND loaded_at < {time_literal(moment)}")
@@ -67,6 +72,10 @@ class Feeds:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return rows.where(self.load_filter) if "loaded_at" in SCHEMAS[name] else rows
 
+    def bonus_table(self, feed: str, after_id: int) -> DataFrame:
+        """The rows above an id of the bonus system's ``events``, ``users`` or ``ranks``."""
+        return self.table(f"bonus_{feed}").where(f"id > {after_id}")
+
     def spread(self, name: str) -> DataFrame:
         """An input table to be parsed. One too small to be split over all cores is dealt out to them."""
         rows = self.table(name)
@@ -80,6 +89,10 @@ class Feeds:
             return documents.bonus_envelopes(self.spread("bonus_events"))
         return self.spread(DOCUMENT_TABLES[feed]).selectExpr(*ENVELOPE_COLUMNS)
 
+    def all_documents(self) -> DataFrame:
+        """The envelopes of the five document feeds, with their ``feed``."""
+        return union_all(self.envelopes(feed).selectExpr(f"'{feed}' AS feed", "*") for feed in DOCUMENT_TABLES)
+
     def parsed(self, feed: str, *names: str, **extra: Field) -> DataFrame:
         """A feed's envelopes with ``broken`` and the fields asked for."""
         return documents.parse_feed(self.envelopes(feed), feed, *names, **extra)

@@ -134,13 +134,13 @@ class Table:
         """The loaded rows of the newest version."""
         return self.snapshot().rows()
 
-    def append(self, rows: DataFrame) -> Snapshot:
-        """Add rows. Without any, an existing table keeps its version."""
+    def append(self, rows: DataFrame, verify: Verifier | None = None) -> Snapshot:
+        """Add rows. Without any, an existing table keeps its version. See ``replace`` for ``verify``."""
         rows = _with_rule(rows)
         stored = self.snapshot()
         if stored.schema is not None:
             _require_same_columns(stored, rows.schema)
-        return self._commit(stored, rows.schema, _as_new(rows))
+        return self._commit(stored, rows.schema, _as_new(rows), verify)
 
     def replace(self, outdated: Snapshot, rows: DataFrame, verify: Verifier | None = None) -> Snapshot:
         """Put ``rows`` in the place of a snapshot of this table, or of the part it was narrowed to.
