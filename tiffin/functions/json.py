@@ -10,6 +10,9 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _TOKEN = rf'"{_STRING_BODY}"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
 # Numbers that a variant would hold as a double: those with an exponent or over 38 digits.
 _WIDE_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]++[eE]|[0-9.]{39})"
+# Characters that a variant's key order, which is UTF-16's, puts after an emoji and not before it.
+_HIGH_CHARACTER = r"[\x{E000}-\x{FFFF}]|\\u[eEfF]"
+_ASTRAL_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
 
 _LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
 _MONTH_AND_DAY = (
@@ -53,9 +56,8 @@ def canonical(text: str) -> str:
 
     Keys are sorted at every depth, escapes resolved, spacing dropped and numbers written one way.
     """
-    return f"""CASE WHEN {text} RLIKE r'{_WIDE_NUMBER}'
-        THEN {_unshield(f"to_json(try_parse_json({_shield(text)}))")}
-        ELSE to_json(try_parse_json({text})) END"""
+    careful = _unshield(_in_code_point_order(_reprint(_shield(text))))
+    return f"if({text} RLIKE r'{_WIDE_NUMBER}|{_HIGH_CHARACTER}', {careful}, {_reprint(text)})"
 
 
 def unwrap_export(text: str) -> str:
@@ -74,6 +76,16 @@ def json_type(value: str) -> str:
         'OBJE', 'object', 'ARRA', 'array', 'BOOL', 'boolean', 'VOID', 'null', 'number')"""
 
 
+def _reprint(text: str) -> str:
+    return f"to_json(try_parse_json({text}))"
+
+
+def _in_code_point_order(text: str) -> str:
+    """Sort keys once more with U+FFFF put before each character beyond it, which makes those sort last."""
+    marked = f"regexp_replace({text}, r'{_ASTRAL_CHARACTER}', '￿$0')"
+    return f"regexp_replace({_reprint(marked)}, r'￿({_ASTRAL_CHARACTER})', '$1')"
+
+
 def _parse_array(text: str) -> str:
     framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
     return f"""transform(array({framed}), parsed ->

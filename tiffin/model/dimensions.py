@@ -15,7 +15,8 @@ from tiffin.operators.constraints import accepted, screen, with_rejected
 from tiffin.operators.grouping import earliest, latest
 from tiffin.operators.history import HISTORY_END, HISTORY_START, build_history, inside_history
 from tiffin.operators.joins import lookup, point_in_time
-from tiffin.sources.documents import ARRIVAL_ORDER, current
+from tiffin.operators.sequences import collapse_runs
+from tiffin.sources.documents import ARRIVAL_ORDER, VERSION_ORDER, current
 
 USER_RULES = {"no_name": "user_name IS NULL", "no_login": "user_login IS NULL"}
 COURIER_RULES = {
@@ -121,8 +122,17 @@ def tracked_for_products(policy: Policy) -> list[str]:
     return tracked if policy.ignore_price_changes else [*tracked, "product_price"]
 
 
+def order_headers(versions: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The version of each order whose user, restaurant, date and status count: normally the current one."""
+    if not policy.ignore_status_changes:
+        return current(versions)
+    compared = ["user_key", "restaurant_key", "order_ts"]
+    runs = collapse_runs(versions.distinct(), ["object_id"], VERSION_ORDER, day_of("update_ts"), compared)
+    return runs.where("next_run IS NULL").select(*versions.columns)
+
+
 def orders(documents: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """One row per current order document, with the restaurant version in force when it was placed."""
+    """One row per order header, with the restaurant version in force when it was placed."""
     placed = documents.selectExpr("*", "object_id AS order_key")
     placed = lookup(placed, users.selectExpr("user_key", "true AS user_known"), ["user_key"])
     return screen(_in_restaurant_version(placed, restaurants, "order_ts"), ORDER_RULES)

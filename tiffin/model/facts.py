@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tiffin.functions.numbers import cents
+from tiffin.model.policy import STANDARD, Policy
 from tiffin.operators.constraints import first_true, screen
-from tiffin.operators.grouping import summarize
+from tiffin.operators.grouping import earliest, summarize
 from tiffin.operators.joins import lookup, point_in_time
-from tiffin.sources.documents import CLOSED
+from tiffin.sources.documents import CLOSED, VERSION_ORDER, current
 
 DELIVERY_FACT_RULES = {
     "bad_measure": "rate IS NULL OR order_sum IS NULL OR tip_sum IS NULL",
@@ -28,6 +29,16 @@ SALES_LINE_RULES = {
 _ORDER_COLUMNS = ("order_key", "order_ts", "user_key", "restaurant_key", "restaurant_active_from")
 
 
+def delivery_measures(versions: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The current version of each delivery, with the ``order_sum`` that counts: normally its own."""
+    documents = current(versions)
+    if not policy.ignore_sum_corrections:
+        return documents
+    pair = ["object_id", "order_key"]
+    sums = versions.where("order_sum IS NOT NULL").selectExpr(*pair, *VERSION_ORDER, "order_sum")
+    return documents.drop("order_sum").join(earliest(sums, pair, VERSION_ORDER).drop(*VERSION_ORDER), pair, "left")
+
+
 def order_deliveries(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per delivery, with its rating, order sum and tip, whatever its order's status."""
     measured = deliveries.selectExpr(

@@ -36,6 +36,8 @@ class Policy:
         tiers: Courier pay tiers, lowest first.
         swap_bonuses: Settle with bonuses earned in the place of bonuses spent, and the reverse.
         ignore_price_changes: Open no product version for a change of price alone.
+        ignore_status_changes: Keep an order's status until its user, restaurant or date changes too.
+        ignore_sum_corrections: Keep the first sum that was sent for a delivery and its order.
         cap_tier_by_delivery: Test a tier's upper bound on the single delivery's rating.
     """
 
@@ -44,8 +46,16 @@ class Policy:
     tiers: tuple[Tier, ...] = PAY_TIERS
     swap_bonuses: bool = False
     ignore_price_changes: bool = False
+    ignore_status_changes: bool = False
+    ignore_sum_corrections: bool = False
     cap_tier_by_delivery: bool = False
 
 
 STANDARD = Policy()
-LEGACY = Policy(swap_bonuses=True, ignore_price_changes=True, cap_tier_by_delivery=True)
+LEGACY = Policy(
+    swap_bonuses=True,
+    ignore_price_changes=True,
+    ignore_status_changes=True,
+    ignore_sum_corrections=True,
+    cap_tier_by_delivery=True,
+)

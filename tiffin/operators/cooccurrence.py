@@ -50,7 +50,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int, large_basket: int = LAR
         pairs = lookup(pairs, renamed, ["market", f"item_{side}"], "inner")
 
     # A basket that one item was held back from counts if the other item is in it too.
-    probes = pairs.where(f"seen + size(array_union(held_a, held_b)) >= {min_support}").selectExpr(
+    probes = pairs.where(f"seen >= {min_support} OR size(held_a) + size(held_b) > 0").selectExpr(
         "* EXCEPT (held_a, held_b)",
         """inline_outer(concat(
             transform(held_a, held -> struct(held AS basket, item_b AS item)),

@@ -35,6 +35,7 @@ class Mart(ABC):
         key: Its unique key, starting with the payee.
         measures: The columns that must fit their type and not be negative.
         name_column: The column with the payee's name.
+        name_parts: The columns of ``payees`` that the name is made of.
         fact_period: SQL for the period, as a date, that a row of ``facts`` belongs to.
         period: SQL for the period of one of its own rows.
     """
@@ -45,6 +46,7 @@ class Mart(ABC):
     key: tuple[str, ...]
     measures: tuple[str, ...]
     name_column: str
+    name_parts: tuple[str, ...]
     fact_period: str
     period: str
 
@@ -111,7 +113,9 @@ class Mart(ABC):
 
     def _carry_renames(self, warehouse: Warehouse, inputs: Inputs) -> None:
         table = warehouse.table(self.name)
-        with key_scope(inputs.changes(self.payees).where("change < 0").selectExpr(self.key[0])) as edited:
+        name = struct_of(self.name_parts)
+        edits = summarize(inputs.changes(self.payees), ["id", self.key[0]], renamed=f"min({name}) != max({name})")
+        with key_scope(edits.where("renamed").selectExpr(self.key[0])) as edited:
             if edited.size:
                 stored = table.snapshot().within(edited, self.key[0])
                 payees = inputs[self.payees].within(edited, self.key[0]).rows()
@@ -138,6 +142,7 @@ class SettlementReport(Mart):
     key = marts.SETTLEMENT_KEY
     measures = marts.SETTLEMENT_MEASURES
     name_column = "restaurant_name"
+    name_parts = ("restaurant_name",)
     fact_period = day_of("order_ts")
     period = "settlement_date"
 
@@ -155,6 +160,7 @@ class CourierLedger(Mart):
     key = marts.LEDGER_KEY
     measures = marts.LEDGER_MEASURES
     name_column = "courier_name"
+    name_parts = ("courier_name", "courier_surname")
     fact_period = month_of("delivery_date")
     period = marts.LEDGER_MONTH
 

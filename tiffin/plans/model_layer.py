@@ -6,12 +6,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from tiffin.operators.constraints import dangling, repeated_keys, require_none
+from tiffin.operators.constraints import repeated_keys, require_none
 from tiffin.operators.grouping import union_all
 from tiffin.plans.intake import FEEDS, ensure_versions_table, versions_table
-from tiffin.plans.model_tables import MODEL_TABLES, ModelTable, Scopes
+from tiffin.plans.model_tables import MODEL_TABLES, ModelTable
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
+from tiffin.storage.narrowing import Narrowing
 from tiffin.storage.table import Snapshot
 
 
@@ -75,12 +76,12 @@ def _check_new_rows(table: ModelTable, snapshots: Mapping[str, Snapshot], releas
     stored = snapshots[table.name]
     if stored.version == released:
         return
-    with Scopes(everything=not released) as scopes:
-        rows = stored.within(scopes.of(stored.added_since(released).selectExpr("id")), "id").rows()
+    with Narrowing(everything=not released) as narrow:
+        rows = narrow.to(stored.added_since(released).selectExpr("id"), stored, "id").rows()
         faults = [repeated_keys(rows, ["id"]).selectExpr("'repeated id' AS fault", "hex(id) AS id")]
         for column, (parent, _) in table.references.items():
-            parents = snapshots[parent].within(scopes.of(rows.selectExpr(column)), "id").rows()
-            orphans = dangling(rows.selectExpr("id", column), column, parents, "id")
+            parents = narrow.to(rows.selectExpr(column), snapshots[parent], "id").rows()
+            orphans = rows.join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
             faults.append(orphans.selectExpr(f"'dangling {column}' AS fault", "hex(id) AS id"))
         require_none(union_all(faults), f"{table.name} breaks its keys")
 

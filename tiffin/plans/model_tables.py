@@ -2,39 +2,27 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.text import key_digest
 from tiffin.model import dimensions, facts
 from tiffin.operators.constraints import accepted, require_none
-from tiffin.operators.history import without_one_open_version
-from tiffin.operators.joins import KeyScope, key_scope, point_in_time
 from tiffin.operators.grouping import union_all
+from tiffin.operators.history import without_one_open_version
+from tiffin.operators.joins import KeyScope, point_in_time
 from tiffin.operators.merge import unseen
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.documents import VERSION_ORDER, current, current_bonus_events
+from tiffin.sources.documents import ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
+from tiffin.storage.narrowing import Narrowing
 from tiffin.storage.table import Snapshot
 
 _ENVELOPE = ("object_id", *VERSION_ORDER, "source_text")
 _ADDRESS = ("street_name", "house_num", "flat_num")
-_ORDER_FIELDS = ("user_key", "restaurant_key", "order_ts", "order_status")
 _SOURCE = "if(rule IS NULL, NULL, struct(object_id, origin, load_id, source_text AS text)) AS source"
 
 
-class Scopes(ExitStack):
-    """The key scopes of one load, released together. A first load has none: it reads everything."""
-
-    def __init__(self, everything: bool):
-        super().__init__()
-        self._everything = everything
-
-    def of(self, keys: DataFrame) -> KeyScope | None:
-        return None if self._everything else self.enter_context(key_scope(keys))
-
-
 class ModelTable(ABC):
     """A dimension or fact.
 
@@ -86,7 +74,11 @@ class InsertOnlyTable(ModelTable):
         table = warehouse.table(self.name)
         stored = table.snapshot()
         rows = warehouse.admit(self.stored_form(self.build(inputs.added(*self.inputs))), self.name)
-        return table.append(unseen(stored.all_rows() if stored.version else None, rows, ["id", "source"]))
+        if not stored.version:
+            return table.append(rows)
+        with Narrowing() as narrow:
+            known = narrow.to(rows.selectExpr("id"), stored, "id").all_rows()
+            return table.append(unseen(known, rows, ["id", "source"]))
 
 
 class RecomputedTable(ModelTable):
@@ -97,8 +89,8 @@ class RecomputedTable(ModelTable):
         """Frames that hold, in the first key column, every value whose rows may have to change."""
 
     @abstractmethod
-    def build(self, inputs: Inputs, scope: KeyScope | None, scopes: Scopes) -> DataFrame:
-        """The screened rows for the keys in scope. ``scopes`` narrows further tables that they refer to."""
+    def build(self, inputs: Inputs, scope: KeyScope | None, narrow: Narrowing) -> DataFrame:
+        """The screened rows for the keys in scope, or for all keys without one."""
 
     def verify(self, rows: DataFrame) -> None:
         """Raise if the recomputed rows must not be published."""
@@ -106,13 +98,13 @@ class RecomputedTable(ModelTable):
     def load(self, warehouse: Warehouse, inputs: Inputs) -> Snapshot:
         table = warehouse.table(self.name)
         stored = table.snapshot()
-        with Scopes(everything=inputs.is_first_run) as scopes:
+        with Narrowing(everything=inputs.is_first_run) as narrow:
             scope = None
             if not inputs.is_first_run:
-                scope = scopes.of(union_all(rows.select(self.key[0]) for rows in self.touched(inputs, stored)))
+                scope = narrow.scope(union_all(rows.selectExpr(self.key[0]) for rows in self.touched(inputs, stored)))
                 if not scope.size:
                     return stored
-            rows = warehouse.admit(self.stored_form(self.build(inputs, scope, scopes)), self.name)
+            rows = warehouse.admit(self.stored_form(self.build(inputs, scope, narrow)), self.name)
             return table.replace(stored.within(scope, self.key[0]), rows, self.verify)
 
 
@@ -161,7 +153,7 @@ class Couriers(RecomputedTable):
     def touched(self, inputs, stored):
         yield inputs.added("couriers_versions").selectExpr("object_id AS courier_key")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         return dimensions.couriers(inputs["couriers_versions"].within(scope, "object_id").rows())
 
 
@@ -174,7 +166,7 @@ class Restaurants(VersionedTable):
     def touched(self, inputs, stored):
         yield inputs.added("restaurants_versions").selectExpr("object_id AS restaurant_key")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         return dimensions.restaurants(inputs["restaurants_versions"].within(scope, "object_id").rows())
 
 
@@ -191,17 +183,13 @@ class Products(VersionedTable):
         menus = inputs["restaurants_versions"].rows().join(edited, "object_id", "left_semi")
         yield menus.selectExpr("explode(menu.product_key) AS product_key")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["restaurants_versions"]
-        if scope is None:
-            items = dimensions.menu_items(versions.rows(), inputs["dm_restaurants"].rows())
-        else:
+        if scope:
             listings = versions.rows().selectExpr("object_id", "explode(menu.product_key) AS product_key")
-            sellers = scopes.of(scope.select(listings, "product_key").selectExpr("object_id"))
-            menus = versions.within(sellers, "object_id").rows()
-            restaurants = inputs["dm_restaurants"].within(sellers, "restaurant_key").rows()
-            items = scope.select(dimensions.menu_items(menus, restaurants), "product_key")
-        return dimensions.products(items, inputs.policy)
+            versions = narrow.to(scope.select(listings, "product_key").selectExpr("object_id"), versions, "object_id")
+        items = dimensions.menu_items(versions.rows(), inputs["dm_restaurants"].rows())
+        return dimensions.products(scope.select(items, "product_key") if scope else items, inputs.policy)
 
 
 class Orders(RecomputedTable):
@@ -222,10 +210,13 @@ class Orders(RecomputedTable):
         if inputs.changed("dm_restaurants"):
             yield _in_another_version(stored.all_rows(), inputs.added("dm_restaurants"), "restaurant")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["orders_versions"].within(scope, "object_id").rows()
-        documents = current(versions.selectExpr(*_ENVELOPE, *_ORDER_FIELDS))
-        return dimensions.orders(documents, inputs["dm_users"].rows(), inputs["dm_restaurants"].rows())
+        return dimensions.orders(
+            dimensions.order_headers(versions.selectExpr(*_ENVELOPE, *ORDER_HEADER), inputs.policy),
+            narrow.to(versions.selectExpr("user_key"), inputs["dm_users"], "user_key").rows(),
+            narrow.to(versions.selectExpr("restaurant_key"), inputs["dm_restaurants"], "restaurant_key").rows(),
+        )
 
 
 class Deliveries(RecomputedTable):
@@ -241,10 +232,11 @@ class Deliveries(RecomputedTable):
             couriers = inputs.entered_or_left("dm_couriers", "courier_key")
             yield stored.all_rows().join(couriers, "courier_key", "left_semi")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
         documents = current(versions.selectExpr(*_ENVELOPE, "courier_key", "address", "delivery_ts"))
-        return dimensions.deliveries(documents, inputs["dm_couriers"].rows())
+        couriers = narrow.to(versions.selectExpr("courier_key"), inputs["dm_couriers"], "courier_key")
+        return dimensions.deliveries(documents, couriers.rows())
 
 
 class OrderDeliveries(RecomputedTable):
@@ -260,11 +252,12 @@ class OrderDeliveries(RecomputedTable):
         if inputs.changed("dm_orders"):
             yield stored.all_rows().join(inputs.entered_or_left("dm_orders", "order_key"), "order_key", "left_semi")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
-        measures = current(versions.selectExpr(*_ENVELOPE, "order_key", "rate", "order_sum", "tip_sum"))
+        versions = versions.selectExpr(*_ENVELOPE, "order_key", "rate", "order_sum", "tip_sum")
+        measures = facts.delivery_measures(versions, inputs.policy)
         deliveries = inputs["dm_deliveries"].within(scope, "delivery_key").rows()
-        orders = inputs["dm_orders"].within(scopes.of(versions.selectExpr("order_key")), "order_key").rows()
+        orders = narrow.to(versions.selectExpr("order_key"), inputs["dm_orders"], "order_key").rows()
         return facts.order_deliveries(
             deliveries.join(measures.selectExpr("*", "object_id AS delivery_key"), "delivery_key"), orders
         )
@@ -299,14 +292,14 @@ class ProductSales(RecomputedTable):
         if inputs.changed("dm_products"):
             yield _in_another_version(stored.all_rows(), inputs.added("dm_products"), "product")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["orders_versions"].within(scope, "object_id").rows()
         items = current(versions.selectExpr("object_id", *VERSION_ORDER, "items"))
         orders = inputs["dm_orders"].within(scope, "order_key").rows()
         return facts.product_sales(
             orders.join(items.selectExpr("object_id AS order_key", "items"), "order_key"),
             current_bonus_events(inputs["events_versions"].within(scope, "order_key").rows()),
-            inputs["dm_products"].rows(),
+            narrow.to(versions.selectExpr("explode(items.product_key)"), inputs["dm_products"], "product_key").rows(),
         )
 
 

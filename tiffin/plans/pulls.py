@@ -33,7 +33,8 @@ class LiveSources:
 
     Attributes:
         bonus_system: Gives a feed's rows above an id, such as ``BonusDatabase``.
-        order_system: Gives a feed's export lines from a time on, from any document-store connector.
+        order_system: Gives a feed's export lines from a time on, from any document-store connector,
+            in the form of the exports table with the time of the pull as ``loaded_at``.
         deliveries: Fetches a page of deliveries, such as ``DeliveryApi.deliveries``.
         couriers: Fetches a page of couriers, such as ``DeliveryApi.couriers``.
     """

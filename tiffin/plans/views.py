@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tiffin.model import dimensions, facts, marts
-from tiffin.model.policy import STANDARD, Policy
+from tiffin.model.policy import STANDARD
 from tiffin.operators.constraints import accepted
 from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.documents import FIELDS
+from tiffin.sources.documents import FIELDS, ORDER_HEADER
 from tiffin.sources.feeds import Feeds
 from tiffin.storage.scratch import materialize
 
@@ -35,9 +35,10 @@ class DerivedModel:
     Given ``feeds.before(moment)``, it is the model as it stood at that moment.
     """
 
-    def __init__(self, feeds: Feeds, policy: Policy = STANDARD):
+    policy = STANDARD
+
+    def __init__(self, feeds: Feeds):
         self.feeds = feeds
-        self.policy = policy
 
     @cached_property
     def users(self) -> DataFrame:
@@ -55,7 +56,7 @@ class DerivedModel:
     @cached_property
     def products(self) -> DataFrame:
         items = dimensions.menu_items(self.feeds.versions("restaurants", *FIELDS["restaurants"]), self.restaurants)
-        return materialize(_loaded(dimensions.products(items, self.policy), "dm_products"), "products")
+        return materialize(_loaded(dimensions.products(items), "dm_products"), "products")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -72,7 +73,7 @@ class DerivedModel:
         return _loaded(facts.order_deliveries(accepted(deliveries), self.orders), "fct_order_deliveries")
 
     def _orders(self, *extra: str) -> DataFrame:
-        documents = self.feeds.current("orders", "user_key", "restaurant_key", "order_ts", "order_status", *extra)
+        documents = self.feeds.current("orders", *ORDER_HEADER, *extra)
         return _loaded(dimensions.orders(documents, self.users, self.restaurants), "dm_orders", *extra)
 
 

@@ -8,6 +8,7 @@ from tiffin.model.policy import STANDARD, Policy
 from tiffin.operators.constraints import require_clean
 from tiffin.session import apply_required_settings
 from tiffin.storage.cursors import Cursors
+from tiffin.storage.files import Folder
 from tiffin.storage.table import Snapshot, Table
 
 # The workflow whose settings name the versions of the model tables that belong together.
@@ -42,6 +43,12 @@ class Warehouse:
         layer = "cdm" if name in _MARTS else "dds" if name.startswith(("dm_", "fct_")) else "stg"
         return Table(self.spark, f"{self.root}/{layer}/{name}", _PERIODS.get(name))
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written, layer by layer."""
+        root = Folder(self.spark, self.root)
+        found = (name for layer in ("stg", "dds", "cdm") for name in root.names_in(layer))
+        return [name for name in found if self.table(name).snapshot().version]
+
     def read(self, name: str) -> DataFrame:
         """The loaded rows of a table's newest version."""
         return self.table(name).read()

@@ -7,7 +7,7 @@ from tiffin.operators.constraints import OUTCOME, accepted, first_true
 from tiffin.operators.grouping import latest, union_all
 from tiffin.plans.views import Model
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.documents import FIELDS
+from tiffin.sources.documents import FIELDS, ORDER_HEADER
 from tiffin.sources.feeds import DOCUMENT_TABLES, Feeds
 from tiffin.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ def account_for_unloaded(warehouse: Warehouse, feeds: Feeds, model: Model) -> Da
     def verdicts(feed: str, rows: DataFrame, rule: str) -> DataFrame:
         return rows.selectExpr(f"'{feed}' AS feed", "object_id", "load_id", f"if(whole, {rule}, 'broken') AS rule")
 
-    documents = deciding_rows("orders", "user_key", "restaurant_key", "order_ts", "order_status")
+    documents = deciding_rows("orders", *ORDER_HEADER)
     orders = materialize(verdicts("orders", dimensions.orders(documents, model.users, model.restaurants), "rule"), "orders")
     deliveries = facts.order_deliveries(
         dimensions.deliveries(deciding_rows("deliveries", *FIELDS["deliveries"]), model.couriers).drop("rule"),

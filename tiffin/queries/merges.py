@@ -10,9 +10,10 @@ from tiffin.functions.text import key_digest
 from tiffin.functions.times import cut_to_second
 from tiffin.operators import fields
 from tiffin.operators.constraints import repeated_keys, require_none
-from tiffin.operators.grouping import latest
+from tiffin.operators.fields import read_fields
+from tiffin.operators.grouping import earliest, latest
 from tiffin.operators.history import extend_history, inside_history
-from tiffin.operators.merge import apply_changes, overwrite_changed, upsert
+from tiffin.operators.merge import apply_changes, overwrite_changed, unseen, upsert
 from tiffin.operators.surrogates import new_surrogates
 from tiffin.queries.common import CUTOFF, new_warehouse
 from tiffin.sources.feeds import Feeds
@@ -20,6 +21,28 @@ from tiffin.sources.feeds import Feeds
 _ORDER = ["update_ts", "load_id"]
 
 
+def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The current document of every key of the five landed feeds."""
+    documents = read_fields(Feeds(spark, folder).all_documents(), "object_value").where("NOT broken")
+    return latest(documents.drop("broken", "loaded_at"), ["feed", "object_id"], _ORDER)
+
+
+def merge_insert_only(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Keep a catalogue of products under the name and restaurant they were first listed with, in two loads."""
+    feeds, table = Feeds(spark, folder), new_warehouse(spark).table("product_catalogue")
+    catalogue = None
+    for number, part in enumerate((feeds.before(cutoff), feeds.since(cutoff)), 1):
+        listings = part.versions("restaurants", "menu").selectExpr("*", "posexplode(menu) AS (place, item)")
+        listings = listings.where("item.product_key IS NOT NULL").selectExpr(
+            "item.product_key", "item.product_name", "object_id AS restaurant_key", "load_id", "place"
+        )
+        batch = earliest(listings, ["product_key"], ["load_id", "place"]).selectExpr(
+            "* EXCEPT (load_id, place)", f"{number} AS first_load"
+        )
+        catalogue = table.append(unseen(catalogue, batch, ["product_key"])).rows()
+    return catalogue
+
+
 def merge_upsert(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Overwrite the bonus accounts stored before the cutoff with the later reads."""
     feeds, table = Feeds(spark, folder), new_warehouse(spark).table("accounts")

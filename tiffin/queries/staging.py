@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.numbers import cents
+from tiffin.functions.times import time_literal
 from tiffin.operators import fields
+from tiffin.operators.constraints import accepted
 from tiffin.operators.fields import read_fields
 from tiffin.operators.grouping import union_all
 from tiffin.plans import pulls, staging
@@ -12,10 +14,10 @@ from tiffin.plans.gate import load_until_bad_batch
 from tiffin.plans.intake import STAGING_TABLES
 from tiffin.plans.warehouse import Warehouse
 from tiffin.queries.common import new_warehouse
-from tiffin.sources.exports import ORDER_FEEDS, normalize
+from tiffin.sources.exports import ORDER_FEEDS, export_envelopes, normalize
 from tiffin.sources.feeds import DOCUMENT_TABLES, Feeds
-from tiffin.sources.pages import DELIVERY_FEEDS, audit_requests
-from tiffin.sources.workflow_state import START_ID, read_settings
+from tiffin.sources.pages import DELIVERY_FEEDS, audit_requests, page_envelopes
+from tiffin.sources.workflow_state import START_ID, START_TIME, read_settings
 
 _STAGED_DOCUMENT = ("object_id", "load_id", "update_ts", "object_value")
 
@@ -58,6 +60,28 @@ def source_outbox_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return pulls.extract_outbox(new_warehouse(spark), feeds.bonus_table, start_after=cursor)
 
 
+def source_documents_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported document at or after its feed's time cursor in the state table, as an envelope."""
+    feeds = Feeds(spark, folder)
+    settings = read_settings(feeds.table("workflow_state"), (STAGING_TABLES[feed] for feed in ORDER_FEEDS))
+    due = " OR ".join(
+        f"feed = '{feed}' AND update_ts >= {time_literal(found.get('last_update_ts', START_TIME))}"
+        for feed, found in zip(ORDER_FEEDS, settings.values())
+    )
+    return accepted(export_envelopes(feeds.table("order_exports"))).where(due).select("feed", *_STAGED_DOCUMENT)
+
+
+def wrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document on the delivery service's pages with its key and time, and whether that is only the load's."""
+    pages = Feeds(spark, folder).table("delivery_pages")
+    return union_all(
+        accepted(page_envelopes(pages, feed)).selectExpr(
+            f"'{feed}' AS feed", *_STAGED_DOCUMENT, "position", "source_ts IS NULL AS timed_by_load"
+        )
+        for feed in DELIVERY_FEEDS
+    )
+
+
 def normalize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each export line as plain JSON, with a few of its fields for a quick look."""
     lines = Feeds(spark, folder).table("order_exports").select("load_id", "feed", "export_line").distinct()

@@ -56,6 +56,7 @@ FIELDS = {
     },
 }
 
+ORDER_HEADER = ("user_key", "restaurant_key", "order_ts", "order_status")
 # An order's items for readers that need no quantities or prices.
 ITEM_KEYS = fields.elements("order_items", product_key=fields.text("id"))
 

@@ -20,6 +20,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._make_path(self._root, name))
 
+    def names_in(self, name: str) -> list[str]:
+        """What a subfolder holds; nothing if there is no such folder."""
+        entries = self._files.listStatus(self._make_path(self._root, name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in everything under a subfolder."""
         return self._files.getContentSummary(self._make_path(self._root, name)).getLength()

@@ -1,0 +1,29 @@
+"""Looking a small batch up in a large table without shuffling the table."""
+
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame
+
+from tiffin.operators.joins import KeyScope, key_scope
+from tiffin.storage.table import Snapshot
+
+# Below this, reading a table whole is cheaper than first finding out which keys are wanted.
+SMALL_TABLE_BYTES = 16 * 2**20
+
+
+class Narrowing(ExitStack):
+    """Holds the key scopes of one load until it ends. A load of ``everything`` has no use for any."""
+
+    def __init__(self, everything: bool = False):
+        super().__init__()
+        self._everything = everything
+
+    def scope(self, keys: DataFrame) -> KeyScope:
+        """The distinct rows of ``keys`` as a scope."""
+        return self.enter_context(key_scope(keys))
+
+    def to(self, keys: DataFrame, table: Snapshot, *columns: str) -> Snapshot:
+        """A part of ``table`` that has at least the rows whose ``columns`` match a row of ``keys``."""
+        if self._everything or table.size <= SMALL_TABLE_BYTES:
+            return table
+        return table.within(self.scope(keys), *columns)

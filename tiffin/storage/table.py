@@ -33,7 +33,8 @@ _PRESENT = (LOADED, PENDING, QUARANTINED)
 _ROW_ID = ["_version", "_row"]
 _FOLDERS = ("batch", "outcome", "period")
 
-type Batches = Mapping[str, Sequence[str]]
+# The bytes that each batch holds, by outcome.
+type Batches = Mapping[str, Mapping[str, int]]
 type Verifier = Callable[[DataFrame], None]
 
 
@@ -47,6 +48,11 @@ class Snapshot:
     batches: Batches
     filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
+    @property
+    def size(self) -> int:
+        """The bytes in the whole table's files."""
+        return sum(sum(held.values()) for held in self.batches.values())
+
     def rows(self) -> DataFrame:
         """The table proper: the rows that broke no rule."""
         return self._present([LOADED]).drop("rule", *_ROW_ID)
@@ -218,7 +224,7 @@ class Table:
         ).write.partitionBy(*folders).parquet(f"{self.path}/batch={name}")
         written = Folder(self.spark, f"{self.path}/batch={name}")
         outcomes = [outcome for outcome in (*_PRESENT, REMOVED) if written.has(f"outcome={outcome}")]
-        return {name: outcomes} if outcomes else {}
+        return {name: {outcome: written.size_of(f"outcome={outcome}") for outcome in outcomes}} if outcomes else {}
 
     def _publish(self, version: int, schema: StructType, batches: Batches, changes: Batches) -> Snapshot:
         self.journal.write(version, {"schema": schema.jsonValue(), "batches": batches, "changes": changes})

@@ -34,10 +34,10 @@ class DeliveryMatches(RecomputedTable):
         orders = inputs.added("orders_versions").selectExpr("object_id AS order_key")
         yield stored.all_rows().join(orders, "order_key", "left_semi")
 
-    def build(self, inputs, scope, scopes):
+    def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
         deliveries = current(versions.selectExpr("object_id", *VERSION_ORDER, "order_key"))
-        named = inputs["orders_versions"].within(scopes.of(versions.selectExpr("order_key")), "object_id").rows()
+        named = narrow.to(versions.selectExpr("order_key"), inputs["orders_versions"], "object_id").rows()
         orders = current(named.selectExpr("object_id", *VERSION_ORDER, *self.columns[1:]))
         matched = lookup(
             deliveries.where("order_key IS NOT NULL").selectExpr("object_id AS delivery_key", "order_key"),
