@@ -15,12 +15,12 @@ def to_address(text: str) -> str:
 
     The flat number follows a label of four characters. Pieces after the third are ignored.
     """
-    parts = f"""named_struct(
-        'street_name', {piece(text, ",", 1)},
-        'house_num', {whole_from_text(piece(text, ",", 2), "smallint")},
-        'flat_num', {whole_from_text(f"substr({piece(text, ',', 3)}, 5)", "smallint")})"""
-    return f"""get(filter(array({parts}), parsed -> length(parsed.street_name) <= {MAX_NAME_LENGTH}
-        AND parsed.house_num IS NOT NULL AND parsed.flat_num IS NOT NULL), 0)"""
+    parsed = f"""transform(array(split({text}, ',', 4)), pieces -> named_struct(
+        'street_name', pieces[0],
+        'house_num', {whole_from_text("get(pieces, 1)", "smallint")},
+        'flat_num', {whole_from_text("substr(get(pieces, 2), 5)", "smallint")}))"""
+    return f"""get(filter({parsed}, parts -> length(parts.street_name) <= {MAX_NAME_LENGTH}
+        AND parts.house_num IS NOT NULL AND parts.flat_num IS NOT NULL), 0)"""
 
 
 def key_digest(*parts: str) -> str:

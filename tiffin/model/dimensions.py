@@ -100,10 +100,14 @@ def restaurants(versions: DataFrame) -> DataFrame:
 
 def menu_items(versions: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every listing of a product on a menu, with the restaurant version in force at the time."""
-    menus = _in_restaurant_version(_restaurant_states(_screen_restaurants(versions)), restaurants, "update_ts")
-    items = menus.selectExpr("* EXCEPT (menu)", "posexplode(menu) AS (position, item)").selectExpr(
-        "* EXCEPT (item, restaurant_name)",
+    states = _restaurant_states(_screen_restaurants(versions.drop("source_text")))
+    menus = _in_restaurant_version(states, restaurants, "update_ts")
+    items = menus.selectExpr("*", "posexplode(menu) AS (position, item)").selectExpr(
         "item.product_key",
+        *VERSION_ORDER,
+        "position",
+        "restaurant_key",
+        "restaurant_active_from",
         "item.product_name",
         f"{cents('item.price')} AS product_price",
     )

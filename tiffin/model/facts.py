@@ -54,14 +54,17 @@ def product_sales(orders: DataFrame, bonus_events: DataFrame, products: DataFram
     ``orders`` are dimension rows with their ``items``. Items of one product become one line if they
     agree in price. The product may be on any restaurant's menu.
     """
-    items = orders.where(f"order_status = '{CLOSED}'").selectExpr(*_ORDER_COLUMNS, "inline(items)")
+    closed = orders.where(f"order_status = '{CLOSED}'").join(bonus_events, "order_key", "left")
     lines = summarize(
-        screen(items, ORDER_ITEM_RULES),
-        [*_ORDER_COLUMNS, "product_key", "rule AS item_rule"],
+        items_and_payments(closed, *_ORDER_COLUMNS),
+        [*_ORDER_COLUMNS, "product_key", f"if(is_item, {first_true(ORDER_ITEM_RULES)}, NULL) AS item_rule"],
+        is_ordered="bool_or(is_item)",
         product_count="try_cast(sum(quantity) AS int)",
         lowest_price="min(price)",
         highest_price="max(price)",
-    ).join(bonuses_by_product(bonus_events), ["order_key", "product_key"], "left")
+        spent="sum(bonus_payment)",
+        earned="sum(bonus_grant)",
+    ).where("is_ordered")
     spans = products.selectExpr("product_key", "active_from", "active_to")
     priced = point_in_time(lines, spans, "product_key", "order_ts").selectExpr(
         "* EXCEPT (active_from, active_to, spent, earned)",
@@ -77,7 +80,16 @@ def product_sales(orders: DataFrame, bonus_events: DataFrame, products: DataFram
     )
 
 
-def bonuses_by_product(bonus_events: DataFrame) -> DataFrame:
-    """The unrounded bonuses ``spent`` and ``earned`` per order and product; null where none is an amount."""
-    entries = bonus_events.selectExpr("order_key", "inline(payments)").where("product_key IS NOT NULL")
-    return summarize(entries, ["order_key", "product_key"], spent="sum(bonus_payment)", earned="sum(bonus_grant)")
+def items_and_payments(orders: DataFrame, *kept: str) -> DataFrame:
+    """One row per element of each order's ``items`` (``is_item``) and of its bonus ``payments``.
+
+    Grouping these by product matches bonuses to items where the order already is, without a join.
+    """
+    return orders.selectExpr(
+        *kept,
+        """inline(flatten(array_compact(array(
+            transform(items, item -> struct(true AS is_item, item.product_key,
+                item.quantity, item.price, NULL AS bonus_payment, NULL AS bonus_grant)),
+            transform(payments, entry -> struct(false AS is_item, entry.product_key,
+                NULL AS quantity, NULL AS price, entry.bonus_payment, entry.bonus_grant))))))""",
+    )

@@ -67,15 +67,20 @@ def with_running(
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str, tracked: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: str,
+    tracked: Sequence[str],
+    foreseen: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the first row of each run of consecutive rows that agree in the ``tracked`` columns.
 
-    Adds ``is_first_run``, and ``next_run``: a struct of the ``order`` and ``tracked`` columns of
+    Adds ``is_first_run``, and ``next_run``: a struct of the ``order`` and ``foreseen`` columns of
     the row that starts the following run, null for a key's last run.
     """
     inside, across = over([*keys, "_stretch"], order), over([*keys, "_lane"], order)
-    state, start = struct_of(tracked), struct_of([*order, *tracked])
+    state, start = struct_of(tracked), struct_of([*order, *foreseen])
     run_starts = (
         rows.selectExpr("*", f"{stretch} AS _stretch")
         .selectExpr("*", f"{state} <=> lag({state}) {inside} AS _repeats")

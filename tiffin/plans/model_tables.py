@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 from tiffin.functions.text import key_digest
 from tiffin.model import dimensions, facts
 from tiffin.operators.constraints import accepted, require_none
-from tiffin.operators.grouping import union_all
+from tiffin.operators.grouping import struct_of, union_all
 from tiffin.operators.history import without_one_open_version
 from tiffin.operators.joins import KeyScope, point_in_time
 from tiffin.operators.merge import unseen
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.documents import ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
+from tiffin.sources.documents import ARRIVAL_ORDER, ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
 from tiffin.storage.narrowing import Narrowing
 from tiffin.storage.table import Snapshot
 
 _ENVELOPE = ("object_id", *VERSION_ORDER, "source_text")
 _ADDRESS = ("street_name", "house_num", "flat_num")
-_SOURCE = "if(rule IS NULL, NULL, struct(object_id, origin, load_id, source_text AS text)) AS source"
 
 
 class ModelTable(ABC):
@@ -32,7 +31,7 @@ class ModelTable(ABC):
         key: Its natural key, from which the surrogate ``id`` is derived.
         columns: Its other columns.
         references: For each surrogate reference, the table it points to and the columns with that key.
-        keeps_source: Whether a row that is set aside names the document it came from.
+        source: The columns that tell where a row that is set aside came from.
     """
 
     name: str
@@ -40,7 +39,7 @@ class ModelTable(ABC):
     key: tuple[str, ...]
     columns: tuple[str, ...] = ()
     references: Mapping[str, tuple[str, tuple[str, ...]]] = {}
-    keeps_source = True
+    source: tuple[str, ...] = ("object_id", *ARRIVAL_ORDER, "source_text AS text")
 
     @property
     def needs(self) -> set[str]:
@@ -58,7 +57,7 @@ class ModelTable(ABC):
             *(f"{key_digest(*key)} AS {column}" for column, (_, key) in self.references.items()),
             *self.key,
             *self.columns,
-            *([_SOURCE] if self.keeps_source else []),
+            f"if(rule IS NULL, NULL, {struct_of(self.source)}) AS source",
             "rule",
         )
 
@@ -176,6 +175,7 @@ class Products(VersionedTable):
     key = ("product_key", "active_from")
     columns = ("active_to", "restaurant_key", "restaurant_active_from", "product_name", "product_price")
     references = {"restaurant_id": ("dm_restaurants", ("restaurant_key", "restaurant_active_from"))}
+    source = ("restaurant_key AS object_id", *ARRIVAL_ORDER, "position")
 
     def touched(self, inputs, stored):
         # A new document can move its restaurant's versions, and so any product that it ever listed.
@@ -283,7 +283,7 @@ class ProductSales(RecomputedTable):
         "product_id": ("dm_products", ("product_key", "product_active_from")),
         "order_id": ("dm_orders", ("order_key",)),
     }
-    keeps_source = False
+    source = ("order_key AS object_id",)
 
     def touched(self, inputs, stored):
         yield inputs.added("orders_versions").selectExpr("object_id AS order_key")

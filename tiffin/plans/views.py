@@ -1,6 +1,6 @@
 """The model as reports read it: from a stored warehouse, or worked out from the feeds without one."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from tiffin.model.policy import STANDARD
 from tiffin.operators.constraints import accepted
 from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.warehouse import Warehouse
+from tiffin.session import run_together
 from tiffin.sources.documents import FIELDS, ORDER_HEADER
 from tiffin.sources.feeds import Feeds
 from tiffin.storage.scratch import materialize
@@ -60,21 +61,25 @@ class DerivedModel:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._orders()
+        return self._orders_with_items.drop("items")
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = facts.product_sales(self._orders("items"), self.feeds.bonus_events(), self.products)
+        lines = facts.product_sales(self._orders_with_items, self.feeds.bonus_events(), self.products)
         return _loaded(lines, "fct_product_sales")
 
     @cached_property
     def delivery_facts(self) -> DataFrame:
+        orders = dimensions.orders(self.feeds.current("orders", *ORDER_HEADER), self.users, self.restaurants)
         deliveries = dimensions.deliveries(self.feeds.current("deliveries", *FIELDS["deliveries"]), self.couriers)
-        return _loaded(facts.order_deliveries(accepted(deliveries), self.orders), "fct_order_deliveries")
+        return _loaded(facts.order_deliveries(accepted(deliveries), accepted(orders)), "fct_order_deliveries")
 
-    def _orders(self, *extra: str) -> DataFrame:
-        documents = self.feeds.current("orders", *ORDER_HEADER, *extra)
-        return _loaded(dimensions.orders(documents, self.users, self.restaurants), "dm_orders", *extra)
+    @cached_property
+    def _orders_with_items(self) -> DataFrame:
+        """The orders, parsed once for both ``orders`` and ``sales`` while the histories are being built."""
+        parse = partial(materialize, self.feeds.current("orders", *FIELDS["orders"]), "orders")
+        done = run_together(self.feeds.spark, {"orders": parse, "histories": lambda: self.products})
+        return _loaded(dimensions.orders(done["orders"], self.users, self.restaurants), "dm_orders", "items")
 
 
 type Model = StoredModel | DerivedModel

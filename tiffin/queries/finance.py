@@ -61,8 +61,7 @@ def ledger_restatements(spark: SparkSession, folder: str, closed_at: datetime =
 def settlement_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The settlement report under the legacy rule that swaps the bonuses, and what it mispays."""
     model = DerivedModel(Feeds(spark, folder))
-    sales = model.sales
-    return finance.legacy_settlement_gap(marts.restaurant_days(model.orders, sales), model.restaurants)
+    return finance.legacy_settlement_gap(marts.restaurant_days(model.orders, model.sales), model.restaurants)
 
 
 def courier_ledger_as_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from tiffin.queries.common import new_warehouse
 from tiffin.reports import feed_health, reconciliation
 from tiffin.sources.documents import event_envelopes
 from tiffin.sources.feeds import DOCUMENT_TABLES, Feeds
-from tiffin.storage.scratch import materialize
 
 
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +53,7 @@ def order_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 def bonus_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Bonus entries that match no sold product or pay more than it cost."""
     feeds = Feeds(spark, folder)
-    orders = materialize(feeds.current("orders", "order_status", "order_ts", "items"), "orders")
+    orders = feeds.current("orders", "order_status", "order_ts", "items")
     return reconciliation.bonuses_against_orders(feeds.bonus_events(), orders)
 
 

@@ -93,7 +93,8 @@ def courier_shifts(deliveries: DataFrame, gap_seconds: int = SHIFT_GAP_SECONDS)
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Changes of order status by month, with how long the earlier status lasted."""
     statuses = versions.where("order_status IS NOT NULL").distinct()
-    stays = collapse_runs(statuses, ["object_id"], VERSION_ORDER, day_of("update_ts"), ["order_status"])
+    status = ["order_status"]
+    stays = collapse_runs(statuses, ["object_id"], VERSION_ORDER, day_of("update_ts"), status, foreseen=status)
     changes = stays.where("next_run IS NOT NULL").selectExpr(
         "object_id",
         f"{month_of('next_run.update_ts')} AS month",

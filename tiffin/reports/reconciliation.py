@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.numbers import cents
-from tiffin.model.facts import bonuses_by_product
+from tiffin.functions.numbers import cents, total
+from tiffin.model.facts import items_and_payments
 from tiffin.operators.constraints import first_true
 from tiffin.operators.grouping import summarize
 from tiffin.sources.documents import CLOSED
@@ -49,21 +49,17 @@ def orders_against_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataF
 
 def bonuses_against_orders(bonus_events: DataFrame, orders: DataFrame) -> DataFrame:
     """The bonus entries that match no product of a closed order, or pay more than it cost."""
-    states = orders.selectExpr("object_id AS order_key", f"{_IS_CLOSED} AS closed", "items")
-    lines = summarize(
-        states.where("closed").selectExpr("order_key", "inline(items)"),
-        ["order_key", "product_key"],
+    states = orders.selectExpr("object_id AS order_key", f"{_IS_CLOSED} AS closed", "if(closed, items, NULL) AS items")
+    products = summarize(
+        items_and_payments(bonus_events.join(states, "order_key", "left"), "order_key", "closed"),
+        ["order_key", "product_key", "closed"],
+        has_entry="NOT bool_and(is_item)",
+        bonus_payment=total("bonus_payment"),
+        bonus_grant=total("bonus_grant"),
         line_total=cents("sum(quantity * price)", 24),
     )
-    entries = bonuses_by_product(bonus_events).selectExpr(
-        "order_key",
-        "product_key",
-        f"{cents('coalesce(spent, 0)', 24)} AS bonus_payment",
-        f"{cents('coalesce(earned, 0)', 24)} AS bonus_grant",
-    )
     return (
-        entries.join(states.drop("items"), "order_key", "left")
-        .join(lines, ["order_key", "product_key"], "left")
-        .selectExpr(*entries.columns, "line_total", f"{first_true(BONUS_FINDINGS)} AS finding")
+        products.where("has_entry AND product_key IS NOT NULL")
+        .selectExpr("* EXCEPT (closed, has_entry)", f"{first_true(BONUS_FINDINGS)} AS finding")
         .where("finding IS NOT NULL")
     )

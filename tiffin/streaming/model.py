@@ -27,7 +27,7 @@ class DeliveryMatches(RecomputedTable):
     inputs = ("deliveries_versions", "orders_versions")
     key = ("delivery_key",)
     columns = ("order_key", "order_status", "restaurant_key", "order_ts")
-    keeps_source = False
+    source = ("delivery_key AS object_id",)
 
     def touched(self, inputs, stored):
         yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
