@@ -54,13 +54,17 @@ class _Maker:
     def content(self, feed: str, key: str) -> dict:
         match feed:
             case "users":
-                return {"_id": key, "name": self.pick(["Ann", " Ann", ""], [None], 0.2), "login": self.pick("ab", [None])}
+                return {
+                    "_id": key, "name": self.pick(["Ann", " Ann", ""], [None], 0.2), "login": self.pick("ab", [None])
+                }
             case "couriers":
                 odd_names = [None, "Ivan", "Ivan " + "z" * 256]
                 return {"_id": key, "name": self.pick(["Ivan Petrov", "Ivan  Petrov", "A B C"], odd_names, 0.2)}
             case "restaurants":
                 menu = self.listing(
-                    lambda: {"_id": self.link("p", 6), "name": self.pick(["Tea"], ["tea", None], 0.2), "price": self.amount()}
+                    lambda: {
+                        "_id": self.link("p", 6), "name": self.pick(["Tea"], ["tea", None], 0.2), "price": self.amount()
+                    }
                 )
                 return {"_id": key, "name": self.pick(["Alpha", "alpha", "B" * 51], [None]), "menu": menu}
             case "orders":
@@ -110,7 +114,9 @@ def dirty_feeds(seed: int, runs: int = 12) -> Landing:
                 if key not in sent or make.random.random() < 0.8:
                     sent[key] = make.content(feed, key)
                 filed = make.pick(["r0", "r1"], [None])
-                landing.document(feed, key, make.spelled(sent[key]), make.pick(MOMENTS, EDGE_MOMENTS), restaurant_id=filed)
+                landing.document(
+                    feed, key, make.spelled(sent[key]), make.pick(MOMENTS, EDGE_MOMENTS), restaurant_id=filed
+                )
         for _ in range(8):
             kind = make.pick(["bonus_transaction"], ["BONUS_TRANSACTION", "user_rank"], 0.15)
             value = make.spelled(make.content("events", ""))

@@ -16,7 +16,8 @@ from tiffin.reports import operations
 from tiffin.sources.documents import FIELDS, ITEM_KEYS
 from tiffin.sources.feeds import Feeds
 
-DELIVERED_ORDERS = """FROM delivery_versions d JOIN order_versions o USING (order_key) WHERE d.is_current AND o.is_current"""
+DELIVERED_ORDERS = """FROM delivery_versions d JOIN order_versions o USING (order_key)
+    WHERE d.is_current AND o.is_current"""
 
 
 @pytest.fixture(params=["dirty", "sample"])
@@ -35,11 +36,14 @@ def ask(folder: str, statement: str) -> list[tuple]:
 
 def test_linked_accounts_equal_merging_groups_by_hand(spark, folder):
     groups: list[tuple[set, set]] = []
-    statement = f"SELECT user_key, street_name, house_num, flat_num {DELIVERED_ORDERS} AND has_address AND user_key NOTNULL"
+    statement = f"""SELECT user_key, street_name, house_num, flat_num
+        {DELIVERED_ORDERS} AND has_address AND user_key NOTNULL"""
     for user, *address in ask(folder, statement):
         met = [group for group in groups if user in group[0] or tuple(address) in group[1]]
         groups = [group for group in groups if group not in met]
-        groups.append(({user}.union(*(group[0] for group in met)), {tuple(address)}.union(*(group[1] for group in met))))
+        groups.append(
+            ({user}.union(*(group[0] for group in met)), {tuple(address)}.union(*(group[1] for group in met)))
+        )
     expected = [(user, min(users), len(users), len(addresses)) for users, addresses in groups for user in users]
     assert bag(business.linked_accounts(spark, folder)) == bag(expected)
 
@@ -83,9 +87,12 @@ def test_delivery_quantiles_are_within_half_a_per_cent_of_rank(spark, folder):
 
 def test_predicted_minutes_beat_the_mean(spark, sample):
     found = predictions.predict_delivery_minutes(spark, sample).toPandas()
-    later = f"SELECT delivery_key, seconds / 60 FROM timed_trips WHERE seconds BETWEEN 0 AND 21600 AND order_ts >= '{CUTOFF}'"
+    later = f"""SELECT delivery_key, seconds / 60 FROM timed_trips
+        WHERE seconds BETWEEN 0 AND 21600 AND order_ts >= '{CUTOFF}'"""
     assert dict(zip(found.delivery_key, found.actual_minutes)) == dict(ask(sample, later))
-    error, baseline = ((found[name] - found.actual_minutes).abs().mean() for name in ("predicted_minutes", "baseline_minutes"))
+    error, baseline = (
+        (found[name] - found.actual_minutes).abs().mean() for name in ("predicted_minutes", "baseline_minutes")
+    )
     assert error <= 0.75 * baseline and found.predicted_minutes.between(0, 360).all()
 
 
@@ -119,18 +126,30 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, dirty_folder):
 
 def test_forecast_beats_last_week(spark, sample):
     found = predictions.forecast_restaurant_orders(spark, sample).toPandas()
-    daily = f"SELECT restaurant_key, date_diff('day', DATE '{CUTOFF}', order_ts::DATE) FROM order_versions WHERE is_closed"
+    daily = f"""SELECT restaurant_key, date_diff('day', DATE '{CUTOFF}', order_ts::DATE)
+        FROM order_versions WHERE is_closed"""
     counts = Counter(ask(sample, daily))
     known = {key for key, day in counts if key is not None and day < 0}
-    assert bag(zip(found.restaurant_key, (day.day - 1 for day in found.forecast_date), found.actual_orders, found.baseline_orders)) == bag(
+    assert bag(
+        zip(
+            found.restaurant_key,
+            (day.day - 1 for day in found.forecast_date),
+            found.actual_orders,
+            found.baseline_orders,
+        )
+    ) == bag(
         (key, day, counts[key, day], counts[key, day % 7 - 7]) for key in known for day in range(14)
     )
-    error, baseline = (((found[name] - found.actual_orders) ** 2).mean() for name in ("forecast_orders", "baseline_orders"))
+    error, baseline = (
+        ((found[name] - found.actual_orders) ** 2).mean() for name in ("forecast_orders", "baseline_orders")
+    )
     assert error <= 0.75 * baseline and (found.forecast_orders >= 0).all()
 
 
 def test_suggestions_beat_the_best_sellers(spark, sample):
-    purchases = ask(sample, f"SELECT user_key, product_key, order_ts < '{CUTOFF}' FROM closed_purchases WHERE user_key NOTNULL")
+    purchases = ask(
+        sample, f"SELECT user_key, product_key, order_ts < '{CUTOFF}' FROM closed_purchases WHERE user_key NOTNULL"
+    )
     sold = Counter(product for _, product, known in purchases if known)
     best_sellers = sorted(sold, key=lambda product: (-sold[product], product))[:5]
     lists = defaultdict(list)
@@ -138,7 +157,9 @@ def test_suggestions_beat_the_best_sellers(spark, sample):
         lists[row.user_key].append(row)
     assert set(lists) == {user for user, _, known in purchases if known}
     for rows in lists.values():
-        assert [row.suggestion_rank for row in rows] == [1, 2, 3, 4, 5] and len({row.product_key for row in rows} & set(sold)) == 5
+        assert [row.suggestion_rank for row in rows] == [1, 2, 3, 4, 5] and len(
+            {row.product_key for row in rows} & set(sold)
+        ) == 5
         assert all(above.score >= below.score for above, below in zip(rows, rows[1:]))
     later = [(user, product) for user, product, known in purchases if not known and user in lists]
     hits = {user for user, product in later if product in {row.product_key for row in lists[user]}}
@@ -146,7 +167,11 @@ def test_suggestions_beat_the_best_sellers(spark, sample):
 
 
 def test_with_few_products_everyone_gets_them_all(spark):
-    orders = [("u1", None, [("p1",), ("p1",), (None,)]), ("u2", "r", [("p2",)]), (None, "r", [("p3",)]), ("u3", "r", None)]
-    rows = spark.createDataFrame(orders, "user_key string, restaurant_key string, items array<struct<product_key string>>")
+    orders = [
+        ("u1", None, [("p1",), ("p1",), (None,)]), ("u2", "r", [("p2",)]), (None, "r", [("p3",)]), ("u3", "r", None)
+    ]
+    rows = spark.createDataFrame(
+        orders, "user_key string, restaurant_key string, items array<struct<product_key string>>"
+    )
     expected = [("u1", 1, "p1"), ("u1", 2, "p2"), ("u2", 1, "p2"), ("u2", 2, "p1")]
     assert bag(suggestions.suggest_products(rows).drop("score")) == bag(expected)

@@ -18,7 +18,10 @@ from tiffin.queries import quality
 
 
 def evaluate(spark, expression, texts):
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "t string").selectExpr(expression).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame([(text,) for text in texts], "t string").selectExpr(expression).collect()
+    ]
 
 
 def read(spark, field, values):
@@ -50,9 +53,19 @@ def test_only_exactly_one_standard_object_is_unbroken(spark):
     [
         (
             fields.text("f"),
-            {'" a\\u00e9 "': " aé ", "null": None, "5": "5", "true": "true", '{"b": [1]}': '{"b":[1]}', '1, "f": 2': "2"},
+            {
+                '" a\\u00e9 "': " aé ",
+                "null": None,
+                "5": "5",
+                "true": "true",
+                '{"b": [1]}': '{"b":[1]}',
+                '1, "f": 2': "2",
+            },
+        ),
+        (
+            fields.text("f.id"),
+            {'{"id": "x"}': "x", '{"ID": "x"}': None, '"{\\"id\\": 1}"': None, '{"id": 1, "id": 2}': "2"},
         ),
-        (fields.text("f.id"), {'{"id": "x"}': "x", '{"ID": "x"}': None, '"{\\"id\\": 1}"': None, '{"id": 1, "id": 2}': "2"}),
         (
             fields.amount("f"),
             {
@@ -62,12 +75,19 @@ def test_only_exactly_one_standard_object_is_unbroken(spark):
                 "-0.0000001": 0,
                 "1.5e2": 150,
                 '" +7.50 "': Decimal("7.5"),
-                **dict.fromkeys(["999999999999.991", "-1", "1e400", '"1e2"', '"5."', '".5"', '"1,5"', '"5\\n"', "true"]),
+                **dict.fromkeys(
+                    ["999999999999.991", "-1", "1e400", '"1e2"', '"5."', '".5"', '"1,5"', '"5\\n"', "true"]
+                ),
             },
         ),
         (
             fields.count("f"),
-            {"2147483647": 2147483647, '" 007"': 7, "-0": 0, **dict.fromkeys(["2147483648", "2.0", "2e0", '"2.0"', '"٣"'])},
+            {
+                "2147483647": 2147483647,
+                '" 007"': 7,
+                "-0": 0,
+                **dict.fromkeys(["2147483648", "2.0", "2e0", '"2.0"', '"٣"']),
+            },
         ),
         (fields.rating("f"), {"32767": 32767, '"4"': 4, "32768": None, "-1": None, "4.5": None}),
         (
@@ -133,7 +153,11 @@ def test_wrappers_are_unwrapped_at_any_depth_and_only_there(spark):
         {"_id": {"$oid": 'a"$1\\'}, "deep": [[{"at": {"$date": "2023-04-02T23:41:39.999Z"}}], None, [], "5"]},
         {"$oid": "top level"},
         {"a": {"$oid": 5}, "b": {"$oid": "x", "more": 1}, "c": '{"$oid":"in a string"}', "d": "{"},
-        {"a": {"$date": "2023-02-29T00:00:00Z"}, "b": {"$date": "2000-02-29 00:00:00Z"}, "c": {"$date": "2023-01-01T00:00:00"}},
+        {
+            "a": {"$date": "2023-02-29T00:00:00Z"},
+            "b": {"$date": "2000-02-29 00:00:00Z"},
+            "c": {"$date": "2023-01-01T00:00:00"},
+        },
         {"a": {"$date": "2100-02-29T00:00:00Z"}, "b": {"$date": "2023-04-31T00:00:00Z"}, "note": "n" * 200_000},
         {"a": {"$oid": {"$date": "2023-01-01T00:00:00Z"}}, "b": {"$date": {"$oid": "2023-01-01T00:00:00Z"}}},
     ]

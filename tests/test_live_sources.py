@@ -27,7 +27,9 @@ DOCUMENTS = [(f"d{number:03}", moment, json.dumps({"n": number})) for number, mo
 
 
 def by_time(documents, page_size):
-    return lambda start, skip: [one for one in documents if one[1] >= start.replace(microsecond=0)][skip : skip + page_size]
+    return lambda start, skip: [
+        one for one in documents if one[1] >= start.replace(microsecond=0)
+    ][skip : skip + page_size]
 
 
 def by_offset(documents, page_size, failing_at=None):
@@ -96,10 +98,14 @@ def test_http_client_asks_for_a_page_and_keeps_each_documents_text():
         return io.BytesIO(f' [ {first} ,\nnull,{{"delivery_ts": "2023-02-30 00:00:00"}}]'.encode())
 
     page = DeliveryApi("https://delivery.example", {"Token": "made-up"}, open_url=open_url).deliveries(NOW, 100)
-    assert page[:2] == [("d1", at("2023-01-01 10:00:00.5"), first), (None, None, "null")] and page[2][:2] == (None, None)
+    assert page[:2] == [
+        ("d1", at("2023-01-01 10:00:00.5"), first), (None, None, "null")
+    ] and page[2][:2] == (None, None)
     address = urlsplit(requests[0].full_url)
     assert (address.path, requests[0].headers) == ("/deliveries", {"Token": "made-up"})
-    assert {"from": "2023-05-01 00:00:00", "offset": "100", "limit": "50"}.items() <= dict(parse_qsl(address.query)).items()
+    assert {
+        "from": "2023-05-01 00:00:00", "offset": "100", "limit": "50"
+    }.items() <= dict(parse_qsl(address.query)).items()
 
 
 def test_http_client_refuses_an_answer_that_is_no_list():
@@ -115,7 +121,9 @@ def test_database_reader_splits_the_new_ids_and_declares_the_schema(spark):
         if not partitioning:
             return spark.createDataFrame([(2, 3)], "lowest long, highest long")
         ranks = [(rank, "Gold", Decimal("1.5"), Decimal(0)) for rank in (1, 2, 3, 4)]
-        return spark.createDataFrame(ranks, "id int, name string, bonus_percent decimal(5,2), min_payment_threshold decimal")
+        return spark.createDataFrame(
+            ranks, "id int, name string, bonus_percent decimal(5,2), min_payment_threshold decimal"
+        )
 
     session = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
     rows = BonusDatabase(session, "jdbc:postgresql://bonus.example/bonus", NOW, connections=4)("ranks", 1)

@@ -50,7 +50,9 @@ def history_of(rows):
 
 def test_with_previous(spark, changes):
     result = with_previous(spark.createDataFrame(changes, COLUMNS), ["k"], ["ts"], "date(ts)", "a", "before")
-    expected = [(*row, group[place - 1][2] if place else None) for group in by_key(changes) for place, row in enumerate(group)]
+    expected = [
+        (*row, group[place - 1][2] if place else None) for group in by_key(changes) for place, row in enumerate(group)
+    ]
     assert bag(result) == bag(expected)
 
 
@@ -84,7 +86,9 @@ def test_point_in_time_finds_exactly_the_version_in_force(spark, changes, monkey
     monkeypatch.setattr(joins, "MAX_SLICED_KEYS", sliced_keys)
     versions = [(row[0], *row[4:]) for row in history_of(changes)]
     probes = [(key, moment + timedelta(microseconds=shift)) for key, moment, *_ in changes for shift in (-1, 0)]
-    probes += [("hot", HISTORY_START), ("hot", HISTORY_END), ("hot", None), ("other", HISTORY_START), (None, HISTORY_START)]
+    probes += [
+        ("hot", HISTORY_START), ("hot", HISTORY_END), ("hot", None), ("other", HISTORY_START), (None, HISTORY_START)
+    ]
     joined = joins.point_in_time(
         spark.createDataFrame(probes, "k string, ts timestamp_ntz"),
         spark.createDataFrame(versions, "k string, active_from timestamp_ntz, active_to timestamp_ntz"),
@@ -93,7 +97,9 @@ def test_point_in_time_finds_exactly_the_version_in_force(spark, changes, monkey
     )
 
     def in_force(key, moment):
-        return next((span for other, *span in versions if other == key and moment and span[0] <= moment < span[1]), [None] * 2)
+        return next(
+            (span for other, *span in versions if other == key and moment and span[0] <= moment < span[1]), [None] * 2
+        )
 
     assert bag(joined) == bag((*probe, *in_force(*probe)) for probe in probes)
 
@@ -126,7 +132,13 @@ def test_keyed_merges_say_what_happened(spark):
         [(3, 5, None, "kept"), (4, 6, None, "overwritten"), (5, 1, "b", "inserted")]
     )
     assert bag(merge.overwrite_changed(stored, batch, ["k"], ["v"], ["version"]).drop("previous")) == bag(
-        [(1, 5, "a", "kept"), (2, 5, "a", "stale"), (3, 6, None, "unchanged"), (4, 6, None, "updated"), (5, 1, "b", "inserted")]
+        [
+            (1, 5, "a", "kept"),
+            (2, 5, "a", "stale"),
+            (3, 6, None, "unchanged"),
+            (4, 6, None, "updated"),
+            (5, 1, "b", "inserted"),
+        ]
     )
 
 
@@ -141,9 +153,13 @@ def test_exact_quantiles(spark):
 
 
 def test_components_of_a_chain_a_star_and_pairs(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(2000, 2001), (2001, 2000), (5000, 5000)]
+    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [
+        (2000, 2001), (2001, 2000), (5000, 5000)
+    ]
     found = connected_components(spark.createDataFrame(edges, "source int, target int")).collect()
-    groups = {frozenset(row.node for row in found if row.component == name) for name in {row.component for row in found}}
+    groups = {
+        frozenset(row.node for row in found if row.component == name) for name in {row.component for row in found}
+    }
     assert groups == {frozenset(range(301)), frozenset(range(1000, 1200)), frozenset({2000, 2001})}
     assert len(found) == 503
 
@@ -156,12 +172,16 @@ def test_frequent_pairs_are_exact_whatever_is_held_back(spark, large_basket):
     items = Counter((market, item) for market, basket in baskets for item in basket)
     pairs = Counter((market, *pair) for market, basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(market, a, b, items[market, a], items[market, b], n) for (market, a, b), n in pairs.items() if n >= 3]
-    assert bag(frequent_pairs(spark.createDataFrame(baskets, "market string, items array<int>"), 3, large_basket)) == bag(expected)
+    assert bag(
+        frequent_pairs(spark.createDataFrame(baskets, "market string, items array<int>"), 3, large_basket)
+    ) == bag(expected)
 
 
 def test_consecutive_pages_cover_the_table_once(spark):
     rows = spark.range(25).selectExpr("id % 3 AS tie", "id")
-    pages = [row for offset in (0, 10, 20, 30) for row in page(rows, [("tie", False), ("id", True)], 10, offset).collect()]
+    pages = [
+        row for offset in (0, 10, 20, 30) for row in page(rows, [("tie", False), ("id", True)], 10, offset).collect()
+    ]
     in_order = sorted(range(25), key=lambda number: (-(number % 3), number))
     assert sorted((row.list_position, row.id) for row in pages) == list(enumerate(in_order))
 

@@ -38,7 +38,9 @@ def test_incremental_refresh(spark, dirty_folder):
 
 def test_source_outage(spark, dirty_folder):
     order_system = ("order_docs", "user_docs", "restaurant_docs")
-    runs = (duck(dirty_folder, cut, order_system).sql(expected_sql("delivery_progress")) for cut in ("2023-02-15", None))
+    runs = (
+        duck(dirty_folder, cut, order_system).sql(expected_sql("delivery_progress")) for cut in ("2023-02-15", None)
+    )
     assert bag(drills.warehouse_source_outage(spark, dirty_folder)) == numbered(*runs)
 
 
@@ -105,5 +107,6 @@ def test_set_aside_report_counts_what_did_not_load(spark, dirty_folder):
         SELECT 'dm_orders', reason, outcome, count(*) FROM unloaded_documents
         WHERE feed = 'orders' AND reason != 'broken' GROUP BY ALL
         UNION ALL
-        SELECT 'users_versions', 'broken', 'quarantined', count(*) FROM landed_rows WHERE feed = 'users' AND doc IS NULL"""
+        SELECT 'users_versions', 'broken', 'quarantined', count(*)
+        FROM landed_rows WHERE feed = 'users' AND doc IS NULL"""
     assert bag(report) == bag(duck(dirty_folder).sql(with_dependencies(expected)))

@@ -27,7 +27,9 @@ def export_line(key, saved, **more):
 
 
 def same_documents(rows, envelopes):
-    found = sorted((row.feed, row.object_id, row.load_id, row.asDict().get("position", 0), row) for row in rows.collect())
+    found = sorted(
+        (row.feed, row.object_id, row.load_id, row.asDict().get("position", 0), row) for row in rows.collect()
+    )
     expected = sorted((one.feed, one.key, one.load_id, one.position, one) for one in envelopes)
     assert [(*key[:3], row.update_ts, json_value(row.object_value)) for *key, row in found] == [
         (*key[:3], one.update_ts, json_value(one.text)) for *key, one in expected
@@ -47,7 +49,9 @@ def test_page_envelopes(spark, dirty_folder):
 
 
 def test_exports_beyond_the_stored_cursors(spark, dirty_folder):
-    state = {row["workflow_key"]: json.loads(row["workflow_settings"]) for row in table_rows(dirty_folder, "workflow_state")}
+    state = {
+        row["workflow_key"]: json.loads(row["workflow_settings"]) for row in table_rows(dirty_folder, "workflow_state")
+    }
     due = [
         one
         for one in by_hand.export_envelopes(dirty_folder)
@@ -86,7 +90,9 @@ def test_an_id_cursor_sees_edits_only_on_a_full_refresh(warehouse, feeds_of):
     def read_ranks(day, percents, full_refresh=False):
         landing.loaded_at = at(day)
         for rank, percent in percents.items():
-            landing.row("bonus_ranks", id=rank, rank_name="r", bonus_percent=Decimal(percent), min_payment_threshold=Decimal(0))
+            landing.row(
+                "bonus_ranks", id=rank, rank_name="r", bonus_percent=Decimal(percent), min_payment_threshold=Decimal(0)
+            )
         staging.stage_bonus_system(warehouse, feeds_of(landing).bonus_table, full_refresh)
         return dict(warehouse.read("bonussystem_ranks").select("id", "bonus_percent").collect())
 
@@ -111,7 +117,9 @@ def test_export_files_resume_within_the_cursors_second(warehouse, tmp_path):
     for _ in range(2):
         staging.stage_order_system(warehouse, str(folder))
         assert (table.read().count(), table.snapshot().version) == (61, 2)
-    assert bag(table.snapshot().quarantined().select("rule", "object_value")) == bag([("broken", '{"cut'), ("no_key", "{}")])
+    assert bag(
+        table.snapshot().quarantined().select("rule", "object_value")
+    ) == bag([("broken", '{"cut'), ("no_key", "{}")])
     assert staging.time_cursor(warehouse, "orders") == at("2023-04-01 10:00:00")
 
 
@@ -130,7 +138,9 @@ def test_a_failed_page_holds_the_cursor_until_it_is_made_good(warehouse, feeds_o
     answer("deliveries", None, [], from_ts=at("2022-05-01"))
     answer("deliveries", 200, [{"delivery_id": "d", "delivery_ts": "2022-05-11 13:45:00.9"}], from_ts=at("2022-05-10"))
     assert cursors() == (1, at("2022-05-01"))
-    assert bag(warehouse.table(staging.PAGE_LOG).snapshot().quarantined().select("rule")) == bag([("error_status",), ("timeout",)])
+    assert bag(
+        warehouse.table(staging.PAGE_LOG).snapshot().quarantined().select("rule")
+    ) == bag([("error_status",), ("timeout",)])
     answer("couriers", 200, [{"_id": "c1"}], page_offset=1)
     answer("deliveries", 200, [], from_ts=at("2022-05-01"))
     assert cursors() == (3, at("2022-05-11 13:45:00"))
@@ -149,7 +159,9 @@ def test_outbox_extract_resumes_and_an_empty_one_leaves_the_cursor(warehouse, fe
     for order in "abc":
         landing.bonus(order, [])
     source = feeds_of(landing).bonus_table
-    assert bag(pulls.extract_outbox(warehouse, source, start_after=1).select("id", "next_cursor")) == bag([(2, 3), (3, 3)])
+    assert bag(
+        pulls.extract_outbox(warehouse, source, start_after=1).select("id", "next_cursor")
+    ) == bag([(2, 3), (3, 3)])
     assert pulls.extract_outbox(warehouse, source, start_after=1).isEmpty()
     assert warehouse.cursors.read(pulls.OUTBOX_EXTRACT) == {"last_id": "3"}
 
@@ -160,7 +172,9 @@ def test_a_stopped_backfill_resumes_at_its_cursor(warehouse, feeds_of):
         landing.document("orders", key, {}, saved)
     orders = feeds_of(landing).table("order_docs")
     runs = [*islice(backfill(warehouse, "orders", orders), 1), *backfill(warehouse, "orders", orders)]
-    assert runs == [(1, at("2022-01-01"), at("2022-03-30 23:59:59"), 2, 2), (2, at("2022-03-30 23:59:59"), at("2022-03-31"), 2, 2)]
+    assert runs == [
+        (1, at("2022-01-01"), at("2022-03-30 23:59:59"), 2, 2), (2, at("2022-03-30 23:59:59"), at("2022-03-31"), 2, 2)
+    ]
     assert bag(warehouse.read("orders").select("object_id", "load_id")) == bag([("b", 4), ("c", 3)])
 
 

@@ -40,7 +40,9 @@ def test_replace_writes_only_the_difference_and_leaves_old_versions_readable(tab
     assert bag(table.read()) == bag([(1, None), (2, "B"), (4, "d")])
     assert bag(second.changes_since(1).drop("batch")) == bag([(2, "b", -1), (3, "c", -1), (2, "B", 1)])
     assert first.rows().count() == table.snapshot(1).rows().count() == 4
-    assert {path.name for path in Path(table.path).glob("batch=2-*/*/period=*")} == {"period=2023-02-01", "period=2023-03-01"}
+    assert {
+        path.name for path in Path(table.path).glob("batch=2-*/*/period=*")
+    } == {"period=2023-02-01", "period=2023-03-01"}
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, joins.MAX_BROADCAST_KEYS])
@@ -50,7 +52,9 @@ def test_a_repeated_or_empty_batch_changes_nothing(table, rows, monkeypatch, bro
     batch = rows((2, "B", None), (None, "y", "bad"))
     for again in (batch, batch, rows()):
         assert table.merge(again, ["k"], overwrite).version == 2
-    assert bag(table.snapshot().all_rows()) == bag([(1, "a", None), (2, "B", None), (2, "x", "bad"), (None, "y", "bad")])
+    assert bag(table.snapshot().all_rows()) == bag(
+        [(1, "a", None), (2, "B", None), (2, "x", "bad"), (None, "y", "bad")]
+    )
 
 
 def test_a_failed_or_refused_write_is_never_seen(table, rows):

@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.small_business import first_batch
 from tests.support import Landing, at, bag
+from tiffin.cli import main
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.feeds import Feeds
 from tiffin.streaming import runner, staging
@@ -69,7 +71,11 @@ def test_an_event_sent_again_adds_no_entries(folders, warehouse):
 def test_traffic_counts_late_rows_in_their_own_window(folders, warehouse):
     for key in ("o1", "o1", "o2"):
         folders.landing.order(key, "u", "r1", "2022-05-10 12:14:59", [])
-        drain(folders, warehouse, lambda: staging.monitor_order_traffic(warehouse, folders.stream("order_docs")), key == "o2")
+        drain(
+            folders, warehouse, lambda: staging.monitor_order_traffic(
+                warehouse, folders.stream("order_docs")
+            ), key == "o2"
+        )
         folders.landing.loaded_at = at("2022-09-01")
     assert bag(warehouse.read(staging.ORDER_TRAFFIC)) == bag([("r1", at("2022-05-10 12:00"), 3, 2, 0, 2)])
 
@@ -89,7 +95,9 @@ def test_a_delivery_waits_for_its_order(folders, warehouse):
 
 def test_a_late_menu_takes_its_place_in_the_history(folders, warehouse):
     def start():
-        return keep_tables_current(warehouse, "menus", {"restaurants": folders.stream("restaurant_docs")}, ["dm_products"])
+        return keep_tables_current(
+            warehouse, "menus", {"restaurants": folders.stream("restaurant_docs")}, ["dm_products"]
+        )
 
     folders.landing.restaurant("r1", "Alpha", {"p1": 1}, "2022-02-01")
     folders.landing.restaurant("r1", "Alpha", {"p1": 2}, "2022-04-01")
@@ -117,3 +125,12 @@ def test_a_replay_brings_every_row_in_several_batches(spark, dirty_folder, wareh
     stream = runner.replay(feeds, "order_docs")
     runner.start(warehouse, "count", stream, lambda batch, _: sizes.append(batch.count()), None).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == feeds.table("order_docs").count()
+
+
+def test_the_command_line_streams_all_feeds_into_the_marts(folders, warehouse):
+    landing = first_batch()
+    for table in list(landing.tables):
+        (folders.root / f"{table}.parquet").mkdir()
+        pq.write_table(landing.arrow(table), folders.root / f"{table}.parquet" / "1.parquet")
+    assert main(["stream", "--input", str(folders.root), "--warehouse", warehouse.root]) == 0
+    assert (warehouse.read("dm_settlement_report").count(), warehouse.read("dm_courier_ledger").count()) == (2, 3)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.small_business import RENAMED_AT, both_batches, first_batch
 from tests.support import Landing, at, bag
 from tiffin.cli import MODEL_REPORTS, main
 from tiffin.errors import DataQualityError, JobsFailed
@@ -18,47 +19,6 @@ from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.queries.drills import DrillFailure, stopping_before_cursor
 from tiffin.sources.feeds import Feeds
 
-RENAMED_AT = "2022-05-12 00:00:00"
-
-
-def first_batch() -> Landing:
-    landing = Landing()
-    landing.user("u1")
-    landing.user("u2")
-    landing.restaurant("r1", "Alpha", {"p1": 100, "p2": 250.5})
-    landing.restaurant("r2", "Beta", {"p3": 3000})
-    landing.courier("c1", "Ivan Petrov")
-    landing.courier("c2", "Olga Smirnova")
-    landing.courier("c3", "Oleg Orlov")
-    landing.order("o1", "u1", "r1", "2022-05-10 12:00:00", [(2, "p1", 100), (1, "p2", 250.5)])
-    landing.order("o2", "u2", "r1", "2022-05-10 18:30:00", [(1, "p1", 100)])
-    landing.order("o3", "u1", "r2", "2022-05-10 19:00:00", [(1, "p3", 3000)], "CANCELLED")
-    landing.order("o4", "u2", "r2", "2022-05-11 13:00:00", [(1, "p3", 3000)])
-    landing.bonus("o1", [("p1", 50, 10), ("p2", 0, 12.53)])
-    landing.bonus("o4", [("p3", 2500, 25)])
-    landing.delivery("d1", "o1", "c1", "2022-05-10 12:40:00.700", 4, 450.5, 10.1)
-    landing.delivery("d2", "o2", "c1", "2022-05-10 19:10:00", 5, 100)
-    landing.delivery("d3", "o4", "c2", "2022-05-11 13:45:00", 3, 3000, 100)
-    landing.delivery("d4", "o3", "c3", "2022-04-30 10:00:00", 5, 10)
-    landing.delivery("d5", "o5", "c1", "2022-06-01 00:10:00", 5, 300)
-    return landing
-
-
-def both_batches() -> Landing:
-    landing = first_batch()
-    landing.loaded_at = at("2022-07-01")
-    landing.user("u1", "Anya", saved=RENAMED_AT)
-    landing.courier("c3", "Oleg Sokolov", saved=RENAMED_AT)
-    landing.restaurant("r1", "Alpha Prime", {"p1": 100, "p2": 250.5}, saved=RENAMED_AT)
-    landing.restaurant("r2", "Beta", {"p3": 3100}, saved=RENAMED_AT)
-    landing.order("o2", "u2", "r1", "2022-05-10 18:30:00", [(1, "p1", 100)], "CANCELLED", saved=RENAMED_AT)
-    landing.order("o5", "u1", "r1", RENAMED_AT, [(1, "p1", 100), (2, "p1", "100.00"), (1, "p2", 1), (1, "p2", 2)])
-    landing.order("o6", "u1", "r2", "2022-05-13 09:00:00", [])
-    landing.bonus("o4", [("p3", 1000, 0)])
-    landing.delivery("d2", "o2", "c1", "2022-05-10 19:10:00", 5, 200)
-    landing.delivery("d3", "o4", "c1", "2022-05-11 13:45:00", 3, 3000, 100)
-    return landing
-
 
 def money(text: str) -> list[Decimal]:
     return [Decimal(amount) for amount in text.split()]
@@ -69,7 +29,10 @@ def settled(warehouse):
 
 
 def state(warehouse):
-    return {name: (warehouse.table(name).snapshot().version, warehouse.cursors.read(name)) for name in warehouse.table_names()}
+    return {
+        name: (warehouse.table(name).snapshot().version, warehouse.cursors.read(name))
+        for name in warehouse.table_names()
+    }
 
 
 def copy_of(warehouse, folder: Path) -> Warehouse:
@@ -153,7 +116,9 @@ def test_a_rename_versions_the_menu_once_and_a_new_price_opens_a_version(second)
 
 def test_repeated_items_become_one_line_unless_their_prices_differ(second):
     lines = second.table("fct_product_sales").snapshot().where("order_key = 'o5'")
-    assert bag(lines.rows().select("product_key", "product_active_from", "product_count")) == bag([("p1", at(RENAMED_AT), 3)])
+    assert bag(
+        lines.rows().select("product_key", "product_active_from", "product_count")
+    ) == bag([("p1", at(RENAMED_AT), 3)])
     assert bag(lines.quarantined().select("product_key", "rule")) == bag([("p2", "conflicting_prices")])
 
 
@@ -209,8 +174,13 @@ def test_tier_boundaries(spark, policy, column):
         "5.0": ([(5, 1000), (5, 3000)], 500, 500),
     }
     facts = spark.createDataFrame(
-        [(mean, at("2022-05-10"), rate, Decimal(total), Decimal(0)) for mean in months for rate, total in months[mean][0]],
-        "courier_key string, delivery_date timestamp_ntz, rate short, order_total_sum decimal(14,2), tip_sum decimal(14,2)",
+        [
+            (mean, at("2022-05-10"), rate, Decimal(total), Decimal(0))
+            for mean in months
+            for rate, total in months[mean][0]
+        ],
+        """courier_key string, delivery_date timestamp_ntz, rate short,
+        order_total_sum decimal(14,2), tip_sum decimal(14,2)""",
     )
     paid = marts.courier_months(facts, policy).select("courier_key", "courier_order_sum")
     assert bag(paid) == bag((mean, month[column]) for mean, month in months.items())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.errors import DataQualityError, JobsFailed
 from tiffin.model.policy import LEGACY, STANDARD
+from tiffin.plans.intake import FEEDS
 from tiffin.plans.mart_layer import payouts
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
 from tiffin.plans.schedules import scheduled_jobs
@@ -17,11 +18,14 @@ from tiffin.plans.warehouse import Warehouse
 from tiffin.reports import finance, sales
 from tiffin.session import build_session
 from tiffin.sources.feeds import Feeds
+from tiffin.streaming.model import keep_tables_current
+from tiffin.streaming.runner import envelope_stream, watch
 
 log = logging.getLogger("tiffin")
 
 LOADING_COMMANDS = {
     "refresh": "take the landed feeds through the model to both marts",
+    "stream": "keep model and marts current as files appear in the input tables' folders",
     "stage-bonuses": "stage the bonus system's events, accounts and ranks",
     "stage-orders": "stage the order system's exports",
     "stage-deliveries": "stage the delivery service's pages",
@@ -49,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         match options.command:
             case "refresh":
                 refresh_warehouse(warehouse, feeds.envelopes, options.tables, check_keys=True)
+            case "stream":
+                _stream(warehouse, options.input, options.every)
             case "report":
                 _deliver(_report(warehouse, options.name), options.output)
             case "compact":
@@ -61,6 +67,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _stream(warehouse: Warehouse, folder: str, every: str | None) -> None:
+    def open_table(name: str) -> DataFrame:
+        return watch(warehouse.spark, f"{folder}/{name}.parquet", name)
+
+    streams = {feed: envelope_stream(feed, open_table) for feed in FEEDS}
+    keep_tables_current(warehouse, "landing", streams, ALL_TABLES, every=every).awaitTermination()
+
+
 def _report(warehouse: Warehouse, name: str) -> DataFrame:
     if name in WAREHOUSE_REPORTS:
         return WAREHOUSE_REPORTS[name](warehouse)
@@ -92,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--strict", action="store_true", help="fail on a bad row and do not quarantine it")
         if name == "refresh":
             loading.add_argument("--tables", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
+        if name == "stream":
+            loading.add_argument("--every", help="an interval such as '15 minutes'; without it, stop when drained")
         if name in ("stage-bonuses", "stage-orders"):
             loading.add_argument("--full-refresh", action="store_true", help="read again from the starting cursor")
     command("marts", "fill both marts from the released model")

@@ -8,19 +8,23 @@ from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
 
-def adjusted_ratings(deliveries: DataFrame, orders: DataFrame, penalty: float = 5, tolerance: float = 0.001) -> DataFrame:
+def adjusted_ratings(
+    deliveries: DataFrame, orders: DataFrame, penalty: float = 5, tolerance: float = 0.001
+) -> DataFrame:
     """Each courier's mean rating, and the overall mean plus the courier's own effect.
 
     ``penalty`` pulls an effect towards 0 like that many average ratings, so a few deliveries prove little.
     """
-    rated = deliveries.where("courier_key IS NOT NULL AND rate BETWEEN 1 AND 5").select("order_key", "courier_key", "rate")
+    rated = deliveries.where("courier_key IS NOT NULL AND rate BETWEEN 1 AND 5")
     sellers = orders.where("restaurant_key IS NOT NULL").selectExpr("object_id AS order_key", "restaurant_key")
     factors = ["courier_key", "restaurant_key"]
     cells = summarize(lookup(rated, sellers, ["order_key"], "inner"), factors, weight="count(*)", rate_sum="sum(rate)")
     cells = materialize(cells, "ratings")
     (mean,) = cells.selectExpr("coalesce(sum(rate_sum) / sum(weight), 0)").first()
 
-    effects = fit_effects(cells.selectExpr("*", f"rate_sum - {mean!r}D * weight AS target"), factors, penalty, tolerance)
+    effects = fit_effects(
+        cells.selectExpr("*", f"rate_sum - {mean!r}D * weight AS target"), factors, penalty, tolerance
+    )
     adjusted = effects.where("factor = 'courier_key'").selectExpr(
         "level AS courier_key", f"{mean!r}D + effect AS adjusted_rate"
     )

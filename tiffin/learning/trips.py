@@ -55,7 +55,10 @@ def predict_minutes(trips: DataFrame, train_before: datetime, penalty: float = 4
     else:
         scored = later.selectExpr("*", f"{mean!r}D AS prediction")
     return scored.selectExpr(
-        "delivery_key", "actual_minutes", "greatest(prediction, 0) AS predicted_minutes", f"{mean!r}D AS baseline_minutes"
+        "delivery_key",
+        "actual_minutes",
+        "greatest(prediction, 0) AS predicted_minutes",
+        f"{mean!r}D AS baseline_minutes",
     )
 
 

@@ -76,13 +76,6 @@ def with_restaurant_names(settlements: DataFrame, restaurants: DataFrame) -> Dat
     return _leading(named, *SETTLEMENT_KEY, "restaurant_name")
 
 
-def settlement_report(
-    orders: DataFrame, sales: DataFrame, restaurants: DataFrame, policy: Policy = STANDARD
-) -> DataFrame:
-    """What is owed to each restaurant version for each day."""
-    return with_restaurant_names(settle(restaurant_days(orders, sales), policy), restaurants)
-
-
 def payable_deliveries(facts: DataFrame) -> DataFrame:
     """The delivery facts of the accepted years, with the ``month`` they are paid in."""
     in_range = facts.where(f"year(delivery_date) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")

@@ -23,7 +23,9 @@ def frequent_pairs(baskets: DataFrame, min_support: int, large_basket: int = LAR
     What is left of a large basket is paired in blocks that are spread over the cluster.
     """
     distinct = summarize(baskets, ["market", "array_sort(items) AS items"], weight="count(*)")
-    numbered = distinct.selectExpr("*", "struct(size(items) AS size, monotonically_increasing_id() AS number) AS basket")
+    numbered = distinct.selectExpr(
+        "*", "struct(size(items) AS size, monotonically_increasing_id() AS number) AS basket"
+    )
     members = materialize(numbered.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, item)"), "members")
     supports = summarize(members, ["market", "item"], support="sum(weight)").where(f"support >= {min_support}")
     large = members.where(f"basket.size > {large_basket}")

@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import epoch_seconds
+from tiffin.functions.times import epoch_seconds, time_literal
 from tiffin.operators.grouping import summarize
 
 VERSIONS_PER_SLICE = 16
@@ -71,23 +72,32 @@ class KeyScope:
     """A set of keys, held as 64-bit hashes, that large tables can be narrowed to.
 
     A hash collision lets in a key too many, but the same one in every table. Recomputing a scope
-    and replacing that scope is therefore exact.
+    and replacing that scope is therefore exact. ``bounds`` are the least and greatest value of the
+    first key column. Where keys rise over time, as ids do, they let a scan skip old files.
     """
 
     hashes: DataFrame
     size: int
+    bounds: tuple[Column, Column]
 
     def select(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key is in scope. Up to ``MAX_BROADCAST_KEYS`` keys, they are not shuffled."""
+        leading = F.expr(keys[0])
+        rows = rows.where(leading.between(*self.bounds) | leading.isNull())
         hashes = F.broadcast(self.hashes) if self.size <= MAX_BROADCAST_KEYS else self.hashes
         return rows.join(hashes, F.expr(f"xxhash64({', '.join(keys)}) = _scope_hash"), "left_semi")
 
 
 @contextmanager
 def key_scope(keys: DataFrame) -> Iterator[KeyScope]:
-    """Count and cache the distinct rows of ``keys`` as a scope for the length of a ``with`` block."""
-    hashes = keys.selectExpr("xxhash64(*) AS _scope_hash").distinct().persist()
+    """Measure and cache the distinct rows of ``keys`` as a scope for the length of a ``with`` block."""
+    distinct = keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns)))).distinct().persist()
     try:
-        yield KeyScope(hashes, hashes.count())
+        size, lowest, highest = distinct.selectExpr("count(*)", "min(_key_0)", "max(_key_0)").first()
+        yield KeyScope(distinct.selectExpr("xxhash64(*) AS _scope_hash"), size, (_constant(lowest), _constant(highest)))
     finally:
-        hashes.unpersist()
+        distinct.unpersist()
+
+
+def _constant(value: object) -> Column:
+    return F.expr(time_literal(value)) if isinstance(value, datetime) else F.lit(value)

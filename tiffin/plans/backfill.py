@@ -41,7 +41,9 @@ def backfill(
     """
 
     def unbroken(condition: str) -> DataFrame:
-        checked = read_fields(envelopes.where(f"update_ts > {time_literal(START_TIME)} AND {condition}"), "object_value")
+        checked = read_fields(
+            envelopes.where(f"update_ts > {time_literal(START_TIME)} AND {condition}"), "object_value"
+        )
         return checked.where("NOT broken").select("object_id", "load_id", "update_ts", "object_value")
 
     stored = warehouse.cursors.read(name)

@@ -32,7 +32,8 @@ def load_until_bad_batch(warehouse: Warehouse, envelopes: DataFrame) -> DataFram
     fields = ("delivery_ts", "address", "rate", "order_sum", "tip_sum")
     parsed = parse_feed(envelopes.where(waiting).distinct(), "deliveries", *fields)
     checked = materialize(
-        parsed.selectExpr(*envelopes.columns, f"if(broken, array('broken'), {all_true(GATE_RULES)}) AS rules"), "checked"
+        parsed.selectExpr(*envelopes.columns, f"if(broken, array('broken'), {all_true(GATE_RULES)}) AS rules"),
+        "checked",
     )
     failures = checked.where("size(rules) > 0")
     (first_bad,) = failures.selectExpr("min(loaded_at)").first()

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tiffin.plans.progress import Inputs, append_once, is_new_batch, landed_since, landing_mark
+from tiffin.plans.progress import Inputs, landed_since, landing_mark
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import FIELDS, LANDED, PULLED, bonus_envelopes, parse_feed
 from tiffin.storage.table import Snapshot
@@ -49,14 +49,14 @@ def take_in_staged(warehouse: Warehouse, feed: str) -> None:
     workflow, name = f"pulled_{feed}", STAGING_TABLES[feed]
     inputs = Inputs(warehouse, workflow, {name: warehouse.table(name).snapshot()})
     if inputs.changed():
-        rows = inputs.added(name)
-        _append(warehouse, workflow, feed, bonus_envelopes(rows) if feed == "events" else rows, PULLED, inputs.versions())
+        envelopes = bonus_envelopes(inputs.added(name)) if feed == "events" else inputs.added(name)
+        _append(warehouse, workflow, feed, envelopes, PULLED, inputs.versions())
 
 
 def take_in_micro_batch(warehouse: Warehouse, stream: str, batch_id: int, feed: str, envelopes: DataFrame) -> None:
     """Take in one batch of a stream of landed rows, unless it was taken in before a restart."""
     workflow = f"{stream}_{feed}"
-    if is_new_batch(warehouse, workflow, batch_id):
+    if batch_id > int(warehouse.cursors.read(workflow).get("last_batch", -1)):
         _append(warehouse, workflow, feed, envelopes, LANDED, {"last_batch": batch_id})
 
 
@@ -92,5 +92,15 @@ def typed_versions(envelopes: DataFrame, feed: str, origin: int) -> DataFrame:
 def _append(
     warehouse: Warehouse, workflow: str, feed: str, envelopes: DataFrame, origin: int, mark: Mapping[str, object]
 ) -> None:
+    """Append a batch to its feed's table, then store ``mark`` as the workflow's cursor.
+
+    The cursor also confirms the table's version. If the table has moved on since, a run that stopped
+    before its cursor may have written this very batch, so only rows not yet stored are added.
+    """
+    table = warehouse.table(versions_table(feed))
     rows = warehouse.admit(typed_versions(envelopes, feed, origin), f"feed {feed}")
-    append_once(warehouse, workflow, versions_table(feed), rows, ["origin", "load_id", "object_id"], mark)
+    if table.snapshot().version == int(warehouse.cursors.read(workflow).get("confirmed_version", 0)):
+        written = table.append(rows)
+    else:
+        written = table.insert_unseen(rows, ["load_id", "origin", "object_id"])
+    warehouse.cursors.store(workflow, {**mark, "confirmed_version": written.version})

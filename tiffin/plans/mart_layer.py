@@ -11,11 +11,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tiffin.errors import DataQualityError
 from tiffin.functions.times import day_of, month_of
 from tiffin.model import marts
 from tiffin.model.policy import FIRST_YEAR, LAST_YEAR, Policy
-from tiffin.operators.constraints import first_true
+from tiffin.operators.constraints import first_true, require_none
 from tiffin.operators.grouping import struct_of, summarize, union_all
 from tiffin.operators.history import HISTORY_START
 from tiffin.operators.joins import key_scope
@@ -128,8 +127,7 @@ class Mart(ABC):
             **{f"{column} is negative": f"{column} < 0" for column in self.measures},
         }
         faults = summarize(rows, self.key, fault=f"if(count(*) > 1, 'its key is repeated', max({first_true(rules)}))")
-        for key, fault in faults.where("fault IS NOT NULL").selectExpr(f"string({struct_of(self.key)})", "fault").take(1):
-            raise DataQualityError(f"{self.name} was not updated because of row {key}: {fault}")
+        require_none(faults.where("fault IS NOT NULL"), f"{self.name} was not updated because rows break its rules")
 
     def _latest_period(self, warehouse: Warehouse) -> date | None:
         return warehouse.read(self.name).selectExpr(f"max({self.period})").first()[0]

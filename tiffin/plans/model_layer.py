@@ -1,6 +1,6 @@
 """The model job: load dimensions and facts from the typed versions, then release them together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -31,11 +31,17 @@ def feeds_for(names: Iterable[str]) -> list[str]:
     return [feed for feed in FEEDS if versions_table(feed) in needed]
 
 
-def refresh_model(warehouse: Warehouse, names: Iterable[str] = MODEL_TABLES, check_keys: bool = False) -> None:
+def refresh_model(
+    warehouse: Warehouse,
+    names: Iterable[str] = MODEL_TABLES,
+    check_keys: bool = False,
+    intake: Callable[[str], None] | None = None,
+) -> None:
     """Bring the named model tables, and those they need, up to date with what intake has stored.
 
-    A table starts as soon as those it needs are done, and stores its cursor after its rows. Marts
-    see the new versions only when all are loaded and, with ``check_keys``, have passed the key checks.
+    ``intake`` is first called for each feed that is needed. A table starts as soon as those it needs
+    are done, and stores its cursor after its rows. Marts see the new versions only when all are loaded
+    and, with ``check_keys``, have passed the key checks.
     """
     needed = with_ancestors(names)
     tables = [table for table in MODEL_TABLES.values() if table.name in needed]
@@ -43,6 +49,11 @@ def refresh_model(warehouse: Warehouse, names: Iterable[str] = MODEL_TABLES, che
     in_thread = inheritable_thread_target(warehouse.spark)
     loads: dict[str, Future[Snapshot]] = {}
 
+    def feed_in(feed: str) -> Snapshot:
+        if intake:
+            intake(feed)
+        return ensure_versions_table(warehouse, feed)
+
     def load(table: ModelTable) -> Snapshot:
         return load_table(warehouse, table, {name: loads[name].result() for name in table.needs})
 
@@ -52,7 +63,7 @@ def refresh_model(warehouse: Warehouse, names: Iterable[str] = MODEL_TABLES, che
 
     with ThreadPoolExecutor(max_workers=2 * len(needed)) as pool:
         for feed in feeds_for(needed):
-            loads[versions_table(feed)] = pool.submit(in_thread(ensure_versions_table), warehouse, feed)
+            loads[versions_table(feed)] = pool.submit(in_thread(feed_in), feed)
         for table in tables:
             loads[table.name] = pool.submit(in_thread(load), table)
         checks = [pool.submit(in_thread(check), table) for table in tables if check_keys]

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions.text import key_digest
 from tiffin.model import dimensions, facts
-from tiffin.operators.constraints import accepted, require_none
+from tiffin.operators.constraints import require_none
 from tiffin.operators.grouping import struct_of, union_all
 from tiffin.operators.history import without_one_open_version
 from tiffin.operators.joins import KeyScope, point_in_time
-from tiffin.operators.merge import unseen
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import ARRIVAL_ORDER, ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
@@ -70,21 +69,15 @@ class InsertOnlyTable(ModelTable):
         """The screened rows for some document versions."""
 
     def load(self, warehouse: Warehouse, inputs: Inputs) -> Snapshot:
-        table = warehouse.table(self.name)
-        stored = table.snapshot()
         rows = warehouse.admit(self.stored_form(self.build(inputs.added(*self.inputs))), self.name)
-        if not stored.version:
-            return table.append(rows)
-        with Narrowing() as narrow:
-            known = narrow.to(rows.selectExpr("id"), stored, "id").all_rows()
-            return table.append(unseen(known, rows, ["id", "source"]))
+        return warehouse.table(self.name).insert_unseen(rows, ["id", "source"])
 
 
 class RecomputedTable(ModelTable):
     """A table whose rows are worked out anew for each touched value of its first key column."""
 
     @abstractmethod
-    def touched(self, inputs: Inputs, stored: Snapshot) -> Iterator[DataFrame]:
+    def touched(self, inputs: Inputs, stored: Snapshot, narrow: Narrowing) -> Iterator[DataFrame]:
         """Frames that hold, in the first key column, every value whose rows may have to change."""
 
     @abstractmethod
@@ -100,7 +93,8 @@ class RecomputedTable(ModelTable):
         with Narrowing(everything=inputs.is_first_run) as narrow:
             scope = None
             if not inputs.is_first_run:
-                scope = narrow.scope(union_all(rows.selectExpr(self.key[0]) for rows in self.touched(inputs, stored)))
+                touched = self.touched(inputs, stored, narrow)
+                scope = narrow.scope(union_all(rows.selectExpr(self.key[0]) for rows in touched))
                 if not scope.size:
                     return stored
             rows = warehouse.admit(self.stored_form(self.build(inputs, scope, narrow)), self.name)
@@ -149,7 +143,7 @@ class Couriers(RecomputedTable):
     key = ("courier_key",)
     columns = ("courier_name", "courier_surname")
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("couriers_versions").selectExpr("object_id AS courier_key")
 
     def build(self, inputs, scope, narrow):
@@ -162,7 +156,7 @@ class Restaurants(VersionedTable):
     key = ("restaurant_key", "active_from")
     columns = ("active_to", "restaurant_name")
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("restaurants_versions").selectExpr("object_id AS restaurant_key")
 
     def build(self, inputs, scope, narrow):
@@ -177,10 +171,10 @@ class Products(VersionedTable):
     references = {"restaurant_id": ("dm_restaurants", ("restaurant_key", "restaurant_active_from"))}
     source = ("restaurant_key AS object_id", *ARRIVAL_ORDER, "position")
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         # A new document can move its restaurant's versions, and so any product that it ever listed.
         edited = inputs.added("restaurants_versions").selectExpr("object_id")
-        menus = inputs["restaurants_versions"].rows().join(edited, "object_id", "left_semi")
+        menus = narrow.matching(edited, inputs["restaurants_versions"])
         yield menus.selectExpr("explode(menu.product_key) AS product_key")
 
     def build(self, inputs, scope, narrow):
@@ -188,7 +182,9 @@ class Products(VersionedTable):
         if scope:
             listings = versions.rows().selectExpr("object_id", "explode(menu.product_key) AS product_key")
             versions = narrow.to(scope.select(listings, "product_key").selectExpr("object_id"), versions, "object_id")
-        items = dimensions.menu_items(versions.rows(), inputs["dm_restaurants"].rows())
+        menus = versions.rows()
+        restaurants = narrow.to(menus.selectExpr("object_id"), inputs["dm_restaurants"], "restaurant_key")
+        items = dimensions.menu_items(menus, restaurants.rows())
         return dimensions.products(scope.select(items, "product_key") if scope else items, inputs.policy)
 
 
@@ -203,12 +199,12 @@ class Orders(RecomputedTable):
         "timestamp_id": ("dm_timestamps", ("order_ts",)),
     }
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("orders_versions").selectExpr("object_id AS order_key")
         if inputs.changed("dm_users"):
             yield stored.pending().join(inputs.added("dm_users"), "user_key", "left_semi")
         if inputs.changed("dm_restaurants"):
-            yield _in_another_version(stored.all_rows(), inputs.added("dm_restaurants"), "restaurant")
+            yield _in_another_version(stored, inputs.added("dm_restaurants"), "restaurant", narrow)
 
     def build(self, inputs, scope, narrow):
         versions = inputs["orders_versions"].within(scope, "object_id").rows()
@@ -226,11 +222,11 @@ class Deliveries(RecomputedTable):
     columns = ("courier_key", *_ADDRESS, "delivery_date")
     references = {"courier_id": ("dm_couriers", ("courier_key",)), "address_id": ("dm_addresses", _ADDRESS)}
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
         if inputs.changed("dm_couriers"):
-            couriers = inputs.entered_or_left("dm_couriers", "courier_key")
-            yield stored.all_rows().join(couriers, "courier_key", "left_semi")
+            yield stored.pending().join(inputs.added("dm_couriers"), "courier_key", "left_semi")
+            yield narrow.matching(inputs.vanished("dm_couriers", "courier_key"), stored)
 
     def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
@@ -246,11 +242,12 @@ class OrderDeliveries(RecomputedTable):
     columns = ("order_key", "courier_key", "delivery_date", "rate", "order_total_sum", "tip_sum")
     references = {"delivery_id": ("dm_deliveries", ("delivery_key",)), "order_id": ("dm_orders", ("order_key",))}
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
         yield inputs.changes("dm_deliveries")
         if inputs.changed("dm_orders"):
-            yield stored.all_rows().join(inputs.entered_or_left("dm_orders", "order_key"), "order_key", "left_semi")
+            yield stored.pending().join(inputs.added("dm_orders"), "order_key", "left_semi")
+            yield narrow.matching(inputs.vanished("dm_orders", "order_key"), stored)
 
     def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
@@ -285,12 +282,12 @@ class ProductSales(RecomputedTable):
     }
     source = ("order_key AS object_id",)
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("orders_versions").selectExpr("object_id AS order_key")
         yield inputs.added("events_versions")
         yield inputs.changes("dm_orders")
         if inputs.changed("dm_products"):
-            yield _in_another_version(stored.all_rows(), inputs.added("dm_products"), "product")
+            yield _in_another_version(stored, inputs.added("dm_products"), "product", narrow)
 
     def build(self, inputs, scope, narrow):
         versions = inputs["orders_versions"].within(scope, "object_id").rows()
@@ -303,12 +300,12 @@ class ProductSales(RecomputedTable):
         )
 
 
-def _in_another_version(rows: DataFrame, new_versions: DataFrame, entity: str) -> DataFrame:
+def _in_another_version(stored: Snapshot, new_versions: DataFrame, entity: str, narrow: Narrowing) -> DataFrame:
     """The rows whose order time falls into a newly written version other than the one they name."""
     key, named = f"{entity}_key", f"{entity}_active_from"
     spans = new_versions.selectExpr(key, "active_from", "active_to")
-    matched = point_in_time(rows.selectExpr("order_key", "order_ts", key, named), spans, key, "order_ts", "inner")
-    return matched.where(f"NOT {named} <=> active_from")
+    rows = narrow.to(spans.selectExpr(key), stored, key).all_rows().selectExpr("order_key", "order_ts", key, named)
+    return point_in_time(rows, spans, key, "order_ts", "inner").where(f"NOT {named} <=> active_from")
 
 
 # In an order in which each table follows those it needs.

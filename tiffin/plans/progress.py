@@ -1,14 +1,12 @@
 """What is new to a job since its cursor: landed rows, or changes to the tables it follows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.times import time_literal
-from tiffin.operators.constraints import LOADED, QUARANTINED
 from tiffin.operators.grouping import summarize
-from tiffin.operators.merge import unseen
 from tiffin.plans.warehouse import Warehouse
 from tiffin.storage.table import Snapshot
 
@@ -36,26 +34,6 @@ def landing_mark(rows: DataFrame, cursor: Mapping[str, str]) -> dict[str, object
     return {"last_load_id": load_id, "last_loaded_at": loaded_at}
 
 
-def is_new_batch(warehouse: Warehouse, workflow: str, batch_id: int) -> bool:
-    """Whether a micro-batch is beyond the workflow's ``last_batch``, and so no repeat after a restart."""
-    return batch_id > int(warehouse.cursors.read(workflow).get("last_batch", -1))
-
-
-def append_once(
-    warehouse: Warehouse, workflow: str, name: str, rows: DataFrame, keys: Sequence[str], mark: Mapping[str, object]
-) -> None:
-    """Append a batch to the table ``name``, then store ``mark`` as the workflow's cursor.
-
-    The cursor also confirms the table's version. Later versions may hold this very batch, from a run
-    that stopped before its cursor, so rows whose ``keys`` are found in those are left out.
-    """
-    table = warehouse.table(name)
-    stored, confirmed = table.snapshot(), int(warehouse.cursors.read(workflow).get("confirmed_version", 0))
-    if stored.version > confirmed:
-        rows = unseen(stored.added_since(confirmed, [LOADED, QUARANTINED]), rows, keys)
-    warehouse.cursors.store(workflow, {**mark, "confirmed_version": table.append(rows).version})
-
-
 class Inputs:
     """Fixed versions of the tables that a job follows. Its cursor holds the versions it last saw."""
 
@@ -84,9 +62,9 @@ class Inputs:
         """The rows written to or removed from a table since the cursor."""
         return self[name].changes_since(self._seen[name])
 
-    def entered_or_left(self, name: str, key: str) -> DataFrame:
-        """The keys that appeared in or vanished from a table since the cursor, as opposed to being edited."""
-        return summarize(self.changes(name), [key, "batch"], net="sum(change)").where("net != 0").select(key)
+    def vanished(self, name: str, key: str) -> DataFrame:
+        """The keys that a write since the cursor took out of a table, as opposed to editing them."""
+        return summarize(self.changes(name), [key, "batch"], net="sum(change)").where("net < 0").selectExpr(key)
 
     def versions(self) -> dict[str, int]:
         """The cursor to store once the job's rows are published."""

@@ -14,7 +14,6 @@ from tiffin.functions.times import cut_to_second, epoch_seconds, time_literal
 from tiffin.operators.constraints import screen
 from tiffin.operators.fields import read_fields
 from tiffin.operators.grouping import union_all
-from tiffin.operators.merge import unseen
 from tiffin.plans import staging
 from tiffin.plans.intake import STAGING_TABLES
 from tiffin.plans.warehouse import Warehouse
@@ -95,10 +94,7 @@ def extract_outbox(warehouse: Warehouse, source: staging.BonusSource, start_afte
     cursor = int(warehouse.cursors.read(OUTBOX_EXTRACT).get("last_id", start_after))
     is_new = f"id > {cursor}"
     events = source("events", cursor).where(is_new).select("id", "event_ts", "event_type", "event_value").distinct()
-    table = warehouse.table(OUTBOX_EXTRACT)
-    stored = table.snapshot()
-    written = table.append(unseen(stored.where(is_new).rows() if stored.version else None, events, ["id"]))
-    extracted = written.where(is_new).rows()
+    extracted = warehouse.table(OUTBOX_EXTRACT).insert_unseen(events, ["id"]).where(is_new).rows()
     (highest,) = extracted.selectExpr("max(id)").first()
     warehouse.cursors.store(OUTBOX_EXTRACT, {"last_id": highest})
     return extracted.selectExpr("*", f"{cursor if highest is None else highest}L AS next_cursor")

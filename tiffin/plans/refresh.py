@@ -1,7 +1,7 @@
 """One run from the feeds to the marts."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tiffin.errors import JobsFailed
 from tiffin.plans.intake import LandedSource, take_in_landed, take_in_staged
 from tiffin.plans.mart_layer import MARTS, refresh_marts
-from tiffin.plans.model_layer import feeds_for, refresh_model
+from tiffin.plans.model_layer import refresh_model
 from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.staging import stage_delivery_system, stage_order_system
 from tiffin.plans.warehouse import Warehouse
@@ -30,20 +30,23 @@ def refresh_warehouse(
 
     ``landed`` gives a feed's landed rows; whatever the staging jobs have pulled is taken in as well.
     A feed that cannot be read keeps its table and cursor. The run goes on with the others and raises
-    ``JobsFailed`` at its end, or at once in strict mode. A stopped run is resumed by running again.
+    ``JobsFailed`` at its end; a strict run releases nothing.
+    A stopped run is resumed by running again.
     """
-    tables = list(tables)
-    outage = None
-    try:
-        take_in(warehouse, landed, feeds_for(model_tables_for(tables)))
-    except JobsFailed as failure:
-        if warehouse.strict:
-            raise
-        log.warning("going on without the feeds %s", ", ".join(failure.failures))
-        outage = failure
-    refresh_tables(warehouse, tables, check_keys)
-    if outage:
-        raise outage
+    outages: dict[str, Exception] = {}
+
+    def intake(feed: str) -> None:
+        try:
+            _take_in_feed(warehouse, landed, feed)
+        except Exception as failure:
+            if warehouse.strict:
+                raise
+            log.warning("going on without the feed %s: %s", feed, failure)
+            outages[feed] = failure
+
+    refresh_tables(warehouse, list(tables), check_keys, intake)
+    if outages:
+        raise JobsFailed(outages) from next(iter(outages.values()))
 
 
 def refresh_from_pulls(
@@ -62,18 +65,14 @@ def refresh_from_pulls(
 
 def take_in(warehouse: Warehouse, landed: LandedSource | None, feeds: Iterable[str]) -> None:
     """Take in the new landed and staged rows of several feeds side by side."""
-
-    def one_feed(feed: str) -> None:
-        if landed:
-            take_in_landed(warehouse, feed, landed(feed))
-        take_in_staged(warehouse, feed)
-
-    run_together(warehouse.spark, {feed: partial(one_feed, feed) for feed in feeds})
+    run_together(warehouse.spark, {feed: partial(_take_in_feed, warehouse, landed, feed) for feed in feeds})
 
 
-def refresh_tables(warehouse: Warehouse, tables: list[str], check_keys: bool = False) -> None:
-    """Bring the named model tables and marts up to date with what has been taken in."""
-    refresh_model(warehouse, model_tables_for(tables), check_keys)
+def refresh_tables(
+    warehouse: Warehouse, tables: list[str], check_keys: bool = False, intake: Callable[[str], None] | None = None
+) -> None:
+    """Bring the named model tables and marts up to date. See ``refresh_model`` for the options."""
+    refresh_model(warehouse, model_tables_for(tables), check_keys, intake)
     if marts := [name for name in tables if name in MARTS]:
         refresh_marts(warehouse, marts)
 
@@ -83,3 +82,9 @@ def model_tables_for(tables: Iterable[str]) -> set[str]:
     if unknown := set(tables) - set(ALL_TABLES):
         raise ValueError(f"no such tables: {sorted(unknown)}")
     return {name for table in tables for name in (MARTS[table].inputs if table in MARTS else [table])}
+
+
+def _take_in_feed(warehouse: Warehouse, landed: LandedSource | None, feed: str) -> None:
+    if landed:
+        take_in_landed(warehouse, feed, landed(feed))
+    take_in_staged(warehouse, feed)

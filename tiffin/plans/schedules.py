@@ -23,6 +23,6 @@ def scheduled_jobs(warehouse: Warehouse, feeds: Feeds, full_refresh: bool = Fals
         "stage-bonuses": lambda: stage_bonus_system(warehouse, feeds.bonus_table, full_refresh),
         "stage-orders": lambda: stage_order_system(warehouse, feeds.table("order_exports"), full_refresh),
         "stage-deliveries": lambda: stage_delivery_system(warehouse, feeds.table("delivery_pages")),
-        "model": lambda: refresh_warehouse(warehouse, feeds.envelopes, MODEL_TABLES),
+        "model": lambda: refresh_warehouse(warehouse, feeds.envelopes, MODEL_TABLES, check_keys=True),
         "marts": lambda: refresh_marts(warehouse),
     }

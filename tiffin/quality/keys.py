@@ -68,10 +68,12 @@ def find_dangling(relations: Mapping[str, Relation], strict: bool = False) -> Da
 def feed_keys(feeds: Feeds) -> dict[str, UniqueKey]:
     """The keys whose repeats the model has to resolve before it can store the feeds."""
     items = feeds.current("orders", items=ITEM_KEYS).selectExpr("object_id", "inline(items)")
-    saves = feeds.versions("restaurants").distinct().selectExpr("object_id", f"{microsecond_text('update_ts')} AS saved")
+    listings = feeds.current("restaurants", menu=_MENU_KEYS).selectExpr("inline(menu)")
+    versions = feeds.versions("restaurants").distinct()
+    saves = versions.selectExpr("object_id", f"{microsecond_text('update_ts')} AS saved")
     return {
         "order_product": UniqueKey(items, ["object_id", "product_key"]),
-        "menu_product": UniqueKey(feeds.current("restaurants", menu=_MENU_KEYS).selectExpr("inline(menu)"), ["product_key"]),
+        "menu_product": UniqueKey(listings, ["product_key"]),
         "restaurant_version": UniqueKey(saves, ["object_id", "saved"]),
         "bonus_order": UniqueKey(feeds.versions("events", "order_key").distinct(), ["order_key"]),
         "event_id": UniqueKey(feeds.table("bonus_events"), ["id"]),
@@ -88,11 +90,12 @@ def feed_relations(feeds: Feeds) -> dict[str, Relation]:
     parsed = run_together(feeds.spark, {feed: partial(materialize, rows, feed) for feed, rows in shared.items()})
     orders, deliveries, restaurants = parsed.values()
     users, products = feeds.versions("users"), restaurants.selectExpr("inline(menu)")
+    items = orders.selectExpr("object_id", "inline(items)")
     accounts = latest(feeds.table("bonus_users"), ["id"], ["loaded_at"])
     return {
         "order_user": Relation(orders, "user_key", users),
         "order_restaurant": Relation(orders, "restaurant_key", restaurants),
-        "order_product": Relation(orders.selectExpr("object_id", "inline(items)"), "product_key", products, "product_key"),
+        "order_product": Relation(items, "product_key", products, "product_key"),
         "delivery_order": Relation(deliveries, "order_key", orders),
         "delivery_courier": Relation(deliveries, "courier_key", feeds.versions("couriers")),
         "bonus_order": Relation(feeds.versions("events", "order_key"), "order_key", orders),

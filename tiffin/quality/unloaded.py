@@ -16,7 +16,9 @@ UNLOADED_DOCUMENTS = "unloaded_documents"
 # A delivery's faults of its own come before anything that it only waits for.
 _DELIVERY_RULES = {
     name: (dimensions.DELIVERY_RULES | facts.DELIVERY_FACT_RULES)[name]
-    for name in ("long_key", "bad_time", "bad_address", "bad_measure", "no_reference", "unknown_courier", "unknown_order")
+    for name in (
+        "long_key", "bad_time", "bad_address", "bad_measure", "no_reference", "unknown_courier", "unknown_order"
+    )
 }
 
 
@@ -32,7 +34,9 @@ def account_for_unloaded(warehouse: Warehouse, feeds: Feeds, model: Model) -> Da
         return rows.selectExpr(f"'{feed}' AS feed", "object_id", "load_id", f"if(whole, {rule}, 'broken') AS rule")
 
     documents = deciding_rows("orders", *ORDER_HEADER)
-    orders = materialize(verdicts("orders", dimensions.orders(documents, model.users, model.restaurants), "rule"), "orders")
+    orders = materialize(
+        verdicts("orders", dimensions.orders(documents, model.users, model.restaurants), "rule"), "orders"
+    )
     deliveries = facts.order_deliveries(
         dimensions.deliveries(deciding_rows("deliveries", *FIELDS["deliveries"]), model.couriers).drop("rule"),
         accepted(orders).selectExpr("object_id AS order_key"),

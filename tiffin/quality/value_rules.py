@@ -55,7 +55,8 @@ def find_violations(envelopes: DataFrame, rules: Mapping[str, Field]) -> DataFra
     checked = read_fields(envelopes, "object_value", rules).selectExpr(
         "load_id", "object_value", f"filter(array({counts}), breach -> breach.violations > 0) AS breaches"
     )
-    return checked.where("size(breaches) > 0").distinct().selectExpr("*", "array_join(breaches.rule_name, ', ') AS rule")
+    failing = checked.where("size(breaches) > 0").distinct()
+    return failing.selectExpr("*", "array_join(breaches.rule_name, ', ') AS rule")
 
 
 def check_value_rules(
@@ -63,7 +64,8 @@ def check_value_rules(
 ) -> DataFrame:
     """Quarantine the feeds' failing rows in ``RULE_VIOLATIONS``, and list them rule by rule."""
     failing = union_all(
-        find_violations(envelopes, rules[feed]).selectExpr(f"'{feed}' AS feed", "*") for feed, envelopes in landed.items()
+        find_violations(envelopes, rules[feed]).selectExpr(f"'{feed}' AS feed", "*")
+        for feed, envelopes in landed.items()
     )
     table = warehouse.table(RULE_VIOLATIONS)
     stored = table.replace(table.snapshot(), warehouse.admit(failing, "the input"))

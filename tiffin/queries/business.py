@@ -39,7 +39,9 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The product pairs that a restaurant's customers order together."""
     orders = Feeds(spark, folder).closed_orders("restaurant_key", items=ITEM_KEYS)
     baskets = orders.selectExpr("restaurant_key", f"{sales.BASKET} AS products")
-    return sales.bought_together(materialize(baskets.where("restaurant_key IS NOT NULL AND size(products) > 0"), "baskets"))
+    return sales.bought_together(
+        materialize(baskets.where("restaurant_key IS NOT NULL AND size(products) > 0"), "baskets")
+    )
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,8 @@ def customer_bonus_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The loyalty rank that each bonus account has reached."""
     feeds = Feeds(spark, folder)
     accounts, ranks = (
-        latest_reads(None, accepted(screen_bonus_rows(feeds.table(f"bonus_{feed}"), feed))) for feed in ("users", "ranks")
+        latest_reads(None, accepted(screen_bonus_rows(feeds.table(f"bonus_{feed}"), feed)))
+        for feed in ("users", "ranks")
     )
     return customers.loyalty_ranks(accounts, ranks, DerivedModel(feeds).sales)
 
@@ -110,4 +113,6 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Couriers' working shifts, from the gaps between their deliveries."""
-    return operations.courier_shifts(Feeds(spark, folder).current("deliveries", "courier_key", "delivery_ts", "tip_sum"))
+    return operations.courier_shifts(
+        Feeds(spark, folder).current("deliveries", "courier_key", "delivery_ts", "tip_sum")
+    )

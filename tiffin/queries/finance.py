@@ -39,8 +39,8 @@ def courier_tier_moves(spark: SparkSession, folder: str) -> DataFrame:
 def restaurant_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Fees from each restaurant against the courier pay for its orders."""
     model = DerivedModel(Feeds(spark, folder))
-    settled = settlements(model)
-    return finance.monthly_margin(settled, finance.pay_statement(materialize(model.delivery_facts, "facts")), model.orders)
+    statement = finance.pay_statement(materialize(model.delivery_facts, "facts"))
+    return finance.monthly_margin(settlements(model), statement, model.orders)
 
 
 def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,9 @@ def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_restatements(spark: SparkSession, folder: str, closed_at: datetime = CUTOFF) -> DataFrame:
     """The restaurant days that changed after the books were closed."""
-    return finance.settlement_restatements(*_then_and_now(Feeds(spark, folder), closed_at, settlements, "settlement_date"))
+    return finance.settlement_restatements(
+        *_then_and_now(Feeds(spark, folder), closed_at, settlements, "settlement_date")
+    )
 
 
 def ledger_restatements(spark: SparkSession, folder: str, closed_at: datetime = CUTOFF) -> DataFrame:
@@ -70,7 +72,9 @@ def courier_ledger_as_written(spark: SparkSession, folder: str) -> DataFrame:
     return finance.legacy_ledger_gap(materialize(model.delivery_facts, "facts"), model.couriers)
 
 
-def _then_and_now(feeds: Feeds, closed_at: datetime, mart: Callable[[Model], DataFrame], period: str) -> list[DataFrame]:
+def _then_and_now(
+    feeds: Feeds, closed_at: datetime, mart: Callable[[Model], DataFrame], period: str
+) -> list[DataFrame]:
     """A mart's closed periods, as they stood at the close and as they stand on all input."""
     states = run_together(
         feeds.spark,

@@ -17,6 +17,7 @@ from tiffin.operators.merge import apply_changes, overwrite_changed, unseen, ups
 from tiffin.operators.surrogates import new_surrogates
 from tiffin.queries.common import CUTOFF, new_warehouse
 from tiffin.sources.feeds import Feeds
+from tiffin.storage.scratch import cached, materialize
 
 _ORDER = ["update_ts", "load_id"]
 
@@ -44,13 +45,16 @@ def merge_insert_only(spark: SparkSession, folder: str, cutoff: datetime = CUTOF
 
 
 def merge_upsert(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Overwrite the bonus accounts stored before the cutoff with the later reads."""
+    """Overwrite the bonus accounts stored before the cutoff with the later reads, saying what happened to each."""
     feeds, table = Feeds(spark, folder), new_warehouse(spark).table("accounts")
-    earlier, later = (
-        latest(part.table("bonus_users"), ["id"], ["loaded_at"]) for part in (feeds.before(cutoff), feeds.since(cutoff))
-    )
-    table.append(earlier.selectExpr("*", "'kept' AS merge_action"))
-    return table.merge(later, ["id"], partial(upsert, keys=["id"])).rows()
+
+    def accounts(part: Feeds) -> DataFrame:
+        return latest(part.table("bonus_users"), ["id"], ["loaded_at"])
+
+    stored = table.append(accounts(feeds.before(cutoff)))
+    merged = materialize(upsert(stored.rows(), accounts(feeds.since(cutoff)), ["id"]), "merged")
+    table.replace(stored, merged.drop("merge_action"))
+    return merged
 
 
 def merge_scd1(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -62,13 +66,11 @@ def merge_scd1(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> D
         documents = part.current("orders", "user_key", "restaurant_key", "order_status", date_text=fields.text("date"))
         return documents.selectExpr("object_id AS order_key", f"{key_digest('object_id')} AS id", *_ORDER, *compared)
 
-    def overwrite(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        merged = overwrite_changed(stored, batch, ["order_key"], compared, _ORDER)
-        return merged.selectExpr("* EXCEPT (previous)", "previous.order_status AS previous_status")
-
-    table.append(orders(feeds.before(cutoff)).selectExpr("*", "'kept' AS merge_action", "order_status AS previous_status"))
-    merged = table.merge(orders(feeds.since(cutoff)), ["order_key"], overwrite)
-    return merged.rows().select("order_key", *compared, "previous_status", "merge_action")
+    stored = table.append(orders(feeds.before(cutoff)))
+    merged = overwrite_changed(stored.rows(), orders(feeds.since(cutoff)), ["order_key"], compared, _ORDER)
+    merged = materialize(merged.selectExpr("* EXCEPT (previous)", "previous.order_status AS previous_status"), "merged")
+    table.replace(stored, merged.drop("previous_status", "merge_action"))
+    return merged.select("order_key", *compared, "previous_status", "merge_action")
 
 
 def merge_scd2(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -80,7 +82,8 @@ def merge_scd2(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> D
         batch = latest(changes, ["object_id", "update_ts"], ["load_id"]).selectExpr(
             "object_id AS order_key", "update_ts", "order_status", f"{number} AS opened_in_batch"
         )
-        table.merge(batch, ["order_key"], extend)
+        with cached(batch):
+            table.merge(batch, ["order_key"], extend)
     return table.read().select("order_key", "active_from", "active_to", "order_status", "opened_in_batch")
 
 
@@ -98,7 +101,9 @@ def merge_partial_update(spark: SparkSession, folder: str) -> DataFrame:
         f"{cents('tip_sum')} AS tip_sum",
     )
     keys, updated = ["delivery_key", "order_key"], ["delivery_date", "rate", "tip_sum"]
-    combine = partial(apply_changes, keys=keys, order=_ORDER, compare=updated, update=updated, remember=["order_total_sum"])
+    combine = partial(
+        apply_changes, keys=keys, order=_ORDER, compare=updated, update=updated, remember=["order_total_sum"]
+    )
     merged = new_warehouse(spark).table("delivery_facts").merge(batch.distinct(), keys, combine)
     return merged.rows().selectExpr(
         *keys,
@@ -118,7 +123,9 @@ def merge_guarded_update(spark: SparkSession, folder: str) -> DataFrame:
     usable = Feeds(spark, folder).versions("orders", *updated).dropna(subset=updated)
     batch = usable.selectExpr("object_id AS order_key", *_ORDER, *updated)
     keys = ["order_key"]
-    combine = partial(apply_changes, keys=keys, order=_ORDER, compare=compared, update=updated, remember=["order_status"])
+    combine = partial(
+        apply_changes, keys=keys, order=_ORDER, compare=compared, update=updated, remember=["order_status"]
+    )
     merged = new_warehouse(spark).table("orders").merge(batch.distinct(), keys, combine)
     return merged.rows().selectExpr(
         "order_key",

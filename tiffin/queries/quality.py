@@ -17,7 +17,9 @@ from tiffin.sources.feeds import DOCUMENT_TABLES, Feeds
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every missing, ill-typed or over-long required field of the landed documents."""
     feeds = Feeds(spark, folder)
-    return check_required_fields(new_warehouse(spark), {feed: feeds.table(name) for feed, name in DOCUMENT_TABLES.items()})
+    return check_required_fields(
+        new_warehouse(spark), {feed: feeds.table(name) for feed, name in DOCUMENT_TABLES.items()}
+    )
 
 
 def check_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,8 @@ def order_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     """Undelivered orders, stray deliveries and sums that disagree."""
     feeds = Feeds(spark, folder)
     return reconciliation.orders_against_deliveries(
-        feeds.current("orders", "order_status", "order_ts", "items"), feeds.current("deliveries", "order_key", "order_sum")
+        feeds.current("orders", "order_status", "order_ts", "items"),
+        feeds.current("deliveries", "order_key", "order_sum"),
     )
 
 

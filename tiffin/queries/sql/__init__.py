@@ -13,7 +13,8 @@ SHORTHANDS = {
     "as_rating": "CASE WHEN as_whole(?) BETWEEN 0 AND 32767 THEN as_whole(?)::SMALLINT END",
     "as_number": """CASE WHEN regexp_full_match((?) ->> '$', ' *[+-]{0,1}[0-9]+([.][0-9]+){0,1} *')
         OR json_type(?) = 'DOUBLE' THEN try_cast((?) ->> '$' AS DECIMAL(28, 6)) END""",
-    "as_whole": "CASE WHEN regexp_full_match((?) ->> '$', ' *[+-]{0,1}[0-9]+ *') THEN try_cast((?) ->> '$' AS HUGEINT) END",
+    "as_whole": """CASE WHEN regexp_full_match((?) ->> '$', ' *[+-]{0,1}[0-9]+ *')
+        THEN try_cast((?) ->> '$' AS HUGEINT) END""",
     "as_time": """CASE WHEN regexp_full_match((?) ->> '$',
         '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6}){0,1}')
         THEN try_cast((?) ->> '$' AS TIMESTAMP) END""",

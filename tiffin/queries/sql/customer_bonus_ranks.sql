@@ -1,6 +1,7 @@
 WITH ranks AS (SELECT * FROM staged_bonus_rows WHERE feed = 'ranks')
 SELECT a.*, r.id AS rank_id, rank_name, bonus_percent,
-       ((SELECT min(min_payment_threshold) FROM ranks WHERE min_payment_threshold > spent_sum) - spent_sum)::DECIMAL(19, 5)
+       ((SELECT min(min_payment_threshold) FROM ranks
+           WHERE min_payment_threshold > spent_sum) - spent_sum)::DECIMAL(19, 5)
            AS to_next_rank
 FROM (
     SELECT id AS account_id, order_user_id AS user_key, coalesce(sum(total_sum), 0)::DECIMAL(24, 2) AS spent_sum

@@ -2,7 +2,8 @@ SELECT feed, month, field_name, json_type, count(*) AS documents, feed_documents
        min(min(loaded_at)) OVER (PARTITION BY feed, field_name, json_type) AS first_loaded_at
 FROM (
     SELECT d.*, member.key AS field_name,
-           CASE WHEN member.type = 'VARCHAR' THEN 'string' WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           CASE WHEN member.type = 'VARCHAR' THEN 'string'
+               WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(member.type) END AS json_type
     FROM (
         SELECT feed, doc, loaded_at, date_trunc('month', loaded_at)::DATE AS month,

@@ -3,7 +3,8 @@ SELECT feed, loaded_at::DATE AS load_date, count(*) AS arrivals, sum(copies - 1)
        max(delay) AS max_delay_s, count(DISTINCT loaded_at) AS runs
 FROM (
     SELECT feed, load_id, loaded_at,
-           date_diff('second', date_trunc('second', update_ts), date_trunc('second', loaded_at)) AS delay, count(*) AS copies
+           date_diff('second', date_trunc('second', update_ts), date_trunc('second', loaded_at)) AS delay,
+           count(*) AS copies
     FROM (
         SELECT 'orders' AS feed, load_id, update_ts, loaded_at FROM order_docs
         UNION ALL SELECT 'users', load_id, update_ts, loaded_at FROM user_docs

@@ -6,7 +6,8 @@ FROM (
     SELECT *, lag(order_status) OVER w AS from_status, date_diff('second', lag(started) OVER w, started) AS seconds
     FROM (
         SELECT *, date_trunc('second', update_ts) AS started FROM order_versions WHERE order_status IS NOT NULL
-        QUALIFY order_status IS DISTINCT FROM lag(order_status) OVER (PARTITION BY order_key ORDER BY update_ts, load_id)
+        QUALIFY order_status IS DISTINCT FROM lag(order_status)
+            OVER (PARTITION BY order_key ORDER BY update_ts, load_id)
     )
     WINDOW w AS (PARTITION BY order_key ORDER BY update_ts, load_id)
 )

@@ -5,7 +5,8 @@ FROM (
            arg_max(state, state.version) FILTER (NOT stored) AS later,
            CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'kept'
                 WHEN later['version'] < earlier['version'] THEN 'stale'
-                WHEN later['content'] IS DISTINCT FROM earlier['content'] THEN 'updated' ELSE 'unchanged' END AS merge_action
+                WHEN later['content'] IS DISTINCT FROM earlier['content'] THEN 'updated' ELSE 'unchanged' END
+                    AS merge_action
     FROM (
         SELECT order_key, loaded_at < '2023-03-01' AS stored,
                {version: struct_pack(update_ts, load_id),

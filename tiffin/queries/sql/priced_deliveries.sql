@@ -1,6 +1,7 @@
 -- Delivery facts with the tier of their courier's month.
 SELECT *,
-       CASE WHEN tenths >= 49 * facts THEN 10 WHEN tenths >= 45 * facts THEN 8 WHEN tenths >= 40 * facts THEN 7 ELSE 5 END
+       CASE WHEN tenths >= 49 * facts THEN 10 WHEN tenths >= 45 * facts THEN 8 WHEN tenths >= 40 * facts THEN 7
+           ELSE 5 END
            AS pay_percent,
        MAP {5: 100, 7: 150, 8: 175, 10: 200}[pay_percent] AS minimum_pay,
        order_total_sum::DECIMAL(20, 2) * pay_percent * 0.01 AS share,

@@ -1,4 +1,5 @@
-SELECT restaurant_key, month, coalesce(sales, 0)::DECIMAL(24, 2) AS sales_sum, coalesce(fees, 0)::DECIMAL(24, 2) AS fee_sum,
+SELECT restaurant_key, month, coalesce(sales, 0)::DECIMAL(24, 2) AS sales_sum,
+       coalesce(fees, 0)::DECIMAL(24, 2) AS fee_sum,
        coalesce(carried, 0) AS deliveries, coalesce(cost, 0)::DECIMAL(24, 2) AS courier_cost,
        (fee_sum - courier_cost)::DECIMAL(24, 2) AS margin
 FROM (

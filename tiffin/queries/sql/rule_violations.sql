@@ -6,7 +6,8 @@ FROM (
                unnest([(doc -> '$.order_items[*].quantity'), (doc -> '$.order_items[*].price')]) AS found
         FROM document_versions WHERE feed = 'orders'
         UNION ALL
-        SELECT feed, load_id, 'product_price', doc -> '$.menu[*].price' FROM document_versions WHERE feed = 'restaurants'
+        SELECT feed, load_id, 'product_price',
+               doc -> '$.menu[*].price' FROM document_versions WHERE feed = 'restaurants'
         UNION ALL
         SELECT feed, load_id, unnest(['rate', 'order_total_sum', 'tip_sum']),
                unnest([[(doc -> 'rate')], [(doc -> 'sum')], [(doc -> 'tip_sum')]])

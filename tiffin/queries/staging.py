@@ -127,7 +127,8 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_until_caught_up(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all orders in runs of 30 days; one row per run."""
     runs = list(backfill(new_warehouse(spark), "current_orders", Feeds(spark, folder).table("order_docs")))
-    columns = "run_number int, cursor_before timestamp_ntz, cursor_after timestamp_ntz, rows_read long, staged_orders long"
+    columns = """run_number int, cursor_before timestamp_ntz, cursor_after timestamp_ntz,
+        rows_read bigint, staged_orders bigint"""
     return spark.createDataFrame(runs, columns)
 
 

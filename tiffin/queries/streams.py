@@ -1,18 +1,17 @@
 """The streaming jobs, run over a replay of the input until it is drained."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans.model_layer import feeds_for
-from tiffin.plans.refresh import model_tables_for, take_in
 from tiffin.queries.common import new_warehouse
 from tiffin.queries.tables import PRODUCT_COLUMNS, SALES_COLUMNS
-from tiffin.sources.documents import bonus_envelopes
-from tiffin.sources.feeds import DOCUMENT_TABLES, Feeds
+from tiffin.session import run_together
+from tiffin.sources.feeds import Feeds
 from tiffin.streaming import staging
 from tiffin.streaming.model import DeliveryMatches, keep_tables_current, match_deliveries
-from tiffin.streaming.runner import replay
+from tiffin.streaming.runner import envelope_stream, replay
 
 
 def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +38,7 @@ def stream_order_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pending_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery, matched with its order or still waiting for it."""
     warehouse, feeds = new_warehouse(spark), Feeds(spark, folder)
-    match_deliveries(warehouse, replay(feeds, "delivery_docs"), replay(feeds, "order_docs")).awaitTermination()
+    match_deliveries(warehouse, **_replays(feeds, ["deliveries", "orders"])).awaitTermination()
     matches = warehouse.table(DeliveryMatches.name).snapshot().all_rows()
     return matches.selectExpr(
         "delivery_key",
@@ -72,12 +71,12 @@ def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_into(spark: SparkSession, folder: str, streamed: Sequence[str], table: str) -> DataFrame:
-    """Take in whole the feeds that are not ``streamed``, then keep ``table`` current from those that are."""
+    """Keep ``table`` current from the ``streamed`` feeds, with the others at hand in full."""
     warehouse, feeds = new_warehouse(spark), Feeds(spark, folder)
-    take_in(warehouse, feeds.envelopes, [feed for feed in feeds_for(model_tables_for([table])) if feed not in streamed])
-    streams = {
-        feed: bonus_envelopes(replay(feeds, "bonus_events")) if feed == "events" else replay(feeds, DOCUMENT_TABLES[feed])
-        for feed in streamed
-    }
-    keep_tables_current(warehouse, "replay", streams, [table]).awaitTermination()
+    keep_tables_current(warehouse, "replay", _replays(feeds, streamed), [table], feeds.envelopes).awaitTermination()
     return warehouse.read(table)
+
+
+def _replays(feeds: Feeds, streamed: Sequence[str]) -> dict[str, DataFrame]:
+    replayed = partial(replay, feeds)
+    return run_together(feeds.spark, {feed: partial(envelope_stream, feed, replayed) for feed in streamed})

@@ -49,7 +49,9 @@ def dim_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant versions, one per name in turn."""
-    return _load(spark, folder, "dm_restaurants").select("restaurant_key", "active_from", "active_to", "restaurant_name")
+    return _load(spark, folder, "dm_restaurants").select(
+        "restaurant_key", "active_from", "active_to", "restaurant_name"
+    )
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,17 @@ def bonus_balance(closed_orders: DataFrame, bonus_events: DataFrame) -> DataFram
         step = f"(so_far, entry) -> cast(so_far + coalesce(entry.{field}, 0) AS {exact})"
         return cents(f"coalesce(aggregate(payments, cast(0 AS {exact}), {step}), 0)", 24)
 
-    moves = bonus_events.selectExpr("order_key", f"{added('bonus_grant')} AS earned", f"{added('bonus_payment')} AS spent")
+    moves = bonus_events.selectExpr(
+        "order_key", f"{added('bonus_grant')} AS earned", f"{added('bonus_payment')} AS spent"
+    )
     orders = closed_orders.where("user_key IS NOT NULL").select("order_key", "user_key", "order_ts")
     running = with_running(
-        orders.join(moves, "order_key"), ["user_key"], ["order_ts", "order_key"], day_of("order_ts"), "earned - spent", "net"
+        orders.join(moves, "order_key"),
+        ["user_key"],
+        ["order_ts", "order_key"],
+        day_of("order_ts"),
+        "earned - spent",
+        "net",
     )
     return running.selectExpr(
         "* EXCEPT (net)", f"{cents('net', 24)} AS balance", "spent > greatest(net - earned + spent, 0) AS overdrawn"

@@ -37,7 +37,9 @@ def with_running_pay(statement: DataFrame) -> DataFrame:
     """Add what the courier has earned in the month up to each delivery."""
     hour_of_month = "day(delivery_date) * 24 + hour(delivery_date)"
     order = ["delivery_date", "delivery_key"]
-    running = with_running(statement, ["courier_key", "month"], order, hour_of_month, "delivery_pay + tip_pay", "earned")
+    running = with_running(
+        statement, ["courier_key", "month"], order, hour_of_month, "delivery_pay + tip_pay", "earned"
+    )
     return running.selectExpr("* EXCEPT (earned)", "cast(earned AS decimal(24, 4)) AS running_pay")
 
 

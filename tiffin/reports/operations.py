@@ -18,8 +18,8 @@ QUANTILE_ACCURACY = 2000
 
 def trips(deliveries: DataFrame, closed_orders: DataFrame) -> DataFrame:
     """Current deliveries of closed orders, with the ``seconds`` from order to delivery, which may be negative."""
-    timed = deliveries.where("delivery_ts IS NOT NULL").drop(*VERSION_ORDER).withColumnRenamed("object_id", "delivery_key")
-    joined = lookup(timed, closed_orders, ["order_key"], "inner")
+    timed = deliveries.where("delivery_ts IS NOT NULL").drop(*VERSION_ORDER)
+    joined = lookup(timed.withColumnRenamed("object_id", "delivery_key"), closed_orders, ["order_key"], "inner")
     return joined.selectExpr("*", f"{seconds_between('order_ts', 'delivery_ts')} AS seconds")
 
 
@@ -42,7 +42,9 @@ def delivery_times_by_hour(trips: DataFrame) -> DataFrame:
         rate_avg=ratio("sum(rate_sum)", "sum(rated)", 7, 2),
     )
     quantiles = exact_quantiles(lengths, slot, "seconds", "trips", {"median_seconds": "0.5", "p90_seconds": "0.9"})
-    return totals.join(quantiles, slot).select(*slot, "trips", "median_seconds", "p90_seconds", "over_an_hour", "rate_avg")
+    return totals.join(quantiles, slot).select(
+        *slot, "trips", "median_seconds", "p90_seconds", "over_an_hour", "rate_avg"
+    )
 
 
 def delivery_quantiles(trips: DataFrame) -> DataFrame:

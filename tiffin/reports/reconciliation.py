@@ -26,7 +26,9 @@ def orders_against_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataF
     items_total = f"""coalesce(aggregate(items, cast(0 AS {exact}),
         (so_far, item) -> cast(so_far + coalesce(item.quantity * item.price, 0) AS {exact})), 0)"""
     ordered = orders.selectExpr(
-        "object_id AS order_key", f"{_IS_CLOSED} AS closed", f"if(closed, {cents(items_total, 24)}, NULL) AS items_total"
+        "object_id AS order_key",
+        f"{_IS_CLOSED} AS closed",
+        f"if(closed, {cents(items_total, 24)}, NULL) AS items_total",
     )
     delivered = summarize(
         deliveries.where("order_key IS NOT NULL"),

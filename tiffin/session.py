@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 from tiffin.errors import JobsFailed
 
-# What the library relies on: a key given twice in a document is legal (the last one counts),
-# and a join on a hot key is split even where that costs one more shuffle.
+# What the library relies on: a key given twice in a document is legal (the last one counts), a join
+# on a hot key is split even at the cost of a shuffle, and a small cached batch has few partitions.
 REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # What suits runs made of many short jobs. None of these changes a result.

@@ -1,11 +1,16 @@
 """Looking a small batch up in a large table without shuffling the table."""
 
+from __future__ import annotations
+
 from contextlib import ExitStack
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from tiffin.operators.joins import KeyScope, key_scope
-from tiffin.storage.table import Snapshot
+
+if TYPE_CHECKING:
+    from tiffin.storage.table import Snapshot
 
 # Below this, reading a table whole is cheaper than first finding out which keys are wanted.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -27,3 +32,7 @@ class Narrowing(ExitStack):
         if self._everything or table.size <= SMALL_TABLE_BYTES:
             return table
         return table.within(self.scope(keys), *columns)
+
+    def matching(self, keys: DataFrame, table: Snapshot) -> DataFrame:
+        """Exactly the loaded rows of ``table`` that match a row of ``keys`` in the columns of the same name."""
+        return self.to(keys, table, *keys.columns).rows().join(keys, keys.columns, "left_semi")

@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 from tiffin.operators.constraints import LOADED, OUTCOME, PENDING, QUARANTINED, accepted, with_rejected
 from tiffin.operators.grouping import struct_of
 from tiffin.operators.joins import KeyScope, key_scope
+from tiffin.operators.merge import unseen
 from tiffin.storage.files import Folder, Journal
+from tiffin.storage.narrowing import Narrowing
 
 REMOVED = "removed"
 _PRESENT = (LOADED, PENDING, QUARANTINED)
@@ -148,6 +150,15 @@ class Table:
             _require_same_columns(stored, rows.schema)
         return self._commit(stored, rows.schema, _as_new(rows), verify)
 
+    def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+        """Add the rows whose key is not stored yet, under any outcome, and never change a stored one."""
+        stored = self.snapshot()
+        if stored.schema is None:
+            return self.append(rows)
+        with Narrowing() as narrow:
+            known = narrow.to(rows.selectExpr(keys[0]), stored, keys[0]).all_rows()
+            return self.append(unseen(known, rows, keys))
+
     def replace(self, outdated: Snapshot, rows: DataFrame, verify: Verifier | None = None) -> Snapshot:
         """Put ``rows`` in the place of a snapshot of this table, or of the part it was narrowed to.
 

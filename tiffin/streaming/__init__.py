@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep tables current.
 
 None sets a watermark: a correction weeks late still changes what is owed, so no row may be dropped.
+What has been seen must then be remembered for good, which is why it is kept in Parquet tables and not
+in Spark's state store, where it would grow without bound on the executors.
+
 Each job can be stopped at any point and resumes from its checkpoint without losing or doubling rows.
 """

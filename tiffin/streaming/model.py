@@ -1,6 +1,6 @@
 """Streams that feed the model layer and the marts."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.operators.constraints import screen
 from tiffin.operators.grouping import union_all
 from tiffin.operators.joins import lookup
-from tiffin.plans.intake import take_in_micro_batch
+from tiffin.plans.intake import LandedSource, take_in_landed, take_in_micro_batch
 from tiffin.plans.model_layer import load_table
 from tiffin.plans.model_tables import RecomputedTable
 from tiffin.plans.refresh import refresh_tables
@@ -29,10 +29,11 @@ class DeliveryMatches(RecomputedTable):
     columns = ("order_key", "order_status", "restaurant_key", "order_ts")
     source = ("delivery_key AS object_id",)
 
-    def touched(self, inputs, stored):
+    def touched(self, inputs, stored, narrow):
         yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
         orders = inputs.added("orders_versions").selectExpr("object_id AS order_key")
-        yield stored.all_rows().join(orders, "order_key", "left_semi")
+        yield stored.pending().join(orders, "order_key", "left_semi")
+        yield narrow.matching(orders, stored)
 
     def build(self, inputs, scope, narrow):
         versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
@@ -48,36 +49,48 @@ class DeliveryMatches(RecomputedTable):
 
 
 def keep_tables_current(
-    warehouse: Warehouse, name: str, streams: Mapping[str, DataFrame], tables: Sequence[str], every: str | None = None
+    warehouse: Warehouse,
+    name: str,
+    streams: Mapping[str, DataFrame],
+    tables: Sequence[str],
+    landed: LandedSource | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """After each batch of the envelope ``streams``, by feed, bring model tables and marts up to date.
 
-    Feeds that are not streamed count as far as they have been taken in.
+    The feeds that are not streamed are read from ``landed``, each from its cursor on.
     """
-    return _take_in_and(warehouse, name, streams, partial(refresh_tables, warehouse, list(tables)), every)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        def intake(feed: str) -> None:
+            if feed in streams:
+                _take_in(warehouse, name, batch, batch_id, feed)
+            elif landed:
+                take_in_landed(warehouse, feed, landed(feed))
+
+        refresh_tables(warehouse, list(tables), intake=intake)
+
+    return start(warehouse, name, _as_one_stream(streams), process, every)
 
 
 def match_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DeliveryMatches`` current from two streams, whichever side arrives first."""
-    table = DeliveryMatches()
+    table, streams = DeliveryMatches(), {"deliveries": deliveries, "orders": orders}
 
-    def rematch() -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        intake = partial(_take_in, warehouse, table.name, batch, batch_id)
+        run_together(warehouse.spark, {feed: partial(intake, feed) for feed in streams})
         load_table(warehouse, table, {name: warehouse.table(name).snapshot() for name in table.inputs})
 
-    return _take_in_and(warehouse, table.name, {"deliveries": deliveries, "orders": orders}, rematch, every)
+    return start(warehouse, table.name, _as_one_stream(streams), process, every)
 
 
-def _take_in_and(
-    warehouse: Warehouse, name: str, streams: Mapping[str, DataFrame], then: Callable[[], None], every: str | None
-) -> StreamingQuery:
-    """Run several streams as one query, so that the tables they feed have a single writer."""
+def _as_one_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """Several streams run as one query, so that the tables they feed have a single writer."""
+    return union_all(stream.selectExpr(f"'{feed}' AS feed", *ENVELOPE_COLUMNS) for feed, stream in streams.items())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        take_in = partial(take_in_micro_batch, warehouse, name, batch_id)
-        run_together(warehouse.spark, {feed: partial(take_in, feed, batch.where(f"feed = '{feed}'")) for feed in streams})
-        then()
 
-    tagged = union_all(stream.selectExpr(f"'{feed}' AS feed", *ENVELOPE_COLUMNS) for feed, stream in streams.items())
-    return start(warehouse, name, tagged, process, every)
+def _take_in(warehouse: Warehouse, stream: str, batch: DataFrame, batch_id: int, feed: str) -> None:
+    take_in_micro_batch(warehouse, stream, batch_id, feed, batch.where(f"feed = '{feed}'"))

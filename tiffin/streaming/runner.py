@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import epoch_seconds
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.feeds import SCHEMAS, Feeds
+from tiffin.sources.documents import bonus_envelopes
+from tiffin.sources.feeds import DOCUMENT_TABLES, SCHEMAS, Feeds
 from tiffin.storage.scratch import scratch_folder
 
-EVERY_15_MINUTES = "15 minutes"
-
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear under a folder, as a stream with an input table's declared schema."""
@@ -19,6 +18,11 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | N
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def envelope_stream(feed: str, open_table: Callable[[str], DataFrame]) -> DataFrame:
+    """A feed's envelopes, from the stream that ``open_table`` gives for the name of its input table."""
+    return bonus_envelopes(open_table("bonus_events")) if feed == "events" else open_table(DOCUMENT_TABLES[feed])
+
+
 def replay(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
     """An input table that has already landed, as a stream of about ``batches`` micro-batches.
 
@@ -36,7 +40,7 @@ def replay(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
 def start(
     warehouse: Warehouse, name: str, stream: DataFrame, process: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Run ``process`` on each micro-batch, at the interval ``every`` or else until the input is drained."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    """Run ``process`` on each micro-batch, ``every`` so often (``"15 minutes"``) or else until drained."""
+    writer = stream.writeStream.foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()

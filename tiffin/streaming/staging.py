@@ -7,9 +7,8 @@ from tiffin.functions.numbers import cents
 from tiffin.functions.times import quarter_hour_of
 from tiffin.operators.constraints import screen
 from tiffin.operators.grouping import summarize
-from tiffin.operators.merge import upsert
+from tiffin.operators.joins import key_scope
 from tiffin.plans.backfill import keep_current
-from tiffin.plans.progress import append_once, is_new_batch
 from tiffin.plans.warehouse import Warehouse
 from tiffin.reports.feed_health import LATE_AFTER_SECONDS
 from tiffin.sources.documents import BONUS_EVENT_TYPE, event_envelopes, parse_feed
@@ -18,6 +17,7 @@ from tiffin.streaming.runner import start
 
 CURRENT_ORDERS = "current_orders"
 BONUS_ENTRIES = "bonus_entries"
+ORDER_ARRIVALS = "order_arrivals"
 ORDER_TRAFFIC = "order_traffic"
 
 
@@ -37,9 +37,9 @@ def merge_orders(warehouse: Warehouse, orders: DataFrame, every: str | None = No
 def log_bonus_entries(warehouse: Warehouse, outbox: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each bonus transaction's entries to ``BONUS_ENTRIES``, once however often it is sent.
 
-    The ids seen are the stream's state. Broken events of any type are quarantined.
+    Broken events of any type are quarantined.
     """
-    events = parse_feed(event_envelopes(outbox.dropDuplicates(["id"])), "events", "order_key", "payments")
+    events = parse_feed(event_envelopes(outbox), "events", "order_key", "payments")
     entries = (
         events.where(f"broken OR event_type = '{BONUS_EVENT_TYPE}' AND size(payments) > 0")
         .selectExpr("*", "posexplode_outer(payments) AS (place, entry)")
@@ -56,14 +56,9 @@ def log_bonus_entries(warehouse: Warehouse, outbox: DataFrame, every: str | None
         )
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Reading the whole batch is what stores the stream's state, also when it is a repeat.
-            batch.count()
-            if is_new_batch(warehouse, BONUS_ENTRIES, batch_id):
-                rows = warehouse.admit(batch, "feed events")
-                keys = ["event_id", "entry_position"]
-                append_once(warehouse, BONUS_ENTRIES, BONUS_ENTRIES, rows, keys, {"last_batch": batch_id})
+    def process(batch: DataFrame, _: int) -> None:
+        rows = warehouse.admit(batch.distinct(), "feed events")
+        warehouse.table(BONUS_ENTRIES).insert_unseen(rows, ["event_id", "entry_position"])
 
     return start(warehouse, BONUS_ENTRIES, entries, process, every)
 
@@ -71,31 +66,31 @@ def log_bonus_entries(warehouse: Warehouse, outbox: DataFrame, every: str | None
 def monitor_order_traffic(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep counts of order changes per restaurant and quarter of an hour in ``ORDER_TRAFFIC``.
 
-    A stream cannot count distinct values. So each row becomes two marks, one for its load and one for
-    its order in that window; repeated marks are dropped, and what is left can simply be counted.
+    Distinct orders cannot be added up batch by batch. So each load is logged once in ``ORDER_ARRIVALS``,
+    and the windows that a batch falls into are counted anew from that log.
     """
-    window = ["restaurant_id", "window_start"]
-    marks = parse_feed(orders.where("restaurant_id IS NOT NULL"), "orders").selectExpr(
+    window = ["window_start", "restaurant_id"]
+    arrivals = parse_feed(orders.where("restaurant_id IS NOT NULL"), "orders").selectExpr(
+        "load_id",
+        "object_id",
         "restaurant_id",
         f"{quarter_hour_of('update_ts')} AS window_start",
         "broken",
         f"loaded_at > update_ts + INTERVAL {LATE_AFTER_SECONDS} SECONDS AS late",
-        "stack(2, load_id, NULL, NULL, object_id) AS (load_mark, order_mark)",
-    )
-    totals = summarize(
-        marks.dropDuplicates([*window, "load_mark", "order_mark"]),
-        window,
-        changes="count(load_mark)",
-        orders_count="count(order_mark)",
-        broken_rows="count_if(broken AND load_mark IS NOT NULL)",
-        late_rows="count_if(late AND load_mark IS NOT NULL)",
     )
 
-    def overwrite(stored: DataFrame | None, updated: DataFrame) -> DataFrame:
-        return upsert(stored, updated, window).drop("merge_action")
-
     def process(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            warehouse.table(ORDER_TRAFFIC).merge(batch, window, overwrite)
-
-    return start(warehouse, ORDER_TRAFFIC, totals, process, every)
+        with cached(batch), key_scope(batch.selectExpr(*window)) as touched:
+            logged = warehouse.table(ORDER_ARRIVALS).insert_unseen(batch.distinct(), ["load_id"])
+            totals = summarize(
+                logged.within(touched, *window).rows(),
+                ["restaurant_id", "window_start"],
+                changes="count(*)",
+                orders_count="count(DISTINCT object_id)",
+                broken_rows="count_if(broken)",
+                late_rows="count_if(late)",
+            )
+            traffic = warehouse.table(ORDER_TRAFFIC)
+            traffic.replace(traffic.snapshot().within(touched, *window), totals)
+
+    return start(warehouse, ORDER_TRAFFIC, arrivals, process, every)
