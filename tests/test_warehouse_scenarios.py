@@ -14,7 +14,9 @@ from tiffin.errors import DataQualityError, JobsFailed
 from tiffin.model import marts
 from tiffin.model.policy import LEGACY, STANDARD
 from tiffin.operators.history import HISTORY_START
+from tiffin.plans.model_layer import refresh_model
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse, take_in
+from tiffin.plans.upkeep import model_census
 from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.queries.drills import DrillFailure, stopping_before_cursor
 from tiffin.sources.feeds import Feeds
@@ -163,6 +165,25 @@ def test_legacy_rules_swap_bonuses_and_lose_corrections(spark, feeds, tmp_path):
     assert warehouse.read("fct_order_deliveries").where("delivery_key = 'd2'").first().order_total_sum == 100
 
 
+def test_a_warehouse_refuses_another_policy(spark, first, feeds):
+    with pytest.raises(ValueError, match="another policy"):
+        refresh_warehouse(Warehouse(spark, first.root, policy=LEGACY), feeds.envelopes)
+
+
+def test_a_reference_to_nothing_is_counted_and_keeps_the_model_from_being_released(first, tmp_path):
+    warehouse = copy_of(first, tmp_path)
+    orders, release = warehouse.table("dm_orders"), warehouse.cursors.read(MODEL_RELEASE)
+    stray = orders.read().where("order_key = 'o1'").selectExpr(
+        "X'01' AS id", "X'02' AS user_id", "* EXCEPT (id, user_id)"
+    )
+    orders.append(stray)
+    with pytest.raises(DataQualityError, match="dangling user_id"):
+        refresh_model(warehouse, ["dm_orders"], check_keys=True)
+    assert warehouse.cursors.read(MODEL_RELEASE) == release
+    refresh_model(warehouse, ["dm_orders"])
+    assert bag(model_census(warehouse).where("dangling_references > 0")) == bag([("dm_orders", 5, 5, 1, None)])
+
+
 @pytest.mark.parametrize(("policy", "column"), [(STANDARD, 1), (LEGACY, 2)], ids=["standard", "legacy"])
 def test_tier_boundaries(spark, policy, column):
     months = {

@@ -174,9 +174,13 @@ MARTS: Mapping[str, Mart] = {mart.name: mart for mart in (SETTLEMENT_REPORT, COU
 
 
 def refresh_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
-    """Fill the named marts from the released model layer alone. One failing does not stop the other."""
-    if model := warehouse.released_model():
-        run_together(warehouse.spark, {name: partial(MARTS[name].refresh, warehouse, model) for name in names})
+    """Fill the named marts from the released model layer alone. One failing does not stop the other.
+
+    A mart whose inputs have not been released yet is left for a later run.
+    """
+    model = warehouse.released_model()
+    ready = [MARTS[name] for name in names if model.keys() >= set(MARTS[name].inputs)]
+    run_together(warehouse.spark, {mart.name: partial(mart.refresh, warehouse, model) for mart in ready})
 
 
 def payouts(warehouse: Warehouse) -> DataFrame:

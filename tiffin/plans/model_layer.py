@@ -4,14 +4,13 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
 
 from tiffin.operators.constraints import repeated_keys, require_none
 from tiffin.operators.grouping import union_all
 from tiffin.plans.intake import FEEDS, ensure_versions_table, versions_table
 from tiffin.plans.model_tables import MODEL_TABLES, ModelTable
 from tiffin.plans.progress import Inputs
-from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
+from tiffin.plans.warehouse import MODEL_POLICY, MODEL_RELEASE, Warehouse
 from tiffin.storage.narrowing import Narrowing
 from tiffin.storage.table import Snapshot
 
@@ -43,6 +42,8 @@ def refresh_model(
     are done, and stores its cursor after its rows. Marts see the new versions only when all are loaded
     and, with ``check_keys``, have passed the key checks.
     """
+    warehouse.require_own_policy()
+    warehouse.cursors.store(MODEL_POLICY, {"policy": warehouse.policy})
     needed = with_ancestors(names)
     tables = [table for table in MODEL_TABLES.values() if table.name in needed]
     released = warehouse.cursors.read(MODEL_RELEASE)
@@ -95,47 +96,3 @@ def _check_new_rows(table: ModelTable, snapshots: Mapping[str, Snapshot], releas
             orphans = rows.join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
             faults.append(orphans.selectExpr(f"'dangling {column}' AS fault", "hex(id) AS id"))
         require_none(union_all(faults), f"{table.name} breaks its keys")
-
-
-def model_census(warehouse: Warehouse, money_columns: Mapping[str, str]) -> DataFrame:
-    """Per released model table: rows, distinct ids, dangling references and the total of a money column."""
-    stored = {name: snapshot.rows() for name, snapshot in warehouse.released_model().items()}
-    # Ids and the references to them meet in one aggregation, by the table and id they name.
-    mentions = []
-    for name, rows in stored.items():
-        money = money_columns.get(name, "NULL")
-        own = f"struct('{name}', id, true, cast({money} AS decimal(14, 2)))"
-        links = [
-            f"struct('{parent}', {column} AS id, false, cast(NULL AS decimal(14, 2)))"
-            for column, (parent, _) in MODEL_TABLES[name].references.items()
-        ]
-        mentions.append(
-            rows.selectExpr(
-                f"'{name}' AS model_table", f"inline(array({', '.join([own, *links])})) AS (target, id, own, money)"
-            )
-        )
-    return _census(union_all(mentions), list(stored), list(money_columns))
-
-
-def _census(mentions: DataFrame, tables: list[str], with_money: list[str]) -> DataFrame:
-    return mentions.sparkSession.sql(
-        """
-        WITH by_id AS (
-            SELECT model_table, own, id, count(*) AS mentions, sum(money) AS money,
-                   bool_or(own) OVER (PARTITION BY target, id) AS resolves
-            FROM {mentions}
-            GROUP BY target, id, model_table, own
-            UNION ALL
-            SELECT explode(:tables), true, NULL, 0, 0, true
-        )
-        SELECT model_table,
-               sum(if(own, mentions, 0)) AS row_count,
-               count_if(own AND id IS NOT NULL) AS distinct_ids,
-               sum(if(resolves, 0, mentions)) AS dangling_references,
-               if(array_contains(:with_money, model_table), cast(sum(money) AS decimal(24, 2)), NULL) AS money_total
-        FROM by_id
-        GROUP BY model_table
-        """,
-        args={"tables": tables, "with_money": with_money},
-        mentions=mentions,
-    )

@@ -1,11 +1,43 @@
-"""Looking after a warehouse: what has been set aside, and tables that have grown fragmented."""
+"""Looking after a warehouse: what it holds, what it has set aside, and tables that have grown fragmented."""
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.numbers import cents
 from tiffin.operators.constraints import OUTCOME
 from tiffin.operators.grouping import summarize, union_all
+from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.warehouse import Warehouse
 
+# The column that each fact's control total adds up.
+CONTROL_COLUMNS = {"fct_order_deliveries": "order_total_sum", "fct_product_sales": "total_sum"}
+
+
+def model_census(warehouse: Warehouse) -> DataFrame:
+    """Per released model table: its rows, distinct ids, references to nothing, and control total.
+
+    Every id and every reference to one becomes a mention of that id. They meet in a single
+    aggregation, so all the references are checked without a join for each.
+    """
+    mentions = []
+    for name, snapshot in warehouse.released_model().items():
+        money = f"cast({CONTROL_COLUMNS.get(name, 'NULL')} AS decimal(14, 2))"
+        links = [f"'{parent}', {column}, false, NULL" for column, (parent, _) in MODEL_TABLES[name].references.items()]
+        stacked = ", ".join([f"{1 + len(links)}, '{name}', id, true, {money}", *links])
+        table = f"'{name}' AS model_table"
+        mentions.append(snapshot.rows().selectExpr(table, f"stack({stacked}) AS (target, id, own, money)"))
+        # A row that mentions nothing keeps an empty table in the census.
+        nothing = f"{0 if name in CONTROL_COLUMNS else 'NULL'} AS money"
+        mentions.append(warehouse.spark.range(1, numPartitions=1).selectExpr(table, nothing))
+    by_id = summarize(union_all(mentions), ["target", "id", "model_table", "own"], times="count(*)", money="sum(money)")
+    return summarize(
+        by_id.selectExpr("*", "bool_or(own) OVER (PARTITION BY target, id) AS resolves"),
+        ["model_table"],
+        row_count="sum(if(own, times, 0))",
+        distinct_ids="count_if(own AND id IS NOT NULL)",
+        dangling_references="sum(if(NOT resolves, times, 0))",
+        money_total=cents("sum(money)", 24),
+    )
+
 
 def set_aside_counts(warehouse: Warehouse) -> DataFrame:
     """How many rows each table holds back, by ``rule`` and ``outcome``. Loaded rows are not read."""

@@ -13,6 +13,8 @@ from tiffin.storage.table import Snapshot, Table
 
 # The workflow whose settings name the versions of the model tables that belong together.
 MODEL_RELEASE = "model_release"
+# The workflow whose settings record the policy that the model is loaded under.
+MODEL_POLICY = "model_policy"
 
 _MARTS = ("dm_settlement_report", "dm_courier_ledger")
 _PERIODS = {
@@ -55,9 +57,15 @@ class Warehouse:
 
     def released_model(self) -> dict[str, Snapshot]:
         """The model tables as the last finished model run left them, even while the next is writing."""
+        self.require_own_policy()
         release = self.cursors.read(MODEL_RELEASE)
         return {name: self.table(name).snapshot(int(version)) for name, version in release.items()}
 
+    def require_own_policy(self) -> None:
+        """Raise if the model was loaded under another policy, since figures under two would be mixed."""
+        if self.cursors.read(MODEL_POLICY).get("policy", str(self.policy)) != str(self.policy):
+            raise ValueError(f"{self.root} was loaded under another policy; load a new warehouse to change it")
+
     def admit(self, screened: DataFrame, what: str) -> DataFrame:
         """Pass screened rows on, unless the warehouse is strict and one of them is bad."""
         if self.strict:

@@ -112,10 +112,12 @@ class Snapshot:
         ]
         layout = StructType(list(self.schema)).add("_version", "long").add("_row", "long")
         layout.add("batch", "string").add("outcome", "string").add("period", "date")
+        if not folders:
+            return self.table.spark.createDataFrame([], layout).limit(0)
         rows = self.table.spark.read.schema(layout).option("basePath", self.table.path).parquet(*folders)
         for narrow in self.filters:
             rows = narrow(rows)
-        return rows if folders else rows.limit(0)
+        return rows
 
 
 class Table:
