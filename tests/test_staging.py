@@ -172,8 +172,9 @@ def test_a_stopped_backfill_resumes_at_its_cursor(warehouse, feeds_of):
         landing.document("orders", key, {}, saved)
     orders = feeds_of(landing).table("order_docs")
     runs = [*islice(backfill(warehouse, "orders", orders), 1), *backfill(warehouse, "orders", orders)]
-    assert runs == [
-        (1, at("2022-01-01"), at("2022-03-30 23:59:59"), 2, 2), (2, at("2022-03-30 23:59:59"), at("2022-03-31"), 2, 2)
+    assert [(*run[:4], run.staged.rows().count()) for run in runs] == [
+        (1, at("2022-01-01"), at("2022-03-30 23:59:59"), 2, 2),
+        (2, at("2022-03-30 23:59:59"), at("2022-03-31"), 2, 2),
     ]
     assert bag(warehouse.read("orders").select("object_id", "load_id")) == bag([("b", 4), ("c", 3)])
 

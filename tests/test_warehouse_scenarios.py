@@ -19,6 +19,7 @@ from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse, take_in
 from tiffin.plans.upkeep import model_census
 from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.queries.drills import DrillFailure, stopping_before_cursor
+from tiffin.queries.warehouse import legacy_payout_gap
 from tiffin.sources.feeds import Feeds
 
 
@@ -165,6 +166,16 @@ def test_legacy_rules_swap_bonuses_and_lose_corrections(spark, feeds, tmp_path):
     assert warehouse.read("fct_order_deliveries").where("delivery_key = 'd2'").first().order_total_sum == 100
 
 
+def test_payouts_that_the_legacy_rules_get_wrong(spark, feeds):
+    assert bag(legacy_payout_gap(spark, feeds.folder)) == bag(
+        [
+            ("restaurant", "r1", date(2022, 5, 1), *money("615.35 512.88 -102.47")),
+            ("restaurant", "r2", date(2022, 5, 1), *money("2250 1250 -1000")),
+            ("courier", "c1", date(2022, 5, 1), *money("664.60 614.60 -50")),
+        ]
+    )
+
+
 def test_a_warehouse_refuses_another_policy(spark, first, feeds):
     with pytest.raises(ValueError, match="another policy"):
         refresh_warehouse(Warehouse(spark, first.root, policy=LEGACY), feeds.envelopes)

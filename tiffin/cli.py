@@ -12,7 +12,7 @@ from tiffin.plans.intake import FEEDS
 from tiffin.plans.mart_layer import payouts
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
 from tiffin.plans.schedules import scheduled_jobs
-from tiffin.plans.upkeep import compact_tables, model_census, set_aside_counts
+from tiffin.plans.upkeep import awaited_keys, compact_tables, model_census, set_aside_counts
 from tiffin.plans.views import StoredModel, courier_months, settlements
 from tiffin.plans.warehouse import Warehouse
 from tiffin.reports import finance, sales
@@ -31,7 +31,9 @@ LOADING_COMMANDS = {
     "stage-deliveries": "stage the delivery service's pages",
     "model": "load dimensions and facts from what has landed or been staged",
 }
-WAREHOUSE_REPORTS = {"census": model_census, "payouts": payouts, "set-aside": set_aside_counts}
+WAREHOUSE_REPORTS = {
+    "awaited-keys": awaited_keys, "census": model_census, "payouts": payouts, "set-aside": set_aside_counts
+}
 MODEL_REPORTS = {
     "pay-statement": lambda model: finance.with_running_pay(finance.pay_statement(model.delivery_facts, model.policy)),
     "price-audit": lambda model: sales.price_audit(model.sales, model.products),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import day_of
-from tiffin.operators.grouping import earliest, struct_of, summarize, union_all
+from tiffin.operators.grouping import earliest, latest, struct_of, summarize, union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.sequences import over
 
@@ -23,6 +23,11 @@ def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     return batch.join(known, F.expr(f"{struct_of(keys)} = _known"), "left_anti")
 
 
+def keep_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's last row by ``order``, stored or new, so that the order of arrival does not matter."""
+    return latest(batch if stored is None else stored.unionByName(batch), keys, order)
+
+
 def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite by key without comparing. The batch has one row per key.
 

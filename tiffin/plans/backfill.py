@@ -2,32 +2,30 @@
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.times import time_literal
 from tiffin.operators.fields import read_fields
-from tiffin.operators.grouping import latest, summarize, union_all
+from tiffin.operators.grouping import summarize
 from tiffin.plans.warehouse import Warehouse
+from tiffin.session import run_together
+from tiffin.sources.documents import keep_current
 from tiffin.sources.workflow_state import START_TIME
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import cached, materialize
+from tiffin.storage.table import Snapshot
 
 
 class BackfillRun(NamedTuple):
-    """What one run read, and how many keys the table held after it."""
+    """What one run read, and the table as it left it."""
 
     number: int
     cursor_before: datetime
     cursor_after: datetime
     rows_read: int
-    staged_keys: int
-
-
-def keep_current(stored: DataFrame | None, documents: DataFrame) -> DataFrame:
-    """Merge so that each key keeps its newest document, whatever the order of arrival."""
-    rows = documents if stored is None else union_all([stored, documents])
-    return latest(rows, ["object_id"], ["update_ts", "load_id"])
+    staged: Snapshot
 
 
 def backfill(
@@ -39,31 +37,27 @@ def backfill(
     stretch costs no runs. Each run is yielded once its rows and cursor are stored; stopping between
     two runs and calling again resumes there.
     """
-
-    def unbroken(condition: str) -> DataFrame:
-        checked = read_fields(
-            envelopes.where(f"update_ts > {time_literal(START_TIME)} AND {condition}"), "object_value"
-        )
-        return checked.where("NOT broken").select("object_id", "load_id", "update_ts", "object_value")
-
     stored = warehouse.cursors.read(name)
     number = int(stored.get("runs", 0))
     cursor = datetime.fromisoformat(stored["last_update_ts"]) if stored else START_TIME
-    timeline = materialize(
-        summarize(unbroken(f"update_ts >= {time_literal(cursor)}"), ["update_ts"], arrivals="count(DISTINCT load_id)"),
-        "timeline",
+    backlog = read_fields(envelopes, "object_value").where(
+        f"NOT broken AND update_ts > {time_literal(START_TIME)} AND update_ts >= {time_literal(cursor)}"
     )
+    timeline = materialize(summarize(backlog, ["update_ts"], arrivals="count(DISTINCT load_id)"), "timeline")
     (upcoming,) = timeline.where(f"update_ts > {time_literal(cursor)}").selectExpr("min(update_ts)").first()
     while upcoming is not None:
         end = f"{time_literal(upcoming)} + INTERVAL {span.total_seconds()} SECONDS"
         in_run = f"update_ts >= {time_literal(cursor)} AND update_ts < {end}"
-        staged = warehouse.table(name).merge(unbroken(in_run), ["object_id"], keep_current)
-        rows_read, reached, upcoming = timeline.selectExpr(
+        extent = timeline.selectExpr(
             f"sum(arrivals) FILTER (WHERE {in_run})",
             f"max(update_ts) FILTER (WHERE {in_run})",
             f"min(update_ts) FILTER (WHERE update_ts >= {end})",
-        ).first()
+        )
+        with cached(backlog.where(in_run).selectExpr("object_id", "load_id", "update_ts", "object_value")) as batch:
+            merge = partial(warehouse.table(name).merge, batch, ["object_id"], keep_current)
+            done = run_together(warehouse.spark, {"merge": merge, "extent": extent.first})
+        rows_read, reached, upcoming = done["extent"]
         number += 1
         warehouse.cursors.store(name, {"last_update_ts": reached, "runs": number})
-        yield BackfillRun(number, cursor, reached, rows_read, staged.rows().count())
+        yield BackfillRun(number, cursor, reached, rows_read, done["merge"])
         cursor = reached

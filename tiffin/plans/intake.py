@@ -48,9 +48,13 @@ def take_in_staged(warehouse: Warehouse, feed: str) -> None:
     """Take in the documents that a staging job has stored since the last intake, if any."""
     workflow, name = f"pulled_{feed}", STAGING_TABLES[feed]
     inputs = Inputs(warehouse, workflow, {name: warehouse.table(name).snapshot()})
-    if inputs.changed():
-        envelopes = bonus_envelopes(inputs.added(name)) if feed == "events" else inputs.added(name)
-        _append(warehouse, workflow, feed, envelopes, PULLED, inputs.versions())
+    if not inputs.changed():
+        return
+    if feed == "events":
+        # An event has the same id whichever way it comes, so one that has landed too is not new.
+        _append(warehouse, workflow, feed, bonus_envelopes(inputs.added(name)), LANDED, inputs.versions())
+    else:
+        _append(warehouse, workflow, feed, inputs.added(name), PULLED, inputs.versions())
 
 
 def take_in_micro_batch(warehouse: Warehouse, stream: str, batch_id: int, feed: str, envelopes: DataFrame) -> None:

@@ -30,8 +30,7 @@ def refresh_warehouse(
 
     ``landed`` gives a feed's landed rows; whatever the staging jobs have pulled is taken in as well.
     A feed that cannot be read keeps its table and cursor. The run goes on with the others and raises
-    ``JobsFailed`` at its end; a strict run releases nothing.
-    A stopped run is resumed by running again.
+    ``JobsFailed`` at its end; a strict run releases nothing. A stopped run is resumed by running again.
     """
     outages: dict[str, Exception] = {}
 

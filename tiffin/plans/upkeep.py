@@ -10,6 +10,14 @@ from tiffin.plans.warehouse import Warehouse
 
 # The column that each fact's control total adds up.
 CONTROL_COLUMNS = {"fct_order_deliveries": "order_total_sum", "fct_product_sales": "total_sum"}
+# The table whose rows wait for each kind of key, and the business time of those rows.
+_WAITING_FOR = {
+    "user": ("dm_orders", "order_ts"),
+    "restaurant": ("dm_orders", "order_ts"),
+    "product": ("fct_product_sales", "order_ts"),
+    "courier": ("dm_deliveries", "delivery_date"),
+    "order": ("fct_order_deliveries", "delivery_date"),
+}
 
 
 def model_census(warehouse: Warehouse) -> DataFrame:
@@ -50,6 +58,21 @@ def set_aside_counts(warehouse: Warehouse) -> DataFrame:
     return summarize(held_back, ["table_name", "rule", f"{OUTCOME} AS outcome"], row_count="count(*)")
 
 
+def awaited_keys(warehouse: Warehouse) -> DataFrame:
+    """Each unknown key that keeps model rows pending, with how many rows wait for it and since when."""
+    waiting = union_all(
+        warehouse.table(name)
+        .snapshot()
+        .pending()
+        .where(f"rule = 'unknown_{entity}'")
+        .selectExpr(f"'{entity}' AS entity", f"{entity}_key AS missing_key", f"{moment} AS moment")
+        for entity, (name, moment) in _WAITING_FOR.items()
+    )
+    return summarize(
+        waiting, ["entity", "missing_key"], waiting_rows="count(*)", earliest_ts="min(moment)", latest_ts="max(moment)"
+    )
+
+
 def compact_tables(warehouse: Warehouse, min_batches: int) -> None:
     """Compact every table with at least ``min_batches`` batches. No other job may be writing."""
     for table in map(warehouse.table, warehouse.table_names()):

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tiffin.model.policy import STANDARD, Policy
 from tiffin.plans.warehouse import Warehouse
 from tiffin.storage.scratch import scratch_folder
 
@@ -11,6 +12,6 @@ from tiffin.storage.scratch import scratch_folder
 CUTOFF = datetime(2023, 3, 1)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, policy: Policy = STANDARD) -> Warehouse:
     """An empty warehouse on shared scratch storage."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), policy=policy)

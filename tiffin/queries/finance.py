@@ -31,6 +31,12 @@ def courier_pay_statement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def agg_tiered_payout(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier pay by month and tier, and what the minimum per delivery costs."""
+    facts = materialize(DerivedModel(Feeds(spark, folder)).delivery_facts, "facts")
+    return finance.pay_by_tier(finance.pay_statement(facts))
+
+
 def courier_tier_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How couriers move between pay tiers from month to month."""
     return finance.tier_moves(courier_months(DerivedModel(Feeds(spark, folder))))

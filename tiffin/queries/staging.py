@@ -1,5 +1,7 @@
 """From the sources' raw forms into staging."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.numbers import cents
@@ -126,10 +128,19 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_until_caught_up(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all orders in runs of 30 days; one row per run."""
-    runs = list(backfill(new_warehouse(spark), "current_orders", Feeds(spark, folder).table("order_docs")))
+    runs = [
+        run.staged.rows().selectExpr(
+            f"{run.number}",
+            time_literal(run.cursor_before),
+            time_literal(run.cursor_after),
+            f"{run.rows_read}L",
+            "count(*)",
+        )
+        for run in backfill(new_warehouse(spark), "current_orders", Feeds(spark, folder).table("order_docs"))
+    ]
     columns = """run_number int, cursor_before timestamp_ntz, cursor_after timestamp_ntz,
         rows_read bigint, staged_orders bigint"""
-    return spark.createDataFrame(runs, columns)
+    return reduce(DataFrame.union, runs, spark.createDataFrame([], columns).limit(0))
 
 
 def _staged(warehouse: Warehouse, *feeds: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tiffin.operators.grouping import summarize, union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.sequences import over, with_running
 
+_SHARE = "order_total_sum * pay_percent * 0.01"
+
 
 def pay_statement(facts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Each payable delivery fact with its month's tier, its unrounded pay and its share of the tip."""
@@ -24,11 +26,10 @@ def pay_statement(facts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         f"{marts.by_tier(policy, lambda tier: tier.percent)} AS pay_percent",
         f"{marts.by_tier(policy, lambda tier: tier.minimum)} AS minimum_pay",
     )
-    share = "order_total_sum * pay_percent * 0.01"
     return lookup(payable, tiers, month, "inner").selectExpr(
         "*",
-        f"cast(greatest({share}, minimum_pay) AS decimal(24, 4)) AS delivery_pay",
-        f"minimum_pay > {share} AS minimum_applied",
+        f"cast(greatest({_SHARE}, minimum_pay) AS decimal(24, 4)) AS delivery_pay",
+        f"minimum_pay > {_SHARE} AS minimum_applied",
         f"cast(tip_sum * {policy.tip_share:f} AS decimal(24, 4)) AS tip_pay",
     )
 
@@ -43,6 +44,19 @@ def with_running_pay(statement: DataFrame) -> DataFrame:
     return running.selectExpr("* EXCEPT (earned)", "cast(earned AS decimal(24, 4)) AS running_pay")
 
 
+def pay_by_tier(statement: DataFrame) -> DataFrame:
+    """Per month and tier, what deliveries earned, and how much of that only topped them up to the minimum."""
+    return summarize(
+        statement,
+        ["month", "pay_percent"],
+        couriers="count(DISTINCT courier_key)",
+        deliveries="count(*)",
+        at_minimum="count_if(minimum_applied)",
+        pay_sum=total("delivery_pay"),
+        top_up_sum=total(f"delivery_pay - {_SHARE}"),
+    )
+
+
 def tier_moves(courier_months: DataFrame) -> DataFrame:
     """Couriers and their pay by tier in a month and tier in the month before, 0 if they did not work then."""
     row_before = f"lag(struct(month, pay_percent, courier_reward_sum)) {over(['courier_key'], ['month'])}"
@@ -143,6 +157,13 @@ def legacy_ledger_gap(facts: DataFrame, couriers: DataFrame, policy: Policy = ST
     return _with_overpayment(capped.join(intended, list(marts.LEDGER_KEY)), "courier_reward_sum")
 
 
+def payout_gap(legacy: DataFrame, standard: DataFrame) -> DataFrame:
+    """The payees and months in which the payout lists under the legacy and the standard rules differ."""
+    measures = {"reward": total("if({side}, reward_sum, 0)")}
+    gaps = _restatements(legacy, standard, ["payee_type", "payee_key", "month"], measures)
+    return gaps.withColumnsRenamed({"reward_before": "legacy_reward_sum", "reward_after": "reward_sum"})
+
+
 def _with_overpayment(rows: DataFrame, reward: str) -> DataFrame:
     return rows.selectExpr("*", f"{cents(f'{reward} - intended_reward_sum')} AS overpaid_sum")
 

@@ -6,6 +6,7 @@ from tiffin.operators import fields
 from tiffin.operators.constraints import screen
 from tiffin.operators.fields import read_fields
 from tiffin.operators.grouping import latest
+from tiffin.operators.merge import keep_latest
 
 FIELDS = {
     "users": {
@@ -80,6 +81,11 @@ def current(versions: DataFrame) -> DataFrame:
     return latest(versions, ["object_id"], VERSION_ORDER)
 
 
+def keep_current(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
+    """The merge that keeps each key's newest landed document."""
+    return keep_latest(stored, landed, ["object_id"], ["update_ts", "load_id"])
+
+
 def current_bonus_events(events: DataFrame) -> DataFrame:
     """Each order's ``payments``, from its bonus event with the highest id."""
     of_orders = events.where("order_key IS NOT NULL").select("order_key", "load_id", "payments")

@@ -8,10 +8,9 @@ from tiffin.functions.times import quarter_hour_of
 from tiffin.operators.constraints import screen
 from tiffin.operators.grouping import summarize
 from tiffin.operators.joins import key_scope
-from tiffin.plans.backfill import keep_current
 from tiffin.plans.warehouse import Warehouse
 from tiffin.reports.feed_health import LATE_AFTER_SECONDS
-from tiffin.sources.documents import BONUS_EVENT_TYPE, event_envelopes, parse_feed
+from tiffin.sources.documents import BONUS_EVENT_TYPE, event_envelopes, keep_current, parse_feed
 from tiffin.storage.scratch import cached
 from tiffin.streaming.runner import start
 
