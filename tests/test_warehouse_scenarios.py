@@ -19,6 +19,7 @@ from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse, take_in
 from tiffin.plans.upkeep import model_census
 from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.queries.drills import DrillFailure, stopping_before_cursor
+from tiffin.queries.finance import settlement_rollup
 from tiffin.queries.warehouse import legacy_payout_gap
 from tiffin.sources.feeds import Feeds
 
@@ -239,6 +240,14 @@ def test_a_mart_that_overflows_is_not_written_and_does_not_stop_the_other(spark,
     assert "dm_courier_ledger" not in warehouse.table_names() and len(settled(warehouse)) == 2
 
 
+def test_a_report_fails_on_a_day_that_overflows_and_does_not_leave_it_out(spark, tmp_path):
+    landing = first_batch()
+    for key in ("o8", "o9"):
+        landing.order(key, "u1", "r1", "2022-05-20 12:00:00", [(1, "p1", 9 * 10**11)])
+    with pytest.raises(Exception, match="does not fit"):
+        settlement_rollup(spark, landing.write(tmp_path)).collect()
+
+
 def test_command_line_reports_and_compaction(spark, second, tmp_path, capsys):
     warehouse = copy_of(second, tmp_path)
     on_it = ["--warehouse", warehouse.root]

@@ -63,6 +63,13 @@ def total(amount: str) -> str:
     return f"cast(coalesce(sum({amount}), 0) AS decimal(24, 2))"
 
 
+def total_of_elements(array: str, amount: str) -> str:
+    """Like ``total``, but over the elements of one array. ``amount`` calls each of them ``element``."""
+    exact = "decimal(37, 6)"
+    step = f"(so_far, element) -> cast(so_far + coalesce({amount}, 0) AS {exact})"
+    return cents(f"coalesce(aggregate({array}, cast(0 AS {exact}), {step}), 0)", 24)
+
+
 def ratio(numerator: str, denominator: str, precision: int, scale: int) -> str:
     """The quotient of two non-negative values of up to two places, rounded once; null over zero.
 

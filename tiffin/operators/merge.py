@@ -5,6 +5,7 @@ cursor is stored can simply apply the same batch again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from tiffin.operators.grouping import earliest, latest, struct_of, summarize, un
 from tiffin.operators.joins import lookup
 from tiffin.operators.sequences import over
 
+type NormalForms = Mapping[str, Callable[[str], str]]
+
+_LAST_WRITTEN = "coalesce(_overwrite, _opening)"
+
 
 def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored: all that an insert-only table takes. Nulls match."""
@@ -85,7 +90,7 @@ def apply_changes(
     compare: Sequence[str],
     update: Sequence[str],
     remember: Sequence[str] = (),
-    normal_forms: Mapping[str, Callable[[str], str]] | None = None,
+    normal_forms: NormalForms | None = None,
 ) -> DataFrame:
     """Give the result of upserting a batch row by row in ``order``, whose first column is a time.
 
@@ -96,58 +101,62 @@ def apply_changes(
     ``writes`` counts the insert and the overwrites. The struct ``last_seen`` holds the ``order``
     and ``remember`` columns of the key's last row, whether or not it was written.
     """
-    normal_forms = normal_forms or {}
     values = _others(batch, keys)
     rows = batch.selectExpr("*", "1L AS writes", f"{struct_of([*order, *remember])} AS last_seen")
-    position = struct_of(f"last_seen.{column}" for column in order)
     if stored is not None:
+        position = struct_of(f"last_seen.{column}" for column in order)
         rows = lookup(rows, stored.selectExpr(*keys, f"{position} AS _seen"), keys)
         rows = union_all([stored, rows.where(f"_seen IS NULL OR {position} > _seen").drop("_seen")])
-    rows = rows.selectExpr("*", f"{struct_of([*values, 'writes'])} AS _row")
-
-    def differs(left: str, right: str, columns: Sequence[str]) -> str:
-        tests = ["false"]
-        for column in columns:
-            sides = [f"{left}.{column}", f"{right}.{column}"]
-            forms = [sides, map(normal_forms[column], sides)] if column in normal_forms else [sides]
-            tests.append(" AND ".join(f"NOT {one} <=> {other}" for one, other in forms))
-        return f"({' OR '.join(tests)})"
-
-    # An updated column always holds the value of the row before; any other holds the first value.
-    moving = [column for column in compare if column in update]
+
+    # An updated column always holds the value of the row before. Any other holds the key's first
+    # value, so a row that differs from that is forced to be written whatever came before it.
+    differs = partial(_differs, normal_forms=normal_forms or {})
     frozen = [column for column in compare if column not in update]
     if frozen:
         firsts = earliest(rows.selectExpr(*keys, "last_seen", f"{struct_of(frozen)} AS _first"), keys, ["last_seen"])
         rows = lookup(rows, firsts.drop("last_seen"), keys)
+    spans = rows.selectExpr(
+        *keys,
+        "last_seen",
+        f"{day_of(f'last_seen.{order[0]}')} AS _day",
+        f"{struct_of(values)} AS _opening",
+        f"{differs('_opening', '_first', frozen)} AS _forced",
+        "if(false, _opening, NULL) AS _overwrite",
+        "writes - 1 AS _overwrites",
+    )
 
     # Each day of a key is folded on its own and then the days are, so no task gets a whole hot key.
-    days = summarize(
-        rows.selectExpr("*", f"{day_of(f'last_seen.{order[0]}')} AS _day")
-        .selectExpr(
-            "*",
-            f"lag(_row) {over([*keys, '_day'], ['last_seen'])} AS _before",
-            f"{differs('_row', '_first', frozen)} AS _forced",
-        )
-        .selectExpr("*", f"_before IS NOT NULL AND (_forced OR {differs('_row', '_before', moving)}) AS _write"),
-        [*keys, "_day"],
-        _opening="min_by(_row, last_seen)",
-        _forced="min_by(_forced, last_seen)",
-        _written="max_by(_row, last_seen) FILTER (WHERE _write)",
-        _writes="count_if(_write)",
-        last_seen="max(last_seen)",
-    )
-    folded = summarize(
-        days.selectExpr("*", f"lag(coalesce(_written, _opening)) {over(keys, ['_day'])} AS _before").selectExpr(
-            "*", f"_before IS NULL OR _forced OR {differs('_opening', '_before', moving)} AS _write"
-        ),
-        keys,
-        _inserted="min_by(_opening, _day)",
-        _written="max_by(coalesce(_written, _opening), _day) FILTER (WHERE _write OR _writes > 0)",
-        writes="sum(_writes + if(_write, _opening.writes, 0))",
+    is_change = differs("_opening", "_before", [column for column in compare if column in update])
+    folded = _fold_spans(_fold_spans(spans, [*keys, "_day"], is_change), keys, is_change)
+    merged = (f"{_LAST_WRITTEN if column in update else '_opening'}.{column} AS {column}" for column in values)
+    return folded.selectExpr(*keys, *merged, "_overwrites + 1 AS writes", "last_seen")
+
+
+def _fold_spans(spans: DataFrame, group: Sequence[str], is_change: str) -> DataFrame:
+    """Join each group's consecutive spans of rows into one.
+
+    A span is its ``_opening`` row, and the number of later rows that overwrote and the last of them.
+    """
+    compared = spans.selectExpr("*", f"lag({_LAST_WRITTEN}) {over(group, ['last_seen'])} AS _before")
+    return summarize(
+        compared.selectExpr("*", f"_before IS NOT NULL AND (_forced OR {is_change}) AS _opens_with_write"),
+        group,
         last_seen="max(last_seen)",
+        _opening="min_by(_opening, last_seen)",
+        _forced="min_by(_forced, last_seen)",
+        _overwrite=f"max_by({_LAST_WRITTEN}, last_seen) FILTER (WHERE _opens_with_write OR _overwrite IS NOT NULL)",
+        _overwrites="sum(_overwrites + int(_opens_with_write))",
     )
-    merged = [f"{'_written' if column in update else '_inserted'}.{column} AS {column}" for column in values]
-    return folded.selectExpr(*keys, *merged, "writes", "last_seen")
+
+
+def _differs(one: str, other: str, columns: Sequence[str], normal_forms: NormalForms) -> str:
+    """SQL for whether two structs differ in a column. Equal values are never put into normal form."""
+    tests = ["false"]
+    for column in columns:
+        left, right = f"{one}.{column}", f"{other}.{column}"
+        normal = normal_forms.get(column)
+        tests.append(f"NOT {left} <=> {right}" + (f" AND NOT {normal(left)} <=> {normal(right)}" if normal else ""))
+    return f"({' OR '.join(tests)})"
 
 
 def _side_by_side(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

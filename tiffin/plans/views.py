@@ -1,6 +1,7 @@
 """The model as reports read it: from a stored warehouse, or worked out from the feeds without one."""
 
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -65,7 +66,7 @@ class DerivedModel:
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = facts.product_sales(self._orders_with_items, self.feeds.bonus_events(), self.products)
+        lines = facts.product_sales(self._orders_with_items, self._sales_inputs["events"], self.products)
         return _loaded(lines, "fct_product_sales")
 
     @cached_property
@@ -76,10 +77,20 @@ class DerivedModel:
 
     @cached_property
     def _orders_with_items(self) -> DataFrame:
-        """The orders, parsed once for both ``orders`` and ``sales`` while the histories are being built."""
-        parse = partial(materialize, self.feeds.current("orders", *FIELDS["orders"]), "orders")
-        done = run_together(self.feeds.spark, {"orders": parse, "histories": lambda: self.products})
-        return _loaded(dimensions.orders(done["orders"], self.users, self.restaurants), "dm_orders", "items")
+        orders = dimensions.orders(self._sales_inputs["orders"], self.users, self.restaurants)
+        return _loaded(orders, "dm_orders", "items")
+
+    @cached_property
+    def _sales_inputs(self) -> dict[str, DataFrame]:
+        """The two large feeds, parsed once and while the histories are being built."""
+        return run_together(
+            self.feeds.spark,
+            {
+                "products": lambda: self.products,
+                "orders": lambda: materialize(self.feeds.current("orders", *FIELDS["orders"]), "orders"),
+                "events": lambda: materialize(self.feeds.bonus_events(), "events"),
+            },
+        )
 
 
 type Model = StoredModel | DerivedModel
@@ -87,12 +98,20 @@ type Model = StoredModel | DerivedModel
 
 def settlements(model: Model) -> DataFrame:
     """The settlement report's key and measures."""
-    return marts.settle(marts.restaurant_days(model.orders, model.sales), model.policy)
+    days = marts.restaurant_days(model.orders, model.sales)
+    return _failing_on_overflow(marts.settle(days, model.policy), marts.SETTLEMENT_MEASURES)
 
 
 def courier_months(model: Model) -> DataFrame:
     """The ledger's key and measures, with ``pay_percent`` and the ``month`` as a date."""
-    return marts.courier_months(model.delivery_facts, model.policy).selectExpr("*", f"{marts.LEDGER_MONTH} AS month")
+    months = _failing_on_overflow(marts.courier_months(model.delivery_facts, model.policy), marts.LEDGER_MEASURES)
+    return months.selectExpr("*", f"{marts.LEDGER_MONTH} AS month")
+
+
+def _failing_on_overflow(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Make a report fail on a measure that does not fit its column, which its sums would otherwise skip."""
+    guarded = {name: f"coalesce({name}, raise_error('{name} does not fit its column')) AS {name}" for name in measures}
+    return rows.selectExpr(*(guarded.get(column, column) for column in rows.columns))
 
 
 def _loaded(screened: DataFrame, name: str, *extra: str) -> DataFrame:

@@ -13,37 +13,25 @@ from tiffin.storage.scratch import materialize
 
 UNLOADED_DOCUMENTS = "unloaded_documents"
 
-# A delivery's faults of its own come before anything that it only waits for.
-_DELIVERY_RULES = {
-    name: (dimensions.DELIVERY_RULES | facts.DELIVERY_FACT_RULES)[name]
-    for name in (
-        "long_key", "bad_time", "bad_address", "bad_measure", "no_reference", "unknown_courier", "unknown_order"
-    )
-}
+# The rules of the delivery dimension and fact together, a delivery's own faults before what it waits for.
+_DELIVERY_REASONS = (
+    "long_key",
+    "bad_time",
+    "bad_address",
+    "bad_measure",
+    "no_reference",
+    "unknown_courier",
+    "unknown_order",
+)
 
 
 def account_for_unloaded(warehouse: Warehouse, feeds: Feeds, model: Model) -> DataFrame:
     """Store the unloaded documents with their text, pending apart from quarantined, and list them."""
+    orders = materialize(_screen_orders(feeds, model), "orders")
+    deliveries = _screen_deliveries(feeds, model, accepted(orders).selectExpr("object_id AS order_key"))
+    unloaded = materialize(union_all([orders, deliveries]).where("rule IS NOT NULL"), "unloaded")
 
-    def deciding_rows(feed: str, *names: str) -> DataFrame:
-        """Each key's current document, or its last broken row if it has none."""
-        rows = feeds.parsed(feed, *names).selectExpr("object_id", "NOT broken AS whole", "update_ts", "load_id", *names)
-        return latest(rows, ["object_id"], ["whole", "update_ts", "load_id"])
-
-    def verdicts(feed: str, rows: DataFrame, rule: str) -> DataFrame:
-        return rows.selectExpr(f"'{feed}' AS feed", "object_id", "load_id", f"if(whole, {rule}, 'broken') AS rule")
-
-    documents = deciding_rows("orders", *ORDER_HEADER)
-    orders = materialize(
-        verdicts("orders", dimensions.orders(documents, model.users, model.restaurants), "rule"), "orders"
-    )
-    deliveries = facts.order_deliveries(
-        dimensions.deliveries(deciding_rows("deliveries", *FIELDS["deliveries"]), model.couriers).drop("rule"),
-        accepted(orders).selectExpr("object_id AS order_key"),
-    )
-    unloaded = union_all([orders, verdicts("deliveries", deliveries, first_true(_DELIVERY_RULES))])
-    unloaded = materialize(unloaded.where("rule IS NOT NULL"), "unloaded")
-
+    # The texts are fetched last, so that those of loaded documents are never shuffled.
     texts = union_all(
         feeds.table(DOCUMENT_TABLES[feed]).selectExpr(f"'{feed}' AS feed", "load_id", "object_value")
         for feed in ("orders", "deliveries")
@@ -51,3 +39,25 @@ def account_for_unloaded(warehouse: Warehouse, feeds: Feeds, model: Model) -> Da
     table = warehouse.table(UNLOADED_DOCUMENTS)
     stored = table.replace(table.snapshot(), texts.join(unloaded, ["feed", "load_id"]).distinct())
     return stored.all_rows().selectExpr("feed", "object_id", "rule AS reason", f"{OUTCOME} AS outcome")
+
+
+def _screen_orders(feeds: Feeds, model: Model) -> DataFrame:
+    screened = dimensions.orders(_deciding_rows(feeds, "orders", *ORDER_HEADER), model.users, model.restaurants)
+    return _reasons("orders", screened, "rule")
+
+
+def _screen_deliveries(feeds: Feeds, model: Model, loaded_orders: DataFrame) -> DataFrame:
+    deliveries = dimensions.deliveries(_deciding_rows(feeds, "deliveries", *FIELDS["deliveries"]), model.couriers)
+    rules = dimensions.DELIVERY_RULES | facts.DELIVERY_FACT_RULES
+    reason = first_true({name: rules[name] for name in _DELIVERY_REASONS})
+    return _reasons("deliveries", facts.order_deliveries(deliveries.drop("rule"), loaded_orders), reason)
+
+
+def _deciding_rows(feeds: Feeds, feed: str, *names: str) -> DataFrame:
+    """Each key's current document, or its last broken row if it has none."""
+    rows = feeds.parsed(feed, *names).selectExpr("object_id", "NOT broken AS unbroken", "update_ts", "load_id", *names)
+    return latest(rows, ["object_id"], ["unbroken", "update_ts", "load_id"])
+
+
+def _reasons(feed: str, rows: DataFrame, reason: str) -> DataFrame:
+    return rows.selectExpr(f"'{feed}' AS feed", "object_id", "load_id", f"if(unbroken, {reason}, 'broken') AS rule")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.numbers import cents, ratio, total
+from tiffin.functions.numbers import cents, ratio, total, total_of_elements
 from tiffin.functions.times import day_of, month_of, month_text
 from tiffin.operators.graph import connected_components
 from tiffin.operators.grouping import latest, summarize
@@ -14,19 +14,16 @@ from tiffin.storage.scratch import materialize
 
 # Sketches with 2 ** 14 registers have a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# No sum of money reaches 2 ** 80.
 _TOP_MAGNITUDE = 80
 
 
 def bonus_balance(closed_orders: DataFrame, bonus_events: DataFrame) -> DataFrame:
     """Each customer's running bonus balance, order by order, and whether an order overdrew it."""
-
-    def added(field: str) -> str:
-        exact = "decimal(32, 6)"
-        step = f"(so_far, entry) -> cast(so_far + coalesce(entry.{field}, 0) AS {exact})"
-        return cents(f"coalesce(aggregate(payments, cast(0 AS {exact}), {step}), 0)", 24)
-
     moves = bonus_events.selectExpr(
-        "order_key", f"{added('bonus_grant')} AS earned", f"{added('bonus_payment')} AS spent"
+        "order_key",
+        f"{total_of_elements('payments', 'element.bonus_grant')} AS earned",
+        f"{total_of_elements('payments', 'element.bonus_payment')} AS spent",
     )
     orders = closed_orders.where("user_key IS NOT NULL").select("order_key", "user_key", "order_ts")
     running = with_running(
@@ -43,41 +40,43 @@ def bonus_balance(closed_orders: DataFrame, bonus_events: DataFrame) -> DataFram
 
 
 def loyalty_ranks(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each bonus account with its customer's spending, the rank that reaches, and the way to the next.
-
-    The ranks become bands of spending. A band is listed under every power of two that it touches,
-    which makes finding an account's band an equi-join however many ranks there are.
-    """
-
-    def magnitude(amount: str) -> str:
-        return f"int(log2({amount} + 1))"
-
-    threshold = "min_payment_threshold"
-    steps = collapse_runs(
-        latest(ranks, [threshold], ["id"]), [], [threshold], magnitude(threshold), tracked=["id"]
-    ).selectExpr(
-        f"""inline(array(
-            struct({threshold} AS floor, next_run.{threshold} AS ceiling, struct(id, rank_name, bonus_percent) AS rank),
-            struct(if(is_first_run, 0, NULL) AS floor, {threshold} AS ceiling, NULL AS rank)))"""
-    )
-    bands = steps.where("floor IS NOT NULL").selectExpr(
-        "*", f"explode(sequence({magnitude('floor')}, coalesce({magnitude('ceiling')}, {_TOP_MAGNITUDE}))) AS band"
-    )
+    """Each bonus account with its customer's spending, the rank that reaches, and the way to the next."""
     spending = lookup(
         accounts.selectExpr("id AS account_id", "order_user_id AS user_key"),
         summarize(sales, ["user_key"], spent=total("total_sum")),
         ["user_key"],
     ).selectExpr("account_id", "user_key", "coalesce(spent, 0) AS spent_sum")
-    fits = f"band = {magnitude('spent_sum')} AND spent_sum >= floor AND (spent_sum < ceiling OR ceiling IS NULL)"
-    return spending.join(bands, F.expr(fits), "left").selectExpr(
+    fits = f"""magnitude = {_magnitude("spent_sum")}
+        AND spent_sum >= band_start AND (spent_sum < band_end OR band_end IS NULL)"""
+    return spending.join(_spending_bands(ranks), F.expr(fits), "left").selectExpr(
         *spending.columns,
         "rank.id AS rank_id",
         "rank.rank_name",
         "rank.bonus_percent",
-        "cast(ceiling - spent_sum AS decimal(19, 5)) AS to_next_rank",
+        "cast(band_end - spent_sum AS decimal(19, 5)) AS to_next_rank",
     )
 
 
+def _spending_bands(ranks: DataFrame) -> DataFrame:
+    """The band of spending that earns each ``rank``, and the band without a rank below the lowest.
+
+    A band is listed under every power of two that it touches, which makes finding an account's band
+    an equi-join however many ranks there are.
+    """
+    steps = latest(ranks.withColumnRenamed("min_payment_threshold", "threshold"), ["threshold"], ["id"])
+    bands = collapse_runs(steps, [], ["threshold"], _magnitude("threshold"), tracked=["id"]).selectExpr(
+        """stack(2,
+            threshold, next_run.threshold, struct(id, rank_name, bonus_percent),
+            if(is_first_run, least(threshold, 0), NULL), threshold, NULL) AS (band_start, band_end, rank)"""
+    )
+    magnitudes = f"sequence({_magnitude('band_start')}, coalesce({_magnitude('band_end')}, {_TOP_MAGNITUDE}))"
+    return bands.where("band_start IS NOT NULL").selectExpr("*", f"explode({magnitudes}) AS magnitude")
+
+
+def _magnitude(amount: str) -> str:
+    return f"int(log2({amount} + 1))"
+
+
 def cohort_retention(closed_orders: DataFrame) -> DataFrame:
     """How many of each month's new customers order in each later month."""
     active = summarize(

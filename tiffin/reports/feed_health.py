@@ -59,14 +59,14 @@ def missed_by_time_cursor(envelopes: DataFrame) -> DataFrame:
         aggregate="max",
         include_current=False,
     ).selectExpr("feed", "loaded_at", f"greatest({cut_to_second('reached')}, {time_literal(START_TIME)}) AS cursor_ts")
-    judged = lookup(rows, runs, ["feed", "loaded_at"])
+    compared = lookup(rows, runs, ["feed", "loaded_at"])
     keys = summarize(
-        judged,
+        compared,
         ["feed", "object_id"],
         current_load="max(struct(update_ts, load_id)).load_id",
         key_never_read="bool_and(update_ts < cursor_ts)",
     )
-    return lookup(judged.where("update_ts < cursor_ts").distinct(), keys, ["feed", "object_id"]).selectExpr(
+    return lookup(compared.where("update_ts < cursor_ts").distinct(), keys, ["feed", "object_id"]).selectExpr(
         *rows.columns, "cursor_ts", "load_id = current_load AS is_current", "key_never_read"
     )
 

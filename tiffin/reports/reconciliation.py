@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.numbers import cents, total
+from tiffin.functions.numbers import cents, total, total_of_elements
 from tiffin.model.facts import items_and_payments
 from tiffin.operators.constraints import first_true
 from tiffin.operators.grouping import summarize
@@ -22,13 +22,10 @@ BONUS_FINDINGS = {**_ORDER_FINDINGS, "not_in_order": "line_total IS NULL", "over
 
 def orders_against_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One finding per order that is closed or that a delivery names, from the current documents of both."""
-    exact = "decimal(37, 6)"
-    items_total = f"""coalesce(aggregate(items, cast(0 AS {exact}),
-        (so_far, item) -> cast(so_far + coalesce(item.quantity * item.price, 0) AS {exact})), 0)"""
     ordered = orders.selectExpr(
         "object_id AS order_key",
         f"{_IS_CLOSED} AS closed",
-        f"if(closed, {cents(items_total, 24)}, NULL) AS items_total",
+        f"if(closed, {total_of_elements('items', 'element.quantity * element.price')}, NULL) AS items_total",
     )
     delivered = summarize(
         deliveries.where("order_key IS NOT NULL"),
