@@ -1,13 +1,21 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import Row
 
 from tests.dirty_feeds import dirty_feeds
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import build_session
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -35,6 +43,26 @@ def dirty_folder(data_root, tmp_path_factory) -> str:
     return dirty_feeds(seed=1).write(tmp_path_factory.mktemp("dirty"), on_top_of=data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, dirty_folder):
+    """Start the ``query`` of each selected test of a module, a few at a time, since none fills the cores."""
+
+    def run(query) -> Result:
+        rows = query(spark, dirty_folder)
+        return Result(rows.columns, rows.collect())
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query) -> Result:
+    """What the test's ``query`` parameter returns on the dirty input."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

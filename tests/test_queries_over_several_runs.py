@@ -31,35 +31,40 @@ def folder_with_pulls(dirty_folder, tmp_path_factory) -> str:
     return landing.write(tmp_path_factory.mktemp("pulled"))
 
 
-def test_incremental_refresh(spark, dirty_folder):
+@pytest.mark.parametrize("query", [warehouse.warehouse_incremental_refresh])
+def test_incremental_refresh(result, dirty_folder):
     runs = (duck(dirty_folder, cut).sql(expected_sql("payout_list")) for cut in (CUTOFF, None))
-    assert bag(warehouse.warehouse_incremental_refresh(spark, dirty_folder)) == numbered(*runs)
+    assert bag(result.rows) == numbered(*runs)
 
 
-def test_source_outage(spark, dirty_folder):
+@pytest.mark.parametrize("query", [drills.warehouse_source_outage])
+def test_source_outage(result, dirty_folder):
     order_system = ("order_docs", "user_docs", "restaurant_docs")
     runs = (
         duck(dirty_folder, cut, order_system).sql(expected_sql("delivery_progress")) for cut in ("2023-02-15", None)
     )
-    assert bag(drills.warehouse_source_outage(spark, dirty_folder)) == numbered(*runs)
+    assert bag(result.rows) == numbered(*runs)
 
 
-def test_sources_to_marts(spark, dirty_folder, folder_with_pulls):
+@pytest.mark.parametrize("query", [warehouse.warehouse_sources_to_marts])
+def test_sources_to_marts(result, dirty_folder, folder_with_pulls):
     before = {row[:3]: row[-1] for row in bag(duck(dirty_folder).sql(expected_sql("payout_list")))}
     expected = [(*row, before.get(row[:3])) for row in bag(duck(folder_with_pulls).sql(expected_sql("payout_list")))]
-    assert bag(warehouse.warehouse_sources_to_marts(spark, dirty_folder)) == bag(expected)
+    assert bag(result.rows) == bag(expected)
 
 
-def test_independent_schedules_end_where_one_ordered_run_would(spark, dirty_folder, folder_with_pulls):
+@pytest.mark.parametrize("query", [warehouse.warehouse_independent_schedules])
+def test_independent_schedules_end_where_one_ordered_run_would(result, dirty_folder, folder_with_pulls):
     expected = duck(folder_with_pulls).sql(expected_sql("payout_list"))
-    assert bag(warehouse.warehouse_independent_schedules(spark, dirty_folder)) == bag(expected)
+    assert bag(result.rows) == bag(expected)
 
 
-def test_open_periods_are_refreshed_and_settled_days_stay_frozen(spark, dirty_folder):
+@pytest.mark.parametrize("query", [warehouse.refresh_open_periods])
+def test_open_periods_are_refreshed_and_settled_days_stay_frozen(result, dirty_folder):
     then, now = (bag(duck(dirty_folder, cut).sql(expected_sql("mart_settlement_report"))) for cut in (CUTOFF, None))
     cursor = max(row[2] for row in then)
     expected = [(*row, False) for row in then if row[2] < cursor] + [(*row, True) for row in now if row[2] >= cursor]
-    assert bag(warehouse.refresh_open_periods(spark, dirty_folder)) == bag(expected)
+    assert bag(result.rows) == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +84,7 @@ def test_open_periods_are_refreshed_and_settled_days_stay_frozen(spark, dirty_fo
     ],
     ids=["settlement", "ledger"],
 )
-def test_restatements(spark, dirty_folder, query, statement, absent):
+def test_restatements(result, dirty_folder, query, statement, absent):
     then, now = (
         {row[:2]: row[2:] for row in bag(duck(dirty_folder, cut).sql(with_dependencies(statement)))}
         for cut in (CUTOFF, None)
@@ -90,19 +95,21 @@ def test_restatements(spark, dirty_folder, query, statement, absent):
         for key, (before, after) in sides.items()
         if before != after
     ]
-    assert bag(query(spark, dirty_folder)) == bag(expected) != bag([])
+    assert bag(result.rows) == bag(expected) != bag([])
 
 
-def test_surrogate_ids_are_distinct_and_survive_the_second_load(spark, dirty_folder):
-    rows = merges.surrogate_keys(spark, dirty_folder).collect()
+@pytest.mark.parametrize("query", [merges.surrogate_keys])
+def test_surrogate_ids_are_distinct_and_survive_the_second_load(result, dirty_folder):
+    rows = result.rows
     keys = f"SELECT object_id, update_ts, if(min(loaded_at) < '{CUTOFF}', 1, 2) FROM order_docs GROUP BY ALL"
     assert bag(row[:3] for row in rows) == bag(duck(dirty_folder).sql(keys))
     assert len({row.surrogate_id for row in rows} - {None}) == len(rows)
     assert all(row.id_after_load_1 == (row.surrogate_id if row.first_load == 1 else None) for row in rows)
 
 
-def test_set_aside_report_counts_what_did_not_load(spark, dirty_folder):
-    report = warehouse.set_aside_report(spark, dirty_folder).where("table_name IN ('dm_orders', 'users_versions')")
+@pytest.mark.parametrize("query", [warehouse.set_aside_report])
+def test_set_aside_report_counts_what_did_not_load(result, dirty_folder):
+    report = [row for row in result.rows if row.table_name in ("dm_orders", "users_versions")]
     expected = """
         SELECT 'dm_orders', reason, outcome, count(*) FROM unloaded_documents
         WHERE feed = 'orders' AND reason != 'broken' GROUP BY ALL

@@ -48,6 +48,8 @@ MODEL_REPORTS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a source failed or strict mode met a bad row."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.warehouse, options.strict, LEGACY if options.legacy_rules else STANDARD)
     feeds = Feeds(spark, options.input)

@@ -14,6 +14,7 @@ _WIDE_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]++[eE]|[0-9.]{39})"
 _HIGH_CHARACTER = r"[\x{E000}-\x{FFFF}]|\\u[eEfF]"
 _ASTRAL_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
 
+# The two wrappers of an export, anywhere but at the start of the text. Only a real moment is a date.
 _LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
 _MONTH_AND_DAY = (
     "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"

@@ -22,13 +22,28 @@ def frequent_pairs(baskets: DataFrame, min_support: int, large_basket: int = LAR
     shares a basket besides those, so it is still found, and its count is completed by lookups.
     What is left of a large basket is paired in blocks that are spread over the cluster.
     """
-    distinct = summarize(baskets, ["market", "array_sort(items) AS items"], weight="count(*)")
-    numbered = distinct.selectExpr(
-        "*", "struct(size(items) AS size, monotonically_increasing_id() AS number) AS basket"
-    )
-    members = materialize(numbered.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, item)"), "members")
-    supports = summarize(members, ["market", "item"], support="sum(weight)").where(f"support >= {min_support}")
+    members = materialize(_members(baskets), "members")
     large = members.where(f"basket.size > {large_basket}")
+    items = materialize(_frequent_items(members, large, min_support), "items")
+
+    paired = lookup(members, items, ["market", "item"], "inner").where("NOT array_contains(held, basket)")
+    pairs = summarize(_pairs_in_blocks(paired, large_basket), ["market", "item_a", "item_b"], seen="sum(weight)")
+    for side in "ab":
+        renamed = items.selectExpr("market", *(f"{name} AS {name}_{side}" for name in ("item", "support", "held")))
+        pairs = lookup(pairs, renamed, ["market", f"item_{side}"], "inner")
+    candidates = pairs.where(f"seen >= {min_support} OR size(held_a) + size(held_b) > 0")
+    return _with_full_support(candidates, large).where(f"support >= {min_support}")
+
+
+def _members(baskets: DataFrame) -> DataFrame:
+    """One row per distinct basket and item. ``basket`` names the basket and orders baskets by size."""
+    distinct = summarize(baskets, ["market", "array_sort(items) AS items"], weight="count(*)")
+    name = "struct(size(items) AS size, monotonically_increasing_id() AS number) AS basket"
+    return distinct.selectExpr("*", name).selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, item)")
+
+
+def _frequent_items(members: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
+    """The items in enough baskets, each with the large baskets that it is ``held`` back from."""
     by_size = over(["market", "item"], ["basket DESC"])
     largest = (
         large.where(f"weight < {min_support}")
@@ -38,32 +53,25 @@ def frequent_pairs(baskets: DataFrame, min_support: int, large_basket: int = LAR
         .where(f"held_weight < {min_support}")
     )
     held_back = summarize(largest, ["market", "item"], held="collect_list(basket)")
-    items = materialize(
-        supports.join(held_back, ["market", "item"], "left").selectExpr(
-            "market", "item", "support", "coalesce(held, array()) AS held"
-        ),
-        "items",
+    supports = summarize(members, ["market", "item"], support="sum(weight)").where(f"support >= {min_support}")
+    return supports.join(held_back, ["market", "item"], "left").selectExpr(
+        "market", "item", "support", "coalesce(held, array()) AS held"
     )
 
-    paired = lookup(members, items, ["market", "item"], "inner").where("NOT array_contains(held, basket)")
-    pairs = summarize(_pairs_in_blocks(paired, large_basket), ["market", "item_a", "item_b"], seen="sum(weight)")
-    for side in "ab":
-        renamed = items.selectExpr("market", *(f"{name} AS {name}_{side}" for name in ("item", "support", "held")))
-        pairs = lookup(pairs, renamed, ["market", f"item_{side}"], "inner")
 
-    # A basket that one item was held back from counts if the other item is in it too.
-    probes = pairs.where(f"seen >= {min_support} OR size(held_a) + size(held_b) > 0").selectExpr(
+def _with_full_support(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to a pair's count each basket that one of its items was held back from and the other is in."""
+    probes = pairs.selectExpr(
         "* EXCEPT (held_a, held_b)",
         """inline_outer(concat(
             transform(held_a, held -> struct(held AS basket, item_b AS item)),
             transform(array_except(held_b, held_a), held -> struct(held AS basket, item_a AS item))))""",
     )
-    completed = summarize(
+    return summarize(
         lookup(probes, large.select("basket", "item", "weight"), ["basket", "item"]),
         ["market", "item_a", "item_b", "support_a", "support_b"],
         support="max(seen) + coalesce(sum(weight), 0)",
     )
-    return completed.where(f"support >= {min_support}")
 
 
 def _pairs_in_blocks(members: DataFrame, block_size: int) -> DataFrame:

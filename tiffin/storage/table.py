@@ -16,6 +16,7 @@ for exactly those changes. No file is ever overwritten or deleted. A table has o
 from __future__ import annotations
 
 import dataclasses
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -29,6 +30,8 @@ from tiffin.operators.merge import unseen
 from tiffin.storage.files import Folder, Journal
 from tiffin.storage.narrowing import Narrowing
 
+log = logging.getLogger(__name__)
+
 REMOVED = "removed"
 _PRESENT = (LOADED, PENDING, QUARANTINED)
 # A stored row is known by the version that wrote it and its number in that write.
@@ -241,6 +244,7 @@ class Table:
 
     def _publish(self, version: int, schema: StructType, batches: Batches, changes: Batches) -> Snapshot:
         self.journal.write(version, {"schema": schema.jsonValue(), "batches": batches, "changes": changes})
+        log.info("published version %d of %s; bytes by outcome: %s", version, self.path, list(changes.values()))
         return Snapshot(self, version, schema, batches)
 
 
