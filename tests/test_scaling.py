@@ -8,7 +8,7 @@ import pytest
 from tests.support import bag
 from tiffin.operators import joins
 from tiffin.operators.history import build_history
-from tiffin.operators.sequences import with_running
+from tiffin.operators.sequences import time_stretch, with_running
 from tiffin.plans.intake import typed_versions
 from tiffin.plans.progress import landed_since
 from tiffin.queries import business, cursors, finance, predictions, quality
@@ -92,6 +92,17 @@ def test_histories_and_running_totals_spread_a_hot_key(hot_rows, as_on_a_cluster
     assert largest_share(with_running(hot_rows, ["k"], ["ts"], "date(ts)", "v", "total")) < 0.2
 
 
+def test_a_day_is_cut_finer_on_a_larger_cluster(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 30_000)
+    days = (
+        session.range(86_400).selectExpr("TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 1 SECOND AS ts")
+        for session in (spark, large)
+    )
+    few, many = (rows.selectExpr(time_stretch(rows, "ts")).distinct().count() for rows in days)
+    assert few == 1 and many >= 1000
+
+
 @pytest.mark.parametrize(("bound", "is_shuffled"), [(joins.MAX_BROADCAST_KEYS, False), (1, True)])
 def test_touched_keys_are_broadcast_only_within_their_bound(
     spark, hot_rows, as_on_a_cluster, tmp_path, monkeypatch, bound, is_shuffled

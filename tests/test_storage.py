@@ -77,6 +77,17 @@ def test_compaction_keeps_rows_and_is_no_change_to_followers(table, rows):
     assert bag(after.all_rows()) == bag([(1, "a", None), (2, "x", "bad")])
 
 
+def test_compaction_leaves_a_large_first_batch_alone(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    (first_batch,) = table.append(spark.range(5000).selectExpr("int(id) AS k", "md5(string(id)) AS v")).batches
+    for values in ("ab", "cd"):
+        for value in values:
+            table.merge(rows((1, value, None), (-1, value, None), (-2, "x", "bad")), ["k"], overwrite)
+        before, compacted = bag(table.snapshot().all_rows()), table.compact()
+        assert len(compacted.batches) == 2 and first_batch in compacted.batches
+        assert bag(compacted.all_rows()) == before and before.total() == 5002
+
+
 def test_an_empty_table_has_its_columns_and_an_unwritten_one_says_so(table, rows):
     with pytest.raises(FileNotFoundError):
         table.read()

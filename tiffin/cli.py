@@ -118,6 +118,6 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", "show the first rows of a report, or write all of it")
     report.add_argument("name", choices=[*WAREHOUSE_REPORTS, *MODEL_REPORTS])
     report.add_argument("--output", help="a new folder to write the report to, as Parquet")
-    compact = command("compact", "rewrite fragmented tables as one batch each, while no other job runs")
+    compact = command("compact", "fold each fragmented table's batches together, while no other job runs")
     compact.add_argument("--min-batches", type=int, default=32, help="leave tables with fewer batches alone")
     return parser

@@ -9,10 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.times import day_of, time_literal
+from tiffin.functions.times import time_literal
 from tiffin.operators.grouping import summarize, union_all
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import collapse_runs
+from tiffin.operators.sequences import collapse_runs, time_stretch
 
 # Where every first version starts, and where every open version ends.
 HISTORY_START = datetime(2022, 1, 1)
@@ -32,7 +32,7 @@ def build_history(
     A row opens a version if it is its key's first or differs from the row before in a ``tracked``
     column. The opening rows are returned with ``active_from`` and ``active_to``.
     """
-    return collapse_runs(changes, keys, [time], day_of(time), tracked).selectExpr(
+    return collapse_runs(changes, keys, [time], time_stretch(changes, time), tracked).selectExpr(
         *changes.columns,
         f"if(is_first_run, {time_literal(start)}, {time}) AS active_from",
         f"coalesce(next_run.{time}, {time_literal(end)}) AS active_to",

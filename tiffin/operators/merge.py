@@ -10,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import day_of
 from tiffin.operators.grouping import earliest, latest, struct_of, summarize, union_all
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import over
+from tiffin.operators.sequences import over, time_stretch
 
 type NormalForms = Mapping[str, Callable[[str], str]]
 
@@ -118,16 +117,16 @@ def apply_changes(
     spans = rows.selectExpr(
         *keys,
         "last_seen",
-        f"{day_of(f'last_seen.{order[0]}')} AS _day",
+        f"{time_stretch(rows, f'last_seen.{order[0]}')} AS _stretch",
         f"{struct_of(values)} AS _opening",
         f"{differs('_opening', '_first', frozen)} AS _forced",
         "if(false, _opening, NULL) AS _overwrite",
         "writes - 1 AS _overwrites",
     )
 
-    # Each day of a key is folded on its own and then the days are, so no task gets a whole hot key.
+    # Each stretch of a key is folded on its own and then the stretches are, so no task gets a whole hot key.
     is_change = differs("_opening", "_before", [column for column in compare if column in update])
-    folded = _fold_spans(_fold_spans(spans, [*keys, "_day"], is_change), keys, is_change)
+    folded = _fold_spans(_fold_spans(spans, [*keys, "_stretch"], is_change), keys, is_change)
     merged = (f"{_LAST_WRITTEN if column in update else '_opening'}.{column} AS {column}" for column in values)
     return folded.selectExpr(*keys, *merged, "_overwrites + 1 AS writes", "last_seen")
 

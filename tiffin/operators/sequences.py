@@ -2,15 +2,17 @@
 
 A plain window sends all rows of a key to one task. These operators cut each key's sequence into
 *stretches*, work within each stretch, and then join the stretches up by looking only at their edge
-rows. ``stretch`` is an expression that never falls as ``order`` rises, such as the day of a time.
+rows. ``stretch`` is an expression that never falls as ``order`` rises, such as ``time_stretch``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.times import epoch_seconds
 from tiffin.operators.grouping import struct_of
 
+_DAY_SECONDS = 86_400
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
@@ -19,6 +21,17 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
+def time_stretch(rows: DataFrame, moment: str) -> str:
+    """The stretch for rows ordered by ``moment``: a day, or less where the session has many partitions.
+
+    A month gets as many stretches as there are shuffle partitions. So a hot key is cut finer as the
+    cluster and the data grow, while its edge rows stay few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seconds = min(max(30 * _DAY_SECONDS // partitions, 1), _DAY_SECONDS)
+    return f"({epoch_seconds(moment)} div {seconds})"
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str, value: str, name: str
 ) -> DataFrame:

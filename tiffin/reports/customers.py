@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.numbers import cents, ratio, total, total_of_elements
-from tiffin.functions.times import day_of, month_of, month_text
+from tiffin.functions.times import month_of, month_text
 from tiffin.operators.graph import connected_components
 from tiffin.operators.grouping import latest, summarize
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import collapse_runs, with_running
+from tiffin.operators.sequences import collapse_runs, time_stretch, with_running
 from tiffin.reports.finance import by_restaurant_and_month
 from tiffin.storage.scratch import materialize
 
@@ -30,7 +30,7 @@ def bonus_balance(closed_orders: DataFrame, bonus_events: DataFrame) -> DataFram
         orders.join(moves, "order_key"),
         ["user_key"],
         ["order_ts", "order_key"],
-        day_of("order_ts"),
+        time_stretch(orders, "order_ts"),
         "earned - spent",
         "net",
     )

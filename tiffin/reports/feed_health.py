@@ -8,7 +8,7 @@ from tiffin.operators.fields import read_fields
 from tiffin.operators.grouping import summarize
 from tiffin.operators.joins import lookup
 from tiffin.operators.quantiles import exact_quantiles
-from tiffin.operators.sequences import with_running
+from tiffin.operators.sequences import time_stretch, with_running
 from tiffin.sources.workflow_state import START_TIME
 from tiffin.storage.scratch import materialize
 
@@ -53,7 +53,7 @@ def missed_by_time_cursor(envelopes: DataFrame) -> DataFrame:
         summarize(rows, ["feed", "loaded_at"], newest="max(update_ts)"),
         ["feed"],
         ["loaded_at"],
-        day_of("loaded_at"),
+        time_stretch(rows, "loaded_at"),
         "newest",
         "reached",
         aggregate="max",

@@ -12,7 +12,7 @@ from tiffin.model import marts
 from tiffin.model.policy import STANDARD, Policy
 from tiffin.operators.grouping import summarize, union_all
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import over, with_running
+from tiffin.operators.sequences import over, time_stretch, with_running
 
 _SHARE = "order_total_sum * pay_percent * 0.01"
 
@@ -36,11 +36,8 @@ def pay_statement(facts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def with_running_pay(statement: DataFrame) -> DataFrame:
     """Add what the courier has earned in the month up to each delivery."""
-    hour_of_month = "day(delivery_date) * 24 + hour(delivery_date)"
-    order = ["delivery_date", "delivery_key"]
-    running = with_running(
-        statement, ["courier_key", "month"], order, hour_of_month, "delivery_pay + tip_pay", "earned"
-    )
+    order, stretch = ["delivery_date", "delivery_key"], time_stretch(statement, "delivery_date")
+    running = with_running(statement, ["courier_key", "month"], order, stretch, "delivery_pay + tip_pay", "earned")
     return running.selectExpr("* EXCEPT (earned)", "cast(earned AS decimal(24, 4)) AS running_pay")
 
 

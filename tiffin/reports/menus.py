@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tiffin.functions.numbers import cents
-from tiffin.functions.times import day_of
 from tiffin.model.dimensions import tracked_for_products
 from tiffin.model.policy import LEGACY
 from tiffin.operators.constraints import first_true
 from tiffin.operators.grouping import latest, summarize
 from tiffin.operators.history import build_history
 from tiffin.operators.joins import point_in_time
-from tiffin.operators.sequences import with_previous
+from tiffin.operators.sequences import time_stretch, with_previous
 from tiffin.sources.documents import ARRIVAL_ORDER
 
 CHANGE_TYPES = {
@@ -25,7 +24,9 @@ CHANGE_TYPES = {
 def change_log(versions: DataFrame) -> DataFrame:
     """What was added, removed, repriced or renamed between each restaurant's successive menus."""
     states = latest(versions.where("menu IS NOT NULL"), ["object_id", "update_ts"], ARRIVAL_ORDER)
-    edits = with_previous(states, ["object_id"], ["update_ts"], day_of("update_ts"), "menu", "menu_before")
+    edits = with_previous(
+        states, ["object_id"], ["update_ts"], time_stretch(states, "update_ts"), "menu", "menu_before"
+    )
 
     def listings(menu: str, is_new: bool) -> str:
         return f"""transform({menu}, (item, place) -> struct(item.product_key, {is_new} AS is_new,

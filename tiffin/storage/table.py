@@ -206,12 +206,24 @@ class Table:
             return self.replace(touched, with_rejected(combine(touched.rows(), accepted(batch)), offered))
 
     def compact(self) -> Snapshot:
-        """Rewrite the table as a single batch, so that reads no longer go through many small ones."""
+        """Fold the table's batches together, so that reads no longer go through many small ones.
+
+        The oldest batch is left alone while it is larger than all the others, so the work is in
+        proportion to what was written since, and not to the table.
+        """
         stored = self.snapshot()
         if len(stored.batches) < 2:
             return stored
-        batch = self._write(_as_new(stored.all_rows()), stored.version + 1)
-        return self._publish(stored.version + 1, stored.schema, batches=batch, changes={})
+        (oldest, held), *later = stored.batches.items()
+        recent = dataclasses.replace(stored, batches=dict(later))
+        if 2 * recent.size < stored.size:
+            of_oldest = f"_version = {oldest.partition('-')[0]}"
+            removals = recent._scan(recent.batches, [REMOVED]).where(of_oldest).drop(*_FOLDERS)
+            kept, rows = {oldest: held}, _as_new(recent.all_rows()).unionByName(removals)
+        else:
+            kept, rows = {}, _as_new(stored.all_rows())
+        folded = self._write(rows, stored.version + 1)
+        return self._publish(stored.version + 1, stored.schema, {**kept, **folded}, changes={})
 
     def _commit(
         self, base: Snapshot, schema: StructType, changes: DataFrame, verify: Verifier | None = None
