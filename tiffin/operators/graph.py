@@ -12,10 +12,11 @@ from tiffin.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the edges ``source``, ``target``.
 
-    A component is named after an arbitrary one of its nodes. In each step every node moves to the
-    neighbour, or itself, with the least hash, and the graph shrinks to the places moved to. A fresh
-    hash per step removes a constant share of the nodes on average, even along a chain, so the steps
-    grow with the logarithm of the largest component (Bögeholz, Brand and Todor, "In-database connected
+    A component is named after an arbitrary one of its nodes. In each step every node moves to the least
+    of its neighbours and itself, and the graph shrinks to the places moved to. The first step compares
+    the nodes themselves, which folds a star around its smallest node at once. Later steps compare a fresh
+    hash, which removes a constant share of the nodes on average, even along a chain, so the steps grow
+    with the logarithm of the largest component (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). A hub costs one partial aggregate, and each step is written out.
     """
     links = materialize(_tidy(edges), "links")
@@ -24,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = links.selectExpr(
             "inline(array(struct(source AS node, target AS near), struct(target AS node, source AS near)))"
         )
-        nearest = f"least(struct(xxhash64({step}, node), node AS near), min(struct(xxhash64({step}, near), near)))"
-        moves = summarize(around, ["node"], component=f"{nearest}.near")
+        rank = f"xxhash64({step}, {{}})" if step else "0"
+        own, other = (f"struct({rank.format(end)} AS rank, {end} AS near)" for end in ("node", "near"))
+        moves = materialize(summarize(around, ["node"], component=f"least({own}, min({other})).near"), "moves")
         steps.append(moves)
         for end in ("source", "target"):
-            links = lookup(links, moves.withColumnRenamed("node", end), [end], "inner")
-            links = links.drop(end).withColumnRenamed("component", end)
+            links = links.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
         links = materialize(_tidy(links), "links")
         if links.isEmpty():
             break
