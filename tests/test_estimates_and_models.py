@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import bag, duck
+from tiffin.errors import ConvergenceError
 from tiffin.learning import demand, suggestions, trips
 from tiffin.queries import business, predictions
 from tiffin.queries.common import CUTOFF
@@ -109,6 +110,20 @@ def test_trips_get_the_defaults_when_there_is_nothing_to_learn_from(spark, dirty
     assert set(bag(predictions.predict_low_rating(spark, dirty_folder, never).select("low_probability"))) == {(0.5,)}
 
 
+@pytest.mark.parametrize(
+    ("limit", "fit"),
+    [
+        ("trips.MAX_ITERATIONS", predictions.predict_delivery_minutes),
+        ("trips.MAX_ITERATIONS", predictions.predict_low_rating),
+        ("effects.MAX_STEPS", predictions.adjusted_courier_ratings),
+    ],
+)
+def test_a_fit_that_does_not_converge_fails(spark, dirty_folder, monkeypatch, limit, fit):
+    monkeypatch.setattr(f"tiffin.learning.{limit}", 1)
+    with pytest.raises(ConvergenceError):
+        fit(spark, dirty_folder)
+
+
 def test_later_outcomes_do_not_leak_into_predictions(spark, dirty_folder):
     feeds = Feeds(spark, dirty_folder)
     orders = feeds.closed_orders("restaurant_key", items=ITEM_KEYS)

@@ -15,3 +15,7 @@ class JobsFailed(Exception):
 
 class ConcurrentWriteError(Exception):
     """Another writer published to the same table or cursor first."""
+
+
+class ConvergenceError(Exception):
+    """A model's fit did not reach its tolerance, so its results are not to be trusted."""

@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tiffin.errors import ConvergenceError
 from tiffin.operators.grouping import summarize
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
+# A fit that needs more steps than this fails; none is ever cut short.
+MAX_STEPS = 1_000
+
 
 def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float, tolerance: float) -> DataFrame:
     """One ``effect`` per ``factor`` and ``level`` that minimises squared error plus ``penalty`` times squared effects.
@@ -24,7 +28,7 @@ def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float, tolera
     links = cells.selectExpr("weight", "target", f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)")
     state = summarize(links, ["node"], diagonal=f"sum(weight) + {penalty}D", residual="double(sum(target))")
     state = state.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-    while True:
+    for _ in range(MAX_STEPS):
         pulls = lookup(links, state.selectExpr("node AS neighbour", "direction"), ["neighbour"], "inner")
         state = materialize(
             summarize(
@@ -54,3 +58,4 @@ def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float, tolera
             f"effect + {step!r}D * direction AS effect",
             f"(residual - {step!r}D * image) / diagonal + {next_size / size!r}D * direction AS direction",
         )
+    raise ConvergenceError(f"effects of {' and '.join(factors)} did not settle in {MAX_STEPS} steps")

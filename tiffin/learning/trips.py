@@ -13,19 +13,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from tiffin.errors import ConvergenceError
 from tiffin.functions.times import time_literal
 from tiffin.storage.scratch import materialize
 
 MAX_TRIP_MINUTES = 360
 LOW_RATING = 3
-MAX_FEATURE_BITS = 22
+# Coefficients per model. Raise it where couriers, restaurants and streets together come near this number.
+FEATURE_WIDTH = 2**18
+# A fit ends when its loss improves by less than this share, and fails if that takes more than the iterations.
+TOLERANCE, MAX_ITERATIONS = 1e-4, 500
 
 DURATION_FEATURES = {
     "restaurant": "restaurant_key",
     "courier": "courier_key",
     "street": "lower(trim(address.street_name))",
     "hour_of_day": "string(hour(order_ts))",
-    "item_count": "double(least(coalesce(array_size(items), 0), 8))",
+    "item_count": "log1p(coalesce(array_size(items), 0))",
 }
 RATING_FEATURES = {
     "restaurant": "restaurant_key",
@@ -35,23 +39,25 @@ RATING_FEATURES = {
 }
 
 
-def predict_minutes(trips: DataFrame, train_before: datetime, penalty: float = 4) -> DataFrame:
+def predict_minutes(
+    trips: DataFrame, train_before: datetime, penalty: float = 4, width: int = FEATURE_WIDTH
+) -> DataFrame:
     """Learn from trips ordered before ``train_before``; predict the others from what is known at dispatch.
 
-    Rare long delays cannot be foreseen, so training caps a trip at two standard deviations above the
-    mean. ``baseline_minutes`` is the plain training mean.
+    Rare long delays cannot be foreseen, so the loss is on the logarithm of the minutes, where they
+    weigh little. ``baseline_minutes`` is the plain training mean.
     """
     usable = trips.where(f"seconds BETWEEN 0 AND {MAX_TRIP_MINUTES * 60}")
     training, later = _split(usable, train_before, DURATION_FEATURES, "seconds / 60 AS actual_minutes")
     size, mean, spread = training.selectExpr(
-        "count(*)", "coalesce(avg(actual_minutes), 0)", "stddev_pop(actual_minutes)"
+        "count(*)", "coalesce(avg(actual_minutes), 0)", "stddev_pop(log1p(actual_minutes))"
     ).first()
     if spread:
-        hasher = _hasher(DURATION_FEATURES, size)
-        capped = training.selectExpr("*", f"least(actual_minutes, {mean + 2 * spread!r}D) AS label")
+        labelled = training.selectExpr("*", "log1p(actual_minutes) AS label")
         # Spark scales the penalty by the label's spread and by the number of rows.
-        learner = LinearRegression(regParam=penalty * spread / size, standardization=False, solver="l-bfgs", maxIter=20)
-        scored = learner.fit(hasher.transform(capped)).transform(hasher.transform(later))
+        learner = LinearRegression(regParam=penalty * spread / size, solver="l-bfgs", predictionCol="logarithm")
+        scored = _fit_and_score(learner, DURATION_FEATURES, width, labelled, later)
+        scored = scored.selectExpr("*", "expm1(logarithm) AS prediction")
     else:
         scored = later.selectExpr("*", f"{mean!r}D AS prediction")
     return scored.selectExpr(
@@ -62,17 +68,17 @@ def predict_minutes(trips: DataFrame, train_before: datetime, penalty: float = 4
     )
 
 
-def predict_low_rating(trips: DataFrame, train_before: datetime, penalty: float = 1) -> DataFrame:
+def predict_low_rating(
+    trips: DataFrame, train_before: datetime, penalty: float = 1, width: int = FEATURE_WIDTH
+) -> DataFrame:
     """Learn from rated trips ordered before ``train_before``; give the others their chance of a low rating."""
     rated = trips.where("rate BETWEEN 1 AND 5")
     training, later = _split(rated, train_before, RATING_FEATURES, f"rate <= {LOW_RATING} AS low_rating")
     size, low = training.selectExpr("count(*)", "count_if(low_rating)").first()
     if not 0 < low < size:
         return later.selectExpr("delivery_key", "low_rating", f"{(low + 1) / (size + 2)!r}D AS low_probability")
-    hasher = _hasher(RATING_FEATURES, size)
-    learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=25)
-    model = learner.fit(hasher.transform(training.selectExpr("*", "double(low_rating) AS label")))
-    scored = model.transform(hasher.transform(later))
+    labelled = training.selectExpr("*", "double(low_rating) AS label")
+    scored = _fit_and_score(LogisticRegression(regParam=penalty / size), RATING_FEATURES, width, labelled, later)
     return scored.select("delivery_key", "low_rating", vector_to_array("probability")[1].alias("low_probability"))
 
 
@@ -85,6 +91,16 @@ def _split(
     return rows.where("known"), rows.where("NOT known")
 
 
-def _hasher(features: Mapping[str, str], training_rows: int) -> FeatureHasher:
-    bits = min(max(training_rows.bit_length() + 1, 15), MAX_FEATURE_BITS)
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
+def _fit_and_score(
+    learner: LinearRegression | LogisticRegression,
+    features: Mapping[str, str],
+    width: int,
+    training: DataFrame,
+    later: DataFrame,
+) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
+    learner.setParams(standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    model = learner.fit(hasher.transform(training))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"{type(learner).__name__} did not converge in {MAX_ITERATIONS} iterations")
+    return model.transform(hasher.transform(later))
