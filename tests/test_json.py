@@ -165,6 +165,13 @@ def test_wrappers_are_unwrapped_at_any_depth_and_only_there(spark):
     assert [json.loads(result) for result in results] == [unwrapped(document) for document in documents]
 
 
+def test_a_text_cannot_forge_the_mark_that_ends_it(spark):
+    forged = ['{"a":1},{"tiffin_end_of_text":"y"}', '{"a":1},{"tiffin_end_of_text":""}]} trailing']
+    checked = read_fields(spark.createDataFrame([(text,) for text in forged], "t string"), "t")
+    assert [row.broken for row in checked.collect()] == [True, True]
+    assert evaluate(spark, array_length("t"), ['[1],"tiffin_end_of_text"']) == [None]
+
+
 def test_arrays_must_be_complete(spark):
     texts = ["[]", '[1, null, {"b": 1e400}, "x"]', "[1] x", "[1],[2]", "[1", "{}", '"[]"', "[1e]", "", None]
     expected = [value if isinstance(value := json_value(text), list) else None for text in texts]

@@ -30,12 +30,14 @@ def parse_object(text: str, fields: Mapping[str, str]) -> str:
 
     Text is broken unless it is exactly one standard JSON object. Spark's parser stops after the
     first value and ignores what trails it, so the text is parsed inside a list that ends in a mark.
+    The mark is a hash of the text, so the text cannot bring it along.
     """
     members = "".join(f"`{name}`: {sql_type}, " for name, sql_type in fields.items())
     schema = f"framed array<struct<{members}{_END_MARK}: string>>, fault string"
-    framed = f"""concat('{{"framed":[', {text}, ',{{"{_END_MARK}":""}}]}}')"""
+    framed = f"""concat('{{"framed":[', {text}, ',{{"{_END_MARK}":"', {_mark_of(text)}, '"}}]}}')"""
     return f"""transform(array(from_json({framed}, '{schema}', {_STRICT_OPTIONS})), parsed ->
-        CASE WHEN parsed.fault IS NULL AND get(parsed.framed, 1).{_END_MARK} IS NOT NULL
+        CASE WHEN parsed.fault IS NULL AND array_size(parsed.framed) = 2
+            AND get(parsed.framed, 1).{_END_MARK} = {_mark_of(text)}
         THEN parsed.framed[0] END)[0]"""
 
 
@@ -77,6 +79,10 @@ def json_type(value: str) -> str:
         'OBJE', 'object', 'ARRA', 'array', 'BOOL', 'boolean', 'VOID', 'null', 'number')"""
 
 
+def _mark_of(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
 def _reprint(text: str) -> str:
     return f"to_json(try_parse_json({text}))"
 
@@ -88,9 +94,9 @@ def _in_code_point_order(text: str) -> str:
 
 
 def _parse_array(text: str) -> str:
-    framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    framed = f"""try_parse_json(concat('[', {text}, ',"', {_mark_of(text)}, '"]'))"""
     return f"""transform(array({framed}), parsed ->
-        CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'
+        CASE WHEN try_variant_get(parsed, '$[1]', 'string') = {_mark_of(text)}
         THEN try_variant_get(parsed, '$[0]', 'array<variant>') END)[0]"""
 
 
