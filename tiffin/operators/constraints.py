@@ -62,6 +62,12 @@ def dangling(child: DataFrame, key: str, parent: DataFrame, parent_key: str) ->
     return lookup(child.where(f"{key} IS NOT NULL"), targets, [key], "left_anti")
 
 
+def failing_on_overflow(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Make a report fail on a measure that does not fit its column, which would otherwise come out as null."""
+    guarded = {name: f"coalesce({name}, raise_error('{name} does not fit its column')) AS {name}" for name in measures}
+    return rows.selectExpr(*(guarded.get(column, column) for column in rows.columns))
+
+
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise ``DataQualityError`` with a few examples if there is any offending row."""
     examples = offenders.take(_EXAMPLES)

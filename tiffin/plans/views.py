@@ -1,13 +1,12 @@
 """The model as reports read it: from a stored warehouse, or worked out from the feeds without one."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tiffin.model import dimensions, facts, marts
 from tiffin.model.policy import STANDARD
-from tiffin.operators.constraints import accepted
+from tiffin.operators.constraints import accepted, failing_on_overflow
 from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
@@ -72,8 +71,12 @@ class DerivedModel:
     @cached_property
     def delivery_facts(self) -> DataFrame:
         orders = dimensions.orders(self.feeds.current("orders", *ORDER_HEADER), self.users, self.restaurants)
+        return self.delivery_facts_of(accepted(orders))
+
+    def delivery_facts_of(self, orders: DataFrame) -> DataFrame:
+        """``delivery_facts`` for a report that has the orders at hand, so that they are not parsed again."""
         deliveries = dimensions.deliveries(self.feeds.current("deliveries", *FIELDS["deliveries"]), self.couriers)
-        return _loaded(facts.order_deliveries(accepted(deliveries), accepted(orders)), "fct_order_deliveries")
+        return _loaded(facts.order_deliveries(accepted(deliveries), orders), "fct_order_deliveries")
 
     @cached_property
     def _orders_with_items(self) -> DataFrame:
@@ -99,21 +102,15 @@ type Model = StoredModel | DerivedModel
 def settlements(model: Model) -> DataFrame:
     """The settlement report's key and measures."""
     days = marts.restaurant_days(model.orders, model.sales)
-    return _failing_on_overflow(marts.settle(days, model.policy), marts.SETTLEMENT_MEASURES)
+    return failing_on_overflow(marts.settle(days, model.policy), marts.SETTLEMENT_MEASURES)
 
 
 def courier_months(model: Model) -> DataFrame:
     """The ledger's key and measures, with ``pay_percent`` and the ``month`` as a date."""
-    months = _failing_on_overflow(marts.courier_months(model.delivery_facts, model.policy), marts.LEDGER_MEASURES)
+    months = failing_on_overflow(marts.courier_months(model.delivery_facts, model.policy), marts.LEDGER_MEASURES)
     return months.selectExpr("*", f"{marts.LEDGER_MONTH} AS month")
 
 
-def _failing_on_overflow(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Make a report fail on a measure that does not fit its column, which its sums would otherwise skip."""
-    guarded = {name: f"coalesce({name}, raise_error('{name} does not fit its column')) AS {name}" for name in measures}
-    return rows.selectExpr(*(guarded.get(column, column) for column in rows.columns))
-
-
 def _loaded(screened: DataFrame, name: str, *extra: str) -> DataFrame:
     table = MODEL_TABLES[name]
     return accepted(screened).selectExpr(*table.key, *table.columns, *extra)

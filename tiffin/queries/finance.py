@@ -45,7 +45,7 @@ def courier_tier_moves(spark: SparkSession, folder: str) -> DataFrame:
 def restaurant_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Fees from each restaurant against the courier pay for its orders."""
     model = DerivedModel(Feeds(spark, folder))
-    statement = finance.pay_statement(materialize(model.delivery_facts, "facts"))
+    statement = finance.pay_statement(materialize(model.delivery_facts_of(model.orders), "facts"))
     return finance.monthly_margin(settlements(model), statement, model.orders)
 
 

@@ -10,6 +10,7 @@ from tiffin.functions.numbers import cents, total
 from tiffin.functions.times import month_of, month_text
 from tiffin.model import marts
 from tiffin.model.policy import STANDARD, Policy
+from tiffin.operators.constraints import failing_on_overflow
 from tiffin.operators.grouping import summarize, union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.sequences import over, time_stretch, with_running
@@ -142,6 +143,7 @@ def legacy_settlement_gap(days: DataFrame, restaurants: DataFrame, policy: Polic
     swapped = marts.settle(
         days, replace(policy, swap_bonuses=True), f"{marts.restaurant_reward(policy)} AS intended_reward_sum"
     )
+    swapped = failing_on_overflow(swapped, [*marts.SETTLEMENT_MEASURES, "intended_reward_sum"])
     return _with_overpayment(marts.with_restaurant_names(swapped, restaurants), "restaurant_reward_sum")
 
 
@@ -151,7 +153,9 @@ def legacy_ledger_gap(facts: DataFrame, couriers: DataFrame, policy: Policy = ST
     intended = marts.courier_months(facts, policy).selectExpr(
         *marts.LEDGER_KEY, "courier_reward_sum AS intended_reward_sum"
     )
-    return _with_overpayment(capped.join(intended, list(marts.LEDGER_KEY)), "courier_reward_sum")
+    both = capped.join(intended, list(marts.LEDGER_KEY))
+    both = failing_on_overflow(both, [*marts.LEDGER_MEASURES, "intended_reward_sum"])
+    return _with_overpayment(both, "courier_reward_sum")
 
 
 def payout_gap(legacy: DataFrame, standard: DataFrame) -> DataFrame:
