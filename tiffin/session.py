@@ -16,10 +16,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# What suits runs made of many short jobs. None of these changes a result.
+# What suits runs made of many short jobs, and files of compressed JSON that take long to parse. None
+# of these changes a result.
 PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

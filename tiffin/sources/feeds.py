@@ -12,7 +12,6 @@ from tiffin.operators.fields import Field
 from tiffin.operators.grouping import union_all
 from tiffin.session import apply_required_settings
 from tiffin.sources import documents
-from tiffin.storage.files import Folder
 
 _ENVELOPE = """load_id bigint, object_id string, object_value string,
     update_ts timestamp_ntz, loaded_at timestamp_ntz"""
@@ -43,10 +42,6 @@ DOCUMENT_TABLES = {
 }
 ENVELOPE_COLUMNS = ("load_id", "object_id", "object_value", "update_ts", "loaded_at")
 
-# Spark gives a task at least 4 MB of file, which is seconds of parsing when it is compressed JSON.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_PER_PARSING_TASK = 400 * 2**10
-
 
 @dataclasses.dataclass(frozen=True)
 class Feeds:
@@ -76,18 +71,11 @@ class Feeds:
         """The rows above an id of the bonus system's ``events``, ``users`` or ``ranks``."""
         return self.table(f"bonus_{feed}").where(f"id > {after_id}")
 
-    def spread(self, name: str) -> DataFrame:
-        """An input table to be parsed. One too small to be split over all cores is dealt out to them."""
-        rows = self.table(name)
-        size = Folder(self.spark, self.folder).size_of(f"{name}.parquet")
-        tasks = min(size // _BYTES_PER_PARSING_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows
-
     def envelopes(self, feed: str) -> DataFrame:
         """A feed's landed rows: key, JSON text, source time and load."""
         if feed == "events":
-            return documents.bonus_envelopes(self.spread("bonus_events"))
-        return self.spread(DOCUMENT_TABLES[feed]).selectExpr(*ENVELOPE_COLUMNS)
+            return documents.bonus_envelopes(self.table("bonus_events"))
+        return self.table(DOCUMENT_TABLES[feed]).selectExpr(*ENVELOPE_COLUMNS)
 
     def all_documents(self) -> DataFrame:
         """The envelopes of the five document feeds, with their ``feed``."""
