@@ -81,9 +81,9 @@ def test_history_has_no_gap_or_overlap_however_it_is_batched(spark, changes):
     assert bag(extend_history(whole, rows, *arguments)) == bag(history_of(changes))
 
 
-@pytest.mark.parametrize("sliced_keys", [0, joins.MAX_SLICED_KEYS])
-def test_point_in_time_finds_exactly_the_version_in_force(spark, changes, monkeypatch, sliced_keys):
-    monkeypatch.setattr(joins, "MAX_SLICED_KEYS", sliced_keys)
+@pytest.mark.parametrize("versions_per_slice", [1_000_000, joins.VERSIONS_PER_SLICE])
+def test_point_in_time_finds_exactly_the_version_in_force(spark, changes, monkeypatch, versions_per_slice):
+    monkeypatch.setattr(joins, "VERSIONS_PER_SLICE", versions_per_slice)
     versions = [(row[0], *row[4:]) for row in history_of(changes)]
     probes = [(key, moment + timedelta(microseconds=shift)) for key, moment, *_ in changes for shift in (-1, 0)]
     probes += [

@@ -1,16 +1,18 @@
 """Properties of the plans that the jobs rely on at scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, plan_of
 from tiffin.operators import joins
 from tiffin.operators.history import build_history
+from tiffin.operators.merge import apply_changes
 from tiffin.operators.sequences import time_stretch, with_running
 from tiffin.plans.intake import typed_versions
 from tiffin.plans.progress import landed_since
+from tiffin.plans.staging import stage_landed_documents
 from tiffin.queries import business, cursors, finance, predictions, quality
 from tiffin.reports.sales import export_by_month
 from tiffin.sources.documents import LANDED
@@ -43,10 +45,6 @@ def hot_rows(spark):
     )
 
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 def largest_share(rows) -> float:
     sizes = bag(row[:1] for row in rows.selectExpr("spark_partition_id()", "*").collect())
     return max(sizes.values()) / sizes.total()
@@ -92,6 +90,32 @@ def test_histories_and_running_totals_spread_a_hot_key(hot_rows, as_on_a_cluster
     assert largest_share(with_running(hot_rows, ["k"], ["ts"], "date(ts)", "v", "total")) < 0.2
 
 
+def test_a_hot_key_whose_rows_share_a_moment_is_folded_in_groups_of_loads(hot_rows):
+    tied = hot_rows.selectExpr("k", "TIMESTAMP_NTZ '2023-01-01' AS ts", "v AS load", "v div 9000 AS value")
+    merged = apply_changes(None, tied, ["k"], ["ts", "load"], ["value"], ["load", "value"])
+    assert merged.where("k = 0").select("load", "value", "writes").first() == (54_000, 6, 7)
+    assert "div 4096" in plan_of(merged)
+
+
+def test_a_document_merge_shuffles_the_text_once(spark, dirty_folder, warehouse, as_on_a_cluster, monkeypatch):
+    feeds, plans, write = Feeds(spark, dirty_folder), [], Table._write
+
+    def recording(table, changes, version):
+        plans.append(plan_of(changes))
+        return write(table, changes, version)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    for part in (feeds.before(datetime(2023, 1, 1)), feeds):
+        stage_landed_documents(warehouse, {"orders": part.table("order_docs")})
+    # Between the two halves of an aggregation, the text goes by the name of the function.
+    assert [len(re.findall(r"\) Exchange\nInput .*(?:object_value|first)#", plan)) for plan in plans] == [1, 1]
+
+
+def test_every_long_history_is_sliced_and_none_is_forced_into_a_broadcast(hot_rows, as_on_a_cluster):
+    versions = hot_rows.selectExpr("k", "ts AS active_from", "ts + INTERVAL 1 MINUTE AS active_to")
+    assert not re.search("Broadcast|TakeOrdered", plan_of(joins.point_in_time(hot_rows, versions, "k", "ts")))
+
+
 def test_a_day_is_cut_finer_on_a_larger_cluster(spark):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", 30_000)

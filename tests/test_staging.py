@@ -1,6 +1,7 @@
 """The staging jobs. Broken lines and error pages are made up for the tests."""
 
 import json
+import os
 from decimal import Decimal
 from itertools import islice
 from pathlib import Path
@@ -104,7 +105,7 @@ def test_an_id_cursor_sees_edits_only_on_a_full_refresh(warehouse, feeds_of):
     assert warehouse.table("bonussystem_ranks").snapshot().quarantined().count() == 2
 
 
-def test_export_files_resume_within_the_cursors_second(warehouse, tmp_path):
+def test_export_lines_within_and_behind_the_cursors_second_are_staged(warehouse, tmp_path):
     folder, table = tmp_path / "exports", warehouse.table("ordersystem_orders")
     (folder / "feed=orders").mkdir(parents=True)
     lines = [export_line(f"o{number % 60}", "2023-04-01T10:00:00.250", number=number) for number in range(61)]
@@ -116,13 +117,41 @@ def test_export_files_resume_within_the_cursors_second(warehouse, tmp_path):
     (folder / "feed=orders" / "second.jsonl").write_text("\n".join(later))
     for _ in range(2):
         staging.stage_order_system(warehouse, str(folder))
-        assert (table.read().count(), table.snapshot().version) == (61, 2)
+        assert (table.read().count(), table.snapshot().version) == (62, 2)
     assert bag(
         table.snapshot().quarantined().select("rule", "object_value")
     ) == bag([("broken", '{"cut'), ("no_key", "{}")])
     assert staging.time_cursor(warehouse, "orders") == at("2023-04-01 10:00:00")
 
 
+def test_files_with_equal_or_older_times_are_each_staged_once(warehouse, tmp_path):
+    exports, pages = tmp_path / "exports" / "feed=users", tmp_path / "pages" / "feed=couriers"
+    for number, (name, modified) in enumerate([("b", 2e9), ("a [1] 50%", 2e9), ("c", 1e9)]):
+        contents = {
+            exports: export_line(name, "2023-04-01T10:00:00"),
+            pages: json.dumps([{"_id": "edited", "number": number}, {"_id": name}]),
+        }
+        for folder, content in contents.items():
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(content)
+            os.utime(folder / name, (modified, modified))
+        for _ in range(2):
+            staging.stage_order_system(warehouse, str(exports.parent))
+            staging.stage_delivery_system(warehouse, str(pages.parent))
+    users, couriers = (warehouse.table(name).snapshot() for name in ("ordersystem_users", "deliverysystem_couriers"))
+    assert (users.rows().count(), users.version, couriers.rows().count(), couriers.version) == (3, 3, 4, 3)
+    assert json.loads(couriers.rows().where("object_id = 'edited'").first().object_value)["number"] == 2
+
+
+def test_two_runs_stage_the_same_documents_as_one(spark, dirty_folder, warehouse):
+    feeds = Feeds(spark, dirty_folder)
+    for part in (feeds.before(at("2023-04-07")), feeds):
+        staging.stage_order_system(warehouse, part.table("order_exports"))
+    staged = {row.object_id: json_value(row.object_value) for row in warehouse.read("ordersystem_orders").collect()}
+    in_one_run = by_hand.staged_exports(dirty_folder).values()
+    assert staged == {one.key: json_value(one.text) for one in in_one_run if one.feed == "orders"}
+
+
 def test_a_failed_page_holds_the_cursor_until_it_is_made_good(warehouse, feeds_of):
     landing = Landing()
 

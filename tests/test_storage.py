@@ -66,6 +66,15 @@ def test_a_failed_or_refused_write_is_never_seen(table, rows):
     with pytest.raises(ValueError, match="differ"):
         table.append(rows().drop("v"))
     assert table.snapshot().version == 1 and bag(table.read()) == bag([(1, "a")])
+    assert not list(Path(table.path).glob("batch=2-*/**/*.parquet"))
+
+
+def test_a_writer_folds_its_own_small_batches(table, rows, monkeypatch):
+    monkeypatch.setattr("tiffin.storage.table.FOLD_AT_BATCHES", 3)
+    for value in "abcde":
+        stored = table.merge(rows((1, value, None), (ord(value) - 90, value, None)), ["k"], overwrite)
+        assert len(stored.batches) <= 3
+    assert bag(stored.rows()) == bag([(1, "e"), *zip(range(7, 12), "abcde")])
 
 
 def test_compaction_keeps_rows_and_is_no_change_to_followers(table, rows):

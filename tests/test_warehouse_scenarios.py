@@ -19,7 +19,7 @@ from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse, take_in
 from tiffin.plans.upkeep import model_census
 from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.queries.drills import DrillFailure, stopping_before_cursor
-from tiffin.queries.finance import settlement_rollup
+from tiffin.queries.finance import courier_ledger_as_written, settlement_report_as_written, settlement_rollup
 from tiffin.queries.warehouse import legacy_payout_gap
 from tiffin.sources.feeds import Feeds
 
@@ -57,11 +57,9 @@ def first(spark, feeds, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def second(first, feeds, tmp_path_factory):
-    """The second batch, loaded from the command line by way of the lookups that large tables get."""
+    """The second batch, loaded from the command line."""
     warehouse = copy_of(first, tmp_path_factory.mktemp("second"))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("tiffin.storage.narrowing.SMALL_TABLE_BYTES", 0)
-        assert main(["refresh", "--input", feeds.folder, "--warehouse", warehouse.root]) == 0
+    assert main(["refresh", "--input", feeds.folder, "--warehouse", warehouse.root]) == 0
     return warehouse
 
 
@@ -240,12 +238,14 @@ def test_a_mart_that_overflows_is_not_written_and_does_not_stop_the_other(spark,
     assert "dm_courier_ledger" not in warehouse.table_names() and len(settled(warehouse)) == 2
 
 
-def test_a_report_fails_on_a_day_that_overflows_and_does_not_leave_it_out(spark, tmp_path):
+@pytest.mark.parametrize("report", [settlement_rollup, settlement_report_as_written, courier_ledger_as_written])
+def test_a_report_fails_on_an_amount_that_overflows_and_does_not_leave_it_out(spark, tmp_path, report):
     landing = first_batch()
+    landing.delivery("d9", "o1", "c2", "2022-05-11 14:00:00", 30000, 1)
     for key in ("o8", "o9"):
         landing.order(key, "u1", "r1", "2022-05-20 12:00:00", [(1, "p1", 9 * 10**11)])
     with pytest.raises(Exception, match="does not fit"):
-        settlement_rollup(spark, landing.write(tmp_path)).collect()
+        report(spark, landing.write(tmp_path)).collect()
 
 
 def test_command_line_reports_and_compaction(spark, second, tmp_path, capsys):

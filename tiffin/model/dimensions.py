@@ -115,9 +115,13 @@ def menu_items(versions: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def products(items: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The products' history from their ``menu_items``. Leaving a menu closes no version."""
+    """The products' history from their ``menu_items``. Leaving a menu closes no version.
+
+    ``listed_at`` is the time of the menu that a row comes from, also for a backdated first version.
+    """
     listings = latest(accepted(items), ["product_key", "update_ts"], [*ARRIVAL_ORDER, "position"])
-    return with_rejected(build_history(listings, ["product_key"], "update_ts", tracked_for_products(policy)), items)
+    history = build_history(listings, ["product_key"], "update_ts", tracked_for_products(policy))
+    return with_rejected(history, items).selectExpr("*", "update_ts AS listed_at")
 
 
 def tracked_for_products(policy: Policy) -> list[str]:

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tiffin.functions.times import epoch_seconds, time_literal
 from tiffin.operators.grouping import summarize
 
 VERSIONS_PER_SLICE = 16
-MAX_SLICED_KEYS = 10_000
-MAX_BROADCAST_KEYS = 8_000_000
+MAX_BROADCAST_KEYS = 2_000_000
+
+# The values of ``period``, null included. They are months, so the calendar bounds them.
+_PERIODS = "collect_set(array(period))"
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,29 +34,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 def point_in_time(rows: DataFrame, versions: DataFrame, key: str, moment: str, how: str = "left") -> DataFrame:
     """Join each row to the version of its key with ``active_from <= moment < active_to``.
 
-    Joining on the key alone would test every row of a key against all its versions. So the longest
-    histories are cut into time slices of a few versions each, and the slice joins the key. Only
-    their grid is broadcast: four numbers for each of at most ``MAX_SLICED_KEYS`` keys. Every other
-    key is one slice, which gives the same result.
+    Joining on the key alone would test every row of a key against all its versions. So each long
+    history is cut into time slices of a few versions, and the slice joins the key. A short history
+    is one slice and has no row in the grid.
     """
-    grids = F.broadcast(
-        summarize(
-            versions,
-            [f"xxhash64({key}) AS _grid"],
-            _slices=f"count(*) div {VERSIONS_PER_SLICE}",
-            _first_change=epoch_seconds("min(active_to)"),
-            _last_change=epoch_seconds("max(active_from)"),
-        )
-        .where("_slices > 1 AND _last_change > _first_change")
-        .orderBy(F.desc("_slices"), "_grid")
-        .limit(MAX_SLICED_KEYS)
-    )
+    grids = summarize(
+        versions,
+        [f"xxhash64({key}) AS _grid"],
+        _slices=f"count(*) div {VERSIONS_PER_SLICE}",
+        _first_change=epoch_seconds("min(active_to)"),
+        _last_change=epoch_seconds("max(active_from)"),
+    ).where("_slices > 1 AND _last_change > _first_change")
 
     def slice_of(time: str) -> str:
         return f"coalesce(width_bucket({epoch_seconds(time)}, _first_change, _last_change, _slices), 0)"
 
     def on_grid(frame: DataFrame) -> DataFrame:
-        return frame.join(grids, F.expr(f"xxhash64({key}) = _grid"), "left")
+        return lookup(frame.selectExpr("*", f"xxhash64({key}) AS _grid"), grids, ["_grid"])
 
     sliced_rows = on_grid(rows).selectExpr(*rows.columns, f"{slice_of(moment)} AS _slice")
     sliced_versions = on_grid(versions).selectExpr(
@@ -74,11 +71,19 @@ class KeyScope:
     A hash collision lets in a key too many, but the same one in every table. Recomputing a scope
     and replacing that scope is therefore exact. ``bounds`` are the least and greatest value of the
     first key column. Where keys rise over time, as ids do, they let a scan skip old files.
+    ``periods`` is a condition on the partition column of the tables in which the keys are looked up.
     """
 
     hashes: DataFrame
     size: int
     bounds: tuple[Column, Column]
+    periods: str = "true"
+
+    def in_periods_of(self, rows: DataFrame) -> Self:
+        return replace(self, periods=periods_of(rows))
+
+    def in_any_period(self) -> Self:
+        return replace(self, periods="true")
 
     def select(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key is in scope. Up to ``MAX_BROADCAST_KEYS`` keys, they are not shuffled."""
@@ -90,13 +95,30 @@ class KeyScope:
 
 @contextmanager
 def key_scope(keys: DataFrame) -> Iterator[KeyScope]:
-    """Measure and cache the distinct rows of ``keys`` as a scope for the length of a ``with`` block."""
-    distinct = keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns)))).distinct().persist()
+    """Measure and cache the rows of ``keys`` as a scope for the length of a ``with`` block.
+
+    A column named ``period`` is no part of the key, but says in which periods to look.
+    """
+    columns = ", ".join(f"`{column}`" for column in keys.columns if column != "period")
+    period = ["period"] if "period" in keys.columns else []
+    held = keys.selectExpr(f"xxhash64({columns}) AS _scope_hash", f"`{keys.columns[0]}` AS _leading", *period).persist()
     try:
-        size, lowest, highest = distinct.selectExpr("count(*)", "min(_key_0)", "max(_key_0)").first()
-        yield KeyScope(distinct.selectExpr("xxhash64(*) AS _scope_hash"), size, (_constant(lowest), _constant(highest)))
+        measures = ["count(*)", "min(_leading)", "max(_leading)", *(_PERIODS for _ in period)]
+        size, lowest, highest, *periods = held.selectExpr(*measures).first()
+        bounds = _constant(lowest), _constant(highest)
+        yield KeyScope(held.select("_scope_hash"), size, bounds, *map(_period_condition, periods))
     finally:
-        distinct.unpersist()
+        held.unpersist()
+
+
+def periods_of(rows: DataFrame) -> str:
+    """A condition that holds for the values of ``period`` in ``rows``. Being constants, they prune partitions."""
+    return _period_condition(rows.selectExpr(_PERIODS).first()[0])
+
+
+def _period_condition(periods: list[list[date | None]]) -> str:
+    days = ", ".join(sorted(f"DATE '{day}'" for (day,) in periods if day))
+    return (f"period IN ({days})" if days else "false") + (" OR period IS NULL" if [None] in periods else "")
 
 
 def _constant(value: object) -> Column:

@@ -4,17 +4,19 @@
 cursor is stored can simply apply the same batch again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.grouping import earliest, latest, struct_of, summarize, union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.sequences import over, time_stretch
 
-type NormalForms = Mapping[str, Callable[[str], str]]
+TEXT_DIGEST = "text_digest"
+
+# A key's rows that share a moment are folded in groups of this many consecutive loads.
+LOADS_PER_GROUP = 4096
 
 _LAST_WRITTEN = "coalesce(_overwrite, _opening)"
 
@@ -27,6 +29,20 @@ def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     return batch.join(known, F.expr(f"{struct_of(keys)} = _known"), "left_anti")
 
 
+def without_text(rows: DataFrame, text: str | None) -> DataFrame:
+    """Put ``text_digest`` in the place of a wide column, so that rows can be sorted and compared cheaply."""
+    return rows.withColumn(text, _digest(text)).withColumnRenamed(text, TEXT_DIGEST) if text else rows
+
+
+def with_text(rows: DataFrame, text: str | None, sources: Sequence[DataFrame]) -> DataFrame:
+    """Undo ``without_text`` with the texts in ``sources``. They are shuffled once, and equal ones combine first."""
+    if not text:
+        return rows
+    texts = union_all(source.select(_digest(text).alias(TEXT_DIGEST), text) for source in sources)
+    columns = [text if column == TEXT_DIGEST else column for column in rows.columns]
+    return rows.join(texts.dropDuplicates([TEXT_DIGEST]), TEXT_DIGEST, "left").select(*columns)
+
+
 def keep_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by ``order``, stored or new, so that the order of arrival does not matter."""
     return latest(batch if stored is None else stored.unionByName(batch), keys, order)
@@ -89,13 +105,11 @@ def apply_changes(
     compare: Sequence[str],
     update: Sequence[str],
     remember: Sequence[str] = (),
-    normal_forms: NormalForms | None = None,
 ) -> DataFrame:
-    """Give the result of upserting a batch row by row in ``order``, whose first column is a time.
+    """Give the result of upserting a batch row by row in ``order``: a time, then any load number.
 
     A key's first row is inserted. A later one overwrites the ``update`` columns if it differs from
-    the stored row in a ``compare`` column; ``normal_forms`` gives, per column, the form in which
-    unequal values are compared. Rows no newer than the last one a key has seen are ignored.
+    the stored row in a ``compare`` column. Rows no newer than the last one a key has seen are ignored.
 
     ``writes`` counts the insert and the overwrites. The struct ``last_seen`` holds the ``order``
     and ``remember`` columns of the key's last row, whether or not it was written.
@@ -109,7 +123,6 @@ def apply_changes(
 
     # An updated column always holds the value of the row before. Any other holds the key's first
     # value, so a row that differs from that is forced to be written whatever came before it.
-    differs = partial(_differs, normal_forms=normal_forms or {})
     frozen = [column for column in compare if column not in update]
     if frozen:
         firsts = earliest(rows.selectExpr(*keys, "last_seen", f"{struct_of(frozen)} AS _first"), keys, ["last_seen"])
@@ -117,16 +130,20 @@ def apply_changes(
     spans = rows.selectExpr(
         *keys,
         "last_seen",
-        f"{time_stretch(rows, f'last_seen.{order[0]}')} AS _stretch",
         f"{struct_of(values)} AS _opening",
-        f"{differs('_opening', '_first', frozen)} AS _forced",
+        f"{_differs('_opening', '_first', frozen)} AS _forced",
         "if(false, _opening, NULL) AS _overwrite",
         "writes - 1 AS _overwrites",
     )
 
-    # Each stretch of a key is folded on its own and then the stretches are, so no task gets a whole hot key.
-    is_change = differs("_opening", "_before", [column for column in compare if column in update])
-    folded = _fold_spans(_fold_spans(spans, [*keys, "_stretch"], is_change), keys, is_change)
+    # Loads that share a moment are folded first, then each stretch of time, and then the stretches.
+    # So no task gets a whole hot key, even if all its rows have one time.
+    is_change = _differs("_opening", "_before", [column for column in compare if column in update])
+    moment = f"last_seen.{order[0]}"
+    ties = [f"struct({moment}, last_seen.{load} div {LOADS_PER_GROUP})" for load in order[1:2]]
+    for stretch in (*ties, time_stretch(rows, moment)):
+        spans = _fold_spans(spans.withColumn("_stretch", F.expr(stretch)), [*keys, "_stretch"], is_change)
+    folded = _fold_spans(spans, keys, is_change)
     merged = (f"{_LAST_WRITTEN if column in update else '_opening'}.{column} AS {column}" for column in values)
     return folded.selectExpr(*keys, *merged, "_overwrites + 1 AS writes", "last_seen")
 
@@ -148,14 +165,13 @@ def _fold_spans(spans: DataFrame, group: Sequence[str], is_change: str) -> DataF
     )
 
 
-def _differs(one: str, other: str, columns: Sequence[str], normal_forms: NormalForms) -> str:
-    """SQL for whether two structs differ in a column. Equal values are never put into normal form."""
-    tests = ["false"]
-    for column in columns:
-        left, right = f"{one}.{column}", f"{other}.{column}"
-        normal = normal_forms.get(column)
-        tests.append(f"NOT {left} <=> {right}" + (f" AND NOT {normal(left)} <=> {normal(right)}" if normal else ""))
-    return f"({' OR '.join(tests)})"
+def _differs(one: str, other: str, columns: Sequence[str]) -> str:
+    """SQL for whether two structs differ in any of the columns."""
+    return "({})".format(" OR ".join(f"NOT {one}.{column} <=> {other}.{column}" for column in columns) or "false")
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(text, 256)
 
 
 def _side_by_side(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

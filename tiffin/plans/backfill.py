@@ -54,7 +54,7 @@ def backfill(
             f"min(update_ts) FILTER (WHERE update_ts >= {end})",
         )
         with cached(backlog.where(in_run).selectExpr("object_id", "load_id", "update_ts", "object_value")) as batch:
-            merge = partial(warehouse.table(name).merge, batch, ["object_id"], keep_current)
+            merge = partial(warehouse.table(name).merge, batch, ["object_id"], keep_current, text="object_value")
             done = run_together(warehouse.spark, {"merge": merge, "extent": extent.first})
         rows_read, reached, upcoming = done["extent"]
         number += 1

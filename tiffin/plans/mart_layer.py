@@ -19,7 +19,7 @@ from tiffin.operators.grouping import struct_of, summarize, union_all
 from tiffin.operators.history import HISTORY_START
 from tiffin.operators.joins import key_scope
 from tiffin.plans.progress import Inputs
-from tiffin.plans.warehouse import Warehouse
+from tiffin.plans.warehouse import Warehouse, period_of
 from tiffin.session import run_together
 from tiffin.storage.table import Snapshot
 
@@ -91,18 +91,10 @@ class Mart(ABC):
         return first
 
     def _recompute_touched_periods(self, warehouse: Warehouse, inputs: Inputs) -> None:
-        touched = union_all(
-            inputs.changes(name).selectExpr(self.key[0], f"{self.fact_period} AS touched") for name in self.facts
-        )
-        # The months are bounded by the calendar, and as constants they prune partitions.
-        (months,) = touched.selectExpr(f"collect_set(string({month_of('touched')}))").first()
-        if not months:
-            return
-        in_months = "period IN ({})".format(", ".join(f"DATE '{month}'" for month in months))
-        with key_scope(touched) as scope:
-            self._recompute(
-                warehouse, inputs, lambda snapshot, period: snapshot.where(in_months).within(scope, self.key[0], period)
-            )
+        columns = self.key[0], f"{self.fact_period} AS touched", f"{period_of(self.fact_period)} AS period"
+        with key_scope(union_all(inputs.changes(name).selectExpr(*columns) for name in self.facts).distinct()) as scope:
+            if scope.size:
+                self._recompute(warehouse, inputs, lambda snapshot, period: snapshot.within(scope, self.key[0], period))
 
     def _recompute(self, warehouse: Warehouse, inputs: Inputs, narrow: Callable[[Snapshot, str], Snapshot]) -> None:
         totals = self.add_up([narrow(inputs[name], self.fact_period).rows() for name in self.facts], inputs.policy)
@@ -130,7 +122,10 @@ class Mart(ABC):
         require_none(faults.where("fault IS NOT NULL"), f"{self.name} was not updated because rows break its rules")
 
     def _latest_period(self, warehouse: Warehouse) -> date | None:
-        return warehouse.read(self.name).selectExpr(f"max({self.period})").first()[0]
+        """Looked for from the cursor's month on, and further back only if those months have been emptied."""
+        stored, last = warehouse.table(self.name).snapshot(), warehouse.cursors.read(self.name).get("last_ts")
+        parts = [stored.where(f"period >= {month_of(repr(last))}"), stored] if last else [stored]
+        return next(filter(None, (part.rows().selectExpr(f"max({self.period})").first()[0] for part in parts)), None)
 
 
 class SettlementReport(Mart):

@@ -4,16 +4,28 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
-from tiffin.operators.constraints import repeated_keys, require_none
-from tiffin.operators.grouping import union_all
+from tiffin.operators.constraints import require_none
+from tiffin.operators.grouping import summarize, union_all
+from tiffin.operators.joins import periods_of
+from tiffin.plans.increment import matching
 from tiffin.plans.intake import FEEDS, ensure_versions_table, versions_table
 from tiffin.plans.model_tables import MODEL_TABLES, ModelTable
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import MODEL_POLICY, MODEL_RELEASE, Warehouse
-from tiffin.storage.narrowing import Narrowing
 from tiffin.storage.table import Snapshot
 
+# Takes a feed's new rows into the given warehouse.
+type Intake = Callable[[Warehouse, str], None]
+
+# The references whose two ends always lie in the same period, as the table and its parent.
+_SAME_PERIOD = {
+    ("dm_orders", "dm_timestamps"),
+    ("fct_product_sales", "dm_orders"),
+    ("fct_order_deliveries", "dm_deliveries"),
+}
+
 
 def with_ancestors(names: Iterable[str]) -> set[str]:
     """The named tables and all that they need, down to the versions tables."""
@@ -34,65 +46,86 @@ def refresh_model(
     warehouse: Warehouse,
     names: Iterable[str] = MODEL_TABLES,
     check_keys: bool = False,
-    intake: Callable[[str], None] | None = None,
+    intake: Intake | None = None,
 ) -> None:
     """Bring the named model tables, and those they need, up to date with what intake has stored.
 
-    ``intake`` is first called for each feed that is needed. A table starts as soon as those it needs
-    are done, and stores its cursor after its rows. Marts see the new versions only when all are loaded
-    and, with ``check_keys``, have passed the key checks.
+    ``intake`` is first called for each feed that is needed. Nothing is published, not even what intake
+    has parsed, until all tables are loaded and, with ``check_keys``, have passed the key checks. Then
+    each table is published before its cursor, and last the release that the marts read.
     """
     warehouse.require_own_policy()
-    warehouse.cursors.store(MODEL_POLICY, {"policy": warehouse.policy})
-    needed = with_ancestors(names)
+    with warehouse.all_or_nothing() as draft:
+        draft.cursors.store(MODEL_POLICY, {"policy": draft.policy})
+        loaded = _load_tables(draft, with_ancestors(names), intake)
+        if check_keys:
+            _check_new_rows(loaded, draft.cursors.read(MODEL_RELEASE))
+        draft.cursors.store(MODEL_RELEASE, {name: snapshot.version for name, snapshot in loaded.items()})
+
+
+def load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, Snapshot]) -> Snapshot:
+    """Load one table if its inputs have changed since its cursor, then store the cursor."""
+    inputs = Inputs(warehouse, table.name, {name: upstream[name] for name in table.inputs})
+    if not inputs.changed():
+        return warehouse.table(table.name).snapshot()
+    snapshot = table.load(warehouse, inputs)
+    warehouse.cursors.store(table.name, inputs.versions())
+    return snapshot
+
+
+def _load_tables(warehouse: Warehouse, needed: set[str], intake: Intake | None) -> dict[str, Snapshot]:
+    """Load each needed table as soon as those it needs are done."""
     tables = [table for table in MODEL_TABLES.values() if table.name in needed]
-    released = warehouse.cursors.read(MODEL_RELEASE)
     in_thread = inheritable_thread_target(warehouse.spark)
     loads: dict[str, Future[Snapshot]] = {}
 
     def feed_in(feed: str) -> Snapshot:
         if intake:
-            intake(feed)
+            intake(warehouse, feed)
         return ensure_versions_table(warehouse, feed)
 
     def load(table: ModelTable) -> Snapshot:
         return load_table(warehouse, table, {name: loads[name].result() for name in table.needs})
 
-    def check(table: ModelTable) -> None:
-        snapshots = {name: loads[name].result() for name in (table.name, *table.needs)}
-        _check_new_rows(table, snapshots, int(released.get(table.name, 0)))
-
-    with ThreadPoolExecutor(max_workers=2 * len(needed)) as pool:
+    with ThreadPoolExecutor(max_workers=len(needed)) as pool:
         for feed in feeds_for(needed):
             loads[versions_table(feed)] = pool.submit(in_thread(feed_in), feed)
         for table in tables:
             loads[table.name] = pool.submit(in_thread(load), table)
-        checks = [pool.submit(in_thread(check), table) for table in tables if check_keys]
-    for future in (*loads.values(), *checks):
-        future.result()
-    warehouse.cursors.store(MODEL_RELEASE, {table.name: loads[table.name].result().version for table in tables})
+    return {table.name: loads[table.name].result() for table in tables}
 
 
-def load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, Snapshot]) -> Snapshot:
-    """Load one table if its inputs have changed since its cursor, then store the cursor."""
-    inputs = Inputs(warehouse, table.name, {name: upstream[name] for name in table.inputs})
-    if not inputs.changed():
-        return warehouse.table(table.name).snapshot()
-    snapshot = table.load(warehouse, inputs)
-    warehouse.cursors.store(table.name, inputs.versions())
-    return snapshot
-
+def _check_new_rows(model: Mapping[str, Snapshot], released: Mapping[str, str]) -> None:
+    """Raise unless every id that a row written since the last release has or refers to is held exactly once.
 
-def _check_new_rows(table: ModelTable, snapshots: Mapping[str, Snapshot], released: int) -> None:
-    """Raise if a row written since the last release repeats an id or refers to nothing."""
-    stored = snapshots[table.name]
-    if stored.version == released:
+    All tables are checked in one aggregation. Of stored rows it reads the ids, in the periods that can
+    hold those in question, and it shuffles only those that are mentioned.
+    """
+    mentions, anywhere, targets = [], set(), set()
+    for name, stored in model.items():
+        new = stored.written_after(int(released.get(name, 0)))
+        if not new.batches:
+            continue
+        parents = {column: parent for column, (parent, _) in MODEL_TABLES[name].references.items()}
+        targets |= {name, *parents.values()}
+        anywhere |= {parent for parent in parents.values() if (name, parent) not in _SAME_PERIOD}
+        links = [f"'{target}', {column}, '{column} in {name}'" for column, target in {"id": name, **parents}.items()]
+        stacked = f"stack({len(links)}, {', '.join(links)}) AS (target, id, mention)"
+        mentions.append(new.rows().selectExpr(stacked, f"date({stored.table.period or 'NULL'}) AS period"))
+    if not mentions:
         return
-    with Narrowing(everything=not released) as narrow:
-        rows = narrow.to(stored.added_since(released).selectExpr("id"), stored, "id").rows()
-        faults = [repeated_keys(rows, ["id"]).selectExpr("'repeated id' AS fault", "hex(id) AS id")]
-        for column, (parent, _) in table.references.items():
-            parents = narrow.to(rows.selectExpr(column), snapshots[parent], "id").rows()
-            orphans = rows.join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
-            faults.append(orphans.selectExpr(f"'dangling {column}' AS fault", "hex(id) AS id"))
-        require_none(union_all(faults), f"{table.name} breaks its keys")
+    mentioned = union_all(mentions)
+    periods = periods_of(mentioned)
+
+    def held_by(name: str) -> DataFrame:
+        stored = model[name].where(periods) if model[name].table.period and name not in anywhere else model[name]
+        return stored.rows().selectExpr(f"'{name}' AS target", "id")
+
+    held = matching(union_all(map(held_by, sorted(targets))), mentioned, "id")
+    ids = summarize(
+        union_all([mentioned, held]), ["target", "id"], mention="max(mention)", holders="count_if(mention IS NULL)"
+    )
+    faults = ids.where("mention IS NOT NULL AND holders != 1").selectExpr(
+        "if(holders = 0, concat('dangling ', mention), concat('repeated id in ', target)) AS fault", "hex(id) AS id"
+    )
+    require_none(faults, "the model breaks its keys")

@@ -1,20 +1,28 @@
-"""The ten model tables, and how each finds the rows that its inputs' changes can affect."""
+"""The ten model tables, and how each finds the rows that its inputs' changes can affect.
+
+A document does not say whether, or in which month, it was seen before. So the order and delivery
+dimensions look the touched keys up in the key column of their feed's history. Everything else about
+orders and deliveries is read from the months found there, or from those that the changed rows name.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.text import key_digest
+from tiffin.functions.times import month_of, time_literal
 from tiffin.model import dimensions, facts
-from tiffin.operators.constraints import require_none
-from tiffin.operators.grouping import struct_of, union_all
-from tiffin.operators.history import without_one_open_version
-from tiffin.operators.joins import KeyScope, point_in_time
+from tiffin.model.policy import Policy
+from tiffin.operators.constraints import LOADED, require_none
+from tiffin.operators.grouping import struct_of, summarize, union_all
+from tiffin.operators.history import HISTORY_END, HISTORY_START, inside_history, without_one_open_version
+from tiffin.plans.increment import Increment, matching
 from tiffin.plans.progress import Inputs
-from tiffin.plans.warehouse import Warehouse
+from tiffin.plans.warehouse import Warehouse, period_of
 from tiffin.sources.documents import ARRIVAL_ORDER, ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
-from tiffin.storage.narrowing import Narrowing
+from tiffin.storage.scratch import cached
 from tiffin.storage.table import Snapshot
 
 _ENVELOPE = ("object_id", *VERSION_ORDER, "source_text")
@@ -77,12 +85,12 @@ class RecomputedTable(ModelTable):
     """A table whose rows are worked out anew for each touched value of its first key column."""
 
     @abstractmethod
-    def touched(self, inputs: Inputs, stored: Snapshot, narrow: Narrowing) -> Iterator[DataFrame]:
-        """Frames that hold, in the first key column, every value whose rows may have to change."""
+    def build(self, policy: Policy, *inputs: DataFrame) -> DataFrame:
+        """The screened rows for some loaded rows of each of the ``inputs``."""
 
     @abstractmethod
-    def build(self, inputs: Inputs, scope: KeyScope | None, narrow: Narrowing) -> DataFrame:
-        """The screened rows for the keys in scope, or for all keys without one."""
+    def rebuild(self, inputs: Inputs, stored: Snapshot, work: Increment) -> tuple[Snapshot, DataFrame] | None:
+        """The stored part that the inputs' changes can affect, if any, and the screened rows to replace it."""
 
     def verify(self, rows: DataFrame) -> None:
         """Raise if the recomputed rows must not be published."""
@@ -90,15 +98,14 @@ class RecomputedTable(ModelTable):
     def load(self, warehouse: Warehouse, inputs: Inputs) -> Snapshot:
         table = warehouse.table(self.name)
         stored = table.snapshot()
-        with Narrowing(everything=inputs.is_first_run) as narrow:
-            scope = None
-            if not inputs.is_first_run:
-                touched = self.touched(inputs, stored, narrow)
-                scope = narrow.scope(union_all(rows.selectExpr(self.key[0]) for rows in touched))
-                if not scope.size:
-                    return stored
-            rows = warehouse.admit(self.stored_form(self.build(inputs, scope, narrow)), self.name)
-            return table.replace(stored.within(scope, self.key[0]), rows, self.verify)
+        with Increment() as work:
+            if inputs.is_first_run:
+                outdated, rows = stored, self.build(inputs.policy, *(inputs[name].rows() for name in self.inputs))
+            elif affected := self.rebuild(inputs, stored, work):
+                outdated, rows = affected
+            else:
+                return stored
+            return table.replace(outdated, warehouse.admit(self.stored_form(rows), self.name), self.verify)
 
 
 class VersionedTable(RecomputedTable):
@@ -143,11 +150,13 @@ class Couriers(RecomputedTable):
     key = ("courier_key",)
     columns = ("courier_name", "courier_surname")
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("couriers_versions").selectExpr("object_id AS courier_key")
+    def build(self, policy, versions):
+        return dimensions.couriers(versions)
 
-    def build(self, inputs, scope, narrow):
-        return dimensions.couriers(inputs["couriers_versions"].within(scope, "object_id").rows())
+    def rebuild(self, inputs, stored, work):
+        scope = work.scope([inputs.added("couriers_versions")], "object_id")
+        versions = inputs["couriers_versions"].within(scope, "object_id").rows()
+        return stored.within(scope, "courier_key"), self.build(inputs.policy, versions)
 
 
 class Restaurants(VersionedTable):
@@ -156,36 +165,44 @@ class Restaurants(VersionedTable):
     key = ("restaurant_key", "active_from")
     columns = ("active_to", "restaurant_name")
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("restaurants_versions").selectExpr("object_id AS restaurant_key")
+    def build(self, policy, versions):
+        return dimensions.restaurants(versions)
 
-    def build(self, inputs, scope, narrow):
-        return dimensions.restaurants(inputs["restaurants_versions"].within(scope, "object_id").rows())
+    def rebuild(self, inputs, stored, work):
+        scope = work.scope([inputs.added("restaurants_versions")], "object_id")
+        versions = inputs["restaurants_versions"].within(scope, "object_id").rows()
+        return stored.within(scope, "restaurant_key"), self.build(inputs.policy, versions)
 
 
 class Products(VersionedTable):
     name = "dm_products"
     inputs = ("restaurants_versions", "dm_restaurants")
     key = ("product_key", "active_from")
-    columns = ("active_to", "restaurant_key", "restaurant_active_from", "product_name", "product_price")
+    columns = ("active_to", "restaurant_key", "restaurant_active_from", "product_name", "product_price", "listed_at")
     references = {"restaurant_id": ("dm_restaurants", ("restaurant_key", "restaurant_active_from"))}
     source = ("restaurant_key AS object_id", *ARRIVAL_ORDER, "position")
 
-    def touched(self, inputs, stored, narrow):
-        # A new document can move its restaurant's versions, and so any product that it ever listed.
-        edited = inputs.added("restaurants_versions").selectExpr("object_id")
-        menus = narrow.matching(edited, inputs["restaurants_versions"])
-        yield menus.selectExpr("explode(menu.product_key) AS product_key")
-
-    def build(self, inputs, scope, narrow):
-        versions = inputs["restaurants_versions"]
-        if scope:
-            listings = versions.rows().selectExpr("object_id", "explode(menu.product_key) AS product_key")
-            versions = narrow.to(scope.select(listings, "product_key").selectExpr("object_id"), versions, "object_id")
-        menus = versions.rows()
-        restaurants = narrow.to(menus.selectExpr("object_id"), inputs["dm_restaurants"], "restaurant_key")
-        items = dimensions.menu_items(menus, restaurants.rows())
-        return dimensions.products(scope.select(items, "product_key") if scope else items, inputs.policy)
+    def build(self, policy, versions, restaurants):
+        return dimensions.products(dimensions.menu_items(versions, restaurants), policy)
+
+    def rebuild(self, inputs, stored, work):
+        """History before the earliest new document cannot change, so its stored versions stand in for old menus."""
+        edits = inputs.added("restaurants_versions").where(inside_history("update_ts"))
+        (earliest,) = edits.selectExpr("min(update_ts)").first()
+        if earliest is None:
+            return None
+        start = time_literal(earliest)
+        menus = inputs["restaurants_versions"].where(f"period >= {month_of(start)} AND update_ts >= {start}").rows()
+        # A new document can move its restaurant's later versions, and so any product on its later menus.
+        listings = menus.selectExpr("object_id", "explode(menu.product_key) AS product_key")
+        scope = work.scope([matching(listings, edits, "object_id")], "product_key")
+        menus = work.hold(matching(menus, scope.select(listings, "product_key"), "object_id"))
+        listers = menus.selectExpr("object_id AS restaurant_key")
+        items = dimensions.menu_items(menus, matching(inputs["dm_restaurants"].rows(), listers, "restaurant_key"))
+        touched = stored.within(scope, "product_key")
+        earlier = touched.where(f"listed_at < {start}").rows().withColumnRenamed("listed_at", "update_ts")
+        items = union_all([scope.select(items, "product_key"), earlier]).select(*items.columns)
+        return touched.where(f"rule IS NULL OR listed_at >= {start}"), dimensions.products(items, inputs.policy)
 
 
 class Orders(RecomputedTable):
@@ -199,20 +216,25 @@ class Orders(RecomputedTable):
         "timestamp_id": ("dm_timestamps", ("order_ts",)),
     }
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("orders_versions").selectExpr("object_id AS order_key")
+    def build(self, policy, versions, users, restaurants):
+        headers = dimensions.order_headers(versions.select(*_ENVELOPE, *ORDER_HEADER), policy)
+        return dimensions.orders(headers, users, restaurants)
+
+    def rebuild(self, inputs, stored, work):
+        touched = [inputs.added("orders_versions").selectExpr("object_id AS order_key")]
         if inputs.changed("dm_users"):
-            yield stored.pending().join(inputs.added("dm_users"), "user_key", "left_semi")
+            touched.append(matching(stored.pending(), inputs.added("dm_users"), "user_key"))
         if inputs.changed("dm_restaurants"):
-            yield _in_another_version(stored, inputs.added("dm_restaurants"), "restaurant", narrow)
-
-    def build(self, inputs, scope, narrow):
-        versions = inputs["orders_versions"].within(scope, "object_id").rows()
-        return dimensions.orders(
-            dimensions.order_headers(versions.selectExpr(*_ENVELOPE, *ORDER_HEADER), inputs.policy),
-            narrow.to(versions.selectExpr("user_key"), inputs["dm_users"], "user_key").rows(),
-            narrow.to(versions.selectExpr("restaurant_key"), inputs["dm_restaurants"], "restaurant_key").rows(),
-        )
+            touched.append(_in_another_version(stored, inputs.changes("dm_restaurants"), "restaurant_key", work))
+        scope = work.scope(touched, "order_key")
+        if not scope.size:
+            return None
+        history = inputs["orders_versions"]
+        scope = history.locate(scope, "object_id")
+        versions = work.hold(history.within(scope, "object_id").rows().select(*_ENVELOPE, *ORDER_HEADER))
+        users = matching(inputs["dm_users"].rows(), versions, "user_key")
+        restaurants = matching(inputs["dm_restaurants"].rows(), versions, "restaurant_key")
+        return stored.within(scope, "order_key"), self.build(inputs.policy, versions, users, restaurants)
 
 
 class Deliveries(RecomputedTable):
@@ -221,18 +243,22 @@ class Deliveries(RecomputedTable):
     key = ("delivery_key",)
     columns = ("courier_key", *_ADDRESS, "delivery_date")
     references = {"courier_id": ("dm_couriers", ("courier_key",)), "address_id": ("dm_addresses", _ADDRESS)}
+    _fields = (*_ENVELOPE, "courier_key", "address", "delivery_ts")
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
-        if inputs.changed("dm_couriers"):
-            yield stored.pending().join(inputs.added("dm_couriers"), "courier_key", "left_semi")
-            yield narrow.matching(inputs.vanished("dm_couriers", "courier_key"), stored)
+    def build(self, policy, versions, couriers):
+        return dimensions.deliveries(current(versions.select(*self._fields)), couriers)
 
-    def build(self, inputs, scope, narrow):
-        versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
-        documents = current(versions.selectExpr(*_ENVELOPE, "courier_key", "address", "delivery_ts"))
-        couriers = narrow.to(versions.selectExpr("courier_key"), inputs["dm_couriers"], "courier_key")
-        return dimensions.deliveries(documents, couriers.rows())
+    def rebuild(self, inputs, stored, work):
+        touched = [inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")]
+        touched += _gaining_or_losing(stored, inputs, "dm_couriers", "courier_key", work)
+        scope = work.scope(touched, "delivery_key")
+        if not scope.size:
+            return None
+        history = inputs["deliveries_versions"]
+        scope = history.locate(scope, "object_id")
+        versions = work.hold(history.within(scope, "object_id").rows().select(*self._fields))
+        couriers = matching(inputs["dm_couriers"].rows(), versions, "courier_key")
+        return stored.within(scope, "delivery_key"), self.build(inputs.policy, versions, couriers)
 
 
 class OrderDeliveries(RecomputedTable):
@@ -241,24 +267,31 @@ class OrderDeliveries(RecomputedTable):
     key = ("delivery_key",)
     columns = ("order_key", "courier_key", "delivery_date", "rate", "order_total_sum", "tip_sum")
     references = {"delivery_id": ("dm_deliveries", ("delivery_key",)), "order_id": ("dm_orders", ("order_key",))}
+    _fields = (*_ENVELOPE, "order_key", "rate", "order_sum", "tip_sum")
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
-        yield inputs.changes("dm_deliveries")
-        if inputs.changed("dm_orders"):
-            yield stored.pending().join(inputs.added("dm_orders"), "order_key", "left_semi")
-            yield narrow.matching(inputs.vanished("dm_orders", "order_key"), stored)
-
-    def build(self, inputs, scope, narrow):
-        versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
-        versions = versions.selectExpr(*_ENVELOPE, "order_key", "rate", "order_sum", "tip_sum")
-        measures = facts.delivery_measures(versions, inputs.policy)
-        deliveries = inputs["dm_deliveries"].within(scope, "delivery_key").rows()
-        orders = narrow.to(versions.selectExpr("order_key"), inputs["dm_orders"], "order_key").rows()
+    def build(self, policy, versions, deliveries, orders):
+        measures = facts.delivery_measures(versions.select(*self._fields), policy)
         return facts.order_deliveries(
             deliveries.join(measures.selectExpr("*", "object_id AS delivery_key"), "delivery_key"), orders
         )
 
+    def rebuild(self, inputs, stored, work):
+        touched = [
+            inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key", "delivery_ts AS delivery_date"),
+            inputs.changes("dm_deliveries"),
+            *_gaining_or_losing(stored, inputs, "dm_orders", "order_key", work),
+        ]
+        scope = work.scope(touched, "delivery_key", f"{period_of('delivery_date')} AS period")
+        if not scope.size:
+            return None
+        # The first sum that was sent may be in a version of any month.
+        wanted = scope.in_any_period() if inputs.policy.ignore_sum_corrections else scope
+        versions = inputs["deliveries_versions"].within(wanted, "object_id").rows().select(*self._fields)
+        versions = work.enter_context(cached(versions))
+        deliveries = inputs["dm_deliveries"].within(scope, "delivery_key").rows()
+        orders = inputs["dm_orders"].within(work.scope([versions], "order_key"), "order_key").rows()
+        return stored.within(scope, "delivery_key"), self.build(inputs.policy, versions, deliveries, orders)
+
 
 class ProductSales(RecomputedTable):
     name = "fct_product_sales"
@@ -281,31 +314,63 @@ class ProductSales(RecomputedTable):
         "order_id": ("dm_orders", ("order_key",)),
     }
     source = ("order_key AS object_id",)
-
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("orders_versions").selectExpr("object_id AS order_key")
-        yield inputs.added("events_versions")
-        yield inputs.changes("dm_orders")
+    _fields = ("object_id", *VERSION_ORDER, "items")
+
+    def build(self, policy, versions, events, orders, products):
+        items = current(versions.select(*self._fields)).selectExpr("object_id AS order_key", "items")
+        return facts.product_sales(orders.join(items, "order_key"), current_bonus_events(events), products)
+
+    def rebuild(self, inputs, stored, work):
+        touched = [
+            inputs.added("orders_versions").selectExpr("object_id AS order_key", "order_ts"),
+            inputs.changes("dm_orders"),
+        ]
+        if inputs.changed("events_versions"):
+            with_bonuses = work.scope([inputs.added("events_versions")], "order_key")
+            touched.append(inputs["dm_orders"].within(with_bonuses, "order_key").rows())
         if inputs.changed("dm_products"):
-            yield _in_another_version(stored, inputs.added("dm_products"), "product", narrow)
-
-    def build(self, inputs, scope, narrow):
-        versions = inputs["orders_versions"].within(scope, "object_id").rows()
-        items = current(versions.selectExpr("object_id", *VERSION_ORDER, "items"))
-        orders = inputs["dm_orders"].within(scope, "order_key").rows()
-        return facts.product_sales(
-            orders.join(items.selectExpr("object_id AS order_key", "items"), "order_key"),
-            current_bonus_events(inputs["events_versions"].within(scope, "order_key").rows()),
-            narrow.to(versions.selectExpr("explode(items.product_key)"), inputs["dm_products"], "product_key").rows(),
+            touched.append(_in_another_version(stored, inputs.changes("dm_products"), "product_key", work))
+        scope = work.scope(touched, "order_key", f"{period_of('order_ts')} AS period")
+        if not scope.size:
+            return None
+        versions = work.hold(inputs["orders_versions"].within(scope, "object_id").rows().select(*self._fields))
+        ordered = versions.selectExpr("explode(items.product_key) AS product_key")
+        return stored.within(scope, "order_key"), self.build(
+            inputs.policy,
+            versions,
+            inputs["events_versions"].within(scope.in_any_period(), "order_key").rows(),
+            inputs["dm_orders"].within(scope, "order_key").rows(),
+            matching(inputs["dm_products"].rows(), ordered, "product_key"),
         )
 
 
-def _in_another_version(stored: Snapshot, new_versions: DataFrame, entity: str, narrow: Narrowing) -> DataFrame:
-    """The rows whose order time falls into a newly written version other than the one they name."""
-    key, named = f"{entity}_key", f"{entity}_active_from"
-    spans = new_versions.selectExpr(key, "active_from", "active_to")
-    rows = narrow.to(spans.selectExpr(key), stored, key).all_rows().selectExpr("order_key", "order_ts", key, named)
-    return point_in_time(rows, spans, key, "order_ts", "inner").where(f"NOT {named} <=> active_from")
+def _gaining_or_losing(stored: Snapshot, inputs: Inputs, parent: str, key: str, work: Increment) -> list[DataFrame]:
+    """The rows whose parent has come, which were pending, and those whose parent has gone, which is rare."""
+    if not inputs.changed(parent):
+        return []
+    gained = matching(stored.pending(), inputs.added(parent), key)
+    gone = work.scope([inputs.vanished(parent, key)], key)
+    return [gained, stored.within(gone, key).rows()] if gone.size else [gained]
+
+
+def _in_another_version(stored: Snapshot, changes: DataFrame, key: str, work: Increment) -> DataFrame:
+    """At least the rows whose order time lies in a version that has appeared or disappeared.
+
+    A version whose end merely moved is next to such a one. No loaded row can name a key that had no
+    version at all, so only the months from the earliest other change on are searched for loaded rows.
+    """
+    versions = summarize(changes, [key, "active_from"], net="sum(change)", active_to="max(active_to)")
+    spans = summarize(
+        versions.where("net != 0"),
+        [f"{key} AS changed_key"],
+        span_start="min(active_from)",
+        span_end="max(active_to)",
+        loaded_from=f"min(active_from) FILTER (WHERE net < 0 OR active_from > {time_literal(HISTORY_START)})",
+    )
+    (start,) = work.enter_context(cached(spans)).selectExpr("min(loaded_from)").first()
+    rows = stored.where(f"period >= {month_of(time_literal(start or HISTORY_END))} OR outcome != '{LOADED}'").all_rows()
+    in_span = f"{key} = changed_key AND order_ts >= span_start AND order_ts < span_end"
+    return rows.join(spans, F.expr(in_span), "left_semi")
 
 
 # In an order in which each table follows those it needs.

@@ -1,13 +1,17 @@
-"""What is new to a job since its cursor: landed rows, or changes to the tables it follows."""
+"""What is new to a job since its cursor: landed rows or files, or changes to the tables it follows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.times import time_literal
 from tiffin.operators.grouping import summarize
+from tiffin.operators.merge import unseen
 from tiffin.plans.warehouse import Warehouse
+from tiffin.sources.landed_files import LandedFiles, list_files
 from tiffin.storage.table import Snapshot
 
 
@@ -34,6 +38,45 @@ def landing_mark(rows: DataFrame, cursor: Mapping[str, str]) -> dict[str, object
     return {"last_load_id": load_id, "last_loaded_at": loaded_at}
 
 
+class Arrivals(NamedTuple):
+    """Rows that a job has not read yet, and what to call once it has stored them."""
+
+    rows: DataFrame
+    mark_as_read: Callable[[], None]
+
+
+def arrivals(
+    warehouse: Warehouse,
+    workflow: str,
+    source: DataFrame | str,
+    read_files: Callable[[LandedFiles], DataFrame],
+    everything: bool = False,
+) -> Arrivals | None:
+    """What is new to a workflow in a landed table or a folder of files; ``None`` if there is nothing to do.
+
+    A file's time does not tell whether it was read, so each file's path, length and time are logged.
+    """
+    cursor = warehouse.cursors.read(workflow)
+    if isinstance(source, DataFrame):
+        rows = source if everything else landed_since(source, cursor)
+        mark = landing_mark(rows, cursor)
+        return Arrivals(rows, partial(warehouse.cursors.store, workflow, mark)) if mark or not cursor else None
+
+    log, listed = warehouse.table(f"{workflow}_files"), list_files(warehouse.spark, source)
+    unread = unseen(log.read() if log.snapshot().version else None, listed, listed.columns)
+    # Spark's own listing already holds every path on the driver.
+    paths = [row.path for row in (listed if everything else unread).toLocalIterator()]
+    if not paths:
+        return None
+    rows = read_files(LandedFiles(warehouse.spark, source, paths, int(cursor.get("last_load_id", 0))))
+
+    def mark_as_read() -> None:
+        warehouse.cursors.store(workflow, landing_mark(rows, cursor))
+        log.append(unread)
+
+    return Arrivals(rows, mark_as_read)
+
+
 class Inputs:
     """Fixed versions of the tables that a job follows. Its cursor holds the versions it last saw."""
 

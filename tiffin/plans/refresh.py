@@ -1,7 +1,8 @@
 """One run from the feeds to the marts."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from tiffin.errors import JobsFailed
 from tiffin.plans.intake import LandedSource, take_in_landed, take_in_staged
 from tiffin.plans.mart_layer import MARTS, refresh_marts
-from tiffin.plans.model_layer import refresh_model
+from tiffin.plans.model_layer import Intake, refresh_model
 from tiffin.plans.model_tables import MODEL_TABLES
 from tiffin.plans.staging import stage_delivery_system, stage_order_system
 from tiffin.plans.warehouse import Warehouse
@@ -30,13 +31,13 @@ def refresh_warehouse(
 
     ``landed`` gives a feed's landed rows; whatever the staging jobs have pulled is taken in as well.
     A feed that cannot be read keeps its table and cursor. The run goes on with the others and raises
-    ``JobsFailed`` at its end; a strict run releases nothing. A stopped run is resumed by running again.
+    ``JobsFailed`` at its end; a strict run publishes nothing. A stopped run is resumed by running again.
     """
     outages: dict[str, Exception] = {}
 
-    def intake(feed: str) -> None:
+    def intake(draft: Warehouse, feed: str) -> None:
         try:
-            _take_in_feed(warehouse, landed, feed)
+            take_in_feed(draft, landed, feed)
         except Exception as failure:
             if warehouse.strict:
                 raise
@@ -64,16 +65,20 @@ def refresh_from_pulls(
 
 def take_in(warehouse: Warehouse, landed: LandedSource | None, feeds: Iterable[str]) -> None:
     """Take in the new landed and staged rows of several feeds side by side."""
-    run_together(warehouse.spark, {feed: partial(_take_in_feed, warehouse, landed, feed) for feed in feeds})
+    run_together(warehouse.spark, {feed: partial(take_in_feed, warehouse, landed, feed) for feed in feeds})
 
 
 def refresh_tables(
-    warehouse: Warehouse, tables: list[str], check_keys: bool = False, intake: Callable[[str], None] | None = None
+    warehouse: Warehouse, tables: list[str], check_keys: bool = False, intake: Intake | None = None
 ) -> None:
-    """Bring the named model tables and marts up to date. See ``refresh_model`` for the options."""
-    refresh_model(warehouse, model_tables_for(tables), check_keys, intake)
-    if marts := [name for name in tables if name in MARTS]:
-        refresh_marts(warehouse, marts)
+    """Bring the named model tables and marts up to date. See ``refresh_model`` for the options.
+
+    In strict mode the model waits for the marts, so that a refused mart leaves everything as it was.
+    """
+    with warehouse.all_or_nothing() if warehouse.strict else nullcontext(warehouse) as run:
+        refresh_model(run, model_tables_for(tables), check_keys, intake)
+        if marts := [name for name in tables if name in MARTS]:
+            refresh_marts(run, marts)
 
 
 def model_tables_for(tables: Iterable[str]) -> set[str]:
@@ -83,7 +88,8 @@ def model_tables_for(tables: Iterable[str]) -> set[str]:
     return {name for table in tables for name in (MARTS[table].inputs if table in MARTS else [table])}
 
 
-def _take_in_feed(warehouse: Warehouse, landed: LandedSource | None, feed: str) -> None:
+def take_in_feed(warehouse: Warehouse, landed: LandedSource | None, feed: str) -> None:
+    """Take in a feed's new landed rows, and what the staging jobs have stored of it."""
     if landed:
         take_in_landed(warehouse, feed, landed(feed))
     take_in_staged(warehouse, feed)

@@ -1,13 +1,17 @@
 """Where a warehouse's tables and cursors live, and the options it is loaded with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.times import month_of
 from tiffin.model.marts import LEDGER_MONTH, SETTLEMENT_MONTH
-from tiffin.model.policy import STANDARD, Policy
+from tiffin.model.policy import FIRST_YEAR, LAST_YEAR, STANDARD, Policy
 from tiffin.operators.constraints import require_clean
 from tiffin.session import apply_required_settings
 from tiffin.storage.cursors import Cursors
+from tiffin.storage.drafts import HeldCursors, HeldJournal, Steps
 from tiffin.storage.files import Folder
 from tiffin.storage.table import Snapshot, Table
 
@@ -17,12 +21,26 @@ MODEL_RELEASE = "model_release"
 MODEL_POLICY = "model_policy"
 
 _MARTS = ("dm_settlement_report", "dm_courier_ledger")
+
+
+def period_of(moment: str) -> str:
+    """SQL for the partition of a moment: its month, or null outside the years that the warehouse accepts."""
+    return f"if(year({moment}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}, {month_of(moment)}, NULL)"
+
+
+# A document's current version and all that is derived from it share a period.
 _PERIODS = {
-    "dm_orders": month_of("order_ts"),
-    "fct_product_sales": month_of("order_ts"),
-    "fct_order_deliveries": month_of("delivery_date"),
-    "dm_settlement_report": SETTLEMENT_MONTH,
-    "dm_courier_ledger": LEDGER_MONTH,
+    "orders_versions": period_of("order_ts"),
+    "dm_timestamps": period_of("ts"),
+    "dm_orders": period_of("order_ts"),
+    "fct_product_sales": period_of("order_ts"),
+    "deliveries_versions": period_of("delivery_ts"),
+    "dm_deliveries": period_of("delivery_date"),
+    "fct_order_deliveries": period_of("delivery_date"),
+    "restaurants_versions": period_of("update_ts"),
+    "events_versions": period_of("update_ts"),
+    "dm_settlement_report": period_of(SETTLEMENT_MONTH),
+    "dm_courier_ledger": period_of(LEDGER_MONTH),
 }
 
 
@@ -41,9 +59,9 @@ class Warehouse:
         self.cursors = Cursors(spark, f"{root}/cursors")
 
     def table(self, name: str) -> Table:
-        """A table by name. Those that marts read or fill by period are partitioned by month."""
+        """A table by name. Those that grow with every order are partitioned by month."""
         layer = "cdm" if name in _MARTS else "dds" if name.startswith(("dm_", "fct_")) else "stg"
-        return Table(self.spark, f"{self.root}/{layer}/{name}", _PERIODS.get(name))
+        return Table(self.spark, f"{self.root}/{layer}/{name}", _PERIODS.get(name), in_time_order=layer == "stg")
 
     def table_names(self) -> list[str]:
         """The tables that have been written, layer by layer."""
@@ -66,8 +84,45 @@ class Warehouse:
         if self.cursors.read(MODEL_POLICY).get("policy", str(self.policy)) != str(self.policy):
             raise ValueError(f"{self.root} was loaded under another policy; load a new warehouse to change it")
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Warehouse"]:
+        """The warehouse for a run that publishes its versions and cursors only once it has ended well.
+
+        If the run fails, its files are deleted. If publishing is cut short, the next run completes it.
+        """
+        draft = _Draft(self)
+        try:
+            yield draft
+        except Exception:
+            for table in draft.tables.values():
+                table.discard_own_batches()
+            raise
+        for step in draft.steps:
+            step()
+
     def admit(self, screened: DataFrame, what: str) -> DataFrame:
         """Pass screened rows on, unless the warehouse is strict and one of them is bad."""
         if self.strict:
             require_clean(screened, what)
         return screened
+
+
+class _Draft(Warehouse):
+    """A warehouse as one run sees it, with the writes that it has not published yet."""
+
+    def __init__(self, base: Warehouse):
+        super().__init__(base.spark, base.root, base.strict, base.policy)
+        self.steps: Steps = []
+        self.tables: dict[str, Table] = {}
+        self.cursors = HeldCursors(base.cursors, self.steps)
+
+    def table(self, name: str) -> Table:
+        if name not in self.tables:
+            table = super().table(name)
+            table.journal = HeldJournal(table.journal, self.steps)
+            self.tables.setdefault(name, table)
+        return self.tables[name]
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[Warehouse]:
+        yield self

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tiffin.model import dimensions, facts
 from tiffin.operators.constraints import OUTCOME, accepted, first_true
 from tiffin.operators.grouping import latest, union_all
+from tiffin.operators.joins import key_scope
 from tiffin.plans.views import Model
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import FIELDS, ORDER_HEADER
@@ -31,13 +32,15 @@ def account_for_unloaded(warehouse: Warehouse, feeds: Feeds, model: Model) -> Da
     deliveries = _screen_deliveries(feeds, model, accepted(orders).selectExpr("object_id AS order_key"))
     unloaded = materialize(union_all([orders, deliveries]).where("rule IS NOT NULL"), "unloaded")
 
-    # The texts are fetched last, so that those of loaded documents are never shuffled.
+    # The texts are fetched last, and those of loaded documents are not shuffled while the scope is broadcast.
     texts = union_all(
         feeds.table(DOCUMENT_TABLES[feed]).selectExpr(f"'{feed}' AS feed", "load_id", "object_value")
         for feed in ("orders", "deliveries")
     )
     table = warehouse.table(UNLOADED_DOCUMENTS)
-    stored = table.replace(table.snapshot(), texts.join(unloaded, ["feed", "load_id"]).distinct())
+    with key_scope(unloaded.select("load_id", "feed")) as scope:
+        with_texts = scope.select(texts, "load_id", "feed").join(unloaded, ["feed", "load_id"])
+        stored = table.replace(table.snapshot(), with_texts.distinct())
     return stored.all_rows().selectExpr("feed", "object_id", "rule AS reason", f"{OUTCOME} AS outcome")
 
 

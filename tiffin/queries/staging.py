@@ -1,7 +1,5 @@
 """From the sources' raw forms into staging."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.numbers import cents
@@ -70,14 +68,15 @@ def source_documents_incremental(spark: SparkSession, folder: str) -> DataFrame:
         f"feed = '{feed}' AND update_ts >= {time_literal(found.get('last_update_ts', START_TIME))}"
         for feed, found in zip(ORDER_FEEDS, settings.values())
     )
-    return accepted(export_envelopes(feeds.table("order_exports"))).where(due).select("feed", *_STAGED_DOCUMENT)
+    lines = feeds.table("order_exports").distinct()
+    return accepted(export_envelopes(lines)).where(due).select("feed", *_STAGED_DOCUMENT)
 
 
 def wrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Every document on the delivery service's pages with its key and time, and whether that is only the load's."""
     pages = Feeds(spark, folder).table("delivery_pages")
     return union_all(
-        accepted(page_envelopes(pages, feed)).selectExpr(
+        accepted(page_envelopes(pages.distinct(), feed)).selectExpr(
             f"'{feed}' AS feed", *_STAGED_DOCUMENT, "position", "source_ts IS NULL AS timed_by_load"
         )
         for feed in DELIVERY_FEEDS
@@ -128,19 +127,14 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_until_caught_up(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all orders in runs of 30 days; one row per run."""
-    runs = [
-        run.staged.rows().selectExpr(
-            f"{run.number}",
-            time_literal(run.cursor_before),
-            time_literal(run.cursor_after),
-            f"{run.rows_read}L",
-            "count(*)",
-        )
-        for run in backfill(new_warehouse(spark), "current_orders", Feeds(spark, folder).table("order_docs"))
-    ]
+    runs, version, staged = [], 0, 0
+    for run in backfill(new_warehouse(spark), "current_orders", Feeds(spark, folder).table("order_docs")):
+        staged += run.staged.changes_since(version).selectExpr("coalesce(sum(change), 0)").first()[0]
+        version = run.staged.version
+        runs.append((run.number, run.cursor_before, run.cursor_after, run.rows_read, staged))
     columns = """run_number int, cursor_before timestamp_ntz, cursor_after timestamp_ntz,
         rows_read bigint, staged_orders bigint"""
-    return reduce(DataFrame.union, runs, spark.createDataFrame([], columns).limit(0))
+    return spark.createDataFrame(runs, columns)
 
 
 def _staged(warehouse: Warehouse, *feeds: str) -> DataFrame:

@@ -27,9 +27,14 @@ class Cursors:
         journal = self._journal(workflow)
         number = journal.last_number()
         before = journal.read(number)
-        after = before | {name: str(value) for name, value in settings.items() if value is not None}
+        after = before | as_text(settings)
         if after != before:
             journal.write(number + 1, after)
 
     def _journal(self, workflow: str) -> Journal:
         return Journal(self.spark, f"{self.path}/{workflow}")
+
+
+def as_text(settings: Mapping[str, object]) -> dict[str, str]:
+    """Settings as they are stored."""
+    return {name: str(value) for name, value in settings.items() if value is not None}

@@ -29,6 +29,9 @@ class Folder:
         """The bytes in a file, or in everything under a subfolder."""
         return self._files.getContentSummary(self._make_path(self._root, name)).getLength()
 
+    def delete(self, name: str) -> None:
+        self._files.delete(self._make_path(self._root, name), True)
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._root, name))
         try:

@@ -10,7 +10,7 @@ Each write adds one folder that holds only the rows it adds and removes::
 
 A batch counts only once a version file names it. So readers never see half a write, a stopped job
 leaves the table as it was, a run writes in proportion to what changed, and the next layer can ask
-for exactly those changes. No file is ever overwritten or deleted. A table has one writer at a time.
+for exactly those changes. No published file is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,15 +23,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiffin.errors import DataQualityError
 from tiffin.operators.constraints import LOADED, OUTCOME, PENDING, QUARANTINED, accepted, with_rejected
 from tiffin.operators.grouping import struct_of
 from tiffin.operators.joins import KeyScope, key_scope
-from tiffin.operators.merge import unseen
+from tiffin.operators.merge import unseen, with_text, without_text
 from tiffin.storage.files import Folder, Journal
-from tiffin.storage.narrowing import Narrowing
+from tiffin.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
+# A write that brings a table to this many batches also folds the recent ones together.
+FOLD_AT_BATCHES = 32
+
 REMOVED = "removed"
 _PRESENT = (LOADED, PENDING, QUARANTINED)
 # A stored row is known by the version that wrote it and its number in that write.
@@ -53,11 +57,6 @@ class Snapshot:
     batches: Batches
     filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
-    @property
-    def size(self) -> int:
-        """The bytes in the whole table's files."""
-        return sum(sum(held.values()) for held in self.batches.values())
-
     def rows(self) -> DataFrame:
         """The table proper: the rows that broke no rule."""
         return self._present([LOADED]).drop("rule", *_ROW_ID)
@@ -78,11 +77,19 @@ class Snapshot:
         """The part of the table that meets a condition on its columns or on ``period``."""
         return dataclasses.replace(self, filters=(*self.filters, lambda rows: rows.where(condition)))
 
-    def within(self, scope: KeyScope | None, *keys: str) -> Snapshot:
-        """The part of the table whose key is in scope; without a scope, all of it."""
-        if scope is None:
-            return self
-        return dataclasses.replace(self, filters=(*self.filters, lambda rows: scope.select(rows, *keys)))
+    def within(self, scope: KeyScope, *keys: str) -> Snapshot:
+        """The part of the table whose key and period are in scope."""
+        filters = self.where(scope.periods).filters
+        return dataclasses.replace(self, filters=(*filters, lambda rows: scope.select(rows, *keys)))
+
+    def locate(self, scope: KeyScope, *keys: str) -> KeyScope:
+        """The scope, limited to the periods that hold any of its keys. Only the key columns are read."""
+        return scope.in_periods_of(self.within(scope, *keys)._scan(self.batches, [LOADED]))
+
+    def written_after(self, version: int) -> Snapshot:
+        """The part of the table that lies in batches newer than ``version``."""
+        newer = {name: held for name, held in self.batches.items() if _version_of(name) > version}
+        return dataclasses.replace(self, batches=newer)
 
     def added_since(self, version: int, outcomes: Sequence[str] = (LOADED,)) -> DataFrame:
         """The rows written after ``version``, including any that were taken back again."""
@@ -127,14 +134,17 @@ class Table:
     """A table in a folder of its own. ``period`` is a date expression to partition its rows by.
 
     Rows may carry a ``rule`` column, which sorts them into loaded, pending and quarantined ones.
-    All three are written in one pass and published together.
+    All three are written in one pass and published together. They are shuffled by period first, so
+    that few files are written, unless they are known to arrive ``in_time_order``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None, in_time_order: bool = False):
         self.spark = spark
         self.path = path
         self.period = period
+        self.in_time_order = in_time_order
         self.journal = Journal(spark, f"{path}/_versions")
+        self._own_batches: list[str] = []
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as of ``version``, by default the newest."""
@@ -156,13 +166,13 @@ class Table:
         return self._commit(stored, rows.schema, _as_new(rows), verify)
 
     def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
-        """Add the rows whose key is not stored yet, under any outcome, and never change a stored one."""
+        """Add the rows whose key is not stored in their period yet, under any outcome. No stored row changes."""
         stored = self.snapshot()
         if stored.schema is None:
             return self.append(rows)
-        with Narrowing() as narrow:
-            known = narrow.to(rows.selectExpr(keys[0]), stored, keys[0]).all_rows()
-            return self.append(unseen(known, rows, keys))
+        period = [f"{self.period} AS period"] if self.period else []
+        with cached(rows), key_scope(rows.selectExpr(keys[0], *period)) as scope:
+            return self.append(unseen(stored.within(scope, keys[0]).all_rows(), rows, keys)) if scope.size else stored
 
     def replace(self, outdated: Snapshot, rows: DataFrame, verify: Verifier | None = None) -> Snapshot:
         """Put ``rows`` in the place of a snapshot of this table, or of the part it was narrowed to.
@@ -174,56 +184,62 @@ class Table:
         if outdated.schema is None:
             return self._commit(outdated, rows.schema, _as_new(rows), verify)
         _require_same_columns(outdated, rows.schema)
-        content = f"{struct_of(outdated.schema.names)} AS _content"
-        difference = (
-            outdated._present(_PRESENT)
-            .selectExpr(content, *_ROW_ID)
-            .join(rows.selectExpr(content, "true AS _wanted"), "_content", "full")
-            .where("_wanted IS NULL OR _row IS NULL")
-            .selectExpr("_content.*", *_ROW_ID)
-        )
-        return self._commit(outdated, outdated.schema, difference, verify)
+        return self._commit(outdated, outdated.schema, _difference(outdated._present(_PRESENT), rows), verify)
 
     def merge(
         self,
         batch: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        text: str | None = None,
     ) -> Snapshot:
-        """Replace the stored rows of the batch's keys with ``combine(those rows, batch)``.
+        """Replace the stored rows of the batch's keys, which are read once, with ``combine(those rows, batch)``.
 
-        Batch rows that break a rule are not combined; they join the rows set aside, once each.
+        Batch rows that break a rule are not combined; they join the rows set aside, once each. If ``text``
+        names a wide column, ``combine`` and the comparison see only its ``text_digest``.
         """
-        batch = _with_rule(batch)
-        stored = self.snapshot()
+        batch, stored = _with_rule(batch), self.snapshot()
+        lean = without_text(batch, text)
         if stored.schema is None:
-            return self.replace(stored, with_rejected(combine(None, accepted(batch)), batch))
+            rows = with_rejected(combine(None, accepted(lean)), lean)
+            return self.replace(stored, with_text(rows, text, [batch]))
         with key_scope(batch.select(*keys)) as scope:
             if not scope.size:
                 return stored
-            touched = stored.within(scope, *keys)
-            offered = batch.unionByName(touched.all_rows().select(*batch.columns))
-            return self.replace(touched, with_rejected(combine(touched.rows(), accepted(batch)), offered))
+            with cached(stored.within(scope, *keys)._present(_PRESENT)) as touched:
+                held = without_text(touched, text)
+                offered = lean.unionByName(held.select(*lean.columns))
+                rows = with_rejected(combine(accepted(held).drop(*_ROW_ID), accepted(lean)), offered)
+                changes = with_text(_difference(held, rows), text, [batch, touched])
+                _require_same_columns(stored, changes.drop(*_ROW_ID).schema)
+                return self._commit(stored, stored.schema, changes)
 
     def compact(self) -> Snapshot:
-        """Fold the table's batches together, so that reads no longer go through many small ones.
+        """Fold the table's recent batches together, so that reads no longer go through many small ones.
 
-        The oldest batch is left alone while it is larger than all the others, so the work is in
-        proportion to what was written since, and not to the table.
+        Old batches are left alone while each is larger than all later ones together. So an old row
+        is rewritten only when its batch doubles, and the work follows what was written.
         """
         stored = self.snapshot()
         if len(stored.batches) < 2:
             return stored
-        (oldest, held), *later = stored.batches.items()
-        recent = dataclasses.replace(stored, batches=dict(later))
-        if 2 * recent.size < stored.size:
-            of_oldest = f"_version = {oldest.partition('-')[0]}"
-            removals = recent._scan(recent.batches, [REMOVED]).where(of_oldest).drop(*_FOLDERS)
-            kept, rows = {oldest: held}, _as_new(recent.all_rows()).unionByName(removals)
-        else:
-            kept, rows = {}, _as_new(stored.all_rows())
-        folded = self._write(rows, stored.version + 1)
-        return self._publish(stored.version + 1, stored.schema, {**kept, **folded}, changes={})
+        names, sizes = list(stored.batches), [sum(held.values()) for held in stored.batches.values()]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        start = min(start, max(len(sizes) - 2, 1))
+        settled = _version_of(names[start]) - 1
+        recent = stored.written_after(settled)
+        removals = recent._scan(recent.batches, [REMOVED]).where(f"_version <= {settled}").drop(*_FOLDERS)
+        folded = self._write(_as_new(recent.all_rows()).unionByName(removals), stored.version + 1)
+        kept = {name: stored.batches[name] for name in names[:start]}
+        return self._publish(stored.version + 1, stored.schema, kept | folded, changes={})
+
+    def discard_own_batches(self) -> None:
+        """Delete what this very object has written. Only for a run whose versions were held back for good."""
+        while self._own_batches:
+            self._discard_last_batch()
+
+    def _discard_last_batch(self) -> None:
+        Folder(self.spark, self.path).delete(f"batch={self._own_batches.pop()}")
 
     def _commit(
         self, base: Snapshot, schema: StructType, changes: DataFrame, verify: Verifier | None = None
@@ -232,19 +248,25 @@ class Table:
         if base.schema is not None and not batch:
             return dataclasses.replace(base, filters=())
         batches = {**base.batches, **batch}
-        if verify:
-            verify(dataclasses.replace(base, schema=schema, batches=batches).rows())
-        return self._publish(base.version + 1, schema, batches, changes=batch)
+        try:
+            if verify and batch:
+                verify(dataclasses.replace(base, schema=schema, batches=batches).rows())
+        except DataQualityError:
+            self._discard_last_batch()
+            raise
+        published = self._publish(base.version + 1, schema, batches, changes=batch)
+        return self.compact() if len(batches) >= FOLD_AT_BATCHES else published
 
     def _write(self, changes: DataFrame, version: int) -> Batches:
-        """Write an unpublished batch. Rows that come with a row id are removals."""
+        """Write an unpublished batch, unless it is empty. Rows that come with a row id are removals."""
         name = f"{version}-{uuid.uuid4().hex}"
         rows = changes.selectExpr("*", f"if(_row IS NULL, {OUTCOME}, '{REMOVED}') AS outcome")
         folders = ["outcome"]
         if self.period:
             folders.append("period")
-            rows = rows.selectExpr("*", f"if(rule IS NULL, {self.period}, NULL) AS period")
-            rows = rows.hint("rebalance", "period")
+            rows = rows.selectExpr("*", f"{self.period} AS period")
+            rows = rows if self.in_time_order else rows.hint("rebalance", "period")
+        self._own_batches.append(name)
         rows.selectExpr(
             "* EXCEPT (_version, _row)",
             f"coalesce(_version, {version}) AS _version",
@@ -252,14 +274,32 @@ class Table:
         ).write.partitionBy(*folders).parquet(f"{self.path}/batch={name}")
         written = Folder(self.spark, f"{self.path}/batch={name}")
         outcomes = [outcome for outcome in (*_PRESENT, REMOVED) if written.has(f"outcome={outcome}")]
-        return {name: {outcome: written.size_of(f"outcome={outcome}") for outcome in outcomes}} if outcomes else {}
+        if not outcomes:
+            self._discard_last_batch()
+            return {}
+        return {name: {outcome: written.size_of(f"outcome={outcome}") for outcome in outcomes}}
 
     def _publish(self, version: int, schema: StructType, batches: Batches, changes: Batches) -> Snapshot:
         self.journal.write(version, {"schema": schema.jsonValue(), "batches": batches, "changes": changes})
-        log.info("published version %d of %s; bytes by outcome: %s", version, self.path, list(changes.values()))
+        log.info("wrote version %d of %s; bytes by outcome: %s", version, self.path, list(changes.values()))
         return Snapshot(self, version, schema, batches)
 
 
+def _version_of(batch: str) -> int:
+    return int(batch.partition("-")[0])
+
+
+def _difference(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows that are not held, and with their row ids the held rows that are not wanted."""
+    content = f"{struct_of(held.drop(*_ROW_ID).columns)} AS _content"
+    return (
+        held.selectExpr(content, *_ROW_ID)
+        .join(wanted.selectExpr(content, "true AS _wanted"), "_content", "full")
+        .where("_wanted IS NULL OR _row IS NULL")
+        .selectExpr("_content.*", *_ROW_ID)
+    )
+
+
 def _with_rule(rows: DataFrame) -> DataFrame:
     return rows if "rule" in rows.columns else rows.selectExpr("*", "cast(NULL AS string) AS rule")
 

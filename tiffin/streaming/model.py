@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.operators.constraints import screen
 from tiffin.operators.grouping import union_all
 from tiffin.operators.joins import lookup
-from tiffin.plans.intake import LandedSource, take_in_landed, take_in_micro_batch
+from tiffin.plans.intake import LandedSource, take_in_micro_batch
 from tiffin.plans.model_layer import load_table
 from tiffin.plans.model_tables import RecomputedTable
-from tiffin.plans.refresh import refresh_tables
+from tiffin.plans.refresh import refresh_tables, take_in_feed
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
 from tiffin.sources.documents import VERSION_ORDER, current
@@ -29,16 +29,8 @@ class DeliveryMatches(RecomputedTable):
     columns = ("order_key", "order_status", "restaurant_key", "order_ts")
     source = ("delivery_key AS object_id",)
 
-    def touched(self, inputs, stored, narrow):
-        yield inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
-        orders = inputs.added("orders_versions").selectExpr("object_id AS order_key")
-        yield stored.pending().join(orders, "order_key", "left_semi")
-        yield narrow.matching(orders, stored)
-
-    def build(self, inputs, scope, narrow):
-        versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
+    def build(self, policy, versions, named):
         deliveries = current(versions.selectExpr("object_id", *VERSION_ORDER, "order_key"))
-        named = narrow.to(versions.selectExpr("order_key"), inputs["orders_versions"], "object_id").rows()
         orders = current(named.selectExpr("object_id", *VERSION_ORDER, *self.columns[1:]))
         matched = lookup(
             deliveries.where("order_key IS NOT NULL").selectExpr("object_id AS delivery_key", "order_key"),
@@ -47,6 +39,15 @@ class DeliveryMatches(RecomputedTable):
         )
         return screen(matched, {"unknown_order": "order_known IS NULL"})
 
+    def rebuild(self, inputs, stored, work):
+        of_changed_orders = stored.within(work.scope([inputs.added("orders_versions")], "object_id"), "order_key")
+        changed = inputs.added("deliveries_versions").selectExpr("object_id AS delivery_key")
+        scope = work.scope([changed, of_changed_orders.all_rows()], "delivery_key")
+        versions = inputs["deliveries_versions"].within(scope, "object_id").rows()
+        versions = work.hold(versions.select("object_id", *VERSION_ORDER, "order_key"))
+        named = inputs["orders_versions"].within(work.scope([versions], "order_key"), "object_id").rows()
+        return stored.within(scope, "delivery_key"), self.build(inputs.policy, versions, named)
+
 
 def keep_tables_current(
     warehouse: Warehouse,
@@ -58,17 +59,17 @@ def keep_tables_current(
 ) -> StreamingQuery:
     """After each batch of the envelope ``streams``, by feed, bring model tables and marts up to date.
 
-    The feeds that are not streamed are read from ``landed``, each from its cursor on.
+    The feeds that are not streamed are read from ``landed``, each from its cursor on. What the staging
+    jobs have stored meanwhile goes with the batch, and keys are checked before anything is published.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def intake(feed: str) -> None:
+        def intake(draft: Warehouse, feed: str) -> None:
             if feed in streams:
-                _take_in(warehouse, name, batch, batch_id, feed)
-            elif landed:
-                take_in_landed(warehouse, feed, landed(feed))
+                _take_in(draft, name, batch, batch_id, feed)
+            take_in_feed(draft, None if feed in streams else landed, feed)
 
-        refresh_tables(warehouse, list(tables), intake=intake)
+        refresh_tables(warehouse, list(tables), check_keys=True, intake=intake)
 
     return start(warehouse, name, _as_one_stream(streams), process, every)
 

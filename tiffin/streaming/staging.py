@@ -28,7 +28,8 @@ def merge_orders(warehouse: Warehouse, orders: DataFrame, every: str | None = No
 
     def process(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            warehouse.table(CURRENT_ORDERS).merge(warehouse.admit(batch, "feed orders"), ["object_id"], keep_current)
+            warehouse.admit(batch, "feed orders")
+            warehouse.table(CURRENT_ORDERS).merge(batch, ["object_id"], keep_current, text="object_value")
 
     return start(warehouse, CURRENT_ORDERS, documents, process, every)
 
