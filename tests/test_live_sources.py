@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from types import SimpleNamespace
@@ -9,10 +10,12 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from tests.support import Landing, at, bag
+from tests.support import Landing, at, bag, plan_of
+from tiffin.cli import main
 from tiffin.errors import JobsFailed
 from tiffin.plans import pulls, staging
 from tiffin.sources.delivery_api import DeliveryApi
+from tiffin.sources.document_store import DocumentStore
 from tiffin.sources.feeds import SCHEMAS, Feeds
 from tiffin.sources.paged_service import pull_by_offset, pull_by_time
 from tiffin.sources.relational import BonusDatabase
@@ -57,6 +60,78 @@ def test_a_service_with_nothing_new_gives_nothing(spark):
     assert pull_by_time(spark, by_time(DOCUMENTS, 50), at("2040-01-01")).isEmpty()
 
 
+@pytest.mark.parametrize("spread", [1, 90], ids=["by a constant time", "by varying times"])
+def test_a_service_that_goes_by_an_earlier_time_fails_the_pull_and_leaves_the_cursor(warehouse, spread):
+    ordered = [at("2022-03-01") + timedelta(minutes=20 * number) for number in range(300)]
+    listed = [
+        (moment, (f"d{number}", moment + timedelta(minutes=30 + number * 37 % spread), "{}"))
+        for number, moment in enumerate(ordered)
+    ]
+
+    def fetch(start, skip):
+        return [document for moment, document in listed if moment >= start][skip : skip + 50]
+
+    warehouse.cursors.store("deliverysystem_deliveries", {"last_delivery_ts": ordered[0]})
+    with pytest.raises(Exception, match="does not list documents by their time"):
+        pulls.pull_deliveries(warehouse, fetch, NOW)
+    assert staging.time_cursor(warehouse, "deliveries") == ordered[0] and not warehouse.table_names()
+
+
+def test_a_document_that_falls_between_two_slices_fails_the_pull(spark):
+    times = {"a": ("01 00:00", "01 00:00"), "b": ("01 23:50", "02 00:10"), "c": ("02 09:00", "02 09:30")}
+    listed = [(at(f"2022-03-{sent}"), (key, at(f"2022-03-{made}"), "{}")) for key, (sent, made) in times.items()]
+
+    def fetch(start, skip):
+        return [document for moment, document in listed if moment >= start][skip:]
+
+    with pytest.raises(Exception, match="b is not first"):
+        pull_by_time(spark, fetch, at("2022-03-01")).collect()
+
+
+@pytest.mark.parametrize("time", ["TIMESTAMP '{}Z'", "TIMESTAMP_NTZ '{}'"])
+def test_the_document_store_is_asked_only_for_what_is_at_or_after_the_cursor(spark, tmp_path, time):
+    saved = f"{time.format('2023-03-12 02:29:59.5')} + id * INTERVAL 0.5 SECONDS AS update_ts"
+    spark.range(2).selectExpr("string(id) AS _id", saved).write.parquet(str(tmp_path / "users"))
+    lines = DocumentStore(lambda feed: spark.read.parquet(str(tmp_path / feed)), NOW)("users", at("2023-03-12 02:30"))
+    assert bag(lines.select("export_line")) == bag([('{"_id":"1","update_ts":"2023-03-12 02:30:00"}',)])
+    assert "GreaterThanOrEqual(update_ts" in plan_of(lines)
+
+
+def test_the_command_line_adopts_cursors_and_pulls_from_them(spark, warehouse, tmp_path):
+    landing = Landing()
+    landing.bonus("o1", [])
+    cursors = {"deliverysystem_couriers": {"last_offset": "230"}, "ordersystem_users": {"last_update_ts": str(NOW)}}
+    for workflow, settings in cursors.items():
+        landing.row("workflow_state", workflow_key=workflow, workflow_settings=json.dumps(settings))
+    feeds = Feeds(spark, landing.write(tmp_path / "input"))
+    collection = spark.createDataFrame([("old", at("2022-02-01")), ("new", NOW)], "_id string, update_ts timestamp_ntz")
+    (tmp_path / "sources.toml").write_text(
+        """bonus_system = {url = "jdbc:postgresql://bonus.example/bonus"}
+        order_system = {format = "mongodb"}
+        delivery_service = {base_url = "https://delivery.example"}"""
+    )
+
+    def connect(session, settings, now):
+        return replace(
+            pulls.connect(session, settings, now),
+            bonus_system=feeds.bonus_table,
+            order_system=DocumentStore(lambda feed: collection, now),
+            deliveries=by_time(DOCUMENTS[:100], 50),
+            couriers=by_offset(DOCUMENTS, 50),
+        )
+
+    assert main(["adopt-cursors", "--input", feeds.folder, "--warehouse", warehouse.root]) == 0
+    assert main(["pull", "--sources", str(tmp_path / "sources.toml"), "--warehouse", warehouse.root], connect) == 0
+    expected = {
+        "bonussystem_events": 1,
+        "ordersystem_users": 1,
+        "ordersystem_orders": 2,
+        "deliverysystem_couriers": 3,
+        "deliverysystem_deliveries": 99,
+    }
+    assert {name: warehouse.read(name).count() for name in expected} == expected
+
+
 def test_an_offset_cursor_sees_edits_only_on_a_full_refresh(warehouse):
     listed, edited = ([("c1", None, json.dumps({"name": name}))] for name in ("A B", "A C"))
     pulls.pull_couriers(warehouse, by_offset(listed, 50), NOW)

@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and made to repeat a batch."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -127,10 +128,17 @@ def test_a_replay_brings_every_row_in_several_batches(spark, dirty_folder, wareh
     assert len(sizes) == 3 and sum(sizes) == feeds.table("order_docs").count()
 
 
-def test_the_command_line_streams_all_feeds_into_the_marts(folders, warehouse):
+def test_the_command_line_streams_all_feeds_and_staged_rows_into_the_marts(folders, warehouse):
     landing = first_batch()
     for table in list(landing.tables):
         (folders.root / f"{table}.parquet").mkdir()
         pq.write_table(landing.arrow(table), folders.root / f"{table}.parquet" / "1.parquet")
     assert main(["stream", "--input", str(folders.root), "--warehouse", warehouse.root]) == 0
     assert (warehouse.read("dm_settlement_report").count(), warehouse.read("dm_courier_ledger").count()) == (2, 3)
+
+    cancelled = {"_id": "o4", "user": {"id": "u2"}, "restaurant": {"id": "r2"}, "date": "2022-05-11 13:00:00"}
+    landing.row("order_exports", feed="orders", export_line=json.dumps(cancelled | {"final_status": "CANCELLED"}))
+    pq.write_table(landing.arrow("order_exports"), folders.root / "order_exports.parquet")
+    for command in ("stage-orders", "stream"):
+        assert main([command, "--input", str(folders.root), "--warehouse", warehouse.root]) == 0
+    assert warehouse.read("dm_settlement_report").count() == 1

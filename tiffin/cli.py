@@ -2,16 +2,21 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+import tomllib
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tiffin.errors import DataQualityError, JobsFailed
 from tiffin.model.policy import LEGACY, STANDARD
+from tiffin.plans import pulls
 from tiffin.plans.intake import FEEDS
 from tiffin.plans.mart_layer import payouts
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
 from tiffin.plans.schedules import scheduled_jobs
+from tiffin.plans.staging import adopt_cursors
 from tiffin.plans.upkeep import awaited_keys, compact_tables, model_census, set_aside_counts
 from tiffin.plans.views import StoredModel, courier_months, settlements
 from tiffin.plans.warehouse import Warehouse
@@ -45,8 +50,11 @@ MODEL_REPORTS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a source failed or strict mode met a bad row."""
+def main(arguments: Sequence[str] | None = None, connect: Callable[..., pulls.LiveSources] = pulls.connect) -> int:
+    """Run a command. The exit status is 1 if a source failed or strict mode met a bad row.
+
+    ``connect`` makes the clients for ``pull``, for sources that the standard ones cannot reach.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -59,6 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 refresh_warehouse(warehouse, feeds.envelopes, options.tables, check_keys=True)
             case "stream":
                 _stream(warehouse, options.input, options.every)
+            case "pull":
+                now = datetime.now(UTC).replace(tzinfo=None)
+                sources = connect(spark, tomllib.loads(options.sources.read_text()), now)
+                pulls.pull_all(warehouse, sources, now, options.full_refresh)
+            case "adopt-cursors":
+                adopt_cursors(warehouse, feeds.table("workflow_state"))
             case "report":
                 _deliver(_report(warehouse, options.name), options.output)
             case "compact":
@@ -75,6 +89,8 @@ def _stream(warehouse: Warehouse, folder: str, every: str | None) -> None:
     def open_table(name: str) -> DataFrame:
         return watch(warehouse.spark, f"{folder}/{name}.parquet", name)
 
+    # Without a new file there is no micro-batch, so rows that are already staged are loaded first.
+    refresh_warehouse(warehouse, check_keys=True)
     streams = {feed: envelope_stream(feed, open_table) for feed in FEEDS}
     keep_tables_current(warehouse, "landing", streams, ALL_TABLES, every=every).awaitTermination()
 
@@ -114,6 +130,12 @@ def _parser() -> argparse.ArgumentParser:
             loading.add_argument("--every", help="an interval such as '15 minutes'; without it, stop when drained")
         if name in ("stage-bonuses", "stage-orders"):
             loading.add_argument("--full-refresh", action="store_true", help="read again from the starting cursor")
+    pull = command("pull", "stage what is new in the three live source systems")
+    pull.add_argument("--sources", type=Path, required=True, help="a TOML file that says how to reach them")
+    pull.add_argument("--strict", action="store_true", help="fail a source on a bad row and do not quarantine it")
+    pull.add_argument("--full-refresh", action="store_true", help="read again from the starting cursors")
+    adopt = command("adopt-cursors", "take over the staging cursors that an earlier loader left")
+    adopt.add_argument("--input", required=True, help="the folder with the table workflow_state")
     command("marts", "fill both marts from the released model")
     report = command("report", "show the first rows of a report, or write all of it")
     report.add_argument("name", choices=[*WAREHOUSE_REPORTS, *MODEL_REPORTS])

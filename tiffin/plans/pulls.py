@@ -4,11 +4,11 @@ What a service answers is written to shared storage before anything else happens
 fetched once, a lost executor cannot change the batch, and a failed request leaves the cursor alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.times import cut_to_second, epoch_seconds, time_literal
 from tiffin.operators.constraints import screen
@@ -18,8 +18,11 @@ from tiffin.plans import staging
 from tiffin.plans.intake import STAGING_TABLES
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
+from tiffin.sources.delivery_api import DeliveryApi
+from tiffin.sources.document_store import DocumentStore
 from tiffin.sources.exports import ORDER_FEEDS
 from tiffin.sources.paged_service import FetchByOffset, FetchByTime, pull_by_offset, pull_by_time
+from tiffin.sources.relational import BonusDatabase
 from tiffin.sources.workflow_state import START_ID, START_OFFSET, START_TIME
 from tiffin.storage.scratch import materialize
 
@@ -32,8 +35,7 @@ class LiveSources:
 
     Attributes:
         bonus_system: Gives a feed's rows above an id, such as ``BonusDatabase``.
-        order_system: Gives a feed's export lines from a time on, from any document-store connector,
-            in the form of the exports table with the time of the pull as ``loaded_at``.
+        order_system: Gives a feed's export lines from a time on, such as ``DocumentStore``.
         deliveries: Fetches a page of deliveries, such as ``DeliveryApi.deliveries``.
         couriers: Fetches a page of couriers, such as ``DeliveryApi.couriers``.
     """
@@ -44,6 +46,21 @@ class LiveSources:
     couriers: FetchByOffset
 
 
+def connect(spark: SparkSession, settings: Mapping[str, Mapping], now: datetime) -> LiveSources:
+    """The clients that a settings file describes. No connection is opened yet.
+
+    ``bonus_system`` and ``delivery_service`` hold the arguments of ``BonusDatabase`` and ``DeliveryApi``.
+    ``order_system`` holds a connector's ``format`` and ``options``; the option ``collection`` names the feed.
+    """
+    store, service = settings["order_system"], DeliveryApi(**settings["delivery_service"])
+
+    def read_collection(feed: str) -> DataFrame:
+        return spark.read.format(store["format"]).options(**store.get("options", {}), collection=feed).load()
+
+    database = BonusDatabase(spark, loaded_at=now, **settings["bonus_system"])
+    return LiveSources(database, DocumentStore(read_collection, now), service.deliveries, service.couriers)
+
+
 def pull_all(warehouse: Warehouse, sources: LiveSources, now: datetime, full_refresh: bool = False) -> None:
     """Pull all eight feeds side by side. A source that fails stops no other and is raised at the end."""
 

@@ -19,16 +19,21 @@ _SEPARATOR = re.compile(r"\s*[\[,]\s*")
 
 @dataclass(frozen=True)
 class DeliveryApi:
-    """A client whose methods ``deliveries`` and ``couriers`` are fetch functions. An error status raises."""
+    """A client whose methods ``deliveries`` and ``couriers`` are fetch functions. An error status raises.
+
+    ``time_field`` is the service's name for the sort order that follows ``delivery_ts``.
+    """
 
     base_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     page_size: int = PAGE_SIZE
     timeout_seconds: float = 30
+    time_field: str = "date"
     open_url: Callable = urllib.request.urlopen
 
     def deliveries(self, start: datetime, skip: int) -> list[Document]:
-        return self._page("deliveries", {"from": f"{start:%Y-%m-%d %H:%M:%S}", "offset": skip, "sort_field": "date"})
+        request = {"from": f"{start:%Y-%m-%d %H:%M:%S}", "offset": skip, "sort_field": self.time_field}
+        return self._page("deliveries", request)
 
     def couriers(self, offset: int) -> list[Document]:
         return self._page("couriers", {"offset": offset, "sort_field": "_id"})

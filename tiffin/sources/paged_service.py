@@ -9,6 +9,7 @@ page when there is no more, and raises if the request fails.
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import batched, takewhile
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ DOCUMENTS_PER_RUN = 1000
 MAX_TIME_SLICES = 4096
 
 _DOCUMENT_COLUMNS = "object_id string, update_ts timestamp_ntz, object_value string"
+_NOT_BY_TIME = "the service does not list documents by their time"
 _SECOND = timedelta(seconds=1)
 
 
@@ -67,9 +69,28 @@ def pull_by_time(
     ``fetch(start, skip)`` lists documents by time from a whole second. Time is cut into slices, and
     within a slice the start stays fixed while ``skip`` advances, so any number of documents may share
     a second. A busy slice is cut further, into runs by ``skip``.
+
+    Slices, like the cursor, would lose documents if the service sorted or filtered by some other time than
+    the one they carry. So the pull fails if a page is out of order, or a slice does not end at the very
+    document with which the next begins.
     """
-    opening = fetch(since, 0)
+
+    def fetch_in_order(start: datetime, skip: int) -> Sequence[Document]:
+        page = fetch(start, skip)
+        times = [document[1] for document in page if document[1]]
+        if times != sorted(times):
+            raise ValueError(f"{_NOT_BY_TIME}: see {skip} on from {start}")
+        return page
+
+    def require_first(start: datetime, expected: Document) -> None:
+        timed = (document for _, _, document in _walk(partial(fetch, start), 0, None) if document[1])
+        if next(timed, ())[:2] != expected[:2]:
+            raise ValueError(f"{_NOT_BY_TIME}: {expected[0]} is not first at {start}")
+
+    opening = fetch_in_order(since, 0)
     origin = max(since, opening[0][1].replace(microsecond=0)) if opening and opening[0][1] else since
+    if origin > since:
+        require_first(origin, opening[0])
     room = (datetime.max - origin) // _SECOND
     seconds = _first_false(lambda second: second <= room and bool(fetch(origin + second * _SECOND, 0)))
     width = max(slice_span // _SECOND, -(-seconds // MAX_TIME_SLICES))
@@ -82,7 +103,7 @@ def pull_by_time(
         def inside(document: Document) -> bool:
             return until is None or document[1] is None or document[1] < until
 
-        return lambda skip: list(takewhile(inside, fetch(start, skip)))
+        return lambda skip: list(takewhile(inside, fetch_in_order(start, skip)))
 
     def plan_runs(number: int) -> Iterator[tuple]:
         fetch_page = fetch_in_slice(number)
@@ -91,7 +112,13 @@ def pull_by_time(
             yield number, run * run_length, (run + 1) * run_length if run < runs - 1 else None
 
     def fetch_run(number: int, start: int, stop: int | None) -> Iterator[Document]:
-        return (document for _, _, document in _walk(fetch_in_slice(number), start, stop))
+        end = start
+        for position, _, document in _walk(fetch_in_slice(number), start, stop):
+            end = position + 1
+            yield document
+        if stop is None and number < slices - 1:
+            for following in fetch(origin + number * width * _SECOND, end)[:1]:
+                require_first(origin + (number + 1) * width * _SECOND, following)
 
     work = spark.range(slices, numPartitions=_tasks(spark, connections, slices))
     planned = _expand(work, plan_runs, "slice bigint, start bigint, stop bigint")
