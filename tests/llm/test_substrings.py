@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT_WORDS, assert_extends, bag, by_id, documents, prose, run_sql
+from tiffin.llm.packed import Buckets
 from tiffin.llm.queries import passages_removed
 from tiffin.llm.recompression import window_anchors
 from tiffin.llm.sql import PASSAGES_REMOVED_SQL
@@ -37,6 +39,19 @@ def test_anchors_are_far_fewer_than_windows():
     assert len(set(anchors)) < len(anchors) / 2
 
 
+def test_packed_records_reach_their_buckets_through_several_shuffles(spark):
+    buckets = Buckets(np.dtype([("bucket", "<u4"), ("value", "<i8")]), count=20, fan_out=3)
+    records = np.array([(value % 20, value) for value in range(1_000)], buckets.dtype)
+    sent = [buckets.pack(part, sender) for sender, part in enumerate(np.split(records, 10))]
+    assert max(map(len, sent)) <= 3
+    gathered = buckets.apply(
+        spark.createDataFrame(pa.concat_tables(sent)),
+        lambda found: pa.table({"found": [sorted(found["value"])]}),
+        "found array<long>",
+    )
+    assert sorted(row.found for row in gathered.collect()) == [list(range(start, 1_000, 20)) for start in range(20)]
+
+
 def test_query_matches_sql(spark, sample_folder):
     expected = run_sql(PASSAGES_REMOVED_SQL, sample_folder)
     assert any(0 < removed < size for _, size, removed, _ in expected)

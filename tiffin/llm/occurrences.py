@@ -1,9 +1,9 @@
 """Finding the names that occur in more than one document, when there is about one name per word.
 
-At that volume a Spark row per occurrence would cost several times the corpus. Occurrences are therefore
-shuffled as packed records, one binary value per task slice and bucket of names. A slice sends each name
-for its earliest document only and settles the others itself, so a name that a third of all documents
-share adds no more to its bucket than one document per slice.
+Occurrences travel as packed records, first to the bucket of their name and then, if wanted, back to the
+bucket of their document. A slice of a task's texts sends each name for its earliest document only and
+settles the others itself. So a name that a third of all documents share adds no more to its bucket than
+one document per slice.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import GOLDEN, from_blobs, mix, ranges, run_offsets, to_blobs
+from tiffin.llm.arrays import GOLDEN, from_blobs, mix, opens_run, owners_of, ranges, run_offsets, to_blobs
 from tiffin.llm.frames import text_slices
+from tiffin.llm.packed import PACKED, Buckets
 
 # An occurrence stands for ``count`` windows from word ``first`` on, in the text with this id and checksum.
-OCCURRENCE = np.dtype([("name", "<u8"), ("doc_id", "<i8"), ("checksum", "<i4"), ("count", "u1"), ("first", "<i4")])
+OCCURRENCE = np.dtype(
+    [("name", "<u8"), ("bucket", "<u4"), ("doc_id", "<i8"), ("checksum", "<i4"), ("count", "u1"), ("first", "<i4")]
+)
 
 # A stretch of consecutive windows.
 STRETCH = np.dtype([("first", "<i4"), ("count", "<i4")])
@@ -28,59 +30,57 @@ _COMBINED_BYTES = 8 << 20
 # Replaces the name of an occurrence that is already known to be wanted. Real names are odd.
 _SETTLED = 0
 
-Finder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Finder = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
 
 
-def occurrences(rows: pa.RecordBatch, texts: np.ndarray, names: np.ndarray, first: np.ndarray, count) -> np.ndarray:
-    """Records for names that were found in the given ``texts`` of ``rows``."""
-    records = np.empty(len(names), OCCURRENCE)
-    records["name"], records["first"], records["count"] = names | 1, first, count
-    for column in ("doc_id", "checksum"):
-        records[column] = rows[column].to_numpy()[texts]
-    return records
-
-
-def shared_windows(texts: DataFrame, find: Finder, buckets: int, with_earliest: bool) -> DataFrame:
+def shared_windows(texts: DataFrame, find: Finder, buckets: Buckets, with_earliest: bool) -> DataFrame:
     """``doc_id``, ``checksum`` and the packed ``stretches`` of windows whose name another document has too.
 
-    ``texts`` has ``doc_id``, ``checksum`` and ``text``. ``find`` gives the occurrences in some of its rows,
-    and for each a hash that picks its bucket; two names are equal if both they and their buckets are.
-    Without ``with_earliest``, the windows in the document with the smallest id are left out.
+    ``texts`` has ``doc_id``, ``checksum`` and ``text``. For some of its rows, ``find`` gives the ``row``,
+    ``first``, ``count`` and ``name`` of each occurrence, and a ``route``: a hash that picks its bucket. Two
+    names are equal if both they and their buckets are. Without ``with_earliest``, the windows in the
+    document with the smallest id are left out.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_distinct_documents, batches):
             for part in text_slices(batch["text"], _COMBINED_BYTES):
                 rows = batch[part]
-                records, routes = zip(*(find(rows[piece]) for piece in text_slices(rows["text"])))
-                yield _pack(np.concatenate(records), np.concatenate(routes), buckets, with_earliest)
+                found = [_find_records(rows[piece], find, buckets.count) for piece in text_slices(rows["text"])]
+                records = _settle(np.concatenate(found), buckets.count, with_earliest)
+                yield from buckets.pack(records, sender=rows["checksum"][0].as_py()).to_batches()
 
-    def decide(bucket: pa.Table) -> pa.Table:
-        records, _ = from_blobs(bucket["records"], OCCURRENCE)
+    def decide(records: np.ndarray) -> pa.Table:
         later, shared = _compare_documents(records["name"], records["doc_id"])
-        return _by_document(records[(shared if with_earliest else later) | (records["name"] == _SETTLED)])
+        wanted = records.compress((shared if with_earliest else later) | (records["name"] == _SETTLED))
+        wanted["name"], wanted["bucket"] = _SETTLED, _document_hashes(wanted) % buckets.count
+        return buckets.pack(_in_text_order(wanted), sender=int(records["bucket"][0]))
 
-    return (
-        texts.mapInArrow(send, "bucket long, records binary")
-        .groupBy("bucket")
-        .applyInArrow(decide, "doc_id long, checksum int, stretches binary")
-        .groupBy("doc_id", "checksum")
-        .agg(F.collect_list("stretches").alias("stretches"))
-    )
+    # What a slice settles depends on its rows, so a task that is run again must cut the same slices.
+    sent = texts.sortWithinPartitions("doc_id", "checksum").mapInArrow(send, PACKED)
+    return buckets.apply(buckets.apply(sent, decide, PACKED), _gather, "doc_id long, checksum int, stretches binary")
 
 
-def unpack_windows(stretches: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def unpack_windows(stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the first word, within its text, of each window in a column of ``shared_windows``."""
-    values, offsets = from_blobs(stretches.flatten(), STRETCH)
-    rows = np.repeat(np.arange(len(stretches)), stretches.value_lengths().fill_null(0).to_numpy())
-    return np.repeat(np.repeat(rows, np.diff(offsets)), values["count"]), ranges(values["first"], values["count"])
+    values, offsets = from_blobs(stretches.fill_null(b""), STRETCH)
+    return np.repeat(owners_of(offsets), values["count"]), ranges(values["first"], values["count"])
 
 
 def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row of each document that has an id."""
-    keys = zip(batch["doc_id"].to_pylist(), batch["checksum"].to_pylist())
-    rows = {key: row for row, key in enumerate(keys) if key[0] is not None}
-    return batch if len(rows) == len(batch) else batch.take(pa.array(rows.values(), pa.int64()))
+    """One row of each document that has an id, given sorted rows."""
+    batch = batch.filter(batch["doc_id"].is_valid())
+    return batch.filter(opens_run(batch["doc_id"].to_numpy(), batch["checksum"].to_numpy()))
+
+
+def _find_records(rows: pa.RecordBatch, find: Finder, buckets: int) -> np.ndarray:
+    found = find(rows)
+    records = np.empty(len(found["row"]), OCCURRENCE)
+    records["name"], records["bucket"] = found["name"] | 1, found["route"] % buckets
+    records["first"], records["count"] = found["first"], found["count"]
+    for column in ("doc_id", "checksum"):
+        records[column] = rows[column].to_numpy()[found["row"]]
+    return records
 
 
 def _compare_documents(names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,26 +93,34 @@ def _compare_documents(names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarr
     return later, shared
 
 
-def _pack(records: np.ndarray, routes: np.ndarray, buckets: int, with_earliest: bool) -> pa.RecordBatch:
-    """Deal records to buckets. Settled ones need meet no other, so their position picks the bucket."""
-    bucket = (routes % buckets).view(np.int64)
-    later, shared = _compare_documents(records["name"] ^ mix(bucket.view(np.uint64)), records["doc_id"])
-    settled = records[shared if with_earliest else later]
-    settled["name"] = _SETTLED
-    places = (settled["checksum"] ^ (settled["first"] >> 4)).astype(np.uint64)
-    places += settled["doc_id"].astype(np.uint64) * GOLDEN
-    records = np.concatenate([records[~later], settled])
-    bucket = np.concatenate([bucket[~later], (mix(places) % buckets).view(np.int64)])
-    order = np.argsort(bucket * len(bucket) + np.arange(len(bucket)))
-    runs = run_offsets(bucket[order])
-    return pa.record_batch({"bucket": bucket[order[runs[:-1]]], "records": to_blobs(records.take(order), runs)})
+def _settle(records: np.ndarray, buckets: int, with_earliest: bool) -> np.ndarray:
+    """The records to send. Settled ones need meet no other, so their place in their text picks the bucket."""
+    later, shared = _compare_documents(records["name"] ^ mix(records["bucket"].astype(np.uint64)), records["doc_id"])
+    settled = records.compress(shared if with_earliest else later)
+    places = _document_hashes(settled) + (settled["first"] >> 4).astype(np.uint64)
+    settled["name"], settled["bucket"] = _SETTLED, mix(places) % buckets
+    return np.concatenate([records.compress(~later), settled])
+
+
+def _document_hashes(records: np.ndarray) -> np.ndarray:
+    return mix(records["doc_id"].astype(np.uint64) * GOLDEN + records["checksum"].astype(np.uint64))
 
 
-def _by_document(records: np.ndarray) -> pa.Table:
+def _in_text_order(records: np.ndarray) -> np.ndarray:
+    """Sorted by document and place, and each once however often its row is repeated."""
     records = records.take(np.lexsort((records["first"], records["checksum"], records["doc_id"])))
-    records = records.take(run_offsets(records["doc_id"], records["checksum"], records["first"])[:-1])
-    stretches = np.empty(len(records), STRETCH)
-    stretches["first"], stretches["count"] = records["first"], records["count"]
-    runs = run_offsets(records["doc_id"], records["checksum"])
-    keys = {column: records[column][runs[:-1]] for column in ("doc_id", "checksum")}
+    return records.compress(opens_run(records["doc_id"], records["checksum"], records["first"]))
+
+
+def _gather(records: np.ndarray) -> pa.Table:
+    """One row per document, with occurrences that follow each other joined into stretches."""
+    records = _in_text_order(records)
+    opens = opens_run(records["doc_id"], records["checksum"])
+    opens[1:] |= records["first"][1:] != (records["first"] + records["count"])[:-1]
+    heads = records.compress(opens)
+    stretches = np.empty(len(heads), STRETCH)
+    stretches["first"] = heads["first"]
+    stretches["count"] = np.add.reduceat(records["count"], np.flatnonzero(opens), dtype=np.int32)
+    runs = run_offsets(heads["doc_id"], heads["checksum"])
+    keys = {column: heads[column][runs[:-1]] for column in ("doc_id", "checksum")}
     return pa.table({**keys, "stretches": to_blobs(stretches, runs)})

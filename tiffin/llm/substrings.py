@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import MIXERS, covered, run_offsets
 from tiffin.llm.frames import Fields, shuffle_partitions, text_function, unused_name, with_fields
-from tiffin.llm.occurrences import occurrences, shared_windows, unpack_windows
+from tiffin.llm.occurrences import OCCURRENCE, shared_windows, unpack_windows
+from tiffin.llm.packed import Buckets
 from tiffin.llm.recompression import window_anchors
 from tiffin.llm.words import SPANS_TYPE, Words
 
@@ -43,7 +44,7 @@ def remove_repeated_passages(
     or shorter than a window is unchanged, and a row without an id neither loses words nor causes a loss.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / bucket_bytes), shuffle_partitions(docs))
+    buckets = Buckets(OCCURRENCE, max(math.ceil(size / bucket_bytes), shuffle_partitions(docs)))
     working = unused_name(docs, "windows")
     keyed = [F.col("doc_id").cast("long").alias("doc_id"), _checksum().alias("checksum"), "text"]
 
@@ -67,7 +68,7 @@ def _attach(docs: DataFrame, windows: DataFrame, name: str) -> DataFrame:
     return docs.join(windows.select(F.struct("*").alias(name)), same_text, "left")
 
 
-def _find_anchors(window: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _find_anchors(window: int, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     """One occurrence for each stretch of windows with one anchor, short enough to be counted in a byte.
 
     Half of an anchor's bits are sent and the others pick the bucket; a false match only costs a check.
@@ -78,10 +79,11 @@ def _find_anchors(window: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     first = first - words.offsets[texts]
     runs = run_offsets(anchors, texts, first >> 7)
     at = runs[:-1]
-    return occurrences(rows, texts[at], anchors[at] << 32, first[at], np.diff(runs)), anchors[at] >> 32
+    names = anchors[at]
+    return {"row": texts[at], "first": first[at], "count": np.diff(runs), "name": names << 32, "route": names >> 32}
 
 
-def _name_marked_windows(window: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _name_marked_windows(window: int, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     words = Words(rows["text"])
     texts, first = unpack_windows(rows["stretches"])
     starts, names = words.windows(window)
@@ -90,10 +92,11 @@ def _name_marked_windows(window: int, rows: pa.RecordBatch) -> tuple[np.ndarray,
     marked[words.offsets[texts] + first] = True
     at = np.flatnonzero(marked[starts])
     texts = words.text_of[starts[at]]
-    return occurrences(rows, texts, names[at], starts[at] - words.offsets[texts], 1), routes[at]
+    first = starts[at] - words.offsets[texts]
+    return {"row": texts, "first": first, "count": np.ones_like(at), "name": names[at], "route": routes[at]}
 
 
-def _cut(window: int, texts: pa.Array, repeats: pa.ListArray) -> Fields:
+def _cut(window: int, texts: pa.Array, repeats: pa.Array) -> Fields:
     words = Words(texts)
     owners, first = unpack_windows(repeats)
     first = words.offsets[owners] + first
