@@ -10,6 +10,8 @@ No bucket is capped. A link is lost only if its two sets share no band: with the
 3 in a million at a similarity of exactly 0.8, and 1 in 10**8 at 0.85.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +27,9 @@ from tiffin.operators.graph import connected_components
 from tiffin.operators.grouping import summarize
 from tiffin.operators.joins import lookup
 from tiffin.session import apply_required_settings
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import cached, materialize
+
+Hold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -94,37 +98,45 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = _bucket_members(nodes)
-    sets = _shingle_sets(docs, nodes, members, similarity)
-    components = materialize(connected_components(_confirmed_stars(members, sets, similarity)), "components")
-    merged = connected_components(_remaining_links(members, sets, components, similarity))
+    with ExitStack() as caches:
+        keepers = _keepers(docs, nodes, similarity, hold=lambda part: caches.enter_context(cached(part)))
+        keepers = materialize(keepers, "keepers")
+    return rows.join(broadcast_if_few(keepers), "digest", "left").selectExpr(
+        "doc_id", "text_hash", "n_shingles", f"coalesce(keeper, {own_key}) AS keeper"
+    )
+
 
-    linked = (
+def _keepers(docs: DataFrame, nodes: DataFrame, similarity: Similarity, hold: Hold) -> DataFrame:
+    """``digest`` and its group's ``keeper`` for the nodes that have copies or links.
+
+    What is costly to redo is written. The narrow tables in between are only cached, by ``hold``.
+    """
+    members = hold(_bucket_members(nodes, hold))
+    sets = _shingle_sets(docs, hold(nodes.select("node", "keeper").join(members, "node", "left_semi")), similarity)
+    components = materialize(connected_components(_confirmed_stars(members, sets, similarity)), "components")
+    merged = connected_components(_remaining_links(members, sets, components, similarity, hold))
+    linked = hold(
         nodes.join(broadcast_if_few(components), "node", "left")
         .join(merged.toDF("part", "whole"), F.expr("coalesce(component, node) = part"), "left")
         .where("copies > 1 OR coalesce(whole, component) IS NOT NULL")
         .selectExpr("digest", "keeper", "coalesce(whole, component, node) AS component")
     )
-    linked = materialize(linked, "linked")
-    keepers = lookup(linked.drop("keeper"), summarize(linked, ["component"], keeper="min(keeper)"), ["component"])
-    keepers = broadcast_if_few(materialize(keepers.drop("component"), "keepers"))
-    return rows.join(keepers, "digest", "left").selectExpr(
-        "doc_id", "text_hash", "n_shingles", f"coalesce(keeper, {own_key}) AS keeper"
-    )
+    keepers = summarize(linked, ["component"], keeper="min(keeper)")
+    return lookup(linked.drop("keeper"), keepers, ["component"]).drop("component")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, hold: Hold) -> DataFrame:
     """``bucket``, ``node``, ``size`` and ``centre`` for the buckets with more than one node."""
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
     shared = summarize(members, ["bucket"], centre="min(node)", last="max(node)").where("centre < last").drop("last")
-    return materialize(members.join(broadcast_if_few(materialize(shared, "buckets")), "bucket"), "members")
+    return members.join(broadcast_if_few(hold(shared)), "bucket")
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and its packed ``shingles``, computed again from the text for just the nodes that need them."""
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "keeper.doc_id", "keeper.text_hash")
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and its packed ``shingles``, computed again from the text for just these nodes."""
+    wanted = nodes.select("node", "keeper.doc_id", "keeper.text_hash")
     pack = text_function(partial(_packed_set, similarity), "shingles binary")
-    texts = _join_rows(docs, materialize(wanted, "wanted"), "wanted", "inner").select("wanted.node", "text")
+    texts = _join_rows(docs, wanted, "wanted", "inner").select("wanted.node", "text")
     return materialize(with_fields(texts.dropDuplicates(["node"]), pack("text")).drop("text"), "sets")
 
 
@@ -136,7 +148,9 @@ def _confirmed_stars(members: DataFrame, sets: DataFrame, similarity: Similarity
     return confirmed.selectExpr("node AS source", "centre AS target")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_links(
+    members: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, hold: Hold
+) -> DataFrame:
     """Links between components that share a bucket, not counting its centre, which has met every member.
 
     A bucket is cut into blocks. Those of its largest component are numbered below 0 and never meet each
@@ -144,9 +158,9 @@ def _remaining_links(members: DataFrame, sets: DataFrame, components: DataFrame,
     """
     members = members.where("node != centre").join(broadcast_if_few(components), "node", "left")
     members = _in_mixed_buckets(members.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
-    members = materialize(members, "unsettled")
+    members = hold(members)
     sets = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi")
-    members = members.join(broadcast_if_few(materialize(_loners(sets, similarity), "loners")), "node", "left_anti")
+    members = members.join(broadcast_if_few(hold(_loners(sets, similarity))), "node", "left_anti")
 
     by_component = summarize(members, ["bucket", "component"], shingles="sum(size)")
     layout = summarize(
