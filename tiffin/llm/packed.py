@@ -1,22 +1,25 @@
 """Grouping billions of tiny records into buckets with a Spark shuffle, many records to a row.
 
 Records are numpy structures with a ``bucket`` field. A task packs those for one destination into one
-binary value. With millions of buckets that would leave a single record in each, so a task addresses at
-most ``FAN_OUT`` destinations, and further shuffles, with groups no larger than a bucket, pass them on.
+compressed value. With millions of buckets that would leave a single record in each, so a task addresses at
+most ``FAN_OUT`` destinations, and further shuffles, with groups about the size of a bucket, pass them on.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tiffin.llm.arrays import from_blobs, run_offsets, to_blobs
+from tiffin.llm.arrays import offsets_of, run_offsets
 
 FAN_OUT = 4096
 
-PACKED = "destination long, records binary"
+PACKED = "destination long, count long, records binary"
+
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,19 @@ class Buckets:
         destinations = records["bucket"].astype(np.int64) // stride * stride + sender % stride
         order = np.argsort(destinations * len(records) + np.arange(len(records)))
         runs = run_offsets(destinations[order])
-        return pa.table({"destination": destinations[order[runs[:-1]]], "records": to_blobs(records.take(order), runs)})
+        parts = [_compress(records.take(order[start:end])) for start, end in pairwise(runs)]
+        columns = destinations[order[runs[:-1]]], np.diff(runs), pa.array(parts, pa.binary())
+        return pa.table(columns, ["destination", "count", "records"])
 
     def _unpack(self, rows: pa.Table) -> np.ndarray:
-        return from_blobs(rows["records"], self.dtype)[0]
+        offsets, width = offsets_of(rows["count"].to_numpy()), self.dtype.itemsize
+        records = np.empty((offsets[-1], width), np.uint8)
+        for (start, end), part in zip(pairwise(offsets), rows["records"]):
+            planes = pa.decompress(part.as_buffer(), (end - start) * width, _CODEC)
+            records[start:end] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+        return records.view(self.dtype).ravel()
+
+
+def _compress(records: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, so that those which hardly vary cost nothing."""
+    return pa.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), _CODEC, asbytes=True)
