@@ -154,7 +154,8 @@ def _remaining_links(
     """Links between components that share a bucket, not counting its centre, which has met every member.
 
     A bucket is cut into blocks. Those of its largest component are numbered below 0 and never meet each
-    other, so a huge group of near copies with a few strays costs in proportion to its size.
+    other, so a huge group of near copies with a few strays costs in proportion to its size. Those blocks are
+    as small as the strays together, which spreads the group widely and at most doubles what is sent.
     """
     members = members.where("node != centre").join(broadcast_if_few(components), "node", "left")
     members = _in_mixed_buckets(members.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
@@ -163,12 +164,13 @@ def _remaining_links(
     members = members.join(broadcast_if_few(hold(_loners(sets, similarity))), "node", "left_anti")
 
     by_component = summarize(members, ["bucket", "component"], shingles="sum(size)")
+    strays, limit = "(sum(shingles) - max(shingles))", similarity.block_shingles
     layout = summarize(
         by_component,
         ["bucket"],
         main="max(struct(shingles, component)).component",
-        inner=f"ceil(max(shingles) / {similarity.block_shingles})",
-        outer=f"ceil((sum(shingles) - max(shingles)) / {similarity.block_shingles})",
+        inner=f"ceil(max(shingles) / least(greatest({strays}, {limit} / 20), {limit}))",
+        outer=f"ceil({strays} / {limit})",
     )
     dealt = (
         lookup(members, layout.where("outer > 0"), ["bucket"], "inner")
