@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,10 @@ from tiffin.storage.scratch import materialize
 # Texts are worked on in slices of about this size, which bounds memory and suits the processor's cache.
 SLICE_BYTES = 1 << 20
 
+# What Spark hands to Python at a time. Its own default holds several times this, on both sides, to no gain.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The most rows of a few numbers each that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -32,8 +36,11 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def text_function(function: Callable[..., Fields], fields: str) -> Callable[..., Column]:
     """Make a struct-valued column function of one that takes Arrow arrays, the texts first.
 
-    Only the arguments go to Python and only the fields come back; other columns stay in the JVM.
+    Only the arguments go to Python and only the fields come back; other columns stay in the JVM. A session
+    that has not set the size of Arrow batches gets ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -1,6 +1,6 @@
 """What the learned operators share: a bounded labelled sample, sparse rows, and a small optimiser.
 
-Models are fitted on the Spark driver from at most ``max_rows`` labelled rows, whose features are computed
+Models are fitted in the calling process from at most ``max_rows`` labelled rows, whose features are computed
 by the executors from whole texts. Scoring always covers every document.
 """
 
