@@ -3,8 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder with
 ``documents.parquet`` and ``benchmark.parquet``. All but the last return rows of their input unchanged,
 whatever further columns those have, and an empty input gives an empty output.
+
+As a job: ``spark-submit --py-files tiffin.zip corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.llm.decontamination import drop_contaminated
@@ -12,7 +17,8 @@ from tiffin.llm.language import fit_language_model, keep_identified
 from tiffin.llm.mixing import cycling_weights, plan_mix
 from tiffin.llm.near_duplicates import drop_near_duplicates
 from tiffin.llm.queries import read_table
-from tiffin.llm.sharding import assign_shards
+from tiffin.llm.sharding import assign_shards, write_shards
+from tiffin.session import build_session
 from tiffin.storage.scratch import materialize
 
 
@@ -58,7 +64,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared scratch folder and read back."""
+    return materialize(_up_to_last_stage(spark, sf_dir), "shards")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one Parquet file per shard")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
+    options = parser.parse_args(arguments)
+    write_shards(_up_to_last_stage(build_session(options.master), options.input), options.output)
+
+
+def _up_to_last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result, not yet written."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()

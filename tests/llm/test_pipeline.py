@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import bag, documents, prose
 from tiffin.storage.scratch import materialize
 
 ITEM = prose(999, 30)
@@ -37,6 +37,13 @@ def test_each_stage_makes_its_own_decision(spark, folder):
     assert sharded == mixed == Counter(row.doc_id for row in corpus_pipeline.run(spark, folder).collect())
 
 
+def test_the_job_writes_shards(spark, folder):
+    docs = documents(spark, [prose(seed, 20) for seed in range(5)], lang=["en"] * 5, source=["a"] * 5)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    assert bag(spark.read.parquet(f"{folder}/shards/shard=s").select(*docs.columns)) == bag(docs)
+
+
 def test_awkward_rows(spark, awkward, folder):
     identified, distinct, clean, mixed, sharded = ids_after_each_stage(spark, awkward, folder)
     assert identified == {4: 1, 5: 2, 6: 2, None: 1}
