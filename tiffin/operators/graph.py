@@ -13,21 +13,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the edges ``source``, ``target``.
 
     A component is named after an arbitrary one of its nodes. In each step every node moves to the least
-    of its neighbours and itself, and the graph shrinks to the places moved to. The first step compares
-    the nodes themselves, which folds a star around its smallest node at once. Later steps compare a fresh
-    hash, which removes a constant share of the nodes on average, even along a chain, so the steps grow
-    with the logarithm of the largest component (Bögeholz, Brand and Todor, "In-database connected
+    of its neighbours and itself, and the graph shrinks to the places moved to. In the first step targets
+    come before other nodes, which folds a star that points at its centre at once. Later steps compare a
+    fresh hash, which removes a constant share of the nodes on average, even along a chain, so the steps
+    grow with the logarithm of the largest component (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). A hub costs one partial aggregate, and each step is written out.
     """
-    links = materialize(_tidy(edges), "links")
+    links = materialize(edges.where("source != target").select("source", "target"), "links")
     steps = []
     for step in count():
-        around = links.selectExpr(
-            "inline(array(struct(source AS node, target AS near), struct(target AS node, source AS near)))"
-        )
-        rank = f"xxhash64({step}, {{}})" if step else "0"
-        own, other = (f"struct({rank.format(end)} AS rank, {end} AS near)" for end in ("node", "near"))
-        moves = materialize(summarize(around, ["node"], component=f"least({own}, min({other})).near"), "moves")
+        first, second = (f"xxhash64({step}, target)", f"xxhash64({step}, source)") if step else (0, 1)
+        lesser_end = f"least(struct({first} AS rank, target AS near), struct({second} AS rank, source AS near))"
+        around = links.selectExpr("explode(array(source, target)) AS node", f"{lesser_end} AS lesser_end")
+        moves = materialize(summarize(around, ["node"], component="min(lesser_end).near"), "moves")
         steps.append(moves)
         for end in ("source", "target"):
             links = links.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
