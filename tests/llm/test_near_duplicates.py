@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import LONG_TEXT_WORDS, bag, by_id, documents, prose, run_sql
+from tiffin.llm import near_duplicates
 from tiffin.llm.minhash import ShingleSets
 from tiffin.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tiffin.llm.queries import near_duplicate_components
@@ -64,6 +65,20 @@ def test_groups_match_brute_force(spark, similarity):
     assert components(near_duplicate_groups(documents(spark, texts), similarity)) == by_brute_force(texts)
 
 
+def test_edits_that_resemble_only_their_original_leave_nothing_to_compare_in_blocks(spark, monkeypatch):
+    left_over, finish = [], near_duplicates._remaining_links
+
+    def counting(members, *others):
+        left_over.append(members.count())
+        return finish(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_links", counting)
+    edits = [f"{prose(1 + number // 300, 104)} {prose(10 + number, 15)}" for number in range(600)]
+    found = components(near_duplicate_groups(documents(spark, [*edits, prose(1, 104)])))
+    assert found == [*[0] * 300, *range(300, 600), 0]
+    assert left_over == [0]
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_spacing_are_ignored(spark):
     def first(size: int, seed: int) -> str:
         return " ".join(prose(seed, 200).split()[: size + 4])

@@ -114,7 +114,8 @@ def _keepers(docs: DataFrame, nodes: DataFrame, similarity: Similarity, hold: Ho
     members = hold(_bucket_members(nodes, hold))
     sets = _shingle_sets(docs, hold(nodes.select("node", "keeper").join(members, "node", "left_semi")), similarity)
     components = materialize(connected_components(_confirmed_stars(members, sets, similarity)), "components")
-    merged = connected_components(_remaining_links(members, sets, components, similarity, hold))
+    unsettled = _unsettled(members, sets, components, similarity, hold)
+    merged = connected_components(_remaining_links(unsettled, sets, similarity))
     linked = hold(
         nodes.join(broadcast_if_few(components), "node", "left")
         .join(merged.toDF("part", "whole"), F.expr("coalesce(component, node) = part"), "left")
@@ -126,10 +127,16 @@ def _keepers(docs: DataFrame, nodes: DataFrame, similarity: Similarity, hold: Ho
 
 
 def _bucket_members(nodes: DataFrame, hold: Hold) -> DataFrame:
-    """``bucket``, ``node``, ``size`` and ``centre`` for the buckets with more than one node."""
+    """``bucket``, ``node``, ``size`` and ``centre`` for the buckets with more than one node.
+
+    The centre is the member that meets the most nodes in all its buckets. That is the original among its
+    edits, so its star finds most links, and it is the same in most bands, so the stars share their edges.
+    """
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
-    shared = summarize(members, ["bucket"], centre="min(node)", last="max(node)").where("centre < last").drop("last")
-    return members.join(broadcast_if_few(hold(shared)), "bucket")
+    shared = summarize(members, ["bucket"], others="count(*) - 1").where("others > 0")
+    members = members.join(broadcast_if_few(hold(shared)), "bucket")
+    members = hold(members.selectExpr("bucket", "node", "size", "sum(others) OVER (PARTITION BY node) AS met"))
+    return lookup(members.drop("met"), summarize(members, ["bucket"], centre="max(struct(met, node)).node"), ["bucket"])
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,21 +155,37 @@ def _confirmed_stars(members: DataFrame, sets: DataFrame, similarity: Similarity
     return confirmed.selectExpr("node AS source", "centre AS target")
 
 
-def _remaining_links(
+def _unsettled(
     members: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, hold: Hold
 ) -> DataFrame:
-    """Links between components that share a bucket, not counting its centre, which has met every member.
+    """The members, with their ``component``, that may still be linked to another component in their bucket.
 
-    A bucket is cut into blocks. Those of its largest component are numbered below 0 and never meet each
-    other, so a huge group of near copies with a few strays costs in proportion to its size. Those blocks are
-    as small as the strays together, which spreads the group widely and at most doubles what is sent.
+    The centre has met every member and is left out. So is a member that cannot reach the threshold because
+    too many of its shingles, and of any partner's, occur in no other set. That empties the large buckets of
+    documents which are filled in from one template or have only boilerplate in common.
     """
     members = members.where("node != centre").join(broadcast_if_few(components), "node", "left")
-    members = _in_mixed_buckets(members.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
-    members = hold(members)
+    members = members.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component")
+    mixed = summarize(members, ["bucket"], mixed="min(component) < max(component)").where("mixed")
+    members = hold(lookup(members, mixed, ["bucket"], "left_semi"))
+
     sets = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi")
-    members = members.join(broadcast_if_few(hold(_loners(sets, similarity))), "node", "left_anti")
+    unpack = text_function(_unpacked_set, "hashes array<long>")
+    shingles = sets.select("node", F.explode(unpack("shingles")["hashes"]).alias("shingle"))
+    unshared = summarize(shingles, ["shingle"], node="min(node)", owners="count(*)").where("owners = 1")
+    members = members.join(summarize(unshared, ["node"], unshared="count(*)"), "node", "left")
+    members = hold(members.fillna({"unshared": 0}))
+    bounded = lookup(members, summarize(members, ["bucket"], fewest="min(unshared)"), ["bucket"])
+    return bounded.where(f"100 * (size - unshared) >= {similarity.percent} * (size + fewest)")
+
 
+def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components that share a bucket.
+
+    A bucket is cut into blocks. Those of its largest component are numbered below 0 and never meet each
+    other, so a huge group of near copies with a few strays costs in proportion to its size. Those blocks are
+    as small as the strays together, which spreads the group widely and at most doubles what is sent.
+    """
     by_component = summarize(members, ["bucket", "component"], shingles="sum(size)")
     strays, limit = "(sum(shingles) - max(shingles))", similarity.block_shingles
     layout = summarize(
@@ -190,24 +213,6 @@ def _remaining_links(
     return dealt.groupBy("bucket", "low", "high").applyInArrow(link, "source long, target long")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    spread = summarize(members, ["bucket"], mixed="min(component) < max(component)")
-    return lookup(members, spread.where("mixed"), ["bucket"], "left_semi")
-
-
-def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with so many shingles that no other set has that they cannot be similar to any.
-
-    This is what empties the large buckets of documents that have only some boilerplate in common.
-    """
-    unpack = text_function(_unpacked_set, "hashes array<long>")
-    shingle = F.explode(unpack("shingles")["hashes"])
-    shingles = sets.select("node", F.expr("length(shingles) DIV 8 AS size"), shingle.alias("shingle"))
-    owned = summarize(shingles, ["shingle"], node="min(node)", size="min(size)", owners="count(*)").where("owners = 1")
-    counted = summarize(owned, ["node", "size"], own="count(*)")
-    return counted.where(f"100 * (size - own) < {similarity.percent} * size").select("node")
-
-
 def _text_hash() -> Column:
     """With ``doc_id``, identifies a row's content even where ids repeat or are missing."""
     return F.xxhash64("text")
