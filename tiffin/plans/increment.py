@@ -16,9 +16,13 @@ class Increment(ExitStack):
         """The values of ``columns`` in any of the frames. One named ``period`` limits the partitions read."""
         return self.enter_context(key_scope(union_all(rows.selectExpr(*columns) for rows in frames)))
 
+    def reuse(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for several uses."""
+        return self.enter_context(cached(rows))
+
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Read rows once for several uses. Spark then knows their size, and broadcasts them only if it is small."""
-        held = self.enter_context(cached(rows))
+        """Like ``reuse``, but at once. Spark then knows their size, and broadcasts them only if it is small."""
+        held = self.reuse(rows)
         held.count()
         return held
 

@@ -3,17 +3,17 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tiffin.operators.constraints import require_none
 from tiffin.operators.grouping import summarize, union_all
-from tiffin.operators.joins import periods_of
+from tiffin.operators.joins import key_scope, periods_of
 from tiffin.plans.increment import matching
 from tiffin.plans.intake import FEEDS, ensure_versions_table, versions_table
 from tiffin.plans.model_tables import MODEL_TABLES, ModelTable
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import MODEL_POLICY, MODEL_RELEASE, Warehouse
+from tiffin.session import submit
 from tiffin.storage.table import Snapshot
 
 # Takes a feed's new rows into the given warehouse.
@@ -47,20 +47,25 @@ def refresh_model(
     names: Iterable[str] = MODEL_TABLES,
     check_keys: bool = False,
     intake: Intake | None = None,
+    follow_up: Callable[[Warehouse], None] | None = None,
 ) -> None:
     """Bring the named model tables, and those they need, up to date with what intake has stored.
 
-    ``intake`` is first called for each feed that is needed. Nothing is published, not even what intake
-    has parsed, until all tables are loaded and, with ``check_keys``, have passed the key checks. Then
-    each table is published before its cursor, and last the release that the marts read.
+    ``intake`` is first called for each feed that is needed, and ``follow_up`` works on the new model while
+    its keys are checked. Nothing is published, not even what intake has parsed, until all that has ended
+    well. Then each table is published before its cursor, and the release that marts read after all tables.
     """
     warehouse.require_own_policy()
-    with warehouse.all_or_nothing() as draft:
+    with warehouse.all_or_nothing() as draft, ThreadPoolExecutor() as pool:
         draft.cursors.store(MODEL_POLICY, {"policy": draft.policy})
         loaded = _load_tables(draft, with_ancestors(names), intake)
-        if check_keys:
-            _check_new_rows(loaded, draft.cursors.read(MODEL_RELEASE))
+        released = draft.cursors.read(MODEL_RELEASE)
         draft.cursors.store(MODEL_RELEASE, {name: snapshot.version for name, snapshot in loaded.items()})
+        following = submit(pool, draft.spark, follow_up, draft) if follow_up else None
+        if check_keys:
+            _check_new_rows(loaded, released)
+        if following:
+            following.result()
 
 
 def load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, Snapshot]) -> Snapshot:
@@ -76,7 +81,6 @@ def load_table(warehouse: Warehouse, table: ModelTable, upstream: Mapping[str, S
 def _load_tables(warehouse: Warehouse, needed: set[str], intake: Intake | None) -> dict[str, Snapshot]:
     """Load each needed table as soon as those it needs are done."""
     tables = [table for table in MODEL_TABLES.values() if table.name in needed]
-    in_thread = inheritable_thread_target(warehouse.spark)
     loads: dict[str, Future[Snapshot]] = {}
 
     def feed_in(feed: str) -> Snapshot:
@@ -89,9 +93,9 @@ def _load_tables(warehouse: Warehouse, needed: set[str], intake: Intake | None)
 
     with ThreadPoolExecutor(max_workers=len(needed)) as pool:
         for feed in feeds_for(needed):
-            loads[versions_table(feed)] = pool.submit(in_thread(feed_in), feed)
+            loads[versions_table(feed)] = submit(pool, warehouse.spark, feed_in, feed)
         for table in tables:
-            loads[table.name] = pool.submit(in_thread(load), table)
+            loads[table.name] = submit(pool, warehouse.spark, load, table)
     return {table.name: loads[table.name].result() for table in tables}
 
 
@@ -101,27 +105,34 @@ def _check_new_rows(model: Mapping[str, Snapshot], released: Mapping[str, str])
     All tables are checked in one aggregation. Of stored rows it reads the ids, in the periods that can
     hold those in question, and it shuffles only those that are mentioned.
     """
-    mentions, anywhere, targets = [], set(), set()
+    mentions = []
+    # For each table that is mentioned, conditions on the periods to search besides those of the new rows.
+    elsewhere: dict[str, list[str]] = {}
     for name, stored in model.items():
         new = stored.written_after(int(released.get(name, 0)))
         if not new.batches:
             continue
-        parents = {column: parent for column, (parent, _) in MODEL_TABLES[name].references.items()}
-        targets |= {name, *parents.values()}
-        anywhere |= {parent for parent in parents.values() if (name, parent) not in _SAME_PERIOD}
-        links = [f"'{target}', {column}, '{column} in {name}'" for column, target in {"id": name, **parents}.items()]
+        rows, references = new.rows(), MODEL_TABLES[name].references
+        links = [f"'{name}', id, 'id in {name}'"]
+        elsewhere[name] = []
+        for column, (parent, key) in references.items():
+            links.append(f"'{parent}', {column}, '{column} in {name}'")
+            elsewhere.setdefault(parent, [])
+            if model[parent].table.period and (name, parent) not in _SAME_PERIOD:
+                with key_scope(rows.select(*key)) as scope:
+                    elsewhere[parent].append(model[parent].locate(scope, *MODEL_TABLES[parent].key).periods)
         stacked = f"stack({len(links)}, {', '.join(links)}) AS (target, id, mention)"
-        mentions.append(new.rows().selectExpr(stacked, f"date({stored.table.period or 'NULL'}) AS period"))
+        mentions.append(rows.selectExpr(stacked, f"date({stored.table.period or 'NULL'}) AS period"))
     if not mentions:
         return
     mentioned = union_all(mentions)
     periods = periods_of(mentioned)
 
     def held_by(name: str) -> DataFrame:
-        stored = model[name].where(periods) if model[name].table.period and name not in anywhere else model[name]
+        stored = model[name].where(" OR ".join([periods, *elsewhere[name]]) if model[name].table.period else "true")
         return stored.rows().selectExpr(f"'{name}' AS target", "id")
 
-    held = matching(union_all(map(held_by, sorted(targets))), mentioned, "id")
+    held = matching(union_all(map(held_by, elsewhere)), mentioned, "id")
     ids = summarize(
         union_all([mentioned, held]), ["target", "id"], mention="max(mention)", holders="count_if(mention IS NULL)"
     )

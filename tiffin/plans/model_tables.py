@@ -22,11 +22,11 @@ from tiffin.plans.increment import Increment, matching
 from tiffin.plans.progress import Inputs
 from tiffin.plans.warehouse import Warehouse, period_of
 from tiffin.sources.documents import ARRIVAL_ORDER, ORDER_HEADER, VERSION_ORDER, current, current_bonus_events
-from tiffin.storage.scratch import cached
 from tiffin.storage.table import Snapshot
 
 _ENVELOPE = ("object_id", *VERSION_ORDER, "source_text")
 _ADDRESS = ("street_name", "house_num", "flat_num")
+_SPAN = ("active_from", "active_to")
 
 
 class ModelTable(ABC):
@@ -197,11 +197,11 @@ class Products(VersionedTable):
         listings = menus.selectExpr("object_id", "explode(menu.product_key) AS product_key")
         scope = work.scope([matching(listings, edits, "object_id")], "product_key")
         menus = work.hold(matching(menus, scope.select(listings, "product_key"), "object_id"))
-        listers = menus.selectExpr("object_id AS restaurant_key")
-        items = dimensions.menu_items(menus, matching(inputs["dm_restaurants"].rows(), listers, "restaurant_key"))
+        restaurants = work.reuse(_restaurants_in(menus.selectExpr("object_id AS restaurant_key"), inputs))
+        items = dimensions.menu_items(menus, restaurants)
         touched = stored.within(scope, "product_key")
         earlier = touched.where(f"listed_at < {start}").rows().withColumnRenamed("listed_at", "update_ts")
-        items = union_all([scope.select(items, "product_key"), earlier]).select(*items.columns)
+        items = work.reuse(union_all([scope.select(items, "product_key"), earlier]).select(*items.columns))
         return touched.where(f"rule IS NULL OR listed_at >= {start}"), dimensions.products(items, inputs.policy)
 
 
@@ -233,7 +233,7 @@ class Orders(RecomputedTable):
         scope = history.locate(scope, "object_id")
         versions = work.hold(history.within(scope, "object_id").rows().select(*_ENVELOPE, *ORDER_HEADER))
         users = matching(inputs["dm_users"].rows(), versions, "user_key")
-        restaurants = matching(inputs["dm_restaurants"].rows(), versions, "restaurant_key")
+        restaurants = work.reuse(_restaurants_in(versions, inputs))
         return stored.within(scope, "order_key"), self.build(inputs.policy, versions, users, restaurants)
 
 
@@ -287,7 +287,7 @@ class OrderDeliveries(RecomputedTable):
         # The first sum that was sent may be in a version of any month.
         wanted = scope.in_any_period() if inputs.policy.ignore_sum_corrections else scope
         versions = inputs["deliveries_versions"].within(wanted, "object_id").rows().select(*self._fields)
-        versions = work.enter_context(cached(versions))
+        versions = work.reuse(versions)
         deliveries = inputs["dm_deliveries"].within(scope, "delivery_key").rows()
         orders = inputs["dm_orders"].within(work.scope([versions], "order_key"), "order_key").rows()
         return stored.within(scope, "delivery_key"), self.build(inputs.policy, versions, deliveries, orders)
@@ -340,10 +340,14 @@ class ProductSales(RecomputedTable):
             versions,
             inputs["events_versions"].within(scope.in_any_period(), "order_key").rows(),
             inputs["dm_orders"].within(scope, "order_key").rows(),
-            matching(inputs["dm_products"].rows(), ordered, "product_key"),
+            work.reuse(matching(inputs["dm_products"].rows().select("product_key", *_SPAN), ordered, "product_key")),
         )
 
 
+def _restaurants_in(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    return matching(inputs["dm_restaurants"].rows().select("restaurant_key", *_SPAN), rows, "restaurant_key")
+
+
 def _gaining_or_losing(stored: Snapshot, inputs: Inputs, parent: str, key: str, work: Increment) -> list[DataFrame]:
     """The rows whose parent has come, which were pending, and those whose parent has gone, which is rare."""
     if not inputs.changed(parent):
@@ -367,7 +371,7 @@ def _in_another_version(stored: Snapshot, changes: DataFrame, key: str, work: In
         span_end="max(active_to)",
         loaded_from=f"min(active_from) FILTER (WHERE net < 0 OR active_from > {time_literal(HISTORY_START)})",
     )
-    (start,) = work.enter_context(cached(spans)).selectExpr("min(loaded_from)").first()
+    (start,) = work.reuse(spans).selectExpr("min(loaded_from)").first()
     rows = stored.where(f"period >= {month_of(time_literal(start or HISTORY_END))} OR outcome != '{LOADED}'").all_rows()
     in_span = f"{key} = changed_key AND order_ts >= span_start AND order_ts < span_end"
     return rows.join(spans, F.expr(in_span), "left_semi")

@@ -64,7 +64,7 @@ def arrivals(
 
     log, listed = warehouse.table(f"{workflow}_files"), list_files(warehouse.spark, source)
     unread = unseen(log.read() if log.snapshot().version else None, listed, listed.columns)
-    # Spark's own listing already holds every path on the driver.
+    # Spark's own listing already holds every path in this process.
     paths = [row.path for row in (listed if everything else unread).toLocalIterator()]
     if not paths:
         return None

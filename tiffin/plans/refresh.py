@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterable
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -73,12 +72,21 @@ def refresh_tables(
 ) -> None:
     """Bring the named model tables and marts up to date. See ``refresh_model`` for the options.
 
-    In strict mode the model waits for the marts, so that a refused mart leaves everything as it was.
+    A mart that fails is raised once the rest is published. In strict mode it leaves everything as it was.
     """
-    with warehouse.all_or_nothing() if warehouse.strict else nullcontext(warehouse) as run:
-        refresh_model(run, model_tables_for(tables), check_keys, intake)
-        if marts := [name for name in tables if name in MARTS]:
-            refresh_marts(run, marts)
+    failures = []
+
+    def fill_marts(draft: Warehouse) -> None:
+        try:
+            refresh_marts(draft, [name for name in tables if name in MARTS])
+        except JobsFailed as failure:
+            if warehouse.strict:
+                raise
+            failures.append(failure)
+
+    refresh_model(warehouse, model_tables_for(tables), check_keys, intake, fill_marts)
+    if failures:
+        raise failures[0]
 
 
 def model_tables_for(tables: Iterable[str]) -> set[str]:

@@ -122,7 +122,3 @@ class _Draft(Warehouse):
             table.journal = HeldJournal(table.journal, self.steps)
             self.tables.setdefault(name, table)
         return self.tables[name]
-
-    @contextmanager
-    def all_or_nothing(self) -> Iterator[Warehouse]:
-        yield self

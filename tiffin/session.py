@@ -1,7 +1,7 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,13 +41,18 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def submit[T](pool: Executor, spark: SparkSession, job: Callable[..., T], *arguments: object) -> Future[T]:
+    """Start a job in a thread that has a copy of its own of this thread's Spark properties."""
+    return pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def run_together[T](spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent jobs at once and return their results by name.
 
     A failing job never stops another. Once all have ended, ``JobsFailed`` names those that failed.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {name: submit(pool, spark, job) for name, job in jobs.items()}
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
     if failures:
         raise JobsFailed(failures) from next(iter(failures.values()))
