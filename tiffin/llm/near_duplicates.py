@@ -109,9 +109,9 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _keepers(docs: DataFrame, nodes: DataFrame, similarity: Similarity, hold: Hold) -> DataFrame:
     """``digest`` and its group's ``keeper`` for the nodes that have copies or links.
 
-    What is costly to redo is written. The narrow tables in between are only cached, by ``hold``.
+    What is costly to redo, or underlies many plans, is written. The rest is only cached, by ``hold``.
     """
-    members = hold(_bucket_members(nodes, hold))
+    members = materialize(_bucket_members(nodes, hold), "members")
     sets = _shingle_sets(docs, hold(nodes.select("node", "keeper").join(members, "node", "left_semi")), similarity)
     components = materialize(connected_components(_confirmed_stars(members, sets, similarity)), "components")
     unsettled = _unsettled(members, sets, components, similarity, hold)
