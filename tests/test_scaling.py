@@ -3,15 +3,16 @@
 import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, plan_of
+from tests.support import Landing, bag, plan_of
 from tiffin.operators import joins
 from tiffin.operators.history import build_history
 from tiffin.operators.merge import apply_changes
 from tiffin.operators.sequences import time_stretch, with_running
 from tiffin.plans.intake import typed_versions
-from tiffin.plans.progress import landed_since
+from tiffin.plans.progress import newly_landed
 from tiffin.plans.staging import stage_landed_documents
 from tiffin.queries import business, cursors, finance, predictions, quality
 from tiffin.reports.sales import export_by_month
@@ -52,12 +53,27 @@ def largest_share(rows) -> float:
 
 def test_intake_parses_once_shuffles_nothing_and_pushes_its_cursor_down(spark, dirty_folder):
     cursor = {"last_load_id": "5", "last_loaded_at": "2023-01-01 00:00:00"}
-    fresh = landed_since(Feeds(spark, dirty_folder).envelopes("orders"), cursor)
+    fresh, _ = newly_landed(Feeds(spark, dirty_folder).envelopes("orders"), cursor)
     plan = plan_of(typed_versions(fresh, "orders", LANDED).where("order_status = 'CLOSED' AND order_ts IS NOT NULL"))
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
     assert re.search(r"PushedFilters: .*GreaterThan\(load_id,5\)", plan)
 
 
+def test_the_documents_of_earlier_loads_are_not_read_again(spark, tmp_path):
+    landing, folder = Landing(), tmp_path / "user_docs.parquet"
+    folder.mkdir()
+    for name in ("old", "new"):
+        landing.user(name)
+        pq.write_table(landing.arrow("user_docs")[-1:], folder / name)
+    text = pq.read_metadata(folder / "old").row_group(0).column(2)
+    with open(folder / "old", "r+b") as file:
+        file.seek(text.dictionary_page_offset)
+        file.write(b"made-up damage to the JSON column")
+    cursor = {"last_load_id": "1", "last_loaded_at": str(landing.loaded_at)}
+    fresh, mark = newly_landed(Feeds(spark, str(tmp_path)).envelopes("users"), cursor)
+    assert [row.object_id for row in fresh.collect()] == ["new"] and mark["last_load_id"] == 2
+
+
 def test_a_time_cursor_reaches_the_scan(spark, dirty_folder):
     plan = plan_of(cursors.scan_since_cursor(spark, dirty_folder))
     assert all("GreaterThanOrEqual(update_ts" in line for line in re.findall("PushedFilters: .*", plan))

@@ -11,8 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tiffin.operators.constraints import LOADED, QUARANTINED
-from tiffin.plans.progress import Inputs, landed_since, landing_mark
+from tiffin.plans.progress import Inputs, newly_landed
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import FIELDS, LANDED, PULLED, bonus_envelopes, parse_feed
 from tiffin.storage.table import Snapshot
@@ -28,7 +27,6 @@ STAGING_TABLES = {
 }
 
 type LandedSource = Callable[[str], DataFrame]
-type Marker = Callable[[DataFrame], Mapping[str, object]]
 
 
 def versions_table(feed: str) -> str:
@@ -40,7 +38,9 @@ def take_in_landed(warehouse: Warehouse, feed: str, envelopes: DataFrame) -> Non
     """Take in the rows of a landed feed that are beyond its cursor."""
     workflow = f"landed_{feed}"
     cursor = warehouse.cursors.read(workflow)
-    _append(warehouse, workflow, feed, landed_since(envelopes, cursor), LANDED, lambda rows: landing_mark(rows, cursor))
+    fresh, mark = newly_landed(envelopes, cursor)
+    if mark or not cursor:
+        _append(warehouse, workflow, feed, fresh, LANDED, mark)
 
 
 def take_in_staged(warehouse: Warehouse, feed: str) -> None:
@@ -49,16 +49,18 @@ def take_in_staged(warehouse: Warehouse, feed: str) -> None:
     inputs = Inputs(warehouse, workflow, {name: warehouse.table(name).snapshot()})
     if not inputs.changed():
         return
-    # An event has the same id whichever way it comes, so one that has landed too is not new.
-    rows, origin = (bonus_envelopes(inputs.added(name)), LANDED) if feed == "events" else (inputs.added(name), PULLED)
-    _append(warehouse, workflow, feed, rows, origin, lambda _: inputs.versions())
+    if feed == "events":
+        # An event has the same id whichever way it comes, so one that has landed too is not new.
+        _append(warehouse, workflow, feed, bonus_envelopes(inputs.added(name)), LANDED, inputs.versions())
+    else:
+        _append(warehouse, workflow, feed, inputs.added(name), PULLED, inputs.versions())
 
 
 def take_in_micro_batch(warehouse: Warehouse, stream: str, batch_id: int, feed: str, envelopes: DataFrame) -> None:
     """Take in one batch of a stream of landed rows, unless it was taken in before a restart."""
     workflow = f"{stream}_{feed}"
     if batch_id > int(warehouse.cursors.read(workflow).get("last_batch", -1)):
-        _append(warehouse, workflow, feed, envelopes, LANDED, lambda _: {"last_batch": batch_id})
+        _append(warehouse, workflow, feed, envelopes, LANDED, {"last_batch": batch_id})
 
 
 def ensure_versions_table(warehouse: Warehouse, feed: str) -> Snapshot:
@@ -84,27 +86,24 @@ def typed_versions(envelopes: DataFrame, feed: str, origin: int) -> DataFrame:
         "update_ts",
         f"{origin} AS origin",
         "load_id",
-        "loaded_at" if "loaded_at" in envelopes.columns else "cast(NULL AS timestamp_ntz) AS loaded_at",
         *FIELDS[feed],
         f"if({' OR '.join(unread)}, object_value, NULL) AS source_text",
         "if(broken, 'broken', NULL) AS rule",
     )
 
 
-def _append(warehouse: Warehouse, workflow: str, feed: str, envelopes: DataFrame, origin: int, mark: Marker) -> None:
-    """Append a batch to its feed's table, then store the ``mark`` of its rows as the workflow's cursor.
+def _append(
+    warehouse: Warehouse, workflow: str, feed: str, envelopes: DataFrame, origin: int, mark: Mapping[str, object]
+) -> None:
+    """Append a batch to its feed's table, then store ``mark`` as the workflow's cursor.
 
     The cursor also confirms the table's version. If the table has moved on since, a run that stopped
     before its cursor may have written this very batch, so only rows not yet stored are added.
     """
     table = warehouse.table(versions_table(feed))
     rows = warehouse.admit(typed_versions(envelopes, feed, origin), f"feed {feed}")
-    confirmed = int(warehouse.cursors.read(workflow).get("confirmed_version", 0))
-    if table.snapshot().version == confirmed:
+    if table.snapshot().version == int(warehouse.cursors.read(workflow).get("confirmed_version", 0)):
         written = table.append(rows)
-        if written.version == confirmed:
-            return
-        rows = written.added_since(confirmed, (LOADED, QUARANTINED))
     else:
         written = table.insert_unseen(rows, ["load_id", "origin", "object_id"])
-    warehouse.cursors.store(workflow, {**mark(rows), "confirmed_version": written.version})
+    warehouse.cursors.store(workflow, {**mark, "confirmed_version": written.version})

@@ -15,21 +15,27 @@ from tiffin.sources.landed_files import LandedFiles, list_files
 from tiffin.storage.table import Snapshot
 
 
-def landed_since(rows: DataFrame, cursor: Mapping[str, str]) -> DataFrame:
-    """The rows that landed after a cursor made by ``landing_mark``.
+def newly_landed(rows: DataFrame, cursor: Mapping[str, str]) -> tuple[DataFrame, dict[str, object]]:
+    """The rows that landed after a cursor, and the cursor after reading them; that is empty if there are none.
 
-    The cursor follows arrival, not source time, so a change that lands late is still read. Both
-    bounds reach the Parquet scan, which skips old files by their statistics.
+    The cursor follows arrival, not source time, so a change that lands late is still read. Spark skips no
+    Parquet data by a time without a zone. So the two cursor columns are scanned alone first, and the least
+    new ``load_id`` then lets the scan of the documents skip old files by their statistics.
     """
     if "last_load_id" not in cursor:
-        return rows
+        return rows, landing_mark(rows, cursor)
     last_run = time_literal(datetime.fromisoformat(cursor["last_loaded_at"]))
-    return rows.where(f"load_id > {int(cursor['last_load_id'])} OR loaded_at > {last_run}")
+    fresh = rows.where(f"load_id > {int(cursor['last_load_id'])} OR loaded_at > {last_run}")
+    first, *reached = fresh.selectExpr("min(load_id)", "max(load_id)", "max(loaded_at)").first()
+    return fresh.where("false" if first is None else f"load_id >= {first}"), _advanced(cursor, *reached)
 
 
 def landing_mark(rows: DataFrame, cursor: Mapping[str, str]) -> dict[str, object]:
     """The cursor after reading ``rows``; empty if there are none."""
-    load_id, loaded_at = rows.selectExpr("max(load_id)", "max(loaded_at)").first()
+    return _advanced(cursor, *rows.selectExpr("max(load_id)", "max(loaded_at)").first())
+
+
+def _advanced(cursor: Mapping[str, str], load_id: int | None, loaded_at: datetime | None) -> dict[str, object]:
     if load_id is None:
         return {}
     if "last_load_id" in cursor:
@@ -58,8 +64,7 @@ def arrivals(
     """
     cursor = warehouse.cursors.read(workflow)
     if isinstance(source, DataFrame):
-        rows = source if everything else landed_since(source, cursor)
-        mark = landing_mark(rows, cursor)
+        rows, mark = (source, landing_mark(source, cursor)) if everything else newly_landed(source, cursor)
         return Arrivals(rows, partial(warehouse.cursors.store, workflow, mark)) if mark or not cursor else None
 
     log, listed = warehouse.table(f"{workflow}_files"), list_files(warehouse.spark, source)
