@@ -24,7 +24,7 @@ class StoredModel:
         self.users = released["dm_users"].rows()
         self.couriers = released["dm_couriers"].rows()
         self.restaurants = released["dm_restaurants"].rows()
-        self.products = released["dm_products"].rows()
+        self.products = released["dm_products"].rows().drop("listed_at")
         self.orders = released["dm_orders"].rows()
         self.sales = released["fct_product_sales"].rows()
         self.delivery_facts = released["fct_order_deliveries"].rows()
@@ -57,7 +57,7 @@ class DerivedModel:
     @cached_property
     def products(self) -> DataFrame:
         items = dimensions.menu_items(self.feeds.versions("restaurants", *FIELDS["restaurants"]), self.restaurants)
-        return materialize(_loaded(dimensions.products(items), "dm_products"), "products")
+        return materialize(_loaded(dimensions.products(items), "dm_products").drop("listed_at"), "products")
 
     @cached_property
     def orders(self) -> DataFrame:
