@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_extends, bag, documents, prose, run_sql
 from tiffin.llm.additive_model import AdditiveModel, Boosting
 from tiffin.llm.factorization import Descent
 from tiffin.llm.quality import fit_quality_model, score_quality
-from tiffin.llm.queries import quality_scores, toxicity_scores
+from tiffin.llm.queries import quality_scores, read_table, toxicity_scores
 from tiffin.llm.toxicity import fit_toxicity_model, score_toxicity
 from tiffin.llm.training import labelled_sample
 
@@ -69,6 +69,21 @@ def test_the_factorization_machine_learns_pairs_that_weights_alone_cannot(spark)
     assert accuracy(Descent(rank=0)) < 0.7
 
 
+def test_a_toxic_passage_is_found_at_the_end_of_a_long_clean_text(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = read_table(spark, folder, "labels").where("doc_id % 4 > 0").selectExpr("doc_id", "toxic AS label")
+    model = fit_toxicity_model(read_table(spark, folder, "documents"), labels)
+    unseen = "SELECT text, toxic FROM documents JOIN labels USING (doc_id) WHERE doc_id % 4 = 0 ORDER BY doc_id"
+    clean, toxic = ([text for text, label in run_sql(unseen, folder) if label == wanted] for wanted in (0, 1))
+    long_texts = [" ".join(clean[start::40]) for start in range(40)]
+
+    def flagged(texts) -> int:
+        return score_toxicity(documents(spark, texts), model).where("predicted = 1").count()
+
+    assert flagged(long_texts) <= 2
+    assert flagged(map(" ".join, zip(long_texts, toxic))) >= 32
+
+
 def test_the_sample_is_bounded_and_keeps_a_rare_class(spark):
     labels = labels_of(spark, [(number, int(number < 20)) for number in range(2_000)] * 2)
     sample = labelled_sample(documents(spark, ["text"] * 2_000), labels, F.struct("text"), 100)

@@ -2,7 +2,8 @@
 
 Beyond the weights of single terms, the machine learns pairs of them, such as an insult together with the
 mention of a group. Terms are the lower-cased words and their beginnings, which stand in for stems in any
-language. Scoring is one pass without a shuffle.
+language. Each counts by how far it exceeds chance, so an insult weighs as much in a long text as in a short
+one, while a stem that clean texts also have does not add up with length. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -25,38 +26,60 @@ MAX_TRAINING_ROWS = 6_000
 HASH_BITS = 24
 
 # A word longer than one of these numbers of bytes also counts as its beginning of that length.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 6, 7)
 
 # The model's terms: those that say most about the label, and the commonest, which may matter only in pairs.
 TELLING_TERMS, COMMON_TERMS = 2_000, 100
 
-# A term is telling if its G-test statistic is at least this, which chance reaches once in 100 times.
-MIN_EVIDENCE = 6.6
+# A term is telling if its G-test statistic is at least this, which chance reaches once in 1,000 times.
+MIN_EVIDENCE = 10.8
 
-# Texts well beyond this many words are judged by the density of their terms and not by the counts.
-TYPICAL_WORDS = 100
+# A term's count is divided by 1 plus this many times its expected count in a clean text of the same length.
+CHANCE_DISCOUNT = 3
+
+# Occurrences added to a term's counts, so that one never seen in a class is rare there and not impossible.
+_SMOOTHING = 2
+
+
+@dataclass(frozen=True)
+class TermScales:
+    """What turns counts into the machine's inputs: each term's ``emphasis``, and its ``clean_rate`` per word."""
+
+    emphasis: np.ndarray
+    clean_rate: np.ndarray
+
+    @classmethod
+    def fit(cls, counts: SparseRows, n_words: np.ndarray, labels: np.ndarray, lean: np.ndarray) -> "TermScales":
+        """A term's emphasis grows with its lean towards toxic texts, and is small for filler that texts repeat."""
+        usual_count = np.bincount(counts.columns, counts.values) / np.bincount(counts.columns)
+        clean = counts.take(np.flatnonzero(labels == 0))
+        in_clean = np.bincount(clean.columns, clean.values, minlength=len(lean)) + _SMOOTHING
+        return cls(np.maximum(lean, 0) / 3 + 0.5 / usual_count, in_clean / (n_words[labels == 0].sum() + 1))
+
+    def apply(self, counts: SparseRows, n_words: np.ndarray) -> SparseRows:
+        by_chance = self.clean_rate[counts.columns] * np.repeat(n_words, np.diff(counts.offsets))
+        values = np.log1p(counts.values / (1 + CHANCE_DISCOUNT * by_chance)) * self.emphasis[counts.columns]
+        return counts._replace(values=values.astype(np.float32))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are sorted hashes; ``emphasis`` and the machine know each by its position."""
+    """``terms`` are sorted hashes; the scales and the machine know each by its position."""
 
     terms: np.ndarray
-    emphasis: np.ndarray
+    scales: TermScales
     machine: FactorizationMachine
 
     @classmethod
     def fit(cls, sample: Sample, descent: Descent) -> "ToxicityModel":
-        """A term's emphasis grows with its lean towards toxic texts, and is small for filler that texts repeat."""
-        counts = SparseRows.of_arrow(sample.features)
+        counts, n_words = SparseRows.of_arrow(sample.features), sample.features.field("n_words").to_numpy()
         terms, lean = _choose_terms(counts, sample.labels)
         chosen = np.isin(counts.columns, terms)
         columns = np.searchsorted(terms, counts.columns[chosen])
         counts = SparseRows(offsets_of(counts.row_sums(chosen)), columns, counts.values[chosen])
-        usual_count = np.bincount(columns, counts.values) / np.bincount(columns)
-        emphasis = (np.maximum(lean, 0) / 3 + 0.5 / usual_count).astype(np.float32)
-        rows = _weighted(counts, sample.features.field("n_words").to_numpy(), emphasis)
-        return cls(terms, emphasis, FactorizationMachine.fit(rows, len(terms), sample.labels, sample.weights, descent))
+        scales = TermScales.fit(counts, n_words, sample.labels, lean)
+        rows = scales.apply(counts, n_words)
+        return cls(terms, scales, FactorizationMachine.fit(rows, len(terms), sample.labels, sample.weights, descent))
 
     def predict(self, texts: pa.Array) -> Fields:
         words = _words(texts)
@@ -67,7 +90,7 @@ class ToxicityModel:
             columns.append(np.searchsorted(self.terms, terms[found]))
         bits = len(self.terms).bit_length()
         counts = SparseRows.of_counts(np.concatenate(owners), np.concatenate(columns), len(texts), bits)
-        return verdict(self.machine.probabilities(_weighted(counts, words.counts, self.emphasis)))
+        return verdict(self.machine.probabilities(self.scales.apply(counts, words.counts)))
 
     @cached_property
     def _is_term(self) -> np.ndarray:
@@ -107,19 +130,13 @@ def _choose_terms(counts: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, n
     in_toxic[np.searchsorted(terms, toxic_terms)] = seen
     share = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     observed, shares = np.stack([in_toxic, in_all - in_toxic]), np.array([[share], [1 - share]])
-    lean = np.subtract(*np.log(observed / shares + 2))
+    lean = np.subtract(*np.log(observed / shares + _SMOOTHING))
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (shares * in_all))).sum(axis=0) * (lean > 0)
     telling = np.argsort(-evidence, kind="stable")[:TELLING_TERMS]
     chosen = np.union1d(telling[evidence[telling] >= MIN_EVIDENCE], np.argsort(-in_all, kind="stable")[:COMMON_TERMS])
     return terms[chosen], lean[chosen]
 
 
-def _weighted(counts: SparseRows, n_words: np.ndarray, emphasis: np.ndarray) -> SparseRows:
-    damping = np.sqrt(TYPICAL_WORDS / (TYPICAL_WORDS + n_words)).astype(np.float32)
-    values = np.log1p(counts.values) * emphasis[counts.columns] * np.repeat(damping, np.diff(counts.offsets))
-    return counts._replace(values=values)
-
-
 def _term_counts(texts: pa.Array) -> Fields:
     words = _words(texts)
     of_words, terms = map(np.concatenate, zip(*_terms(words)))
