@@ -3,7 +3,7 @@ from itertools import accumulate
 
 import pytest
 
-from tests.llm.corpora import LONG_TEXT_WORDS, bag, documents, prose
+from tests.llm.corpora import LONG_TEXT_WORDS, assert_extends, bag, documents, prose
 from tiffin.llm.mixing import cycling_weights, plan_mix
 from tiffin.llm.queries import source_mix
 
@@ -36,6 +36,20 @@ def test_mix_equals_a_sequential_fair_queue_and_reshares_what_small_sources_lack
     assert Counter(row.doc_id for row in mix.apply(docs.repartition(5)).collect()) == expected
 
 
+def test_every_prefix_of_the_interleaved_mix_has_the_target_proportions(spark):
+    docs = documents(spark, [prose(number, 5) for number in range(600)], source=["a", "a", "a", "b", None] * 120)
+    mix = plan_mix(docs, cycling_weights(docs))
+    rows = mix.interleave(docs).collect()
+    assert [row.mix_position for row in rows] == list(range(600))
+    assert bag(row[:3] for row in rows) == bag(mix.apply(docs))
+    served, taken = Counter(), Counter()
+    for count, row in enumerate(rows, start=1):
+        assert row.epoch == taken[row.doc_id]
+        served[row.source] += 1
+        taken[row.doc_id] += 1
+        assert all(abs(served[source] - count * weight / 6) <= 1 for weight, source in enumerate(["a", "b", None], 1))
+
+
 def test_a_smaller_budget_and_a_source_without_weight(spark):
     docs = documents(spark, ["one two"] * 300, source=["a", "b", "c"] * 100)
     weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", None), ("d", 9.0)], "source string, weight double")
@@ -64,10 +78,12 @@ def test_awkward_rows(awkward):
     mixed = mix.apply(awkward)
     assert mixed.columns == awkward.columns
     assert mixed.count() == sum(row.repeats for row in report)
+    assert_extends(mix.interleave(awkward), mixed)
 
 
 @pytest.mark.parametrize("condition", ["false", "doc_id < 4"], ids=["no rows", "no words"])
 def test_nothing_to_mix(awkward, condition):
     docs = awkward.where(condition)
-    report = plan_mix(docs, cycling_weights(docs)).report()
-    assert [(row.target, row.taken) for row in report.collect()] == [(0, 0)] * docs.count()
+    mix = plan_mix(docs, cycling_weights(docs))
+    assert [(row.target, row.taken) for row in mix.report().collect()] == [(0, 0)] * docs.count()
+    assert mix.interleave(docs).isEmpty()

@@ -28,10 +28,14 @@ MAX_EPOCHS = 3
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. ``sources`` has ``source``, ``source_size``, ``target`` and the ``last_turn`` it gets."""
+    """A planned mix. ``sources`` has ``source``, ``source_size``, ``target`` and the ``last_turn`` it gets.
+
+    ``turns`` has ``source``, ``ticket``, ``epoch`` and ``mix_position`` of each turn within the budget.
+    """
 
     sizes: DataFrame
     sources: DataFrame
+    turns: DataFrame
     seed: int
 
     def report(self) -> DataFrame:
@@ -47,6 +51,19 @@ class Mix:
         epochs = F.array_repeat(F.lit(0), _repeats(_ticket(self.seed), F.col(plan)["last_turn"]))
         return self._with_plan(docs, plan).withColumn(epoch, F.explode(epochs)).drop(plan, epoch)
 
+    def interleave(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``apply``, range-sorted into the order to train on, with ``epoch`` and ``mix_position``.
+
+        Both count from 0 and replace columns of those names; equal rows share their position. Every prefix
+        of the result has the sources in their target proportions. Unlike ``apply``, this shuffles the texts.
+        """
+        name = unused_name(docs, "turn")
+        turn = F.col(name)
+        is_own = F.col("source").eqNullSafe(turn["source"]) & (_ticket(self.seed) == turn["ticket"])
+        rows = docs.join(self.turns.select(F.struct("*").alias(name)), is_own)
+        placed = rows.withColumns({column: turn[column] for column in ("epoch", "mix_position")})
+        return placed.drop(name).orderBy("mix_position")
+
     def _with_plan(self, rows: DataFrame, name: str) -> DataFrame:
         plans = self.sources.select(F.struct("*").alias(name))
         return rows.join(plans, F.col("source").eqNullSafe(F.col(name)["source"]), "left")
@@ -80,9 +97,10 @@ def plan_mix(
         .withColumn("finish", F.expr("(epoch * source_size + sent - sent_before) / target"))
         .select("source", "epoch", "ticket", "size", "finish")
     )
-    served = with_running_totals(turns, ["finish", "source", "epoch", "ticket"], served=F.col("size"))
-    cuts = summarize(served.where(F.col("served") <= budget), ["source"], last_turn="max(struct(epoch, ticket))")
-    return Mix(sizes, materialize(_by_source(sources, cuts, "left").drop("sent_before"), "plan"), seed)
+    turns = with_running_totals(turns, ["finish", "source", "epoch", "ticket"], served=F.col("size"), rank=F.lit(1))
+    turns = turns.where(F.col("served") <= budget).selectExpr("source", "ticket", "epoch", "rank - 1 AS mix_position")
+    cuts = summarize(turns, ["source"], last_turn="max(struct(epoch, ticket))")
+    return Mix(sizes, materialize(_by_source(sources, cuts, "left").drop("sent_before"), "plan"), turns, seed)
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
