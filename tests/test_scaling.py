@@ -10,7 +10,7 @@ from tests.support import Landing, bag, plan_of
 from tiffin.operators import joins
 from tiffin.operators.history import build_history
 from tiffin.operators.merge import apply_changes
-from tiffin.operators.sequences import time_stretch, with_running
+from tiffin.operators.sequences import BY_RANGE, collapse_runs, time_stretch, with_running
 from tiffin.plans.intake import typed_versions
 from tiffin.plans.progress import newly_landed
 from tiffin.plans.staging import stage_landed_documents
@@ -113,6 +113,16 @@ def test_a_hot_key_whose_rows_share_a_moment_is_folded_in_groups_of_loads(hot_ro
     assert "div 4096" in plan_of(merged)
 
 
+def test_ranges_spread_a_hot_key_whose_rows_share_a_moment(hot_rows, as_on_a_cluster):
+    tied = hot_rows.selectExpr("0 AS k", "TIMESTAMP_NTZ '2023-01-01' AS ts", "v", "v div 9000 AS state")
+    totals = with_running(tied, ["k"], ["ts", "v"], BY_RANGE, "v", "total")
+    assert bag(totals.select("v", "total")) == bag((v, v * (v + 1) // 2) for v in range(60_000))
+    assert largest_share(totals) < 0.6
+    runs = collapse_runs(tied, ["k"], ["ts", "v"], BY_RANGE, ["state"]).select("v", "next_run.v")
+    starts = range(0, 60_000, 9_000)
+    assert bag(runs) == bag(zip(starts, [*starts[1:], None]))
+
+
 def test_a_document_merge_shuffles_the_text_once(spark, dirty_folder, warehouse, as_on_a_cluster, monkeypatch):
     feeds, plans, write = Feeds(spark, dirty_folder), [], Table._write
 

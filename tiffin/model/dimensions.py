@@ -15,7 +15,7 @@ from tiffin.operators.constraints import accepted, screen, with_rejected
 from tiffin.operators.grouping import earliest, latest
 from tiffin.operators.history import HISTORY_END, HISTORY_START, build_history, inside_history
 from tiffin.operators.joins import lookup, point_in_time
-from tiffin.operators.sequences import collapse_runs, time_stretch
+from tiffin.operators.sequences import BY_RANGE, collapse_runs
 from tiffin.sources.documents import ARRIVAL_ORDER, VERSION_ORDER, current
 
 USER_RULES = {"no_name": "user_name IS NULL", "no_login": "user_login IS NULL"}
@@ -135,9 +135,7 @@ def order_headers(versions: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     if not policy.ignore_status_changes:
         return current(versions)
     compared = ["user_key", "restaurant_key", "order_ts"]
-    runs = collapse_runs(
-        versions.distinct(), ["object_id"], VERSION_ORDER, time_stretch(versions, "update_ts"), compared
-    )
+    runs = collapse_runs(versions.distinct(), ["object_id"], VERSION_ORDER, BY_RANGE, compared)
     return runs.where("next_run IS NULL").select(*versions.columns)
 
 

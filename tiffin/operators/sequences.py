@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. These operators cut each key's sequence into
 *stretches*, work within each stretch, and then join the stretches up by looking only at their edge
-rows. ``stretch`` is an expression that never falls as ``order`` rises, such as ``time_stretch``.
+rows. ``stretch`` is an expression that never falls as ``order`` rises. ``time_stretch`` is enough where a
+key has one row per moment; where any number of its rows may share a moment, it takes ``BY_RANGE``.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame
 from tiffin.functions.times import epoch_seconds
 from tiffin.operators.grouping import struct_of
 
+# Stretches of about equally many rows, from a range partitioning by key and order. It costs one more shuffle.
+# Spark fixes the bounds once per run, so a task that is run again gets the same stretch.
+BY_RANGE = "spark_partition_id()"
+
 _DAY_SECONDS = 86_400
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -38,7 +43,7 @@ def with_previous(
     """Add ``value`` of the key's row before as column ``name``; null on its first row."""
     inside, across = over([*keys, "_stretch"], order), over([*keys, "_lane"], order)
     return (
-        rows.selectExpr("*", f"{stretch} AS _stretch")
+        _cut(rows, keys, order, stretch)
         .selectExpr(
             "*",
             f"lag({value}) {inside} AS _before",
@@ -67,7 +72,7 @@ def with_running(
     in_stretch = [*keys, "_stretch"]
     local = f"{aggregate}({value}) {over(in_stretch, order, so_far if include_current else before)}"
     return (
-        rows.selectExpr("*", f"{stretch} AS _stretch")
+        _cut(rows, keys, order, stretch)
         .selectExpr(
             "*",
             f"{aggregate}({value}) {over(in_stretch, order, whole)} AS _subtotal",
@@ -95,7 +100,7 @@ def collapse_runs(
     inside, across = over([*keys, "_stretch"], order), over([*keys, "_lane"], order)
     state, start = struct_of(tracked), struct_of([*order, *foreseen])
     run_starts = (
-        rows.selectExpr("*", f"{stretch} AS _stretch")
+        _cut(rows, keys, order, stretch)
         .selectExpr("*", f"{state} <=> lag({state}) {inside} AS _repeats")
         .where("NOT _repeats")
         .selectExpr("*", f"row_number() {inside} AS _place", f"lead({start}) {inside} AS _next")
@@ -114,6 +119,12 @@ def collapse_runs(
     )
 
 
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str) -> DataFrame:
+    if stretch == BY_RANGE:
+        rows = rows.repartitionByRange(*keys, *order)
+    return rows.selectExpr("*", f"{stretch} AS _stretch")
+
+
 def _lane(is_edge: str) -> str:
     """Edge rows of a key share the null lane; all other rows stay with their stretch."""
     return f"if({is_edge}, NULL, _stretch) AS _lane"

@@ -8,7 +8,7 @@ from tiffin.functions.times import month_of, month_text
 from tiffin.operators.graph import connected_components
 from tiffin.operators.grouping import latest, summarize
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import collapse_runs, time_stretch, with_running
+from tiffin.operators.sequences import BY_RANGE, collapse_runs, with_running
 from tiffin.reports.finance import by_restaurant_and_month
 from tiffin.storage.scratch import materialize
 
@@ -27,12 +27,7 @@ def bonus_balance(closed_orders: DataFrame, bonus_events: DataFrame) -> DataFram
     )
     orders = closed_orders.where("user_key IS NOT NULL").select("order_key", "user_key", "order_ts")
     running = with_running(
-        orders.join(moves, "order_key"),
-        ["user_key"],
-        ["order_ts", "order_key"],
-        time_stretch(orders, "order_ts"),
-        "earned - spent",
-        "net",
+        orders.join(moves, "order_key"), ["user_key"], ["order_ts", "order_key"], BY_RANGE, "earned - spent", "net"
     )
     return running.selectExpr(
         "* EXCEPT (net)", f"{cents('net', 24)} AS balance", "spent > greatest(net - earned + spent, 0) AS overdrawn"

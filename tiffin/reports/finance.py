@@ -13,7 +13,7 @@ from tiffin.model.policy import STANDARD, Policy
 from tiffin.operators.constraints import failing_on_overflow
 from tiffin.operators.grouping import summarize, union_all
 from tiffin.operators.joins import lookup
-from tiffin.operators.sequences import over, time_stretch, with_running
+from tiffin.operators.sequences import BY_RANGE, over, with_running
 
 _SHARE = "order_total_sum * pay_percent * 0.01"
 
@@ -37,8 +37,8 @@ def pay_statement(facts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def with_running_pay(statement: DataFrame) -> DataFrame:
     """Add what the courier has earned in the month up to each delivery."""
-    order, stretch = ["delivery_date", "delivery_key"], time_stretch(statement, "delivery_date")
-    running = with_running(statement, ["courier_key", "month"], order, stretch, "delivery_pay + tip_pay", "earned")
+    order = ["delivery_date", "delivery_key"]
+    running = with_running(statement, ["courier_key", "month"], order, BY_RANGE, "delivery_pay + tip_pay", "earned")
     return running.selectExpr("* EXCEPT (earned)", "cast(earned AS decimal(24, 4)) AS running_pay")
 
 

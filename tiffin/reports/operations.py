@@ -7,7 +7,7 @@ from tiffin.functions.times import cut_to_second, epoch_seconds, month_of, secon
 from tiffin.operators.grouping import summarize
 from tiffin.operators.joins import lookup
 from tiffin.operators.quantiles import exact_quantiles
-from tiffin.operators.sequences import collapse_runs, over, time_stretch
+from tiffin.operators.sequences import BY_RANGE, collapse_runs, over
 from tiffin.sources.documents import VERSION_ORDER
 from tiffin.storage.scratch import materialize
 
@@ -95,8 +95,8 @@ def courier_shifts(deliveries: DataFrame, gap_seconds: int = SHIFT_GAP_SECONDS)
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Changes of order status by month, with how long the earlier status lasted."""
     statuses = versions.where("order_status IS NOT NULL").distinct()
-    status, stretch = ["order_status"], time_stretch(statuses, "update_ts")
-    stays = collapse_runs(statuses, ["object_id"], VERSION_ORDER, stretch, status, foreseen=status)
+    status = ["order_status"]
+    stays = collapse_runs(statuses, ["object_id"], VERSION_ORDER, BY_RANGE, status, foreseen=status)
     changes = stays.where("next_run IS NOT NULL").selectExpr(
         "object_id",
         f"{month_of('next_run.update_ts')} AS month",
