@@ -32,6 +32,22 @@ def test_notices_in_other_words_or_wrapped_over_lines(spark, model):
     assert [row.license for row in scan(spark, model, notices)] == list(notices.values())
 
 
+def test_every_licence_of_a_paragraph_is_listed(spark, model):
+    mit, non_commercial = "released under the MIT License", "licensed under CC BY-NC 4.0"
+    paragraphs = {
+        f"The code is {mit}. The pictures are {non_commercial}.": ["CC-BY-NC", "MIT"],
+        prose(1, 30): [],
+        f"{mit}\n{non_commercial}\n{mit}\n{non_commercial}": ["CC-BY-NC", "MIT"],
+        "Licensed under the GNU\nLesser General Public License": ["LGPL"],
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["Apache", "proprietary"],
+    }
+    rows = scan(spark, model, [f"{prose(2, 30)}.\n{paragraph}" for paragraph in paragraphs])
+    for row, families in zip(rows, paragraphs.values()):
+        assert row.licenses == families
+        assert [(finding.paragraph, finding.family) for finding in row.findings] == [(1, name) for name in families]
+    assert rows[-1].license == "Apache"
+
+
 def test_mere_mentions_and_unknown_licences_are_not_confirmed(spark, model):
     texts = [
         "Researchers at MIT released a study under embargo.",

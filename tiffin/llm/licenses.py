@@ -6,7 +6,8 @@ calibrated on examples that it has not seen. A prediction is *confirmed* if the
 most of one of that family's templates. Scanning is one pass without a shuffle.
 
 A line break ends a paragraph if the line ends a sentence or a blank line follows, so a notice that is
-wrapped over several lines stays whole.
+wrapped over several lines stays whole. A paragraph can name several licences, say one for code and a stricter
+one for pictures, so each paragraph with a finding is classified again sentence by sentence.
 """
 
 import random
@@ -41,6 +42,8 @@ _COMPARED_AT_ONCE = 2_000
 # In this order of fields, the greatest finding is the surest.
 _FINDINGS = "findings array<struct<similarity: double, probability: double, family: string, paragraph: long>>"
 
+_NOTICE = np.dtype([("text", int), ("paragraph", int), ("family", int), ("probability", float), ("similarity", float)])
+
 
 class Templates:
     """The n-grams of the known wordings, which are the classifier's features, and each wording's word pairs."""
@@ -82,19 +85,51 @@ class LicenseModel:
     classifier: LogisticModel
 
     def find(self, texts: pa.Array) -> Fields:
-        words = _words(texts)
-        rows, text_of = _paragraphs(words, self.templates)
-        chances = self.classifier.probabilities(rows)
-        found = np.flatnonzero(chances.argmax(axis=0))
-        classes = chances[:, found].argmax(axis=0)
+        notices = self._classify(texts, by_sentence=False)
+        if len(notices):
+            notices = np.sort(np.concatenate([notices, self._further_notices(texts, notices)]))
         fields = {
-            "similarity": self.templates.similarities(rows.take(found))[np.arange(len(found)), classes],
-            "probability": chances[classes, found],
-            "family": pa.array(self.templates.classes[classes], pa.string()),
-            "paragraph": found - np.searchsorted(text_of, text_of[found]),
+            "similarity": notices["similarity"],
+            "probability": notices["probability"],
+            "family": pa.array(self.templates.classes[notices["family"]], pa.string()),
+            "paragraph": notices["paragraph"],
         }
         findings = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return {"findings": to_lists(findings, text_of[found], len(texts))}
+        return {"findings": to_lists(findings, notices["text"], len(texts))}
+
+    def _classify(self, texts: pa.Array, by_sentence: bool) -> np.ndarray:
+        """A notice for each paragraph, or each sentence, whose likeliest class is a licence family."""
+        words = _words(texts)
+        opens = _opens_paragraph(words)
+        paragraphs = np.flatnonzero(opens)
+        if by_sentence:
+            opens |= _opens_sentence(words)
+        rows = _features(words, opens, self.templates)
+        chances = self.classifier.probabilities(rows)
+        found = np.flatnonzero(chances.argmax(axis=0))
+        first, classes = np.flatnonzero(opens)[found], chances[:, found].argmax(axis=0)
+        notices = np.empty(len(found), _NOTICE)
+        notices["text"], notices["family"] = words.text_of[first], classes
+        in_earlier_texts = np.searchsorted(paragraphs, words.offsets[notices["text"]])
+        notices["paragraph"] = np.searchsorted(paragraphs, first, "right") - 1 - in_earlier_texts
+        notices["probability"] = chances[classes, found]
+        notices["similarity"] = self.templates.similarities(rows.take(found))[np.arange(len(found)), classes]
+        return notices
+
+    def _further_notices(self, texts: pa.Array, notices: np.ndarray) -> np.ndarray:
+        """The other families in the paragraphs of ``notices``, each once and no likelier than the paragraph's own.
+
+        Only a whole template counts, because a piece of a wrapped notice can resemble a related family.
+        """
+        noticed = np.unique(notices["text"])
+        parts = self._classify(texts.take(noticed), by_sentence=True)
+        parts["text"] = noticed[parts["text"]]
+        known, places = (found["text"] << 32 | found["paragraph"] for found in (notices, parts))
+        own = notices.take(np.searchsorted(known, places), mode="clip")
+        parts["probability"] *= own["probability"]
+        is_further = np.isin(places, known) & (parts["family"] != own["family"]) & (parts["similarity"] == 1)
+        further = np.sort(parts[is_further])[::-1]
+        return further[opens_run(further["text"], further["paragraph"], further["family"])]
 
 
 def fit_license_model(
@@ -143,21 +178,37 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, ALPHANUMERIC, fold=True)
 
 
-def _paragraphs(words: Words, templates: Templates) -> tuple[SparseRows, np.ndarray]:
-    """The features of each paragraph that has a word, and the text that it is in."""
+def _opens_paragraph(words: Words) -> np.ndarray:
     feeds = np.flatnonzero(words.data == ord("\n"))
     line_ends = words.data[feeds - 1 - (words.data[feeds - 1] == ord("\r"))]
-    opens = np.append(opens_run(words.text_of), False)
-    opens[np.searchsorted(words.starts, feeds[np.isin(line_ends, list(b".!?\n"))])] = True
-    text_of = words.text_of[opens[:-1]]
-    return templates.features(words, np.cumsum(opens[:-1]) - 1, len(text_of)), text_of
+    return opens_run(words.text_of) | _follows(words, feeds[np.isin(line_ends, list(b".!?\n"))])
+
+
+def _opens_sentence(words: Words) -> np.ndarray:
+    """Every line counts as a sentence of its own."""
+    stops = np.isin(words.data[:-1], list(b".!?;")) & (words.data[1:] <= ord(" "))
+    return _follows(words, np.flatnonzero(stops | (words.data[:-1] == ord("\n"))))
+
+
+def _follows(words: Words, places: np.ndarray) -> np.ndarray:
+    """For each word, whether it is the first after one of these bytes."""
+    follows = np.zeros(len(words) + 1, bool)
+    follows[np.searchsorted(words.starts, places)] = True
+    return follows[:-1]
+
+
+def _features(words: Words, opens: np.ndarray, templates: Templates) -> SparseRows:
+    """One row for each stretch of words, given the words that open one."""
+    return templates.features(words, np.cumsum(opens) - 1, int(opens.sum()))
 
 
 def _ordinary_paragraphs(docs: DataFrame, templates: Templates, max_rows: int) -> SparseRows:
     """From documents picked by hash, the paragraph with the most features: the one most easily mistaken."""
 
     def richest_paragraph(texts: pa.Array) -> Fields:
-        rows, text_of = _paragraphs(_words(texts), templates)
+        words = _words(texts)
+        opens = _opens_paragraph(words)
+        rows, text_of = _features(words, opens, templates), words.text_of[opens]
         order = np.lexsort((-np.diff(rows.offsets), text_of))
         richest = order[opens_run(text_of)]
         picked = rows.take(richest)
