@@ -17,9 +17,14 @@ QUANTILE_ACCURACY = 2000
 
 
 def trips(deliveries: DataFrame, closed_orders: DataFrame) -> DataFrame:
-    """Current deliveries of closed orders, with the ``seconds`` from order to delivery, which may be negative."""
+    """Current deliveries of closed orders, with the ``seconds`` from order to delivery, which may be negative.
+
+    Both sides grow with every order, so neither is broadcast. Left to itself Spark would do that, since
+    it takes fields parsed from JSON for a tiny fraction of their true size.
+    """
     timed = deliveries.where("delivery_ts IS NOT NULL").drop(*VERSION_ORDER)
-    joined = lookup(timed.withColumnRenamed("object_id", "delivery_key"), closed_orders, ["order_key"], "inner")
+    orders = closed_orders.hint("merge")
+    joined = lookup(timed.withColumnRenamed("object_id", "delivery_key"), orders, ["order_key"], "inner")
     return joined.selectExpr("*", f"{seconds_between('order_ts', 'delivery_ts')} AS seconds")
 
 
