@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.small_business import first_batch
-from tests.support import bag, plan_of
+from tests.support import at, bag, plan_of
+from tiffin.model import dimensions, facts
+from tiffin.model.policy import LEGACY
 from tiffin.reports import operations
 from tiffin.sources.documents import ITEM_KEYS
 from tiffin.sources.feeds import Feeds
@@ -17,3 +19,43 @@ def test_trips_broadcast_neither_orders_nor_deliveries(spark, tmp_path):
     trips = operations.trips(deliveries, feeds.closed_orders(items=ITEM_KEYS))
     assert not re.search("Broadcast", plan_of(trips))
     assert bag(trips.select("delivery_key", "seconds")) == bag([("d1", 2400), ("d2", 2400), ("d3", 2700)])
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session that broadcasts only a handful of rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    return session
+
+
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+def as_versions(spark, rows, columns: str):
+    numbered = [(at("2023-01-01"), 0, load_id, *row) for load_id, row in enumerate(rows)]
+    schema = f"update_ts timestamp_ntz, origin int, load_id long, object_id string, {columns}"
+    return spark.createDataFrame(numbered * 2, schema)
+
+
+def test_legacy_headers_are_put_in_sequence_only_for_edited_orders(spark):
+    sent = [("steady", "u", "r", status) for status in ("OPEN", "CLOSED")]
+    sent += [("back", user, "r", status) for user, status in zip("uvuu", ("OPEN", "COOKING", "CLOSED", "CANCELLED"))]
+    sent += [("swapped", None, "x", "OPEN"), ("swapped", "x", None, "CLOSED")]
+
+    def headers(rows):
+        versions = as_versions(spark, rows, "user_key string, restaurant_key string, order_status string")
+        return dimensions.order_headers(versions.selectExpr("*", "update_ts AS order_ts"), LEGACY)
+
+    statuses = headers(sent).select("object_id", "order_status")
+    assert bag(statuses) == bag([("steady", "OPEN"), ("back", "CLOSED"), ("swapped", "CLOSED")])
+    assert shuffles_of("object_id", plan_of(headers(sent[:2]))) == 1
+
+
+def test_the_first_sum_of_a_delivery_and_its_order_is_found_without_a_join(spark):
+    sent = [("d1", "a", 1, 1), ("d1", "b", None, 2), ("d1", "b", 3, 3), ("d1", "b", 4, 4), ("d2", None, 5, 5)]
+    measures = facts.delivery_measures(as_versions(spark, sent, "order_key string, order_sum int, rate int"), LEGACY)
+    assert "Join" not in plan_of(measures)
+    found = measures.select("object_id", "order_key", "order_sum", "rate")
+    assert bag(found) == bag([("d1", "b", 3, 4), ("d2", None, None, 5)])
