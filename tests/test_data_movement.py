@@ -1,16 +1,20 @@
 """What the jobs shuffle, broadcast and write. All rows are made up for the tests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.small_business import first_batch
+from tests.small_business import both_batches, first_batch
 from tests.support import at, bag, plan_of
 from tiffin.model import dimensions, facts
 from tiffin.model.policy import LEGACY
+from tiffin.plans.refresh import refresh_warehouse
+from tiffin.plans.warehouse import Warehouse
 from tiffin.reports import operations
 from tiffin.sources.documents import ITEM_KEYS
 from tiffin.sources.feeds import Feeds
+from tiffin.storage.table import Table
 
 
 def test_trips_broadcast_neither_orders_nor_deliveries(spark, tmp_path):
@@ -59,3 +63,28 @@ def test_the_first_sum_of_a_delivery_and_its_order_is_found_without_a_join(spark
     assert "Join" not in plan_of(measures)
     found = measures.select("object_id", "order_key", "order_sum", "rate")
     assert bag(found) == bag([("d1", "b", 3, 4), ("d2", None, None, 5)])
+
+
+@pytest.fixture(scope="module")
+def two_runs(cluster, tmp_path_factory):
+    """A warehouse whose sales were loaded in two runs, and the plan of each table's last write."""
+    warehouse, plans, write = Warehouse(cluster, str(tmp_path_factory.mktemp("warehouse"))), {}, Table._write
+
+    def recording(table, changes, version):
+        plans[Path(table.path).name] = plan_of(changes)
+        return write(table, changes, version)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", recording)
+        for landing in (first_batch(), both_batches()):
+            feeds = Feeds(cluster, landing.write(tmp_path_factory.mktemp("input")))
+            refresh_warehouse(warehouse, feeds.envelopes, ["fct_product_sales"])
+    return warehouse, plans
+
+
+def test_surrogate_ids_stay_out_of_the_comparison_with_stored_rows(two_runs):
+    warehouse, plans = two_runs
+    assert not re.search("ReadSchema: .*product_id", plans["fct_product_sales"])
+    orders = warehouse.read("dm_orders").selectExpr("id AS order_id", "order_key AS parent")
+    linked = warehouse.read("fct_product_sales").join(orders, "order_id", "left")
+    assert bag(linked.select("parent", "bonus_payment")) == bag([("o1", 50), ("o1", 0), ("o4", 1000), ("o5", 0)])
