@@ -9,6 +9,7 @@ from tests.small_business import both_batches, first_batch
 from tests.support import at, bag, plan_of
 from tiffin.model import dimensions, facts
 from tiffin.model.policy import LEGACY
+from tiffin.operators import joins
 from tiffin.plans.refresh import refresh_warehouse
 from tiffin.plans.warehouse import Warehouse
 from tiffin.reports import operations
@@ -88,3 +89,13 @@ def test_surrogate_ids_stay_out_of_the_comparison_with_stored_rows(two_runs):
     orders = warehouse.read("dm_orders").selectExpr("id AS order_id", "order_key AS parent")
     linked = warehouse.read("fct_product_sales").join(orders, "order_id", "left")
     assert bag(linked.select("parent", "bonus_payment")) == bag([("o1", 50), ("o1", 0), ("o4", 1000), ("o5", 0)])
+
+
+def test_rows_are_shuffled_once_to_find_their_version_where_few_histories_are_long(cluster):
+    rows = cluster.range(2_000).selectExpr(
+        "if(id % 2 = 0, 0, id) AS k", "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 5 MINUTES AS ts", "id AS v"
+    )
+    versions = rows.selectExpr("k", "ts AS active_from", "ts + INTERVAL 1 MINUTE AS active_to", "v AS found")
+    joined = joins.point_in_time(rows, versions, "k", "ts")
+    assert shuffles_of("v", plan_of(joined)) == 1
+    assert bag(joined.select("v", "found")) == bag((v, v) for v in range(2_000))
