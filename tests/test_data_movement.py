@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from tests.dirty_feeds import dirty_feeds
 from tests.small_business import both_batches, first_batch
 from tests.support import at, bag, plan_of
+from tests.test_increments import every_row
 from tiffin.model import dimensions, facts
 from tiffin.model.policy import LEGACY
 from tiffin.operators import joins
-from tiffin.plans.refresh import refresh_warehouse
+from tiffin.plans.increment import Increment
+from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
 from tiffin.plans.warehouse import Warehouse
 from tiffin.reports import operations
 from tiffin.sources.documents import ITEM_KEYS
@@ -99,3 +102,27 @@ def test_rows_are_shuffled_once_to_find_their_version_where_few_histories_are_lo
     joined = joins.point_in_time(rows, versions, "k", "ts")
     assert shuffles_of("v", plan_of(joined)) == 1
     assert bag(joined.select("v", "found")) == bag((v, v) for v in range(2_000))
+
+
+def test_a_large_increment_is_packed_for_its_broadcast_and_loses_no_key(spark):
+    stored = spark.range(200_000)
+    touched = stored.where("id % 2 = 0")
+    with Increment() as work:
+        scope = work.scope([touched], "id")
+        wanted, others = scope.select(stored, "id").selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+        assert scope.hashes.count() < 2_000 and wanted == 100_000 and others < 200
+    with joins.key_scope(touched) as strict:
+        assert strict.select(stored, "id").count() == 100_000
+
+
+def test_keys_that_collide_with_a_packed_scope_change_no_table(spark, tmp_path, monkeypatch):
+    for name, value in {"PACK_FROM_KEYS": 0, "KEYS_PER_BUCKET": 4, "MARK_BITS": 1}.items():
+        monkeypatch.setattr(joins, name, value)
+    feeds = Feeds(spark, dirty_feeds(seed=1).write(tmp_path / "input"))
+    stepwise, at_once = (Warehouse(spark, str(tmp_path / name)) for name in ("stepwise", "at_once"))
+    refresh_warehouse(stepwise, feeds.before(at("2023-03-01")).envelopes)
+    for warehouse in (stepwise, at_once):
+        refresh_warehouse(warehouse, feeds.envelopes, check_keys=True)
+    assert stepwise.table("fct_product_sales").snapshot().version == 2
+    for name in ALL_TABLES:
+        assert every_row(stepwise, name) == every_row(at_once, name), name
