@@ -12,6 +12,7 @@ from tests.test_increments import every_row
 from tiffin.model import dimensions, facts
 from tiffin.model.policy import LEGACY
 from tiffin.operators import joins
+from tiffin.plans import model_layer
 from tiffin.plans.increment import Increment
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
 from tiffin.plans.warehouse import Warehouse
@@ -126,3 +127,21 @@ def test_keys_that_collide_with_a_packed_scope_change_no_table(spark, tmp_path,
     assert stepwise.table("fct_product_sales").snapshot().version == 2
     for name in ALL_TABLES:
         assert every_row(stepwise, name) == every_row(at_once, name), name
+
+
+@pytest.mark.parametrize("older_users", [3, 5_000])
+def test_the_key_check_finds_faults_across_runs_without_sorting_ids(spark, warehouse, monkeypatch, older_users):
+    def ids(*numbers):
+        return spark.createDataFrame([(number,) for number in numbers], "id long")
+
+    digest, found = "unhex(md5(string({}))) AS {}".format, []
+    monkeypatch.setattr(model_layer, "require_none", lambda faults, _: found.append(faults))
+    monkeypatch.setattr(model_layer.MODEL_TABLES["dm_orders"], "references", {"user_id": ("dm_users", ("user_key",))})
+    users, own = warehouse.table("dm_users"), ["id AS number", digest("id", "id")]
+    first = users.append(spark.range(older_users).selectExpr(*own))
+    users.replace(first.where("number = 2"), ids(1, -1).selectExpr(*own))
+    orders = ids(0, 2, -1, -2).coalesce(1).selectExpr(*own, digest("id", "user_id"), "DATE '2023-01-01' AS order_ts")
+    model = {"dm_users": users.snapshot(), "dm_orders": warehouse.table("dm_orders").append(orders)}
+    model_layer._check_new_rows(model, {"dm_users": "1"})
+    assert "SortAggregate" not in plan_of(found[0])
+    assert bag(found[0].select("fault")) == {("dangling user_id in dm_orders",): 2, ("repeated id in dm_users",): 1}
