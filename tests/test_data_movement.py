@@ -145,3 +145,17 @@ def test_the_key_check_finds_faults_across_runs_without_sorting_ids(spark, wareh
     model_layer._check_new_rows(model, {"dm_users": "1"})
     assert "SortAggregate" not in plan_of(found[0])
     assert bag(found[0].select("fault")) == {("dangling user_id in dm_orders",): 2, ("repeated id in dm_users",): 1}
+
+
+def test_a_large_batch_that_is_offered_again_is_looked_up_packed_and_stored_once(spark, tmp_path, monkeypatch):
+    table, broadcast_rows, select = Table(spark, str(tmp_path)), [], joins.KeyScope.select
+
+    def recording(scope, rows, *keys):
+        broadcast_rows.append(scope.hashes.count())
+        return select(scope, rows, *keys)
+
+    monkeypatch.setattr(joins.KeyScope, "select", recording)
+    table.append(spark.range(0, 120_000, 3))
+    stored = table.insert_unseen(spark.range(0, 120_000, 2), ["id"]).rows()
+    assert stored.selectExpr("count(*)", "count(DISTINCT id)").first() == (80_000, 80_000)
+    assert max(broadcast_rows) < 1_000
