@@ -15,7 +15,8 @@ from tiffin.operators import joins
 from tiffin.plans import model_layer
 from tiffin.plans.increment import Increment
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
-from tiffin.plans.warehouse import Warehouse
+from tiffin.plans.upkeep import model_census
+from tiffin.plans.warehouse import MODEL_RELEASE, Warehouse
 from tiffin.reports import operations
 from tiffin.sources.documents import ITEM_KEYS
 from tiffin.sources.feeds import Feeds
@@ -159,3 +160,28 @@ def test_a_large_batch_that_is_offered_again_is_looked_up_packed_and_stored_once
     stored = table.insert_unseen(spark.range(0, 120_000, 2), ["id"]).rows()
     assert stored.selectExpr("count(*)", "count(DISTINCT id)").first() == (80_000, 80_000)
     assert max(broadcast_rows) < 1_000
+
+
+def test_the_census_shuffles_ids_once_and_charges_each_fault_to_its_table(spark, warehouse):
+    held = {
+        "dm_users": ("id binary", []),
+        "dm_restaurants": ("id binary", [(b"r",), (b"r",), (None,)]),
+        "dm_products": ("id binary, restaurant_id binary", [(b"p", b"r"), (b"q", b"gone"), (b"r", b"gone")]),
+        "dm_timestamps": ("id binary, ts date", [(b"t", None)]),
+        "dm_orders": (
+            "id binary, user_id binary, restaurant_id binary, timestamp_id binary, order_ts date",
+            [(b"o", None, b"gone", b"t", None), (b"n", b"r", b"r", b"t", None)],
+        ),
+    }
+    for name, (columns, rows) in held.items():
+        warehouse.table(name).append(spark.createDataFrame(rows, columns))
+    warehouse.cursors.store(MODEL_RELEASE, dict.fromkeys(held, 1))
+    census = model_census(warehouse)
+    assert shuffles_of("id", plan_of(census)) == 1
+    assert {row[0]: row[1:] for row in census.collect()} == {
+        "dm_users": (0, 0, 0, None),
+        "dm_restaurants": (3, 1, 0, None),
+        "dm_products": (3, 3, 2, None),
+        "dm_timestamps": (1, 1, 0, None),
+        "dm_orders": (2, 2, 3, None),
+    }

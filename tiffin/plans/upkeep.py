@@ -23,26 +23,44 @@ _WAITING_FOR = {
 def model_census(warehouse: Warehouse) -> DataFrame:
     """Per released model table: its rows, distinct ids, references to nothing, and control total.
 
-    Every id and every reference to one becomes a mention of that id. They meet in a single
-    aggregation, so all the references are checked without a join for each.
+    Every id and every reference to one becomes a mention of that id. They meet in a single aggregation, so
+    all the references are checked in one shuffle. It holds only the id, its table's number and a few counts:
+    one for the table's own rows, and one for each column that points to the table.
     """
-    mentions = []
-    for name, snapshot in warehouse.released_model().items():
-        money = f"cast({CONTROL_COLUMNS.get(name, 'NULL')} AS decimal(14, 2))"
-        links = [f"'{parent}', {column}, false, NULL" for column, (parent, _) in MODEL_TABLES[name].references.items()]
-        stacked = ", ".join([f"{1 + len(links)}, '{name}', id, true, {money}", *links])
-        table = f"'{name}' AS model_table"
-        mentions.append(snapshot.rows().selectExpr(table, f"stack({stacked}) AS (target, id, own, money)"))
-        # A row that mentions nothing keeps an empty table in the census.
-        nothing = f"{0 if name in CONTROL_COLUMNS else 'NULL'} AS money"
-        mentions.append(warehouse.spark.range(1, numPartitions=1).selectExpr(table, nothing))
-    by_id = summarize(union_all(mentions), ["target", "id", "model_table", "own"], times="count(*)", money="sum(money)")
+    model = warehouse.released_model()
+    tables = list(model)
+    # For each table, the table behind each of its counts.
+    counters = {name: [name] for name in tables}
+    mentions, totals = [], []
+    for name, snapshot in model.items():
+        links = [f"id, {tables.index(name)}, 0"]
+        for column, (parent, _) in MODEL_TABLES[name].references.items():
+            links.append(f"{column}, {tables.index(parent)}, {len(counters[parent])}")
+            counters[parent].append(name)
+        rows = snapshot.rows()
+        mentions.append(rows.selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (id, target, counter)"))
+        # This total has a row even for an empty table, which keeps it in the census.
+        money = f"coalesce(sum({CONTROL_COLUMNS[name]}), 0)" if name in CONTROL_COLUMNS else "sum(decimal(NULL))"
+        totals.append(rows.selectExpr(f"'{name}' AS model_table", f"{money} AS money"))
+    places = range(max(map(len, counters.values())))
+    counts = {f"times_{place}": f"count_if(counter = {place})" for place in places}
+    by_target = summarize(
+        summarize(union_all(mentions), ["id", "target"], **counts),
+        ["target"],
+        held="sum(times_0)",
+        ids="count_if(times_0 > 0 AND id IS NOT NULL)",
+        unresolved=f"array({', '.join(f'sum(if(times_0 = 0, {times}, 0))' for times in counts)})",
+    )
+    names = ", ".join(f"array({', '.join(map(repr, behind))})" for behind in counters.values())
+    by_counter = by_target.selectExpr("*", "posexplode(unresolved) AS (counter, dangling)").selectExpr(
+        "*", f"get(array({names})[target], counter) AS model_table"
+    )
     return summarize(
-        by_id.selectExpr("*", "bool_or(own) OVER (PARTITION BY target, id) AS resolves"),
+        union_all([by_counter.where("model_table IS NOT NULL"), *totals]),
         ["model_table"],
-        row_count="sum(if(own, times, 0))",
-        distinct_ids="count_if(own AND id IS NOT NULL)",
-        dangling_references="sum(if(NOT resolves, times, 0))",
+        row_count="sum(if(counter = 0, held, 0))",
+        distinct_ids="sum(if(counter = 0, ids, 0))",
+        dangling_references="coalesce(sum(dangling), 0)",
         money_total=cents("sum(money)", 24),
     )
 
