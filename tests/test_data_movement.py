@@ -185,3 +185,9 @@ def test_the_census_shuffles_ids_once_and_charges_each_fault_to_its_table(spark,
         "dm_timestamps": (1, 1, 0, None),
         "dm_orders": (2, 2, 3, None),
     }
+
+
+def test_keys_spelled_as_text_are_stored_in_far_less_than_their_length(spark, tmp_path):
+    keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    Table(spark, str(tmp_path)).append(keys)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000

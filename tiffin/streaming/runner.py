@@ -10,6 +10,7 @@ from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.documents import bonus_envelopes
 from tiffin.sources.feeds import DOCUMENT_TABLES, SCHEMAS, Feeds
 from tiffin.storage.scratch import scratch_folder
+from tiffin.storage.table import COMPRESSION
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def replay(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
     first, last = rows.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
     folder = scratch_folder(feeds.spark, f"replay-{table}")
     spans = rows.selectExpr("*", f"({arrival} - {first}) * {batches} div {last - first + 1} AS span")
-    (spans.write.partitionBy("span") if last > first else rows.write).parquet(folder)
+    (spans.write.partitionBy("span") if last > first else rows.write).parquet(folder, compression=COMPRESSION)
     files = len(feeds.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     return watch(feeds.spark, folder, table, files_per_batch=-(-files // batches))
 
