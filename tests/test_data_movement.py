@@ -12,6 +12,7 @@ from tests.test_increments import every_row
 from tiffin.model import dimensions, facts
 from tiffin.model.policy import LEGACY
 from tiffin.operators import joins
+from tiffin.operators.history import HISTORY_END, HISTORY_START
 from tiffin.plans import model_layer
 from tiffin.plans.increment import Increment
 from tiffin.plans.refresh import ALL_TABLES, refresh_warehouse
@@ -191,3 +192,15 @@ def test_keys_spelled_as_text_are_stored_in_far_less_than_their_length(spark, tm
     keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
     Table(spark, str(tmp_path)).append(keys)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000
+
+
+def test_listings_that_share_a_moment_are_settled_in_the_shuffles_of_the_history(spark):
+    days = [at(f"2023-01-0{day}") for day in (1, 2, 3)]
+    listed = [(days[0], 1, 0, 9), (days[0], 1, 1, 5), (days[1], 2, 7, 8), (days[1], 3, 0, 5), (days[2], 4, 0, 6)]
+    items = spark.createDataFrame(listed * 2, "update_ts timestamp_ntz, load_id long, position int, product_price int")
+    fixed = ("product_key", "product_name", "restaurant_key", "restaurant_active_from", "origin")
+    items = items.selectExpr("*", *(f"string(load_id div 100) AS {name}" for name in fixed), "string(NULL) AS rule")
+    history = dimensions.products(items).where("rule IS NULL")
+    assert shuffles_of("product_key", plan_of(history)) == 2
+    spans = history.select("product_price", "active_from", "active_to")
+    assert bag(spans) == bag([(5, HISTORY_START, days[2]), (6, days[2], HISTORY_END)])
