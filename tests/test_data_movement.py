@@ -204,3 +204,8 @@ def test_listings_that_share_a_moment_are_settled_in_the_shuffles_of_the_history
     assert shuffles_of("product_key", plan_of(history)) == 2
     spans = history.select("product_price", "active_from", "active_to")
     assert bag(spans) == bag([(5, HISTORY_START, days[2]), (6, days[2], HISTORY_END)])
+
+
+def test_sales_lines_are_rounded_before_they_are_shuffled(two_runs):
+    plan = two_runs[1]["fct_product_sales"]
+    assert shuffles_of("total_sum", plan) and not shuffles_of("(?:highest_price|spent|earned)", plan)
